@@ -1,31 +1,39 @@
 """Predicting which policies in force will lapse within a year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import month_number, year_month
-from riskframe.functions.values import total
-from riskframe.lapse.coverage import monthly_changes
+from riskframe.functions.values import flag, row_sum, total
+from riskframe.lapse.coverage import LAPSED, monthly_changes
 from riskframe.lapse.persistency import lapse_outcomes
 from riskframe.lapse.riders import RIDER_COLUMNS, product_history
 from riskframe.models.forest import ModelSpec, RiskModel
 from riskframe.months import add_months, first_day
-from riskframe.sources.scratch import materialize_all
+from riskframe.operators.joins import lookup
+from riskframe.sources.scratch import materialize, materialize_all
 
 HORIZON_MONTHS = 12
 RECENT_MONTHS = 12
 
-_HOLDINGS = ("covers", "ended_covers", *RIDER_COLUMNS, "sumins")
-_ACTIVITY = (
+_HOLDINGS = ("covers", "ended_covers", "riders", *RIDER_COLUMNS, "sumins")
+_TRACK_RECORD = (
     "months_on_file",
     "months_since_change",
     "changed_months",
-    "recent_changed_months",
     "recent_rider_changes",
+    "lapsed_before",
 )
-_SALE = ("months_since_issue", "agsale_pol_bad")
+_SELLER = ("agsale_pol_bad", "agent_mean_pol_bad", "agent_lapses_per_year")
 
-LAPSE_MODEL = ModelSpec(("policyid",), "lapsed", (*_HOLDINGS, *_ACTIVITY, *_SALE), trees=100)
+# Lapses are mostly chance. Deeper trees fitted that noise and did worse on the year after.
+LAPSE_MODEL = ModelSpec(
+    key=("policyid",),
+    label="lapsed",
+    numeric=(*_HOLDINGS, *_TRACK_RECORD, *_SELLER),
+    trees=100,
+    max_depth=5,
+)
 
 
 def predict_lapses(
@@ -48,33 +56,41 @@ def lapse_examples(changes: DataFrame, policies: DataFrame, ym: int) -> DataFram
     """The policies in force at the end of month ``ym``, described by what was known by then.
 
     ``lapsed`` says whether a policy lapsed in the following ``HORIZON_MONTHS``, as far as
-    ``changes`` reach. Facts about a sale that is not on record are -1, which a tree can split off.
+    ``changes`` reach. Facts about a seller who is not on record are -1, which a tree can split off.
     """
+    sales = policies.where(year_month("issue_date") <= ym).select(
+        "policyid", "agentid_agsale", "agsale_pol_bad"
+    )
+    book = materialize(_track_records(changes, ym).join(sales, "policyid", "left"), "book")
+    policy_years = F.sum(F.col("months_on_file") + 1) / 12
+    sellers = book.groupBy("agentid_agsale").agg(
+        F.avg("agsale_pol_bad").alias("agent_mean_pol_bad"),
+        (F.sum("lapsed_before") / policy_years).alias("agent_lapses_per_year"),
+    )
     start, end = (first_day(add_months(ym, ahead)) for ahead in (1, 1 + HORIZON_MONTHS))
-    now = month_number(F.lit(ym))
-    age = now - month_number("ym")
-    activity = (
-        product_history(monthly_changes(changes))
-        .where(F.col("ym") <= ym)
+    return (
+        lapse_outcomes(changes, start, end)
+        .join(lookup(book, sellers, "agentid_agsale"), "policyid")
+        .fillna(-1, list(_SELLER))
+        .withColumns({"riders": row_sum(RIDER_COLUMNS), "ym": F.lit(ym)})
+    )
+
+
+def _track_records(changes: DataFrame, ym: int) -> DataFrame:
+    """Each policy's product history up to month ``ym``, summed up."""
+    age = month_number(F.lit(ym)) - month_number("ym")
+    return (
+        product_history(monthly_changes(changes).where(F.col("ym") <= ym), _any_lapse())
         .groupBy("policyid")
         .agg(
             F.max(age).alias("months_on_file"),
             F.min(age).alias("months_since_change"),
             F.count("*").alias("changed_months"),
-            F.count_if(age < RECENT_MONTHS).alias("recent_changed_months"),
             total(F.when(age < RECENT_MONTHS, F.col("rider_flag"))).alias("recent_rider_changes"),
+            F.max("any_lapse").alias("lapsed_before"),
         )
     )
-    sales = policies.select(
-        "policyid",
-        (now - month_number(year_month("issue_date"))).alias("months_since_issue"),
-        "agsale_pol_bad",
-    ).where(F.col("months_since_issue") >= 0)
-    return (
-        lapse_outcomes(changes, start, end)
-        .join(activity, "policyid", "left")
-        .join(sales, "policyid", "left")
-        .fillna(0, list(_ACTIVITY))
-        .fillna(-1, list(_SALE))
-        .withColumn("ym", F.lit(ym))
-    )
+
+
+def _any_lapse() -> Column:
+    return F.max(flag(F.col("statcode") == LAPSED)).alias("any_lapse")

@@ -65,6 +65,7 @@ def estimated_reach(changes: DataFrame) -> DataFrame:
     Only HyperLogLog sketches are shuffled, and the running count merges one sketch per month.
     """
     to_date = Window.orderBy("ym").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clients_to_date = F.hll_union_agg("clients").over(to_date)
     return (
         monthly_changes(changes)
         .groupBy("ym")
@@ -78,6 +79,6 @@ def estimated_reach(changes: DataFrame) -> DataFrame:
             "row_count",
             F.hll_sketch_estimate("policies").alias("policy_count"),
             F.hll_sketch_estimate("clients").alias("client_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("clients").over(to_date)).alias("clients_to_date"),
+            F.hll_sketch_estimate(clients_to_date).alias("clients_to_date"),
         )
     )

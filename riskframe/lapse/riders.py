@@ -30,7 +30,7 @@ def rider_group() -> Column:
     return F.when(group.isin(*NAMED_GROUPS), group).when(present("rider_type"), OTHER_GROUP)
 
 
-def product_history(changes: DataFrame) -> DataFrame:
+def product_history(changes: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Per month and policy, the riders by group and the sum insured over that month's changes.
 
     A group without rows is null rather than 0, and ``rider_flag`` totals the groups. It is one
@@ -44,6 +44,6 @@ def product_history(changes: DataFrame) -> DataFrame:
         changes.where(present("policyid"))
         .withColumn("rider_group", rider_group())
         .groupBy("ym", "policyid")
-        .agg(*in_group, total("sumins").alias("sumins"))
+        .agg(*in_group, total("sumins").alias("sumins"), *more_aggregates)
         .withColumn("rider_flag", row_sum(RIDER_COLUMNS))
     )

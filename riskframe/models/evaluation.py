@@ -21,10 +21,10 @@ def with_deciles(
 
     Ties go by ``key``, so equal scores can fall into different deciles. It takes 11 rows or more.
     """
-    ranked = with_positions(scored, [score, *key], by)
     if scored.isEmpty():
         raise ValueError(f"Deciles need at least {DECILES + 1} rows")
-    return ranked.select(*scored.columns, rank_bucket("position", "population", DECILES).alias("decile"))
+    decile = rank_bucket("position", "population", DECILES).alias("decile")
+    return with_positions(scored, [score, *key], by).select(*scored.columns, decile)
 
 
 def gains_table(ranked: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -90,8 +90,12 @@ def with_route(scored: DataFrame, report: DataFrame, tolerated_rate: float) -> D
         .first()
     )
     return scored.withColumns(
-        {"cutoff_decile": F.lit(decile).cast("int"), "cutoff": F.lit(cutoff).cast("double")}
-    ).withColumn("route", F.when(F.col("risk_pct") <= F.col("cutoff"), "xpress").otherwise("review"))
+        {
+            "cutoff_decile": F.lit(decile).cast("int"),
+            "cutoff": F.lit(cutoff).cast("double"),
+            "route": F.when(F.col("risk_pct") <= F.lit(cutoff), "xpress").otherwise("review"),
+        }
+    )
 
 
 def cell_counts(label: str) -> list[Column]:

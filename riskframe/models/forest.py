@@ -1,12 +1,19 @@
-"""A random forest together with everything that is needed to apply it to new rows."""
+"""A random forest together with everything that is needed to apply it to new rows.
+
+The forest is a Gini classification forest, grown with MLlib's regressor on the 0/1 label. The
+variance of such a label is half its Gini impurity, so splits and importances are the same, and a
+leaf's mean is its positive share. MLlib's classifier would afterwards merge sibling leaves that
+vote for the same class. That erases the differences between low risks, where the express cut-off
+lies, and reduces every tree to its root if no leaf has a positive majority.
+"""
 
 import json
 from dataclasses import asdict, dataclass
-from math import ceil
+from math import ceil, sqrt
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +27,9 @@ FEATURES = "features"
 SCORE_COLUMNS = {"risk_pct": DOUBLE, "nonrisk_pct": DOUBLE, "prediction": INT}
 IMPORTANCES = schema(importance_rank=INT, feature=TEXT, importance=DOUBLE)
 
-# Every training task sends one histogram per open tree node, whatever its size, and keeps one
-# bootstrap weight per row and tree. So small tasks waste the network and large ones the memory.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 500, 250_000
+_TASK_OVERHEAD_IN_ROWS = 400
+_MOST_ROWS_PER_TASK = 250_000
 _HISTOGRAM_MEGABYTES_PER_TASK = 64
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -49,12 +54,13 @@ def read_spec(spark: SparkSession, model_path: str) -> ModelSpec:
 
 def with_feature_vector(rows: DataFrame, spec: ModelSpec, vocabulary: Vocabulary) -> DataFrame:
     """Add ``features``: the numeric columns, then the indicators. The names go in its metadata."""
-    assembler = VectorAssembler(inputCols=[*spec.numeric, *vocabulary.indicators], outputCol=FEATURES)
+    inputs = [*spec.numeric, *vocabulary.indicators]
+    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
     return assembler.transform(vocabulary.with_indicators(rows)).select(*rows.columns, FEATURES)
 
 
 def feature_names(vectors: DataFrame) -> list[str]:
-    """The name of each slot of the ``features`` column. They survive a Parquet round trip."""
+    """The name of each slot of the ``features`` column. Parquet stores them with the vectors."""
     by_kind = vectors.schema[FEATURES].metadata["ml_attr"]["attrs"]
     slots = sorted((slot["idx"], slot["name"]) for kind in by_kind.values() for slot in kind)
     return [name for _, name in slots]
@@ -76,7 +82,7 @@ class RiskModel:
 
     spec: ModelSpec
     vocabulary: Vocabulary
-    forest: RandomForestClassificationModel
+    forest: RandomForestRegressionModel
 
     @classmethod
     def fit(
@@ -89,7 +95,7 @@ class RiskModel:
         """Grow the forest on all ``rows``, and learn the vocabulary from them if none is given.
 
         The rows are placed and sorted by key first. Bootstrap samples are drawn by position, so
-        this makes the forest independent of the input's order and of any recomputed partition.
+        this makes the forest the same for any input order, cluster size or recomputed partition.
         ``concurrent_fits`` says how many fits share the cluster.
         """
         row_count = rows.count()
@@ -97,21 +103,20 @@ class RiskModel:
             raise ValueError("There are no rows to train on")
         vocabulary = vocabulary or Vocabulary.fit(rows, spec.categorical)
 
-        cores = ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-        tasks = min(cores, row_count // _FEWEST_ROWS_PER_TASK)
-        tasks = max(tasks, ceil(row_count / _MOST_ROWS_PER_TASK))
         examples = (
-            rows.repartition(tasks, *spec.key)
+            rows.repartition(_training_tasks(row_count, concurrent_fits), *spec.key)
             .sortWithinPartitions(*spec.key)
             .transform(with_feature_vector, spec, vocabulary)
-            .select(FEATURES, F.col(spec.label).cast("double").alias("label", metadata=_TWO_CLASSES))
+            .select(FEATURES, spec.label)
         )
-        learner = RandomForestClassifier(
+        learner = RandomForestRegressor(
+            labelCol=spec.label,
+            predictionCol="risk_pct",
             numTrees=spec.trees,
             minInstancesPerNode=spec.min_leaf_rows,
             maxDepth=spec.max_depth,
             seed=spec.seed,
-            impurity="gini",
+            impurity="variance",
             featureSubsetStrategy="sqrt",
             maxMemoryInMB=_HISTOGRAM_MEGABYTES_PER_TASK,
         )
@@ -122,7 +127,7 @@ class RiskModel:
         """Read a model that :meth:`save` stored. Nothing else is needed to score with it."""
         spec = read_spec(spark, path)
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", spec.categorical)
-        reader = RandomForestClassificationModel.read().session(spark)
+        reader = RandomForestRegressionModel.read().session(spark)
         return cls(spec, vocabulary, reader.load(f"{path}/forest"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -144,7 +149,7 @@ class RiskModel:
         """
         return (
             self.forest.transform(with_feature_vector(rows, self.spec, self.vocabulary))
-            .select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk_pct"))
+            .drop(FEATURES)
             .withColumns(
                 {"nonrisk_pct": 1 - F.col("risk_pct"), "prediction": flag(F.col("risk_pct") > 0.5)}
             )
@@ -155,3 +160,14 @@ class RiskModel:
         shares = zip(self.feature_names, self.forest.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda named: (-named[1], named[0]))[:top]
         return literal_table(spark, [(n, *named) for n, named in enumerate(ranked, 1)], IMPORTANCES)
+
+
+def _training_tasks(row_count: int, concurrent_fits: int) -> int:
+    """How many tasks share one fit.
+
+    Each task sends a histogram per open tree node however few rows it has, so the best number
+    grows with the square root of the rows. Each also caches a bootstrap weight per row and tree,
+    which limits how large it may be.
+    """
+    fastest = sqrt(row_count / _TASK_OVERHEAD_IN_ROWS) / concurrent_fits
+    return ceil(max(fastest, row_count / _MOST_ROWS_PER_TASK))

@@ -53,13 +53,13 @@ class TimeSplit:
 
 
 def with_folds(rows: DataFrame, spec: ModelSpec, folds: int = 10) -> DataFrame:
-    """Add ``fold``: each class is cut, in key order, into runs whose sizes differ by at most one."""
+    """Add ``fold``: each class is cut, in key order, into runs that differ by one row at most."""
     fold = whole_quotient(F.col("position") * folds, F.col("population")).cast("int")
     return with_positions(rows, spec.key, by=[spec.label]).select(*rows.columns, fold.alias("fold"))
 
 
 def cross_validate(rows: DataFrame, spec: ModelSpec, folds: int = 10) -> DataFrame:
-    """Confusion counts, accuracy and positive-class F1 of each stratified fold, one fit per fold."""
+    """Confusion counts, accuracy and positive-class F1 per stratified fold, from one fit each."""
     assigned = materialize(with_folds(rows, spec, folds), "folds")
     trials = {
         fold: (assigned.where(F.col("fold") != fold), assigned.where(F.col("fold") == fold))

@@ -55,8 +55,8 @@ class MonthRange:
     end: int
 
     def __post_init__(self) -> None:
-        parse_month(self.start)
-        parse_month(self.end)
+        object.__setattr__(self, "start", parse_month(self.start))
+        object.__setattr__(self, "end", parse_month(self.end))
 
     def __iter__(self) -> Iterator[int]:
         ym = self.start

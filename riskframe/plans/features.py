@@ -16,7 +16,7 @@ from riskframe.sources.schemas import INT, LONG, schema
 from riskframe.sources.scratch import materialize
 from riskframe.sources.versions import VersionedFolder
 from riskframe.underwriting.agents import claims_by_agent_month
-from riskframe.underwriting.applications import applications
+from riskframe.underwriting.applications import current_applications
 from riskframe.underwriting.audits import non_null_counts
 from riskframe.underwriting.claims import labeled_claims
 from riskframe.underwriting.features import MODEL_TABLE, model_table
@@ -36,7 +36,7 @@ def store_agent_claims(data: Extracts, folder: str) -> MonthlyTable:
     """Store each agent's claim count for every month in which there were applications."""
     table = MonthlyTable(data.spark, f"{folder}/agent_monthly_claims", AGENT_MONTHLY_CLAIMS)
     counts = claims_by_agent_month(labeled_claims(data.claims, data.policies))
-    table.replace(counts, months_in(applications(data)))
+    table.replace(counts, months_in(current_applications(data)))
     return table
 
 
@@ -53,7 +53,7 @@ class FeatureTable:
         self.folder = folder
 
     def write(self, table: DataFrame) -> None:
-        """Encode the model table with the categories of all its rows, and store it with a report."""
+        """Encode the model table with all its categories, and store it with a report."""
         vocabulary = Vocabulary.fit(table, CATEGORICAL_FEATURES)
         encoded = vocabulary.encode(table.to(MODEL_TABLE))
         vocabulary.save(self.spark, f"{self.folder}/vocabulary")

@@ -13,7 +13,9 @@ from riskframe.functions.dates import timestamp_or_null
 from riskframe.operators.grouping import stack
 from riskframe.session import run_concurrently
 from riskframe.sources.delimited import read_text_extract
+from riskframe.sources.extracts import Extracts
 from riskframe.sources.schemas import EXTRACT_SCHEMAS, TEXT, TIMESTAMP, schema
+from riskframe.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,8 @@ class TextExtract:
     def stored_schema(self) -> StructType:
         """The typed columns, then why a row was rejected and whether it was."""
         types = {field.name: field.dataType for field in self.text_schema}
-        return schema(**types | dict.fromkeys(self.keyed_dates, TIMESTAMP), reason=TEXT, status=TEXT)
+        types |= dict.fromkeys(self.keyed_dates, TIMESTAMP)
+        return schema(**types, reason=TEXT, status=TEXT)
 
 
 UNDERWRITING_EXTRACTS = (
@@ -58,30 +61,40 @@ UNDERWRITING_EXTRACTS = (
 
 @dataclass(frozen=True)
 class Intake:
-    """Typed tables under ``folder``, each with a ``status=loaded`` and a ``status=rejected`` part."""
+    """Typed tables under ``folder``, each split into ``status=loaded`` and ``status=rejected``."""
 
     spark: SparkSession
     folder: str
     extracts: Sequence[TextExtract] = UNDERWRITING_EXTRACTS
 
     def load(self, text_folder: str) -> None:
-        """Load every ``<text_folder>/<name>.tsv``, a file or a folder of files, parsing it once."""
-        steps = [partial(self._load, extract, text_folder) for extract in self.extracts]
-        run_concurrently(self.spark, steps)
+        """Load every ``<text_folder>/<name>.tsv``, a file or a folder of files, parsing it once.
+
+        The tables are published together, so one bad extract leaves the previous load in force.
+        """
+        with VersionedFolder(self.spark, self.folder).publish() as version:
+            steps = [partial(self._load, each, text_folder, version) for each in self.extracts]
+            run_concurrently(self.spark, steps)
+
+    def stored(self, name: str) -> DataFrame:
+        """All rows of one extract, with their ``status`` and any ``reason``."""
+        stored_schema = {e.name: e.stored_schema for e in self.extracts}[name]
+        version = VersionedFolder(self.spark, self.folder).latest()
+        return self.spark.read.schema(stored_schema).parquet(f"{version}/{name}")
 
     def loaded(self, name: str) -> DataFrame:
         """The accepted rows of one extract."""
-        return self._read(name).where(F.col("status") == "loaded").drop("reason", "status")
+        return self.stored(name).where(F.col("status") == "loaded").drop("reason", "status")
 
     def rejected(self, name: str) -> DataFrame:
         """The rejected rows of one extract, each with its ``reason``."""
-        return self._read(name).where(F.col("status") == "rejected").drop("status")
+        return self.stored(name).where(F.col("status") == "rejected").drop("status")
 
     def report(self) -> DataFrame:
         """Per table and column: the rows loaded and rejected, and the nulls among the loaded."""
         return stack(map(self._report, self.extracts))
 
-    def _load(self, extract: TextExtract, text_folder: str) -> None:
+    def _load(self, extract: TextExtract, text_folder: str, version: str) -> None:
         rows = read_text_extract(
             self.spark,
             f"{text_folder}/{extract.name}.tsv",
@@ -93,22 +106,16 @@ class Intake:
             rows.withColumns({name: timestamp_or_null(name) for name in extract.keyed_dates})
             .withColumn("reason", F.nullif(F.concat_ws(", ", *faults), F.lit("")))
             .withColumn("status", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("status")
-            .parquet(f"{self.folder}/{extract.name}")
+            .write.partitionBy("status")
+            .parquet(f"{version}/{extract.name}")
         )
         log.info("Loaded %s", extract.name)
 
-    def _read(self, name: str) -> DataFrame:
-        stored_schema = {e.name: e.stored_schema for e in self.extracts}[name]
-        return self.spark.read.schema(stored_schema).parquet(f"{self.folder}/{name}")
-
     def _report(self, extract: TextExtract) -> DataFrame:
         columns, loaded = extract.text_schema.names, F.col("status") == "loaded"
         nulls = F.array(*(F.count_if(loaded & F.col(name).isNull()) for name in columns))
         return (
-            self._read(extract.name)
+            self.stored(extract.name)
             .agg(
                 F.lit(extract.name).alias("table_name"),
                 F.count_if(loaded).alias("rows_loaded"),
@@ -118,3 +125,20 @@ class Intake:
             .select("*", F.explode("nulls").alias("column_name", "null_count"))
             .select("table_name", "column_name", "rows_loaded", "rows_rejected", "null_count")
         )
+
+
+@dataclass(frozen=True)
+class LoadedExtracts(Extracts):
+    """The tables of ``intake`` as input to the other jobs, and the rest from ``folder``.
+
+    Rejected rows are included: the jobs leave them out by their own rules, and a draft still says
+    who owns a proposal. Columns that text cannot hold are null.
+    """
+
+    intake: Intake
+
+    def table(self, name: str) -> DataFrame:
+        """Read one extract with its declared schema."""
+        if name not in {extract.name for extract in self.intake.extracts}:
+            return super().table(name)
+        return self.intake.stored(name).to(EXTRACT_SCHEMAS[name])

@@ -79,7 +79,7 @@ FROM ({APPLICATION_SPINE_SQL}) WHERE year(birth_date) >= 1900
 
 def _questionnaire(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
     data = Extracts(spark, data_dir)
-    answered = with_questionnaire_features(applications.applications(data), data.answers)
+    answered = with_questionnaire_features(applications.current_applications(data), data.answers)
     return answered.select(*APPLICATION_KEY, *features)
 
 

@@ -96,7 +96,7 @@ GROUP BY ym
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clients grouped by chains of owning cover on each other, with each group's early claimants."""
+    """Clients grouped by chains of owning cover on each other, with each group's claimants."""
     data = Extracts(spark, data_dir)
     links = experience.ownership_links(applicants(data), data.customer_records)
     labels = labels_by_client(labeled_claims(data.claims, data.policies))

@@ -92,7 +92,7 @@ FROM engine_outcomes WHERE proposal_number IS NOT NULL AND client_id IS NOT NULL
 
 
 def labeled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every application, once, with risk flags, both engines' verdicts, product types and labels."""
+    """Every application with risk flags, both engines' verdicts, product types and labels."""
     return labels.labeled_applications(Extracts(spark, data_dir)).select(
         *APPLICATION_KEY,
         "client_code",

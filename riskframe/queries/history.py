@@ -14,10 +14,11 @@ from riskframe.queries.products import (
     TOTAL_SUM_ASSURED_SQL,
     WEIGHTED_EXPOSURE_SQL,
 )
+from riskframe.rates import ExposureFactors
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, materialize_all, scratch_path
 from riskframe.underwriting import agents, baskets, history, products
-from riskframe.underwriting.applications import APPLICATION_KEY, applicants, applications
+from riskframe.underwriting.applications import APPLICATION_KEY, applicants, current_applications
 from riskframe.underwriting.claims import labeled_claims
 
 _AGENT_MONTH = (*APPLICATION_KEY, "agent_code", "ym")
@@ -33,7 +34,8 @@ QUALIFY row_number() OVER (
 def agent_bad_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selling agent's bad-policy count as of their last policy of the proposal's month."""
     data = Extracts(spark, data_dir)
-    rated = agents.with_agent_bad_policies(applications(data), data.policies)
+    counts = agents.bad_policy_counts(data.policies)
+    rated = agents.with_agent_month(current_applications(data), counts)
     return rated.select(*_AGENT_MONTH, "agsale_pol_bad")
 
 
@@ -62,7 +64,7 @@ def agent_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims on the selling agent's business in the proposal's own month."""
     data = Extracts(spark, data_dir)
     monthly_claims = agents.claims_by_agent_month(labeled_claims(data.claims, data.policies))
-    scored = agents.with_agent_risk_score(applications(data), monthly_claims)
+    scored = agents.with_agent_month(current_applications(data), agents.risk_scores(monthly_claims))
     return scored.select(*_AGENT_MONTH, "agsale_risk_score")
 
 
@@ -76,7 +78,7 @@ def lagged_agent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent features from before the proposal's month only, which cannot see the future."""
     data = Extracts(spark, data_dir)
     spine, monthly_claims = materialize_all(
-        applications=applications(data).select(*_AGENT_MONTH),
+        applications=current_applications(data).select(*_AGENT_MONTH),
         agent_claims=agents.claims_by_agent_month(labeled_claims(data.claims, data.policies)),
     )
     lagged = agents.with_lagged_agent_features(spine, monthly_claims, data.policies)
@@ -108,7 +110,7 @@ def occupation_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = (*APPLICATION_KEY, "ym", "cleaned_occpcode")
     employed, claims = materialize_all(
         applicants=lookup(applicants(data), occupations, "client_code").select(*columns),
-        claims=history.early_claims_by("cleaned_occpcode", labeled, occupations),
+        claims=history.claims_by_occupation(labeled, occupations),
     )
     scored = history.with_occupation_risk(employed, claims)
     return scored.select(*columns, "job_historical_riskscore")
@@ -132,14 +134,12 @@ FROM ({APPLICATION_SPINE_SQL}) LEFT JOIN occupations USING (client_code)
 def product_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early medical claims made in earlier months by holders of each application's basket."""
     data = Extracts(spark, data_dir)
-    spine = applications(data)
-    covers = products.life_covers(spine, data.components, data.product_sheets)
-    holdings = baskets.client_baskets(snapshot(data.coverages, RUN_DATE))
+    asked = baskets.with_basket(current_applications(data), products.covers_asked_for(data))
     labeled = labeled_claims(data.claims, data.policies)
     columns = (*APPLICATION_KEY, "ym", "basket")
     asked, claims = materialize_all(
-        applications=baskets.with_basket(spine, covers).select(*columns, "basket_key"),
-        claims=history.early_claims_by("basket_key", labeled, holdings),
+        applications=asked.select(*columns, "basket_key"),
+        claims=history.claims_by_basket(labeled, snapshot(data.coverages, RUN_DATE)),
     )
     return history.with_product_risk(asked, claims).select(*columns, "productline_risk_score")
 
@@ -158,11 +158,15 @@ FROM ({APPLICATIONS_SQL}) LEFT JOIN ({APPLICATION_BASKETS_SQL}) USING (proposal_
 def client_prior_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cover the same client had applied for in the months before each application."""
     data = Extracts(spark, data_dir)
-    covers = products.life_covers(applications(data), data.components, data.product_sheets)
     columns = (*APPLICATION_KEY, "client_code", "ym")
+    needed = ("la_info_id", "frequence", "basic_component_id", *products.BASIC_COLUMNS)
+    spine = products.with_basic_component(applicants(data), data.components)
+    spine = materialize(spine.select(*columns, *needed), "applicants")
+    covers = products.life_covers(spine, data.components, data.product_sheets)
+    factors = ExposureFactors.from_sheets(data.product_sheets)
     exposed = (
-        products.with_total_sum_assured(applicants(data), data.components)
-        .transform(products.with_weighted_exposure, covers, data.product_sheets)
+        products.with_total_sum_assured(spine, data.components)
+        .transform(products.with_weighted_exposure, covers, factors)
         .select(*columns, "total_sa", "manually_uab")
     )
     accumulated = history.with_prior_exposure(materialize(exposed, "exposure"))

@@ -44,13 +44,13 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the applications since the test period with the stored model, and store them by month."""
+    """Score the applications after the test period with the stored model; store them by month."""
     table, folder = _model_table(spark, data_dir), scratch_path(spark, "scoring")
     return scoring.store_scores(stored_model(table), table, FIRST_NEW_MONTH, folder)
 
 
 def decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's gains by score decile, and the claim rate if the safer deciles skipped review."""
+    """The forest's gains by score decile, and the claim rate if safer deciles skipped review."""
     return _deciles(score_applications(spark, data_dir))
 
 

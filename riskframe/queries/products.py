@@ -13,20 +13,21 @@ from riskframe.queries.rates import (
     EXTEND_FACTOR_CURVE_SQL,
     RATE_SHEET_LOAD_SQL,
 )
+from riskframe.rates import ExposureFactors
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting import baskets, products
-from riskframe.underwriting.applications import APPLICATION_KEY, applications
+from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
 
 
 def _applications_and_covers(data: Extracts) -> tuple[DataFrame, DataFrame]:
-    spine = applications(data)
-    return spine, products.life_covers(spine, data.components, data.product_sheets)
+    return current_applications(data), products.covers_asked_for(data)
 
 
 def total_sum_assured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's sum assured over its riders and, for the main life, the basic cover."""
     data = Extracts(spark, data_dir)
-    totals = products.with_total_sum_assured(applications(data), data.components)
+    with_basics = products.with_basic_component(current_applications(data), data.components)
+    totals = products.with_total_sum_assured(with_basics, data.components)
     return totals.select(*APPLICATION_KEY, "total_sa")
 
 
@@ -68,7 +69,8 @@ WHERE sold IS NOT NULL
 def weighted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's factor-weighted sum assured over its covers."""
     data = Extracts(spark, data_dir)
-    weighted = products.with_weighted_exposure(*_applications_and_covers(data), data.product_sheets)
+    factors = ExposureFactors.from_sheets(data.product_sheets)
+    weighted = products.with_weighted_exposure(*_applications_and_covers(data), factors)
     return weighted.select(*APPLICATION_KEY, "manually_uab")
 
 
@@ -96,7 +98,7 @@ def unrated_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold covers that silently add nothing to weighted exposure, and why."""
     data = Extracts(spark, data_dir)
     ledger = products.component_ledger(*_applications_and_covers(data))
-    return products.unrated_covers(ledger, data.product_sheets)
+    return products.unrated_covers(ledger, ExposureFactors.from_sheets(data.product_sheets))
 
 
 UNRATED_COMPONENTS_SQL = f"""

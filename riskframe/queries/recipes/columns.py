@@ -170,7 +170,7 @@ FROM customer_records
 
 
 def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each proposal version beside its yearly premium and a flag where ``ape`` disagrees with it."""
+    """Each proposal version beside its yearly premium and a flag where ``ape`` disagrees."""
     yearly = F.col("total_premium") * F.col("frequence")
     return project_columns(spark, data_dir).withColumns(
         {"yearly_premium": yearly, "ape_differs": flag(yearly != F.col("ape"))}

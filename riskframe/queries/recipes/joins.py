@@ -8,7 +8,7 @@ from riskframe.operators.grouping import latest_value, present, stack
 from riskframe.operators.joins import lookup, with_match_flag, with_prior_totals
 from riskframe.queries.applications import APPLICATIONS_SQL
 from riskframe.sources.extracts import Extracts
-from riskframe.underwriting.applications import APPLICATION_KEY, applications
+from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
 from riskframe.underwriting.decisions import engine_runs
 from riskframe.underwriting.questionnaire import DRINKING_BAND, DRINKING_DAYS
 
@@ -44,7 +44,8 @@ def join_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of the new engine beside the underwriter's decision on the same application."""
     data = Extracts(spark, data_dir)
     runs = engine_runs(data.engine_outcomes).select(*APPLICATION_KEY, "final_decision")
-    return lookup(runs, applications(data).select(*APPLICATION_KEY, "uw_decision"), APPLICATION_KEY)
+    decided = current_applications(data).select(*APPLICATION_KEY, "uw_decision")
+    return lookup(runs, decided, APPLICATION_KEY)
 
 
 JOIN_MULTI_KEY_SQL = f"""
@@ -159,9 +160,13 @@ UNION ALL SELECT 'new', proposal_number, created_date, final_decision FROM engin
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client who appears on a proposal, a cover or a claim, once."""
     data = Extracts(spark, data_dir)
-    sources = {"client_code": data.customer_records, "lifcnum": data.coverages, "la_num": data.claims}
-    codes = stack(rows.select(F.col(name).alias("client_code")) for name, rows in sources.items())
-    return codes.where(present("client_code")).distinct()
+    return (
+        data.customer_records.select("client_code")
+        .union(data.coverages.select("lifcnum"))
+        .union(data.claims.select("la_num"))
+        .where(present("client_code"))
+        .distinct()
+    )
 
 
 UNION_DISTINCT_SQL = """

@@ -201,9 +201,13 @@ FROM engine_outcomes
 
 def integer_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components sold for each term that the factor curves span, unsold terms included."""
-    terms = spark.range(1, EXTENDED_TERMS.stop).select(F.col("id").cast("int").alias("premium_term"))
-    sold = Extracts(spark, data_dir).components.groupBy("premium_term").agg(F.count("*").alias("sold"))
-    return terms.join(sold, "premium_term", "left").fillna(0, ["sold"])
+    by_term = Extracts(spark, data_dir).components.groupBy("premium_term")
+    return (
+        spark.range(1, EXTENDED_TERMS.stop)
+        .select(F.col("id").cast("int").alias("premium_term"))
+        .join(by_term.agg(F.count("*").alias("sold")), "premium_term", "left")
+        .fillna(0, ["sold"])
+    )
 
 
 INTEGER_SERIES_SQL = """

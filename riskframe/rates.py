@@ -1,5 +1,6 @@
 """The hand-kept product and factor sheets, cleaned into lookups with one row per entry."""
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.curves import fit_polynomials
 from riskframe.operators.grouping import present
+from riskframe.session import run_concurrently
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import DOUBLE, INT, schema
+from riskframe.sources.scratch import materialize
 
 TERM_FACTORS = ("factor_pow7", "factor_others")
 
@@ -84,8 +87,28 @@ def code_factors_with_aliases(sheets: DataFrame) -> DataFrame:
     return _own_values_first(own, received, "code", "is_alias")
 
 
+@dataclass(frozen=True)
+class ExposureFactors:
+    """The two lookups that weight a cover, computed once and stored.
+
+    Spark then knows their true size when it plans the large joins, and need not wait for them.
+    """
+
+    by_term: DataFrame
+    by_code: DataFrame
+
+    @classmethod
+    def from_sheets(cls, sheets: DataFrame) -> "ExposureFactors":
+        """Build :func:`term_factor_curve` and :func:`code_factors_with_aliases`."""
+        steps = [
+            lambda: materialize(term_factor_curve(sheets), "term-factors"),
+            lambda: materialize(code_factors_with_aliases(sheets), "code-factors"),
+        ]
+        return cls(*run_concurrently(sheets.sparkSession, steps))
+
+
 def _own_values_first(own: DataFrame, derived: DataFrame, key: str, marker: str) -> DataFrame:
-    """Per key, the greatest ``own`` values or, with ``marker`` = 1, the greatest ``derived`` ones."""
+    """Per key, the greatest ``own`` values, else the greatest ``derived`` with ``marker`` = 1."""
     values = [name for name in own.columns if name != key]
     is_own = F.col(marker) == 0
     return (

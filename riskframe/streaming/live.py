@@ -1,7 +1,6 @@
 """File feeds, and the two exactly-once ways in which a stream maintains a stored table."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskframe.sources.extracts import without_nans
+from riskframe.sources.files import Location
+from riskframe.sources.literals import literal_table
 from riskframe.sources.upserts import UpsertTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# State is never evicted, so it has to live on disk, and a commit should upload only its changes.
-STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -37,22 +27,17 @@ def read_feed(
 class LiveTable:
     """A stored table and the stream that maintains it. A restart resumes from the checkpoint."""
 
-    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals until the returned query is stopped."""
-        return self._start(processingTime=interval)
-
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
-        with _state_defaults(self.spark):
-            return self.writer.trigger(**trigger).start()
+        return self.writer.trigger(processingTime=interval).start()
 
 
 def appended(rows: DataFrame, folder: str, partition_by: str) -> LiveTable:
@@ -63,15 +48,20 @@ def appended(rows: DataFrame, folder: str, partition_by: str) -> LiveTable:
         .partitionBy(partition_by)
         .options(path=path, checkpointLocation=f"{folder}/checkpoint")
     )
-    return LiveTable(
-        spark, writer, lambda: spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-    )
+
+    def read() -> DataFrame:
+        if not Location(spark, path).exists():
+            return literal_table(spark, [], rows.schema)
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    return LiveTable(writer, read)
 
 
 def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate into ``<folder>/table``."""
-    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toNullable(), key)
-    return LiveTable(table.spark, on_changes(aggregate, folder, table.upsert), table.read)
+    schema = aggregate.schema.toNullable()
+    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", schema, key)
+    return LiveTable(on_changes(aggregate, folder, table.upsert), table.read)
 
 
 def on_changes(
@@ -86,16 +76,3 @@ def on_changes(
         .foreachBatch(lambda changed, _batch_id: apply(changed))
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the caller left unset, just while a query copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

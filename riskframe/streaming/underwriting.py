@@ -38,7 +38,7 @@ def live_applications(proposals: DataFrame, lives: DataFrame, folder: str) -> Li
         folder,
         lambda versions: table.upsert(with_lives(versions, lives, "left")),
     )
-    return LiveTable(spark, writer, lambda: table.read().where(present("life_seq")))
+    return LiveTable(writer, lambda: table.read().where(present("life_seq")))
 
 
 def live_questionnaire_features(answers: DataFrame, folder: str) -> LiveTable:
@@ -54,7 +54,8 @@ def live_agent_claims(claims: DataFrame, policies: DataFrame, folder: str) -> Li
 def live_client_labels(claims: DataFrame, policies: DataFrame, folder: str) -> LiveTable:
     """Keep each client's early-claim labels current; ``policies`` is a fixed table."""
     labels = labels_by_client(labeled_claims(claims, policies))
-    return upserted(labels.select("client_code", *LABELS, "first_label1_date"), folder, ["client_code"])
+    kept = labels.select("client_code", *LABELS, "first_label1_date")
+    return upserted(kept, folder, key=["client_code"])
 
 
 def live_scores(feature_rows: DataFrame, model: RiskModel, folder: str) -> LiveTable:

@@ -29,30 +29,29 @@ def claims_by_agent_month(labeled: DataFrame) -> DataFrame:
     )
 
 
-def with_agent_bad_policies(
-    applications: DataFrame, policies: DataFrame, lag_months: int = 0
-) -> DataFrame:
-    """Add ``agsale_pol_bad`` as of the agent's last policy of the month. Nothing carries over."""
+def bad_policy_counts(policies: DataFrame) -> DataFrame:
+    """Per month and agent, ``agsale_pol_bad`` as of the last policy issued in that month."""
     sold = policies.where(present("agentid_agsale", "issue_date")).withColumns(
-        {
-            "ym": shift_month(year_month("issue_date"), lag_months),
-            "agent_code": F.col("agentid_agsale"),
-        }
+        {"ym": year_month("issue_date"), "agent_code": F.col("agentid_agsale")}
     )
     last_sold = latest_per_key(sold, AGENT_MONTH, ["issue_date", "policyid"])
-    return lookup(applications, last_sold.select(*AGENT_MONTH, "agsale_pol_bad"), AGENT_MONTH)
+    return last_sold.select(*AGENT_MONTH, "agsale_pol_bad")
 
 
-def with_agent_risk_score(
-    applications: DataFrame, monthly_claims: DataFrame, lag_months: int = 0
-) -> DataFrame:
-    """Add ``agsale_risk_score``: the month's claims on the agent's business, null if none."""
-    scores = monthly_claims.select(
-        shift_month("ym", lag_months).alias("ym"),
-        "agent_code",
-        F.col("claims").alias("agsale_risk_score"),
-    )
-    return lookup(applications, scores, AGENT_MONTH)
+def risk_scores(monthly_claims: DataFrame) -> DataFrame:
+    """Per month and agent, ``agsale_risk_score``: the claims of :func:`claims_by_agent_month`."""
+    return monthly_claims.select(*AGENT_MONTH, F.col("claims").alias("agsale_risk_score"))
+
+
+def monthly_figures(monthly_claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """:func:`bad_policy_counts` and :func:`risk_scores` together, to be attached in one join."""
+    return bad_policy_counts(policies).join(risk_scores(monthly_claims), list(AGENT_MONTH), "full")
+
+
+def with_agent_month(applications: DataFrame, figures: DataFrame, lag_months: int = 0) -> DataFrame:
+    """Add the agent's ``figures`` of one month, or nulls; nothing carries over between months."""
+    lagged = figures.withColumn("ym", shift_month("ym", lag_months))
+    return lookup(applications, lagged, AGENT_MONTH)
 
 
 def with_lagged_agent_features(
@@ -60,12 +59,11 @@ def with_lagged_agent_features(
 ) -> DataFrame:
     """Add the agent's bad policies and claims of an earlier month, and all claims before ``ym``."""
     history = monthly_claims.select(*AGENT_MONTH, F.col("claims").alias("prior_claims"))
+    figures = monthly_figures(monthly_claims, policies).withColumnsRenamed(
+        {"agsale_pol_bad": "prev_pol_bad", "agsale_risk_score": "prev_month_claims"}
+    )
     return (
         with_prior_totals(applications, history, "agent_code")
-        .transform(with_agent_bad_policies, policies, lag_months)
-        .transform(with_agent_risk_score, monthly_claims, lag_months)
-        .withColumnsRenamed(
-            {"agsale_pol_bad": "prev_pol_bad", "agsale_risk_score": "prev_month_claims"}
-        )
+        .transform(with_agent_month, figures, lag_months)
         .fillna(0, ["prev_month_claims", "prior_claims"])
     )

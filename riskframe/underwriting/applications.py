@@ -22,12 +22,12 @@ def application_spine(data: Extracts) -> DataFrame:
 
 
 def applicants(data: Extracts) -> DataFrame:
-    """:func:`applications` with the client code and details of the life, if it ``has_record``."""
+    """:func:`current_applications` with the life's client code and details, if ``has_record``."""
     records = data.customer_records.withColumn("has_record", F.lit(True))
-    return lookup(applications(data), records, "customer_id")
+    return lookup(current_applications(data), records, "customer_id")
 
 
-def applications(data: Extracts) -> DataFrame:
+def current_applications(data: Extracts) -> DataFrame:
     """One row per life on the newest valid version of each proposal.
 
     If that version has no usable life, older versions do not step in.
@@ -51,15 +51,15 @@ def with_lives(versions: DataFrame, lives: DataFrame, how: str) -> DataFrame:
     )
 
 
-def with_owner_flag(rows: DataFrame, proposals: DataFrame, customer_records: DataFrame) -> DataFrame:
+def with_owner_flag(rows: DataFrame, proposals: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``is_po``: whether the client owns any proposal version, under any of their records."""
     owner_ids = proposals.select(F.col("po_id").alias("customer_id")).distinct()
-    owners = customer_records.join(owner_ids, "customer_id", "left_semi").select("client_code")
+    owners = records.join(owner_ids, "customer_id", "left_semi").select("client_code")
     return with_match_flag(rows, owners, "is_po")
 
 
 def with_age_and_bmi(applicants: DataFrame) -> DataFrame:
-    """Add birth date, age at proposal and body-mass index; drop rows without a usable birth date."""
+    """Add birth date, age at proposal and BMI, and drop rows without a usable birth date."""
     metres = F.col("height") / 100
     return (
         applicants.withColumn("birth_date", timestamp_or_null("dob"))
@@ -77,5 +77,6 @@ def _with_greatest_id(rows: DataFrame, key: list[str], unique_id: str) -> DataFr
     """Each key's row with the greatest id. One aggregate per column lets unused ones be pruned."""
     others = [name for name in rows.columns if name not in (*key, unique_id)]
     return rows.groupBy(*key).agg(
-        F.max(unique_id).alias(unique_id), *(F.max_by(name, unique_id).alias(name) for name in others)
+        F.max(unique_id).alias(unique_id),
+        *(F.max_by(name, unique_id).alias(name) for name in others),
     )

@@ -9,7 +9,7 @@ from riskframe.functions.values import total
 from riskframe.operators.grouping import present, stack
 from riskframe.operators.joins import lookup, with_match_flag
 from riskframe.sources.extracts import Extracts
-from riskframe.underwriting.applications import applications, current_versions
+from riskframe.underwriting.applications import current_applications, current_versions
 from riskframe.underwriting.features import FILLED, MODEL_TABLE, is_complete
 
 # Each linking column and the column that it points to.
@@ -66,7 +66,7 @@ def life_outcomes(data: Extracts, raw_features: DataFrame) -> DataFrame:
     proposals = data.proposals
     saved = proposals.select("proposal_id", present("proposal_num", "updated_date").alias("saved"))
     current = current_versions(proposals).select("proposal_id", F.lit(True).alias("current"))
-    applied = applications(data).select("la_info_id", F.lit(True).alias("applied"))
+    applied = current_applications(data).select("la_info_id", F.lit(True).alias("applied"))
     described = raw_features.select("la_info_id", is_complete().alias("complete"))
     outcome = (
         F.when(F.col("saved").isNull(), "no_proposal")

@@ -83,6 +83,7 @@ def legacy_results(decisions: DataFrame) -> DataFrame:
     is_mention = ~F.col("cell").eqNullSafe(_UNUSED_CELL)
     verdict = F.struct(undated, "underwriten_date", "decision_code", "decision_data")
     mention = F.struct("underwriten_date", zero_pad("cell", 8).alias("clientcode"))
+    joined = strip_whitespace(F.array_join("verdicts.decision_data", ","))
     result = F.col("old_decisionengine_result")
     return (
         last_runs.select("*", F.inline(F.array(*per_life)))
@@ -93,9 +94,7 @@ def legacy_results(decisions: DataFrame) -> DataFrame:
             F.collect_set(F.when(is_mention, mention)).alias("mentions"),
         )
         .where((F.size("verdicts") > 0) & (F.size("mentions") > 0))
-        .withColumn(
-            "old_decisionengine_result", strip_whitespace(F.array_join("verdicts.decision_data", ","))
-        )
+        .withColumn("old_decisionengine_result", joined)
         .withColumns({name: flag(result.contains(word)) for name, word in LEGACY_FLAGS.items()})
         .drop("verdicts")
     )

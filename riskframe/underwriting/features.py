@@ -9,13 +9,14 @@ from riskframe.functions.values import collapse_placeholders, flag
 from riskframe.lapse.coverage import snapshot
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
+from riskframe.rates import ExposureFactors
+from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts, without_nans
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
-from riskframe.sources.scratch import materialize_all
+from riskframe.sources.scratch import materialize
 from riskframe.underwriting import agents, history, products
 from riskframe.underwriting.applications import application_spine, with_age_and_bmi
-from riskframe.underwriting.baskets import client_baskets
-from riskframe.underwriting.claims import CLAIM_FLAGS, labeled_claims, with_client_labels
+from riskframe.underwriting.claims import CLAIM_FLAGS, labeled_claims, labels_by_client
 from riskframe.underwriting.decisions import EXPRESS
 from riskframe.underwriting.questionnaire import with_questionnaire_features
 
@@ -82,28 +83,37 @@ def raw_features(data: Extracts, run_date: date) -> DataFrame:
     Claimants' baskets are those of the coverage snapshot of ``run_date``. Tables that several
     features share are stored once, and every side table is reduced to its join key first.
     """
-    spine = with_age_and_bmi(application_spine(data))
-    labeled = labeled_claims(data.claims, data.policies)
-    applicants, claims, occupations = materialize_all(
-        applicants=_narrow(spine, "basic_component_id", "client_code"),
-        claims=labeled.select("la_num", "agentnumber", "eventdate", "ym", *CLAIM_FLAGS),
-        occupations=history.client_occupations(data.client_occupations),
-    )
-    covers = products.life_covers(applicants, data.components, data.product_sheets)
-    described = (
-        applicants.transform(with_client_labels, claims)
-        .transform(lookup, occupations, "client_code")
-        .transform(agents.with_agent_bad_policies, data.policies)
-        .transform(agents.with_agent_risk_score, agents.claims_by_agent_month(claims))
-        .transform(with_questionnaire_features, data.answers)
-        .transform(products.with_total_sum_assured, data.components)
-        .transform(products.with_product_features, covers, data.product_sheets)
+    applicants, claims, occupations, factors = run_concurrently(
+        data.spark,
+        [
+            lambda: materialize(_applicants(data), "applicants"),
+            lambda: materialize(_claims(data), "claims"),
+            lambda: materialize(history.client_occupations(data.client_occupations), "occupations"),
+            lambda: ExposureFactors.from_sheets(data.product_sheets),
+        ],
     )
-    holdings = client_baskets(snapshot(data.coverages, run_date))
-    described, by_basket, by_occupation = materialize_all(
-        described=_narrow(described, "basket_key", "cleaned_occpcode"),
-        claims_by_basket=history.early_claims_by("basket_key", claims, holdings),
-        claims_by_occupation=history.early_claims_by("cleaned_occpcode", claims, occupations),
+
+    def describe() -> DataFrame:
+        clients = labels_by_client(claims).join(occupations, "client_code", "full")
+        agent_months = agents.monthly_figures(agents.claims_by_agent_month(claims), data.policies)
+        covers = products.life_covers(applicants, data.components, data.product_sheets)
+        return (
+            lookup(applicants, clients, "client_code")
+            .transform(agents.with_agent_month, agent_months)
+            .transform(with_questionnaire_features, data.answers)
+            .transform(products.with_total_sum_assured, data.components)
+            .transform(products.with_product_features, covers, factors)
+            .transform(_narrow, "basket_key", "cleaned_occpcode")
+        )
+
+    holdings = snapshot(data.coverages, run_date)
+    described, by_basket, by_occupation = run_concurrently(
+        data.spark,
+        [
+            lambda: materialize(describe(), "described"),
+            lambda: materialize(history.claims_by_basket(claims, holdings), "basket-claims"),
+            lambda: materialize(history.claims_by_occupation(claims, occupations), "job-claims"),
+        ],
     )
     return without_nans(
         described.transform(history.with_product_risk, by_basket)
@@ -133,7 +143,20 @@ def is_complete() -> Column:
     return present(*(name for name in MODEL_TABLE.names if name not in FILLED))
 
 
-def _narrow(rows: DataFrame, *join_keys: str) -> DataFrame:
-    """Keep the output columns that exist so far, and the keys that later steps join on."""
-    wanted = {*MODEL_TABLE.names, *CONTEXT_COLUMNS, *join_keys}
+def _applicants(data: Extracts) -> DataFrame:
+    return (
+        with_age_and_bmi(application_spine(data))
+        .transform(products.with_basic_component, data.components)
+        .transform(_narrow, "client_code", "basic_component_id", *products.BASIC_COLUMNS)
+    )
+
+
+def _claims(data: Extracts) -> DataFrame:
+    labeled = labeled_claims(data.claims, data.policies)
+    return labeled.select("la_num", "agentnumber", "eventdate", "ym", *CLAIM_FLAGS)
+
+
+def _narrow(rows: DataFrame, *needed_later: str) -> DataFrame:
+    """Keep the output columns that exist so far, and those that later steps need."""
+    wanted = {*MODEL_TABLE.names, *CONTEXT_COLUMNS, *needed_later}
     return rows.select(*(name for name in rows.columns if name in wanted))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.text import is_digits
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup, with_prior_totals
+from riskframe.underwriting.baskets import client_baskets
 
 
 def client_occupations(register: DataFrame) -> DataFrame:
@@ -18,36 +19,33 @@ def client_occupations(register: DataFrame) -> DataFrame:
     )
 
 
-def early_claims_by(trait: str, labeled: DataFrame, clients: DataFrame) -> DataFrame:
-    """Early medical claims per event month and ``trait`` of the insured, a column of ``clients``.
+def claims_by_occupation(labeled: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Early medical claims per occupation and event month; 0 if there were only other claims."""
+    return _early_claims_by("cleaned_occpcode", labeled, occupations)
 
-    A month in which there were claims, but no early medical ones, has a row with 0.
-    """
-    claimants = labeled.select(F.col("la_num").alias("client_code"), "ym", "label1")
-    return (
-        lookup(claimants, clients.select("client_code", trait), "client_code", "inner")
-        .groupBy(trait, "ym")
-        .agg(F.sum("label1").alias("early_claims"))
-    )
+
+def claims_by_basket(labeled: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Early medical claims per event month and basket that the insured holds in ``snapshot``."""
+    early = labeled.where(F.col("label1") == 1)
+    claimants = early.select(F.col("la_num").alias("lifcnum")).distinct()
+    held = client_baskets(lookup(snapshot, claimants, "lifcnum", "left_semi"))
+    return _early_claims_by("basket_key", early, held)
 
 
-def with_occupation_risk(applicants: DataFrame, claims_by_occupation: DataFrame) -> DataFrame:
-    """Add ``job_historical_riskscore``: prior early medical claims in the applicant's occupation.
+def with_occupation_risk(applicants: DataFrame, monthly_claims: DataFrame) -> DataFrame:
+    """Add ``job_historical_riskscore``: the :func:`claims_by_occupation` of earlier months.
 
     It is null if the occupation is unknown or has no earlier claim of any kind.
     """
-    return with_prior_totals(applicants, claims_by_occupation, "cleaned_occpcode").withColumnRenamed(
-        "early_claims", "job_historical_riskscore"
-    )
+    events = monthly_claims.withColumnRenamed("early_claims", "job_historical_riskscore")
+    return with_prior_totals(applicants, events, "cleaned_occpcode")
 
 
-def with_product_risk(applications: DataFrame, claims_by_basket: DataFrame) -> DataFrame:
-    """Add ``productline_risk_score``: prior early medical claims by holders of the same basket."""
-    return (
-        with_prior_totals(applications, claims_by_basket, "basket_key")
-        .fillna(0, ["early_claims"])
-        .withColumnRenamed("early_claims", "productline_risk_score")
-    )
+def with_product_risk(applications: DataFrame, monthly_claims: DataFrame) -> DataFrame:
+    """Add ``productline_risk_score``: the :func:`claims_by_basket` of earlier months, or 0."""
+    events = monthly_claims.withColumnRenamed("early_claims", "productline_risk_score")
+    scored = with_prior_totals(applications, events, "basket_key")
+    return scored.fillna(0, ["productline_risk_score"])
 
 
 def with_prior_exposure(applicants: DataFrame) -> DataFrame:
@@ -62,3 +60,12 @@ def with_prior_exposure(applicants: DataFrame) -> DataFrame:
     return with_prior_totals(applicants, earlier, "client_code").fillna(
         0, ["prior_applications", "prior_sa", "prior_uab"]
     )
+
+
+def _early_claims_by(trait: str, labeled: DataFrame, clients: DataFrame) -> DataFrame:
+    claimants = labeled.select(F.col("la_num").alias("client_code"), "ym", "label1")
+    return (
+        lookup(claimants, clients.select("client_code", trait), "client_code", "inner")
+        .groupBy(trait, "ym")
+        .agg(F.sum("label1").alias("early_claims"))
+    )

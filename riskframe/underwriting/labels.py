@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from riskframe.sources.extracts import Extracts
-from riskframe.underwriting.applications import applicants, applications
+from riskframe.underwriting.applications import applicants
 from riskframe.underwriting.claims import labeled_claims, with_client_labels
 from riskframe.underwriting.decisions import with_engine_decisions, with_review_flags
-from riskframe.underwriting.products import life_covers, with_marketing_types
+from riskframe.underwriting.products import covers_asked_for, with_marketing_types
 
 
 def flagged_applications(data: Extracts) -> DataFrame:
@@ -23,5 +23,4 @@ def decided_applications(data: Extracts) -> DataFrame:
 
 def labeled_applications(data: Extracts) -> DataFrame:
     """:func:`decided_applications` with the marketing types of the covers asked for."""
-    covers = life_covers(applications(data), data.components, data.product_sheets)
-    return with_marketing_types(decided_applications(data), covers)
+    return with_marketing_types(decided_applications(data), covers_asked_for(data))

@@ -7,8 +7,9 @@ from riskframe.functions.text import contains_any
 from riskframe.functions.values import or_zero, total
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
-from riskframe.rates import code_factors_with_aliases, sheet, term_factor_curve
-from riskframe.underwriting.applications import APPLICATION_KEY
+from riskframe.rates import ExposureFactors, sheet
+from riskframe.sources.extracts import Extracts
+from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
 from riskframe.underwriting.baskets import basket_columns
 
 # Waiver and disability riders, which pay per premium and are weighted by their term.
@@ -19,10 +20,19 @@ OWN_CURVE_CODE = "OPW7"
 HEALTH_TYPES = ("CI", "Health")
 
 _COVER = ("component_code", "sum_assured", "premium_term")
+BASIC_COLUMNS = tuple(f"basic_{name}" for name in _COVER)
+
+
+def with_basic_component(applications: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the code, sum assured and premium term of the proposal's basic component."""
+    basics = components.select(
+        *(F.col(name).alias(f"basic_{name}") for name in ("component_id", *_COVER))
+    )
+    return lookup(applications, basics, "basic_component_id")
 
 
 def with_total_sum_assured(applications: DataFrame, components: DataFrame) -> DataFrame:
-    """Add ``total_sa``: the life's riders plus, for the main life only, the basic component.
+    """After :func:`with_basic_component`, add ``total_sa``: riders plus the main life's basic.
 
     It is null if the proposal names no basic component, or if the main life's has no amount.
     """
@@ -31,32 +41,24 @@ def with_total_sum_assured(applications: DataFrame, components: DataFrame) -> Da
         .groupBy("la_info_id")
         .agg(F.sum("sum_assured").alias("rider_sa"))
     )
-    basics = _basic_components(components).select("basic_component_id", "sum_assured")
-    basic_sa = F.when(F.col("life_seq") == 1, F.col("sum_assured")).otherwise(0)
-    return (
-        lookup(applications, basics, "basic_component_id")
-        .join(riders, "la_info_id", "left")
-        .withColumn("total_sa", F.when(present("basic_component_id"), or_zero("rider_sa") + basic_sa))
-        .drop("rider_sa", "sum_assured")
-    )
+    basic_sa = F.when(F.col("life_seq") == 1, F.col("basic_sum_assured")).otherwise(0)
+    total_sa = F.when(present("basic_component_id"), or_zero("rider_sa") + basic_sa)
+    with_riders = applications.join(riders, "la_info_id", "left")
+    return with_riders.select(*applications.columns, total_sa.alias("total_sa"))
 
 
 def life_covers(applications: DataFrame, components: DataFrame, sheets: DataFrame) -> DataFrame:
     """The distinct covers by ``la_info_id``: a life's riders, and its proposal's basic component.
 
-    Contract types become product codes only after repeats are removed. Riders already carry their
-    life's id, so they need no join; those of superseded lives fall away when a result is attached.
+    ``applications`` come from :func:`with_basic_component`. Contract types become product codes
+    only after repeats are removed. Riders already carry their life's id, so they need no join;
+    those of superseded lives fall away when a result is attached to the applications.
     """
-    coded = components.where(present("component_code"))
-    riders = coded.where(present("la_info_id")).select("la_info_id", *_COVER)
-    basics = lookup(
-        applications.select("la_info_id", "basic_component_id"),
-        _basic_components(coded),
-        "basic_component_id",
-        "inner",
-    ).select("la_info_id", *_COVER)
+    riders = components.select("la_info_id", *_COVER)
+    basics = applications.select("la_info_id", *BASIC_COLUMNS)
     return (
-        riders.unionByName(basics)
+        riders.union(basics)
+        .where(present("la_info_id", "component_code"))
         .distinct()
         .transform(_look_up_code, sheet(sheets, "product_index"))
         .withColumn("component_code", F.coalesce("productcode", "component_code"))
@@ -65,15 +67,21 @@ def life_covers(applications: DataFrame, components: DataFrame, sheets: DataFram
     )
 
 
+def covers_asked_for(data: Extracts) -> DataFrame:
+    """:func:`life_covers` straight from the extracts."""
+    with_basics = with_basic_component(current_applications(data), data.components)
+    return life_covers(with_basics, data.components, data.product_sheets)
+
+
 def component_ledger(applications: DataFrame, covers: DataFrame) -> DataFrame:
     """The ``covers`` of each application, with its key and its payments a year, ``frequence``."""
     owners = applications.select("la_info_id", *APPLICATION_KEY, "frequence")
     return lookup(covers, owners, "la_info_id", "inner")
 
 
-def with_factors(covers: DataFrame, sheets: DataFrame) -> DataFrame:
+def with_factors(covers: DataFrame, factors: ExposureFactors) -> DataFrame:
     """Add each cover's exposure ``factor``: by premium term if ``term_rated``, else by code."""
-    by_term = term_factor_curve(sheets).withColumnRenamed("benefit_term", "premium_term")
+    by_term = factors.by_term.withColumnRenamed("benefit_term", "premium_term")
     code = F.col("component_code")
     factor = (
         F.when(code == OWN_CURVE_CODE, F.col("factor_pow7"))
@@ -83,7 +91,7 @@ def with_factors(covers: DataFrame, sheets: DataFrame) -> DataFrame:
     weighted = F.col("factor") * F.col("sum_assured")
     return (
         lookup(covers, by_term, "premium_term")
-        .transform(_look_up_code, code_factors_with_aliases(sheets))
+        .transform(_look_up_code, factors.by_code)
         .withColumn("term_rated", code.rlike(TERM_RATED_CODES))
         .select(*covers.columns, "term_rated", factor.alias("factor"))
         .withColumns(
@@ -95,12 +103,14 @@ def with_factors(covers: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def with_weighted_exposure(applications: DataFrame, covers: DataFrame, sheets: DataFrame) -> DataFrame:
+def with_weighted_exposure(
+    applications: DataFrame, covers: DataFrame, factors: ExposureFactors
+) -> DataFrame:
     """Add ``manually_uab``, the factor-weighted sum assured. It is null only without any cover.
 
     A cover with no factor or amount adds 0; :func:`unrated_covers` lists those.
     """
-    sums = with_factors(covers, sheets).groupBy("la_info_id").agg(*_exposure_sums())
+    sums = with_factors(covers, factors).groupBy("la_info_id").agg(*_exposure_sums())
     return _total_exposure(applications.join(sums, "la_info_id", "left"))
 
 
@@ -113,10 +123,12 @@ def with_marketing_types(applications: DataFrame, covers: DataFrame) -> DataFram
     return applications.join(types, "la_info_id", "left")
 
 
-def with_product_features(applications: DataFrame, covers: DataFrame, sheets: DataFrame) -> DataFrame:
+def with_product_features(
+    applications: DataFrame, covers: DataFrame, factors: ExposureFactors
+) -> DataFrame:
     """Add weighted exposure, marketing types and basket at once, in one pass over the covers."""
     features = (
-        with_factors(covers, sheets)
+        with_factors(covers, factors)
         .groupBy("la_info_id", "component_code", "pmkt_component_type")
         .agg(F.count("*").alias("covers"), *_exposure_sums())
         .groupBy("la_info_id")
@@ -125,7 +137,7 @@ def with_product_features(applications: DataFrame, covers: DataFrame, sheets: Da
     return _total_exposure(applications.join(features, "la_info_id", "left"))
 
 
-def unrated_covers(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
+def unrated_covers(ledger: DataFrame, factors: ExposureFactors) -> DataFrame:
     """The ledger's covers that silently add nothing to weighted exposure, by code and reason."""
     term_rated = F.col("term_rated")
     reason = (
@@ -135,7 +147,7 @@ def unrated_covers(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
         .when(F.col("frequence").isNull() & term_rated, "no_frequence")
     )
     return (
-        with_factors(ledger, sheets)
+        with_factors(ledger, factors)
         .withColumn("reason", reason)
         .where(present("reason"))
         .groupBy("component_code", "reason")
@@ -147,10 +159,6 @@ def unrated_covers(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def _basic_components(components: DataFrame) -> DataFrame:
-    return components.select(F.col("component_id").alias("basic_component_id"), *_COVER)
-
-
 def _look_up_code(covers: DataFrame, by_code: DataFrame) -> DataFrame:
     return lookup(covers, by_code.withColumnRenamed("code", "component_code"), "component_code")
 

@@ -20,7 +20,7 @@ DAILY_CIGARETTES = "CigarettesPerDay"
 IMPAIRMENT_TYPE = "type"
 SECOND_IMPAIRMENT_GROUP = "mpairmentsGroup2"
 
-_RELEVANT = (DRINKING_DAYS, DRINKING_BAND, TOBACCO_SECTION, IMPAIRMENT_TYPE, SECOND_IMPAIRMENT_GROUP)
+_USED = (DRINKING_DAYS, DRINKING_BAND, TOBACCO_SECTION, IMPAIRMENT_TYPE, SECOND_IMPAIRMENT_GROUP)
 
 
 def questionnaire_features(answers: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def questionnaire_features(answers: DataFrame) -> DataFrame:
 
 
 def with_questionnaire_features(applications: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add :func:`questionnaire_features`. Without answers there are 0 impairments, the rest null."""
-    features = questionnaire_features(answers.where(contains_any("question_locator", _RELEVANT)))
+    """Add :func:`questionnaire_features`. Without answers, impairments are 0 and the rest null."""
+    features = questionnaire_features(answers.where(contains_any("question_locator", _USED)))
     return applications.join(features, list(APPLICATION_KEY), "left").fillna(
         0, ["impairments_count"]
     )

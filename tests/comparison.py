@@ -30,6 +30,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_sql(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement over the extracts."""
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same column names, order and types, and the same rows in any order."""
     with connect(data_dir) as database:
@@ -59,3 +65,12 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
         return value is not None, float(f"{value:.9g}") if isinstance(value, float) else value
 
     return sorted(map(tuple, rows), key=lambda row: tuple(map(sortable, row)))
+
+
+def roc_area(scored: Iterable[tuple[float, int]]) -> float | None:
+    """The share of (positive, negative) pairs that the scores order rightly, ties being half."""
+    scored = list(scored)
+    positives = [score for score, label in scored if label == 1]
+    negatives = [score for score, label in scored if label == 0]
+    won = [(p > n) + (p == n) / 2 for p in positives for n in negatives]
+    return sum(won) / len(won) if won else None
