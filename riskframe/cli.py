@@ -10,7 +10,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.forest import RiskModel
 from riskframe.models.validation import TimeSplit
 from riskframe.months import MonthRange, parse_month
 from riskframe.plans import features, scoring, training
@@ -82,10 +81,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score and route new applications with the latest published model."""
     run = training.ModelRun.latest(spark, args.model)
-    model = RiskModel.load(spark, run.model_path)
     table = features.build_model_table(_extracts(spark, args), args.run_date)
-    scores = scoring.store_scores(model, table, args.start, args.output)
-    routes = scoring.store_routes(scores, run.report("deciles"), args.tolerated_rate, args.output)
+    routes = scoring.run_scoring(run, table, args.start, args.tolerated_rate, args.output)
     return routes.groupBy("ym", "route").count().orderBy("ym", "route")
 
 
@@ -98,7 +95,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score model table rows as their Parquet files arrive, with the latest published model."""
-    model = RiskModel.load(spark, training.ModelRun.latest(spark, args.model).model_path)
+    model = training.ModelRun.latest(spark, args.model).load_model()
     feed = read_feed(spark, args.feed, MODEL_TABLE, args.files_per_batch)
     return _run_stream(underwriting.live_scores(feed, model, args.output), args)
 

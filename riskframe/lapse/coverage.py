@@ -9,7 +9,7 @@ from riskframe.functions.dates import instant, year_month
 from riskframe.months import MonthRange, add_months, month_of
 from riskframe.operators.grouping import latest_per_key, present
 from riskframe.operators.joins import lookup
-from riskframe.rates import sheet
+from riskframe.rates import RateCard
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 
 IN_FORCE, LAPSED = "IF", "LA"
@@ -61,9 +61,9 @@ def snapshot(changes: DataFrame, run_date: date) -> DataFrame:
     return current_covers(changes, before=run_date).select(stamp, "*")
 
 
-def with_product_codes(covers: DataFrame, sheets: DataFrame) -> DataFrame:
+def with_product_codes(covers: DataFrame, rates: RateCard) -> DataFrame:
     """Add each cover's ``productcode``, or null if the product index does not list it."""
-    index = sheet(sheets, "product_index").withColumnRenamed("code", "crtable")
+    index = rates.product_index.withColumnRenamed("code", "crtable")
     return lookup(covers, index, "crtable").select(*covers.columns, "productcode")
 
 

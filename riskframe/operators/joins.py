@@ -5,9 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A lookup table of this many short rows takes a few megabytes on each executor.
+MAX_BROADCAST_ROWS = 100_000
+
 _KEY_HASH = "_key_hash"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of short rows may be broadcast. Counting stops just past the limit."""
+    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -28,6 +36,11 @@ def lookup(
     )
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal some row of ``keys`` in all of its columns."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+
 def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add ``name``: 1 if a row equals some row of ``keys`` in all of its columns, else 0."""
     matches = keys.distinct().withColumn(name, F.lit(1))

@@ -9,6 +9,7 @@ from riskframe.models.evaluation import with_route
 from riskframe.models.forest import SCORE_COLUMNS, RiskModel
 from riskframe.months import parse_month
 from riskframe.plans.features import months_in
+from riskframe.plans.training import ModelRun
 from riskframe.sources.monthly import MonthlyTable
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 
@@ -19,6 +20,14 @@ SCORES = schema(**_APPLICATION, **SCORE_COLUMNS)
 ROUTES = schema(**_APPLICATION, risk_pct=DOUBLE, cutoff_decile=INT, cutoff=DOUBLE, route=TEXT)
 
 
+def run_scoring(
+    run: ModelRun, table: DataFrame, first_month: int, tolerated_rate: float, folder: str
+) -> DataFrame:
+    """Score and route the model table's new rows with the model and deciles of a published run."""
+    scores = store_scores(run.load_model(), table, first_month, folder)
+    return store_routes(scores, run.report("deciles"), tolerated_rate, folder)
+
+
 def store_scores(model: RiskModel, table: DataFrame, first_month: int, folder: str) -> DataFrame:
     """Score the model table's rows from ``first_month`` on, and replace those months' scores."""
     arrivals = table.where(F.col("ym") >= parse_month(first_month))

@@ -14,7 +14,7 @@ from riskframe.queries.products import (
     TOTAL_SUM_ASSURED_SQL,
     WEIGHTED_EXPOSURE_SQL,
 )
-from riskframe.rates import ExposureFactors
+from riskframe.rates import RateCard
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, materialize_all, scratch_path
 from riskframe.underwriting import agents, baskets, history, products
@@ -162,11 +162,11 @@ def client_prior_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ("la_info_id", "frequence", "basic_component_id", *products.BASIC_COLUMNS)
     spine = products.with_basic_component(applicants(data), data.components)
     spine = materialize(spine.select(*columns, *needed), "applicants")
-    covers = products.life_covers(spine, data.components, data.product_sheets)
-    factors = ExposureFactors.from_sheets(data.product_sheets)
+    rates = RateCard(data.product_sheets)
+    covers = products.life_covers(spine, data.components, rates)
     exposed = (
         products.with_total_sum_assured(spine, data.components)
-        .transform(products.with_weighted_exposure, covers, factors)
+        .transform(products.with_weighted_exposure, covers, rates.exposure_factors())
         .select(*columns, "total_sa", "manually_uab")
     )
     accumulated = history.with_prior_exposure(materialize(exposed, "exposure"))

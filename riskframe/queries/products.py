@@ -13,7 +13,7 @@ from riskframe.queries.rates import (
     EXTEND_FACTOR_CURVE_SQL,
     RATE_SHEET_LOAD_SQL,
 )
-from riskframe.rates import ExposureFactors
+from riskframe.rates import RateCard
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting import baskets, products
 from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
@@ -69,7 +69,7 @@ WHERE sold IS NOT NULL
 def weighted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's factor-weighted sum assured over its covers."""
     data = Extracts(spark, data_dir)
-    factors = ExposureFactors.from_sheets(data.product_sheets)
+    factors = RateCard(data.product_sheets).exposure_factors()
     weighted = products.with_weighted_exposure(*_applications_and_covers(data), factors)
     return weighted.select(*APPLICATION_KEY, "manually_uab")
 
@@ -98,7 +98,7 @@ def unrated_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold covers that silently add nothing to weighted exposure, and why."""
     data = Extracts(spark, data_dir)
     ledger = products.component_ledger(*_applications_and_covers(data))
-    return products.unrated_covers(ledger, ExposureFactors.from_sheets(data.product_sheets))
+    return products.unrated_covers(ledger, RateCard(data.product_sheets).exposure_factors())
 
 
 UNRATED_COMPONENTS_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.dates import year_month
 from riskframe.operators.grouping import latest_value, present, stack
-from riskframe.operators.joins import lookup, with_match_flag, with_prior_totals
+from riskframe.operators.joins import lookup, matching, with_match_flag, with_prior_totals
 from riskframe.queries.applications import APPLICATIONS_SQL
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
@@ -84,8 +84,8 @@ NATURAL JOIN {_latest_sql(DRINKING_BAND, "amount_answer")}
 def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that belong to a known proposal."""
     data = Extracts(spark, data_dir)
-    known = data.proposals.select(F.col("proposal_num").alias("proposal_number")).distinct()
-    return lookup(data.answers, known, "proposal_number", "left_semi")
+    known = data.proposals.select(F.col("proposal_num").alias("proposal_number"))
+    return matching(data.answers, known)
 
 
 JOIN_SEMI_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.curves import fit_polynomials
 from riskframe.operators.grouping import present
+from riskframe.operators.joins import fits_broadcast
 from riskframe.session import run_concurrently
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import DOUBLE, INT, schema
@@ -29,6 +30,14 @@ EXTENDED_TERMS = range(48, 78)
 CURVE_DEGREE = 3
 
 
+@dataclass(frozen=True)
+class ExposureFactors:
+    """The lookups that weight a cover: :func:`term_factor_curve` and the factors by code."""
+
+    by_term: DataFrame
+    by_code: DataFrame
+
+
 def complete_rows(sheets: DataFrame, *names: str) -> DataFrame:
     """The rows of the named sheets that have their entry and all their values filled in."""
     filled = (
@@ -87,24 +96,38 @@ def code_factors_with_aliases(sheets: DataFrame) -> DataFrame:
     return _own_values_first(own, received, "code", "is_alias")
 
 
-@dataclass(frozen=True)
-class ExposureFactors:
-    """The two lookups that weight a cover, computed once and stored.
+class RateCard:
+    """The sheets as lookups for large tables, broadcast if a count shows the sheets to be small.
 
-    Spark then knows their true size when it plans the large joins, and need not wait for them.
+    Every lookup has at most a few rows per row of the sheets, so one count bounds them all. Beyond
+    the limit they are joined like any other table.
     """
 
-    by_term: DataFrame
-    by_code: DataFrame
+    def __init__(self, sheets: DataFrame) -> None:
+        self._sheets = sheets
+        self._small = fits_broadcast(sheets)
 
-    @classmethod
-    def from_sheets(cls, sheets: DataFrame) -> "ExposureFactors":
-        """Build :func:`term_factor_curve` and :func:`code_factors_with_aliases`."""
+    @property
+    def product_index(self) -> DataFrame:
+        """The ``productcode`` of each contract type ``code``."""
+        return self._for_joining(sheet(self._sheets, "product_index"))
+
+    @property
+    def marketing_types(self) -> DataFrame:
+        """The ``pmkt_component_type`` of each ``code``."""
+        return self._for_joining(sheet(self._sheets, "marketing_types"))
+
+    def exposure_factors(self) -> ExposureFactors:
+        """Compute and store the factors, so that the large joins need not wait for them."""
         steps = [
-            lambda: materialize(term_factor_curve(sheets), "term-factors"),
-            lambda: materialize(code_factors_with_aliases(sheets), "code-factors"),
+            lambda: materialize(term_factor_curve(self._sheets), "term-factors"),
+            lambda: materialize(code_factors_with_aliases(self._sheets), "code-factors"),
         ]
-        return cls(*run_concurrently(sheets.sparkSession, steps))
+        stored = run_concurrently(self._sheets.sparkSession, steps)
+        return ExposureFactors(*map(self._for_joining, stored))
+
+    def _for_joining(self, table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if self._small else table
 
 
 def _own_values_first(own: DataFrame, derived: DataFrame, key: str, marker: str) -> DataFrame:

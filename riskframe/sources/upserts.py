@@ -1,28 +1,46 @@
 """Keyed Parquet tables that take upserts at a cost proportional to the change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.operators.grouping import latest_per_key
 from riskframe.operators.joins import lookup
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import LONG, extend
-from riskframe.sources.versions import VERSION_COLUMN, VersionedFolder
+from riskframe.sources.versions import FULL, VERSION_COLUMN, VersionedFolder
 
-_FULL, _CHANGES = "full", "changes"
+# Reduces the rows of several versions, which carry their version number, to the current rows.
+MergeRule = Callable[[DataFrame], DataFrame]
+
+
+def keep_latest(key: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
+    """A key's row with the greatest ``order`` is current, and among equals the one stored last."""
+    return lambda rows: latest_per_key(rows, key, [*order, VERSION_COLUMN])
+
+
+def keep_latest_set(key: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
+    """As :func:`keep_latest`, for a key with several rows that are always replaced together."""
+    recency = [*order, VERSION_COLUMN]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = latest_per_key(rows.select(*key, *recency), key, recency)
+        return lookup(rows, newest, newest.columns, "left_semi")
+
+    return merge
+
+
+def combine(key: Sequence[str], **aggregates: Callable[[str], Column]) -> MergeRule:
+    """A key's rows are partial results, and each column is combined by its aggregate function."""
+    columns = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+    return lambda rows: rows.groupBy(*key).agg(*columns)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A full copy plus the batches of changes published since, merged when they are read.
-
-    Of the rows stored for a ``key``, the one with the greatest ``order`` is current, and among
-    equals the one upserted last. With ``row_sets``, a key has several rows instead, and an upsert
-    replaces all of them. Either way, applying a batch twice changes nothing.
+    """A full copy plus the batches of changes published since, reduced by ``merge`` when read.
 
     Versions that a later full copy supersedes are kept for readers that are still on them.
     """
@@ -30,18 +48,21 @@ class UpsertTable:
     spark: SparkSession
     path: str
     schema: StructType
-    key: Sequence[str]
-    order: Sequence[str] = ()
-    row_sets: bool = False
+    merge: MergeRule
     compact_after: int = 32
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which must be current already, as the whole table."""
-        self._publish(rows, _FULL)
+        self._publish(rows, FULL)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Publish a batch of changes. Readers see all of it or, after a stop, none of it."""
-        self._publish(changes, _CHANGES)
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Publish a batch of changes. Readers see all of it or, after a stop, none of it.
+
+        A ``batch_id`` that was published before is skipped, so that sums never count it twice.
+        """
+        kind = "changes" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is None or kind not in self._versions.published().values():
+            self._publish(changes, kind)
         if len(self._live_versions()) > self.compact_after:
             self.compact()
 
@@ -59,23 +80,17 @@ class UpsertTable:
             .option("basePath", self.path)
             .parquet(*map(self._versions.path, versions))
         )
-        if _CHANGES in versions.values():
-            rows = self._merge(rows)
+        if list(versions.values()) != [FULL]:
+            rows = self.merge(rows)
         return rows.select(*self.schema.names)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        if not self.row_sets:
-            return latest_per_key(rows, self.key, [*self.order, VERSION_COLUMN])
-        newest = rows.groupBy(*self.key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-        return lookup(rows, newest, newest.columns, "left_semi")
-
     def _publish(self, rows: DataFrame, kind: str) -> None:
         with self._versions.publish(kind) as folder:
             rows.to(self.schema).write.parquet(folder)
 
     def _live_versions(self) -> dict[int, str]:
         published = self._versions.published()
-        last_full = max((v for v, kind in published.items() if kind == _FULL), default=0)
+        last_full = max((v for v, kind in published.items() if kind == FULL), default=0)
         return {version: kind for version, kind in published.items() if version >= last_full}
 
     @property

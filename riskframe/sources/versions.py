@@ -9,6 +9,9 @@ from riskframe.sources.files import Location
 
 VERSION_COLUMN = "version"
 
+# The kind of a version that stands on its own.
+FULL = "full"
+
 
 class VersionedFolder:
     """Numbered subfolders that readers only see once a marker file declares them complete.
@@ -22,7 +25,7 @@ class VersionedFolder:
         self._markers = self._root / "_published"
 
     @contextmanager
-    def publish(self, kind: str = "full") -> Iterator[str]:
+    def publish(self, kind: str = FULL) -> Iterator[str]:
         """Yield the path of a new version, and publish it as ``kind`` if the block succeeds."""
         prefix = f"{VERSION_COLUMN}="
         begun = [int(n.removeprefix(prefix)) for n in self._root.names() if n.startswith(prefix)]

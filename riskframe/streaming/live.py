@@ -1,4 +1,8 @@
-"""File feeds, and the two exactly-once ways in which a stream maintains a stored table."""
+"""File feeds, and the exactly-once ways in which a stream maintains a stored table.
+
+Each keeps the table in ``<folder>/table`` and its progress in ``<folder>/checkpoint``. The two
+belong together: to start afresh, use a new folder.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,7 +14,7 @@ from pyspark.sql.types import StructType
 from riskframe.sources.extracts import without_nans
 from riskframe.sources.files import Location
 from riskframe.sources.literals import literal_table
-from riskframe.sources.upserts import UpsertTable
+from riskframe.sources.upserts import MergeRule, UpsertTable, keep_latest
 
 
 def read_feed(
@@ -25,54 +29,59 @@ def read_feed(
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the stream that maintains it. A restart resumes from the checkpoint."""
+    """A stored table and the stream that maintains it. A restart resumes where it stopped."""
 
+    folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 def appended(rows: DataFrame, folder: str, partition_by: str) -> LiveTable:
-    """Append a stream to ``<folder>/table``. The sink's log hides the files of a failed batch."""
+    """Append a stream's rows. The file sink's log hides the files of a batch that failed."""
     spark, path = rows.sparkSession, f"{folder}/table"
-    writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy(partition_by)
-        .options(path=path, checkpointLocation=f"{folder}/checkpoint")
-    )
 
     def read() -> DataFrame:
         if not Location(spark, path).exists():
             return literal_table(spark, [], rows.schema)
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    return LiveTable(writer, read)
+    writer = rows.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
+    return LiveTable(folder, writer, read)
 
 
 def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:
-    """Upsert the changed rows of a streaming aggregate into ``<folder>/table``."""
+    """Upsert the rows that each batch changes in a streaming aggregate, which Spark keeps as state.
+
+    They hold whole new values, not increments, so a batch that is replayed does no harm.
+    """
     schema = aggregate.schema.toNullable()
-    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", schema, key)
-    return LiveTable(on_changes(aggregate, folder, table.upsert), table.read)
+    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", schema, keep_latest(key))
+    writer = aggregate.writeStream.outputMode("update")
+    return LiveTable(folder, writer.foreachBatch(lambda rows, _: table.upsert(rows)), table.read)
 
 
-def on_changes(
-    aggregate: DataFrame, folder: str, apply: Callable[[DataFrame], None]
-) -> DataStreamWriter:
-    """Call ``apply`` with each batch's changed rows of a streaming aggregate.
+def merged(
+    stream: DataFrame, folder: str, summarize: Callable[[DataFrame], DataFrame], merge: MergeRule
+) -> LiveTable:
+    """Reduce each batch with ``summarize`` and upsert the result, once, under the ``merge`` rule.
 
-    The rows hold whole new values, not increments, so a batch that is replayed does no harm.
+    This suits a stream that is joined to a large table. Spark turns adaptive execution off in a
+    stateful query, whereas here every batch is an ordinary job in which a hot key is split.
     """
-    return (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _batch_id: apply(changed))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-    )
+    spark = stream.sparkSession
+    schema = summarize(literal_table(spark, [], stream.schema)).schema.toNullable()
+    table = UpsertTable(spark, f"{folder}/table", schema, merge)
+    writer = stream.writeStream.foreachBatch(lambda rows, n: table.upsert(summarize(rows), n))
+    return LiveTable(folder, writer, table.read)

@@ -1,44 +1,36 @@
 """Tables that follow the streams of proposals, answers, claims and finished feature rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.models.forest import RiskModel
 from riskframe.operators.grouping import present
-from riskframe.sources.schemas import INT, LONG, TEXT, schema
-from riskframe.sources.upserts import UpsertTable
-from riskframe.streaming.live import LiveTable, appended, on_changes, upserted
+from riskframe.operators.joins import matching
+from riskframe.sources.upserts import combine, keep_latest_set
+from riskframe.streaming.live import LiveTable, appended, merged, upserted
 from riskframe.underwriting.agents import AGENT_MONTH, claims_by_agent_month
 from riskframe.underwriting.applications import APPLICATION_KEY, current_versions, with_lives
 from riskframe.underwriting.claims import LABELS, labeled_claims, labels_by_client
 from riskframe.underwriting.questionnaire import questionnaire_features
 
-APPLICATIONS = schema(
-    proposal_num=LONG,
-    life_seq=INT,
-    proposal_id=LONG,
-    ym=INT,
-    agent_code=LONG,
-    la_info_id=LONG,
-    customer_id=LONG,
-    uw_decision=TEXT,
-)
-
 
 def live_applications(proposals: DataFrame, lives: DataFrame, folder: str) -> LiveTable:
     """Keep the applications current as proposal versions arrive; ``lives`` is a fixed table.
 
-    A new version replaces all rows of its proposal. One without lives is stored as a single row
+    A newer version replaces all rows of its proposal. One without lives is stored as a single row
     without a life number, which deletes the old lives and is hidden from readers.
     """
-    spark = proposals.sparkSession
-    table = UpsertTable(spark, f"{folder}/table", APPLICATIONS, ["proposal_num"], row_sets=True)
-    tracked = ("proposal_num", "proposal_id", "updated_date", "proposal_date", "agent_code")
-    writer = on_changes(
-        current_versions(proposals.select(*tracked)),
-        folder,
-        lambda versions: table.upsert(with_lives(versions, lives, "left")),
-    )
-    return LiveTable(writer, lambda: table.read().where(present("life_seq")))
+    details = ("proposal_id", "ym", "agent_code", "la_info_id", "customer_id", "uw_decision")
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        their_lives = matching(lives, batch.select("proposal_id"))
+        versions = with_lives(current_versions(batch), their_lives, "left")
+        return versions.select(*APPLICATION_KEY, *details)
+
+    live = merged(proposals, folder, summarize, keep_latest_set(["proposal_num"], ["proposal_id"]))
+    return replace(live, read=lambda: live.read().where(present("life_seq")))
 
 
 def live_questionnaire_features(answers: DataFrame, folder: str) -> LiveTable:
@@ -48,17 +40,30 @@ def live_questionnaire_features(answers: DataFrame, folder: str) -> LiveTable:
 
 def live_agent_claims(claims: DataFrame, policies: DataFrame, folder: str) -> LiveTable:
     """Keep each agent's monthly claim counts current; ``policies`` is a fixed table."""
-    return upserted(claims_by_agent_month(labeled_claims(claims, policies)), folder, AGENT_MONTH)
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return claims_by_agent_month(_labeled(batch, policies))
+
+    return merged(claims, folder, summarize, combine(AGENT_MONTH, claims=F.sum, early_claims=F.sum))
 
 
 def live_client_labels(claims: DataFrame, policies: DataFrame, folder: str) -> LiveTable:
     """Keep each client's early-claim labels current; ``policies`` is a fixed table."""
-    labels = labels_by_client(labeled_claims(claims, policies))
-    kept = labels.select("client_code", *LABELS, "first_label1_date")
-    return upserted(kept, folder, key=["client_code"])
+    aggregates = {**dict.fromkeys(LABELS, F.max), "first_label1_date": F.min}
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return labels_by_client(_labeled(batch, policies)).select("client_code", *aggregates)
+
+    return merged(claims, folder, summarize, combine(["client_code"], **aggregates))
 
 
 def live_scores(feature_rows: DataFrame, model: RiskModel, folder: str) -> LiveTable:
     """Score rows of the model table as they arrive, and append the scores by month."""
     scores = model.score(feature_rows).select(*APPLICATION_KEY, "ym", "risk_pct", "prediction")
     return appended(scores, folder, partition_by="ym")
+
+
+def _labeled(batch: DataFrame, policies: DataFrame) -> DataFrame:
+    """Label a batch of claims. A small one filters the policies at the scan, before any shuffle."""
+    claimed = matching(policies, batch.select(F.col("polno").alias("policyid")))
+    return labeled_claims(batch, claimed)

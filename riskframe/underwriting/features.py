@@ -9,7 +9,7 @@ from riskframe.functions.values import collapse_placeholders, flag
 from riskframe.lapse.coverage import snapshot
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
-from riskframe.rates import ExposureFactors
+from riskframe.rates import RateCard
 from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts, without_nans
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
@@ -83,20 +83,21 @@ def raw_features(data: Extracts, run_date: date) -> DataFrame:
     Claimants' baskets are those of the coverage snapshot of ``run_date``. Tables that several
     features share are stored once, and every side table is reduced to its join key first.
     """
+    rates = RateCard(data.product_sheets)
     applicants, claims, occupations, factors = run_concurrently(
         data.spark,
         [
             lambda: materialize(_applicants(data), "applicants"),
             lambda: materialize(_claims(data), "claims"),
             lambda: materialize(history.client_occupations(data.client_occupations), "occupations"),
-            lambda: ExposureFactors.from_sheets(data.product_sheets),
+            rates.exposure_factors,
         ],
     )
 
     def describe() -> DataFrame:
         clients = labels_by_client(claims).join(occupations, "client_code", "full")
         agent_months = agents.monthly_figures(agents.claims_by_agent_month(claims), data.policies)
-        covers = products.life_covers(applicants, data.components, data.product_sheets)
+        covers = products.life_covers(applicants, data.components, rates)
         return (
             lookup(applicants, clients, "client_code")
             .transform(agents.with_agent_month, agent_months)

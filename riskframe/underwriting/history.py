@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.text import is_digits
 from riskframe.operators.grouping import present
-from riskframe.operators.joins import lookup, with_prior_totals
+from riskframe.operators.joins import lookup, matching, with_prior_totals
 from riskframe.underwriting.baskets import client_baskets
 
 
@@ -27,8 +27,7 @@ def claims_by_occupation(labeled: DataFrame, occupations: DataFrame) -> DataFram
 def claims_by_basket(labeled: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Early medical claims per event month and basket that the insured holds in ``snapshot``."""
     early = labeled.where(F.col("label1") == 1)
-    claimants = early.select(F.col("la_num").alias("lifcnum")).distinct()
-    held = client_baskets(lookup(snapshot, claimants, "lifcnum", "left_semi"))
+    held = client_baskets(matching(snapshot, early.select(F.col("la_num").alias("lifcnum"))))
     return _early_claims_by("basket_key", early, held)
 
 

@@ -7,7 +7,7 @@ from riskframe.functions.text import contains_any
 from riskframe.functions.values import or_zero, total
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
-from riskframe.rates import ExposureFactors, sheet
+from riskframe.rates import ExposureFactors, RateCard
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
 from riskframe.underwriting.baskets import basket_columns
@@ -47,7 +47,7 @@ def with_total_sum_assured(applications: DataFrame, components: DataFrame) -> Da
     return with_riders.select(*applications.columns, total_sa.alias("total_sa"))
 
 
-def life_covers(applications: DataFrame, components: DataFrame, sheets: DataFrame) -> DataFrame:
+def life_covers(applications: DataFrame, components: DataFrame, rates: RateCard) -> DataFrame:
     """The distinct covers by ``la_info_id``: a life's riders, and its proposal's basic component.
 
     ``applications`` come from :func:`with_basic_component`. Contract types become product codes
@@ -60,9 +60,9 @@ def life_covers(applications: DataFrame, components: DataFrame, sheets: DataFram
         riders.union(basics)
         .where(present("la_info_id", "component_code"))
         .distinct()
-        .transform(_look_up_code, sheet(sheets, "product_index"))
+        .transform(_look_up_code, rates.product_index)
         .withColumn("component_code", F.coalesce("productcode", "component_code"))
-        .transform(_look_up_code, sheet(sheets, "marketing_types"))
+        .transform(_look_up_code, rates.marketing_types)
         .select("la_info_id", *_COVER, "pmkt_component_type")
     )
 
@@ -70,7 +70,7 @@ def life_covers(applications: DataFrame, components: DataFrame, sheets: DataFram
 def covers_asked_for(data: Extracts) -> DataFrame:
     """:func:`life_covers` straight from the extracts."""
     with_basics = with_basic_component(current_applications(data), data.components)
-    return life_covers(with_basics, data.components, data.product_sheets)
+    return life_covers(with_basics, data.components, RateCard(data.product_sheets))
 
 
 def component_ledger(applications: DataFrame, covers: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.grouping import latest_per_key
-from riskframe.operators.joins import lookup, with_match_flag, with_prior_totals
+from riskframe.operators.joins import MAX_BROADCAST_ROWS, lookup, with_match_flag, with_prior_totals
 from riskframe.operators.ordering import with_positions
 from riskframe.queries import applications
+from riskframe.rates import RateCard
 from riskframe.sources.monthly import MonthlyTable
 from riskframe.sources.scratch import materialize
 from tests.builders import physical_plan
@@ -80,6 +81,13 @@ def test_a_large_month_is_written_by_many_tasks(spark, skewed, as_if_large, conf
     assert len(list(tmp_path.glob("ym=201801/*.parquet"))) == 1
 
 
+@pytest.mark.parametrize("entries", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
+def test_rate_sheets_are_broadcast_only_up_to_the_limit(spark, skewed, as_if_large, entries):
+    sheets = spark.range(entries).selectExpr("'product_index' sheet", "id code", "id productcode")
+    joined = lookup(skewed.withColumnRenamed("k", "code"), RateCard(sheets).product_index, "code")
+    assert ("Broadcast" in physical_plan(joined)) == (entries <= MAX_BROADCAST_ROWS)
+
+
 def test_the_latest_row_is_picked_before_the_shuffle(skewed):
     _, before_shuffle = physical_plan(latest_per_key(skewed, ["k"], ["id"])).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskframe.sources.monthly import MonthlyTable
-from riskframe.sources.schemas import INT, TEXT, schema
+from riskframe.sources.schemas import INT, LONG, TEXT, schema
 from riskframe.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from riskframe.sources.upserts import UpsertTable
+from riskframe.sources.upserts import UpsertTable, combine, keep_latest, keep_latest_set
 from riskframe.sources.versions import VersionedFolder
 from tests.builders import keyed, rows_of, table
 
@@ -75,7 +75,7 @@ def test_an_unfinished_version_is_never_the_latest(spark, tmp_path):
 
 
 def test_upserts_keep_the_greatest_order_through_repeats_and_compaction(spark, tmp_path):
-    states = UpsertTable(spark, str(tmp_path), STATES, ["k"], order=["t"], compact_after=2)
+    states = UpsertTable(spark, str(tmp_path), STATES, keep_latest(["k"], ["t"]), compact_after=2)
     assert states.read().isEmpty()
     states.replace(table(spark, STATES, [(1, 5, "base"), (2, 5, "base")]))
     batch = table(spark, STATES, [(1, 4, "stale"), (2, 6, "newer"), (3, 1, "inserted")])
@@ -86,7 +86,7 @@ def test_upserts_keep_the_greatest_order_through_repeats_and_compaction(spark, t
 
 
 def test_a_stopped_upsert_leaves_the_previous_state(spark, tmp_path):
-    states = UpsertTable(spark, str(tmp_path), STATES, ["k"])
+    states = UpsertTable(spark, str(tmp_path), STATES, keep_latest(["k"]))
     states.upsert(table(spark, STATES, [(1, 1, "first")]))
     second = table(spark, STATES, [(1, 0, "second")])
     with pytest.raises(PySparkException, match="stopped"):
@@ -97,12 +97,20 @@ def test_a_stopped_upsert_leaves_the_previous_state(spark, tmp_path):
 
 
 def test_an_upsert_replaces_a_whole_row_set(spark, tmp_path):
-    states = UpsertTable(spark, str(tmp_path), STATES, ["k"], row_sets=True)
+    states = UpsertTable(spark, str(tmp_path), STATES, keep_latest_set(["k"]))
     states.upsert(table(spark, STATES, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 2, "d")]))
     states.upsert(table(spark, STATES, [(1, 1, "e")]))
     assert rows_of(states.read(), "k", "v") == {(1, "e"): 1, (2, "c"): 1, (2, "d"): 1}
 
 
+def test_a_numbered_batch_is_added_once_even_after_compaction(spark, tmp_path):
+    layout = schema(k=INT, n=LONG)
+    counts = UpsertTable(spark, str(tmp_path), layout, combine(["k"], n=F.sum), compact_after=1)
+    for batch_id in (0, 0, 1, 1, 2):
+        counts.upsert(table(spark, layout, [(7, 10**batch_id)]), batch_id)
+    assert rows_of(counts.read()) == {(7, 111): 1}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     shared = shared_folder(spark).removeprefix("file:")

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from riskframe.rates import ExposureFactors
+from riskframe.rates import ExposureFactors, RateCard
 from riskframe.underwriting import agents, applications, baskets, decisions, history, products
 from riskframe.underwriting.claims import LABELS, labeled_claims, labels_by_client
 from riskframe.underwriting.questionnaire import questionnaire_features
@@ -133,7 +133,8 @@ def test_covers_are_deduplicated_before_codes_are_translated(spark):
     sheets = extract(spark, "product_sheets", "code productcode", index, sheet="product_index")
     lives = table(spark, "la_info_id long, basic_component_id long", [(1, 9), (2, 9), (3, None)])
     with_basics = products.with_basic_component(lives, components)
-    asked = baskets.with_basket(lives, products.life_covers(with_basics, components, sheets))
+    covers = products.life_covers(with_basics, components, RateCard(sheets))
+    asked = baskets.with_basket(lives, covers)
     assert keyed(asked, "la_info_id", "basket") == {1: "ENB1,ENB1", 2: "ENB1", 3: None}
 
 
