@@ -26,6 +26,16 @@ def control_totals(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def landing_totals(landed: DataFrame) -> DataFrame:
+    """Control totals of streamed slices. A ``change_count`` below ``row_count`` means doubles."""
+    return landed.groupBy("ym").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("change_id").alias("change_count"),
+        F.count_distinct("policyid").alias("policy_count"),
+        total("sumins").alias("sumins"),
+    )
+
+
 def month_inventory(table: MonthlyTable, months: Iterable[int]) -> DataFrame:
     """The control totals of each of ``months``, with zeros for one that holds no data."""
     months = sorted(set(months))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import instant, month_from_number, month_number, year_month
-from riskframe.functions.values import flag, total
+from riskframe.functions.values import flag, look_up, total
 from riskframe.lapse.coverage import COVER_KEY, IN_FORCE, LAPSED, cover_states, latest_state
-from riskframe.lapse.riders import NAMED_GROUPS, RIDER_COLUMNS, rider_group
+from riskframe.lapse.riders import NAMED_GROUPS, RIDER_COLUMNS, RIDER_GROUPS, rider_group
 from riskframe.months import MonthRange
 
 
@@ -58,6 +58,7 @@ def lapse_outcomes(changes: DataFrame, start: date, end: date) -> DataFrame:
     """
     began = F.col("datime") < instant(start)
     was_in_force = F.col("statcode") == IN_FORCE
+    held_group = rider_group(look_up("rider_type", RIDER_GROUPS))
     covers = (
         cover_states(changes, before=end)
         .groupBy(*COVER_KEY)
@@ -66,7 +67,7 @@ def lapse_outcomes(changes: DataFrame, start: date, end: date) -> DataFrame:
             latest_state("statcode")["statcode"].alias("outcome"),
         )
         .select("policyid", "then.statcode", "then.rider_type", "then.sumins", "outcome")
-        .withColumn("rider_group", F.when(was_in_force, rider_group()))
+        .withColumn("rider_group", F.when(was_in_force, held_group))
     )
     outcome = F.col("outcome")
     return (

@@ -24,9 +24,8 @@ PRODUCT_HISTORY = schema(
 )
 
 
-def rider_group() -> Column:
-    """The one of ``RIDER_COLUMNS`` that a row's ``rider_type`` belongs to; null on basic covers."""
-    group = recode("rider_type", RIDER_GROUPS)
+def rider_group(group: Column) -> Column:
+    """``group`` if it is a named one, else that of all other riders; null on a basic cover."""
     return F.when(group.isin(*NAMED_GROUPS), group).when(present("rider_type"), OTHER_GROUP)
 
 
@@ -42,7 +41,7 @@ def product_history(changes: DataFrame, *more_aggregates: Column) -> DataFrame:
     )
     return (
         changes.where(present("policyid"))
-        .withColumn("rider_group", rider_group())
+        .withColumn("rider_group", rider_group(recode("rider_type", RIDER_GROUPS)))
         .groupBy("ym", "policyid")
         .agg(*in_group, total("sumins").alias("sumins"), *more_aggregates)
         .withColumn("rider_flag", row_sum(RIDER_COLUMNS))

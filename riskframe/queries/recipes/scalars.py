@@ -113,7 +113,10 @@ def zero_pad(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extracts(spark, data_dir).customer_records.select("customer_id", padded)
 
 
-ZERO_PAD_SQL = "SELECT customer_id, printf('%08d', client_code) AS clntnum FROM customer_records"
+ZERO_PAD_SQL = """
+SELECT customer_id, repeat('0', 8 - length(client_code::TEXT)) || client_code AS clntnum
+FROM customer_records
+"""
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name, schema in EXTRACT_SCHEMAS.items():
         columns = ", ".join(
-            f"nullif({f.name}, 'NaN'::DOUBLE) AS {f.name}" if f.dataType == DOUBLE else f.name
+            f"if(isnan({f.name}), NULL, {f.name}) AS {f.name}" if f.dataType == DOUBLE else f.name
             for f in schema
         )
         database.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM '{data_dir}/{name}.parquet'")

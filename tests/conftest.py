@@ -11,6 +11,7 @@ from riskframe.session import build_session
 from riskframe.sources.scratch import CHECKPOINT_SETTING
 from riskframe.underwriting import features
 from tests.rough import write_rough_copy
+from tests.tangled import write_tangled_extracts
 
 # Each example is a Spark job, so there are few of them and none has a deadline.
 settings.register_profile(
@@ -61,6 +62,13 @@ def rough_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tangled_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("tangled")
+    write_tangled_extracts(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def shared_features():
     """Build the features of each data set once, however many queries start from them."""

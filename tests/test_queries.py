@@ -1,4 +1,4 @@
-"""Every query that SQL can state against that statement, on regular and on corrupted data."""
+"""Every query that SQL can state against that statement, on regular and on two made-up data sets."""
 
 import importlib
 import inspect
@@ -34,12 +34,12 @@ def assert_scalable(frame):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_dir, rough_dir, shared_features):
+def comparisons(request, spark, small_dir, rough_dir, tangled_dir, shared_features):
     """Run the selected comparisons side by side, as one alone would leave most cores idle.
 
     The plan of every table that a query writes on the way is checked as well.
     """
-    folders = {"regular": small_dir, "rough": rough_dir}
+    folders = {"regular": small_dir, "rough": rough_dir, "tangled": tangled_dir}
     frame_class = type(spark.range(0))
     writer_of = frame_class.write.fget
 
@@ -61,7 +61,7 @@ def comparisons(request, spark, small_dir, rough_dir, shared_features):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["regular", "rough"])
+@pytest.mark.parametrize("data", ["regular", "rough", "tangled"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
