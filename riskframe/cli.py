@@ -15,10 +15,12 @@ from riskframe.months import MonthRange, parse_month
 from riskframe.plans import features, scoring, training
 from riskframe.plans.intake import Intake, LoadedExtracts
 from riskframe.plans.lapse import LapseStore
-from riskframe.session import STREAMING_SETTINGS, build_session
+from riskframe.queries.catalog import all_queries
+from riskframe.session import STREAMING_DEFAULTS, apply_defaults, build_session
 from riskframe.sources.database import DatabaseTable
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.schemas import COVERAGES, EXTRACT_SCHEMAS
+from riskframe.sources.scratch import store
 from riskframe.streaming import coverage, underwriting
 from riskframe.streaming.live import LiveTable, read_feed
 from riskframe.underwriting.features import MODEL_TABLE
@@ -100,6 +102,11 @@ def stream_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _run_stream(underwriting.live_scores(feed, model, args.output), args)
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the result of a ready-made query as Parquet, and show its first rows."""
+    return store(all_queries()[args.name].run(spark, args.data), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="riskframe", description=__doc__)
@@ -107,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(job: Job, reads_extracts: bool = True, dated: bool = False) -> Callable:
         sub = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
+        sub.formatter_class = argparse.RawTextHelpFormatter
         sub.set_defaults(job=job)
         sub.add_argument("--output", required=True, help="folder for the results")
         if reads_extracts:
@@ -146,6 +154,12 @@ def build_parser() -> argparse.ArgumentParser:
         option("--feed", required=True, help="folder in which the files arrive")
         option("--files-per-batch", type=int)
         option("--every", help='keep running, with a batch per interval such as "1 minute"')
+
+    queries = all_queries()
+    listing = "\n".join(f"{name}: {entry.purpose}" for name, entry in queries.items())
+    option = command(query, reads_extracts=False)
+    option("name", choices=queries, metavar="NAME", help=listing.replace("%", "%%"))
+    option("--data", required=True, help="folder of the Parquet extracts")
     return parser
 
 
@@ -154,8 +168,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    spark = build_session(settings=STREAMING_SETTINGS if "feed" in args else None)
-    args.job(spark, args).show(SUMMARY_ROWS, truncate=False)
+    with build_session() as spark:
+        apply_defaults(spark, STREAMING_DEFAULTS)
+        args.job(spark, args).show(SUMMARY_ROWS, truncate=False)
 
 
 def _extracts(spark: SparkSession, args: argparse.Namespace) -> Extracts:

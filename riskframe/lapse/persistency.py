@@ -1,5 +1,6 @@
 """Which policies are in force from month to month, and which of them lapse."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,8 @@ from riskframe.functions.values import flag, look_up, total
 from riskframe.lapse.coverage import COVER_KEY, IN_FORCE, LAPSED, cover_states, latest_state
 from riskframe.lapse.riders import NAMED_GROUPS, RIDER_COLUMNS, RIDER_GROUPS, rider_group
 from riskframe.months import MonthRange
+from riskframe.operators.grouping import present
+from riskframe.operators.joins import lookup
 
 
 def policy_month_panel(changes: DataFrame, months: MonthRange) -> DataFrame:
@@ -91,3 +94,34 @@ def lapse_rates_by_rider_mix(outcomes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("policy_count"), F.sum("lapsed").alias("lapsed"))
         .withColumn("lapse_rate", F.col("lapsed") / F.col("policy_count"))
     )
+
+
+def cohort_persistency(
+    changes: DataFrame, policies: DataFrame, last_month: int, durations: Sequence[int] = (13, 25)
+) -> DataFrame:
+    """The share of each month's new policies that is in force ``durations`` months after issue.
+
+    Month 13 follows the first yearly renewal and month 25 the second. A policy is in force if any
+    of its covers is at the end of that month. Durations that end after ``last_month`` are left out.
+    """
+    issued = policies.where(present("issue_date")).select(
+        "policyid", year_month("issue_date").alias("issue_ym")
+    )
+    months_in = month_number(year_month("datime")) - month_number("issue_ym")
+    marks = {f"in_force_{months}": months for months in durations}
+    standing = (
+        lookup(cover_states(changes), issued, "policyid", "inner")
+        .groupBy(*COVER_KEY)
+        .agg(*(latest_state("statcode", among=months_in <= n).alias(m) for m, n in marks.items()))
+        .groupBy("policyid")
+        .agg(*(F.bool_or(F.col(mark)["statcode"] == IN_FORCE).alias(mark) for mark in marks))
+    )
+    counts = F.map_from_arrays(F.lit(list(marks.values())), F.array(*map(F.count_if, marks)))
+    return (
+        issued.join(standing, "policyid", "left")
+        .groupBy("issue_ym")
+        .agg(F.count("*").alias("issued"), counts.alias("counts"))
+        .select("issue_ym", F.explode("counts").alias("duration", "in_force"), "issued")
+        .where(month_number("issue_ym") + F.col("duration") <= month_number(F.lit(last_month)))
+        .withColumn("persistency", F.col("in_force") / F.col("issued"))
+    )

@@ -13,12 +13,12 @@ from math import ceil, sqrt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import flag
 from riskframe.models.encoding import Vocabulary
+from riskframe.models.mllib import Forest, ForestLearner
 from riskframe.sources.files import Location
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import DOUBLE, INT, TEXT, schema
@@ -82,7 +82,7 @@ class RiskModel:
 
     spec: ModelSpec
     vocabulary: Vocabulary
-    forest: RandomForestRegressionModel
+    forest: Forest
 
     @classmethod
     def fit(
@@ -109,7 +109,7 @@ class RiskModel:
             .transform(with_feature_vector, spec, vocabulary)
             .select(FEATURES, spec.label)
         )
-        learner = RandomForestRegressor(
+        learner = ForestLearner(
             labelCol=spec.label,
             predictionCol="risk_pct",
             numTrees=spec.trees,
@@ -127,8 +127,7 @@ class RiskModel:
         """Read a model that :meth:`save` stored. Nothing else is needed to score with it."""
         spec = read_spec(spark, path)
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", spec.categorical)
-        reader = RandomForestRegressionModel.read().session(spark)
-        return cls(spec, vocabulary, reader.load(f"{path}/forest"))
+        return cls(spec, vocabulary, Forest.read().session(spark).load(f"{path}/forest"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest, the vocabulary and the settings in a new folder."""

@@ -1,0 +1,47 @@
+"""MLlib's random forest regressor, without the cost of mirroring every tree in Python.
+
+PySpark evaluates a model's cached ``trees`` whenever it lists the model's parameters. For 300
+trees that takes seconds after each fit and load, during which concurrent fits have to wait.
+The classes here only make ``trees`` lazy; what is fitted and stored is MLlib's own model.
+"""
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.ml.util import JavaMLReader
+
+
+class Forest(RandomForestRegressionModel):
+    """A fitted forest."""
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        """The single trees, fetched on request."""
+        return [DecisionTreeRegressionModel(tree) for tree in self._call_java("trees")]
+
+    @classmethod
+    def read(cls) -> JavaMLReader:
+        """A reader of stored forests."""
+        return _ForestReader(cls)
+
+    @classmethod
+    def _from_java(cls, java_stage: JavaObject) -> "Forest":
+        forest = cls(java_stage)
+        forest._transfer_params_from_java()
+        return forest
+
+
+class ForestLearner(RandomForestRegressor):
+    """The estimator that returns a :class:`Forest`."""
+
+    def _create_model(self, java_model: JavaObject) -> Forest:
+        return Forest(java_model)
+
+
+class _ForestReader(JavaMLReader):
+    @classmethod
+    def _java_loader_class(cls, clazz: type) -> str:
+        return super()._java_loader_class(RandomForestRegressionModel)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import share
@@ -36,9 +36,14 @@ class TimeSplit:
         if not self.train_start < self.test_start < self.test_end:
             raise ValueError("The split dates must be in ascending order")
 
+    @property
+    def in_training(self) -> Column:
+        """Whether a row lies in the training period."""
+        return Period(self.train_start, self.test_start).contains(self.column)
+
     def train(self, rows: DataFrame) -> DataFrame:
         """The rows of the training period."""
-        return rows.where(Period(self.train_start, self.test_start).contains(self.column))
+        return rows.where(self.in_training)
 
     def test(self, rows: DataFrame) -> DataFrame:
         """The rows of the test period."""
@@ -46,10 +51,8 @@ class TimeSplit:
 
     def both(self, rows: DataFrame) -> DataFrame:
         """The rows of either period, with ``split`` set to "train" or "test"."""
-        in_training = Period(self.train_start, self.test_start).contains(self.column)
-        return rows.where(Period(self.train_start, self.test_end).contains(self.column)).withColumn(
-            "split", F.when(in_training, "train").otherwise("test")
-        )
+        kept = rows.where(Period(self.train_start, self.test_end).contains(self.column))
+        return kept.withColumn("split", F.when(self.in_training, "train").otherwise("test"))
 
 
 def with_folds(rows: DataFrame, spec: ModelSpec, folds: int = 10) -> DataFrame:

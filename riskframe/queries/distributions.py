@@ -1,15 +1,16 @@
-"""Queries on how features are distributed among claimants and other applicants."""
+"""Queries on how features are distributed by class and over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.evaluation import gains_table, with_deciles
+from riskframe.models.monitoring import population_stability
 from riskframe.operators import statistics
 from riskframe.operators.grouping import present
 from riskframe.queries.applications import APPLICATIONS_SQL
 from riskframe.queries.claims import CLAIM_TIMING_SQL
 from riskframe.queries.features import CLEAN_FEATURES_SQL, NUMERIC_VALUES_SQL, SPLIT_FEATURES_SQL
-from riskframe.queries.parameters import RUN_DATE, SPLIT
+from riskframe.queries.parameters import FIRST_NEW_MONTH, RUN_DATE, SPLIT
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize
 from riskframe.underwriting.applications import APPLICATION_KEY
@@ -147,3 +148,33 @@ SELECT if(measure <= 30, 'low', 'high') AS band, label1, count(*) AS row_count,
     count(*) FILTER (NOT inside) AS outliers
 FROM fenced GROUP BY band, label1, q
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature has shifted from the training period to the new applications."""
+    trained_on, is_new = SPLIT.in_training, F.col("ym") >= FIRST_NEW_MONTH
+    table = model_table(Extracts(spark, data_dir), RUN_DATE).where(trained_on | is_new)
+    values = numeric_feature_values(table.withColumn("trained_on", trained_on), "trained_on")
+    return population_stability(values, is_baseline=F.col("trained_on"))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH observed AS (
+    SELECT ym < 201906 AS trained_on, {NUMERIC_VALUES_SQL}
+    FROM ({SPLIT_FEATURES_SQL}) WHERE split = 'train' OR ym >= 201906
+), banded AS (
+    SELECT *, least(9, 10 * count(*) FILTER (trained_on) OVER smaller
+        // count(*) FILTER (trained_on) OVER (PARTITION BY feature)) AS band
+    FROM observed
+    WINDOW smaller AS (
+        PARTITION BY feature ORDER BY value RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+), shares AS (
+    SELECT feature, count(*) FILTER (trained_on) AS b, count(*) FILTER (NOT trained_on) AS c,
+        (b + 0.5) / sum(b + 0.5) OVER (PARTITION BY feature) AS p,
+        (c + 0.5) / sum(c + 0.5) OVER (PARTITION BY feature) AS q
+    FROM banded GROUP BY feature, band
+)
+SELECT feature, sum(b)::BIGINT AS baseline_rows, sum(c)::BIGINT AS current_rows,
+    if(sum(b) > 0 AND sum(c) > 0, sum((q - p) * ln(q / p)), NULL) AS psi
+FROM shares GROUP BY feature
+"""

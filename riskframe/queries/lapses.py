@@ -58,6 +58,31 @@ GROUP BY has_accident, has_ci, has_health, has_term
 """
 
 
+def persistency_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new policies that is still in force after 13 and 25 months."""
+    data = Extracts(spark, data_dir)
+    return persistency.cohort_persistency(data.coverages, data.policies, LAST_YEAR.end)
+
+
+PERSISTENCY_BY_COHORT_SQL = """
+WITH marks AS (
+    SELECT *, date_trunc('month', issue_date) + to_months(duration + 1) AS cutoff
+    FROM (SELECT policyid, issue_date, unnest([13, 25]) AS duration FROM policies)
+), states AS (
+    SELECT m.policyid, duration, statcode
+    FROM marks m JOIN coverages c ON c.policyid = m.policyid AND datime < cutoff
+    WHERE life IS NOT NULL AND crtable IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY m.policyid, duration, life, crtable ORDER BY datime DESC, change_id DESC) = 1
+)
+SELECT strftime(issue_date, '%Y%m')::INT AS issue_ym, duration, count(statcode) AS in_force,
+    count(*) AS issued, in_force / issued AS persistency
+FROM marks
+LEFT JOIN (SELECT DISTINCT * FROM states WHERE statcode = 'IF') USING (policyid, duration)
+WHERE cutoff <= '2021-07-01' GROUP BY issue_ym, duration
+"""
+
+
 def lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's risk of lapsing in the last year, as it could be predicted when that began.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models import evaluation, validation
+from riskframe.models import evaluation, monitoring, validation
 from riskframe.models.forest import RiskModel
 from riskframe.operators.statistics import describe
 from riskframe.plans import scoring, training
@@ -65,6 +65,11 @@ def score_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(scores.select("label1", F.col("risk_pct").alias("value")), by=["label1"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test period's predicted against its observed claim rate, by band of risk."""
+    return monitoring.calibration(score_applications(spark, data_dir), "label1")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the forest."""
     train = SPLIT.train(_model_table(spark, data_dir))

@@ -4,22 +4,30 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These affect speed only: results are the same in any session.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Applied unless the cluster or the caller has set them. They affect speed only, never results.
+TUNING_DEFAULTS = {
+    # Split a hot key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The extracts compress to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 # Streams never evict state, so on a cluster it belongs on disk, and commits upload only changes.
-STREAMING_SETTINGS = {
+STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,10 +39,19 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("riskframe").config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.appName("riskframe").getOrCreate()
+    apply_defaults(spark, TUNING_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make those of the settings that the session does not have yet."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_concurrently(

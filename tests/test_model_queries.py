@@ -1,6 +1,7 @@
 """The full-size forests on the supplied data: their laws, and their accuracy on held-out rows."""
 
 from functools import cache
+from itertools import groupby
 from statistics import mean
 
 import numpy as np
@@ -81,6 +82,14 @@ def test_the_score_summary_equals_numpy(ask, scores):
     assert_same_rows(ask(models.score_summary_by_label).collect(), expected)
 
 
+def test_calibration_averages_the_scores_of_each_band(ask, scores):
+    expected = []
+    for band, members in groupby(scores, key=lambda row: int(row.risk_pct * 10)):
+        risks, claimed = zip(*((row.risk_pct, row.label1) for row in members))
+        expected.append((band / 10, (band + 1) / 10, len(risks), mean(risks), mean(claimed)))
+    assert_same_rows(ask(models.score_calibration).collect(), expected)
+
+
 def test_express_approvals_all_score_below_the_reviews(ask):
     report = ask(models.decile_report).collect()
     last_safe = max(row for row in report if row.risk_if_xpress <= 0.08)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from riskframe.models import encoding, evaluation, validation
+from riskframe.models import encoding, evaluation, monitoring, validation
 from riskframe.models.encoding import Vocabulary
 from riskframe.models.forest import ModelSpec, RiskModel, with_feature_vector
 from riskframe.months import MonthRange
@@ -219,3 +219,18 @@ def test_the_roc_area_equals_the_share_of_pairs_won(spark, rows):
     quality = evaluation.ranking_quality(table(spark, "risk_pct double, y int", rows), "y")
     expected = (len(rows), sum(labels), sum(risk) / len(rows), roc_area(rows))
     assert_same_rows(quality.collect(), [expected])
+
+
+def test_stability_is_zero_without_a_shift_and_large_with_one(spark):
+    rows = [(name, value, True) for name in ("same", "moved", "gone") for value in range(100)]
+    rows += [("same", value, False) for value in range(100)]
+    rows += [("moved", value + 50, False) for value in range(100)]
+    values = table(spark, "feature string, value int, old boolean", rows)
+    psi = keyed(monitoring.population_stability(values, F.col("old")), "feature", "psi")
+    assert psi["same"] == 0 and psi["moved"] > 1 and psi["gone"] is None
+
+
+def test_a_certain_risk_falls_into_the_top_calibration_band(spark):
+    scored = table(spark, "risk_pct double, y int", [(0.0, 0), (0.5, 0), (1.0, 1)])
+    bands = monitoring.calibration(scored, "y", bands=2)
+    assert rows_of(bands) == {(0.0, 0.5, 1, 0.0, 0.0): 1, (0.5, 1.0, 2, 0.75, 0.5): 1}

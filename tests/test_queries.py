@@ -1,31 +1,16 @@
-"""Every query that SQL can state against that statement, on regular and on two made-up data sets."""
+"""Every query that SQL can state against that statement, on regular and on made-up data."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import riskframe.queries
+from riskframe.queries.catalog import all_queries
 from tests.builders import physical_plan
 from tests.comparison import assert_matches_sql
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
-
-def stated_queries():
-    found = {}
-    for info in pkgutil.walk_packages(riskframe.queries.__path__, "riskframe.queries."):
-        members = vars(importlib.import_module(info.name))
-        for name, member in members.items():
-            sql = members.get(f"{name.upper()}_SQL")
-            if sql and inspect.isfunction(member) and not name.startswith("_"):
-                found[name] = (member, sql)
-    return found
-
-
-QUERIES = stated_queries()
+QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 
 
 def assert_scalable(frame):
@@ -48,10 +33,9 @@ def comparisons(request, spark, small_dir, rough_dir, tangled_dir, shared_featur
         return writer_of(frame)
 
     def compare(name, data):
-        query, sql = QUERIES[name]
-        result = query(spark, folders[data])
+        result = QUERIES[name].run(spark, folders[data])
         assert_scalable(result)
-        assert_matches_sql(result, sql, folders[data])
+        assert_matches_sql(result, QUERIES[name].sql, folders[data])
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
