@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.validation import TimeSplit
 from riskframe.months import MonthRange, parse_month
-from riskframe.plans import features, scoring, training
+from riskframe.plans import exports, features, scoring, training
 from riskframe.plans.intake import Intake, LoadedExtracts
 from riskframe.plans.lapse import LapseStore
 from riskframe.queries.catalog import all_queries
@@ -49,6 +49,11 @@ def load_extracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return intake.report()
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export an extract as tab-separated text that reads back without loss."""
+    return exports.export_extract(_extracts(spark, args), args.table, args.output).groupBy().count()
+
+
 def lapse_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the coverage snapshot, product info, monthly extracts and product history."""
     data, store = _extracts(spark, args), LapseStore(spark, args.output)
@@ -92,7 +97,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from a folder in which Parquet files arrive."""
     maintain, streamed, fixed = STREAMS[args.table]
     feed = read_feed(spark, args.feed, EXTRACT_SCHEMAS[streamed], args.files_per_batch)
-    return _run_stream(maintain(feed, *map(_extracts(spark, args).table, fixed), args.output), args)
+    fixed_tables = map(_extracts(spark, args).table, fixed)
+    return _run_stream(maintain(feed, *fixed_tables, args.output), args)
 
 
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Job, reads_extracts: bool = True, dated: bool = False) -> Callable:
+        """Add a job with the common options, and return the function that adds its own."""
         sub = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         sub.formatter_class = argparse.RawTextHelpFormatter
         sub.set_defaults(job=job)
@@ -127,6 +134,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(load_extracts, reads_extracts=False)
     option("--text", required=True, help="folder of the <name>.tsv extracts")
 
+    option = command(export)
+    option("table", choices=EXTRACT_SCHEMAS)
+
     command(agent_claims)
     command(underwriting_features, dated=True)
 

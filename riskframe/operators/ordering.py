@@ -64,7 +64,7 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def with_preceding_max(
-    rows: DataFrame, unique_id: str, value: str, name: str, block_bits: int = 22
+    rows: DataFrame, unique_id: str, value: str, name: str, block_bits: int = 16
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among all rows with a smaller 64-bit ``unique_id``.
 
@@ -79,6 +79,8 @@ def with_preceding_max(
             return level.withColumn(name, F.max(value).over(earlier))
         block = F.shiftright(unique_id, block_bits)
         maxima = level.groupBy(block.alias(unique_id)).agg(F.max(value).alias(value))
+        if level is rows:
+            maxima = materialize(maxima, "block-maxima")
         carried = scan(maxima, id_bits - block_bits).select(
             F.col(unique_id).alias("_block"), F.col(name).alias("_carried")
         )

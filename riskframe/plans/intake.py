@@ -7,12 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from riskframe.functions.dates import timestamp_or_null
 from riskframe.operators.grouping import stack
 from riskframe.session import run_concurrently
-from riskframe.sources.delimited import read_text_extract
+from riskframe.sources.delimited import flat_columns, read_text_extract
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.schemas import EXTRACT_SCHEMAS, TEXT, TIMESTAMP, schema
 from riskframe.sources.versions import VersionedFolder
@@ -25,19 +25,19 @@ class TextExtract:
     """How one extract is loaded.
 
     Rows without a ``required`` value are rejected. ``keyed_dates`` are typed in by hand, so a bad
-    one becomes null instead of failing the load. ``by_position`` is for meaningless headers.
+    one becomes null instead of failing the load. The rest is as in ``read_text_extract``.
     """
 
     name: str
     required: tuple[str, ...] = ()
     keyed_dates: tuple[str, ...] = ()
     by_position: bool = False
+    line_breaks: bool = True
 
     @property
     def text_schema(self) -> StructType:
         """The table's columns that flat text can hold."""
-        declared = EXTRACT_SCHEMAS[self.name]
-        return StructType([f for f in declared if not isinstance(f.dataType, ArrayType)])
+        return flat_columns(EXTRACT_SCHEMAS[self.name])
 
     @property
     def stored_schema(self) -> StructType:
@@ -100,6 +100,7 @@ class Intake:
             f"{text_folder}/{extract.name}.tsv",
             extract.text_schema,
             by_position=extract.by_position,
+            line_breaks=extract.line_breaks,
         )
         faults = (F.when(F.col(name).isNull(), f"missing {name}") for name in extract.required)
         (

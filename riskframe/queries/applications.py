@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources.delimited import read_delimited, write_delimited
+from riskframe.plans.exports import export_extract
 from riskframe.sources.extracts import Extracts
-from riskframe.sources.schemas import ANSWERS
 from riskframe.sources.scratch import scratch_path
 from riskframe.underwriting import applications
 from riskframe.underwriting.applications import APPLICATION_KEY
@@ -144,9 +143,7 @@ GROUP BY proposal_num, life_seq
 
 def answers_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all answers as tab-separated text, and return what reading the files gives."""
-    path = scratch_path(spark, "answers-export")
-    write_delimited(Extracts(spark, data_dir).answers, path)
-    return read_delimited(spark, path, ANSWERS)
+    return export_extract(Extracts(spark, data_dir), "answers", scratch_path(spark, "export"))
 
 
 ANSWERS_TEXT_EXPORT_SQL = """

@@ -1,14 +1,14 @@
 """Delimited text with a header: lossless exports, and typed reads of other systems' extracts.
 
-Fields may hold line breaks, so Spark cannot split a file. Parallelism comes from the number of
-files, and the writer limits their length for that reason.
+Spark cannot split a file whose fields may hold line breaks. Parallelism then comes from the number
+of files, and the writer limits their length for that reason.
 """
 
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from riskframe.sources.extracts import without_nans
 from riskframe.sources.schemas import TEXT, TIMESTAMP
@@ -21,16 +21,20 @@ MISSING_MARKERS = ("", "NA")
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _EXPORT = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_STRICT = {"multiLine": True, "mode": "FAILFAST"}
 _TIMESTAMP_TEXT = r"\A\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
 
 
-def write_delimited(rows: DataFrame, path: str, sep: str = TAB) -> None:
-    """Export ``rows`` as files that each have a header, in place of any earlier export.
+def flat_columns(schema: StructType) -> StructType:
+    """The columns that text can hold."""
+    return StructType([field for field in schema if not isinstance(field.dataType, ArrayType)])
+
+
+def write_delimited(rows: DataFrame, path: str, sep: str = TAB, mode: str = "error") -> None:
+    """Export ``rows`` as files that each have a header. ``mode`` is Spark's save mode.
 
     Padding is kept. Null is an empty field, and empty text a quoted one.
     """
-    rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**_EXPORT).csv(
+    rows.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).options(**_EXPORT).csv(
         path, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -38,20 +42,27 @@ def write_delimited(rows: DataFrame, path: str, sep: str = TAB) -> None:
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = TAB) -> DataFrame:
     """Read back exactly what :func:`write_delimited` wrote. Other headers are an error."""
     # With a null marker that occurs nowhere, only unquoted empty fields read as null.
-    reader = spark.read.schema(schema).options(**_EXPORT, **_STRICT)
+    reader = spark.read.schema(schema).options(**_EXPORT, mode="FAILFAST", multiLine=True)
     return reader.csv(path, sep=sep, nullValue=uuid4().hex, enforceSchema=False)
 
 
 def read_text_extract(
-    spark: SparkSession, path: str, schema: StructType, sep: str = TAB, by_position: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    sep: str = TAB,
+    by_position: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read another system's extract as the columns of ``schema``.
 
     Headers match in any case and order, and further columns are ignored. With ``by_position``
     the headers mean nothing and the leading columns are taken. Empty and ``NA`` fields are null;
     all other text keeps its padding. A missing column or a malformed value is an error.
+
+    Turn ``line_breaks`` off if no field has any, so that one large file is read by many tasks.
     """
-    reader = spark.read.options(sep=sep, **_DIALECT, **_STRICT)
+    reader = spark.read.options(sep=sep, **_DIALECT, mode="FAILFAST", multiLine=line_breaks)
     text = reader.csv(path, enforceSchema=by_position)
     if by_position:
         names = [*schema.names, *(f"_extra{i}" for i in range(len(text.columns)))]

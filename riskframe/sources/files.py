@@ -1,7 +1,9 @@
 """Folder listings and small metadata files, on whichever file system Spark is set up for."""
 
+import re
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
+    def partition_values(self, column: str) -> list[int]:
+        """The numbers of the subfolders named ``<column>=<number>``, in ascending order."""
+        matches = (re.fullmatch(rf"{column}=(-?[0-9]+)", name) for name in self.names())
+        return sorted(int(match[1]) for match in matches if match)
+
     def any_data_file(self) -> "Location | None":
         """One data file of the folder, found without listing all of them."""
         file_system, path = self._resolve()
@@ -63,6 +70,6 @@ class Location:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -43,9 +43,7 @@ class MonthlyTable:
 
     def months(self) -> list[int]:
         """The stored months in ascending order, found from folder names alone."""
-        prefix = f"{self.month_column}="
-        names = Location(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return Location(self.spark, self.path).partition_values(self.month_column)
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The rows of ``months``, or of all. Other months' files are not even listed.

@@ -27,15 +27,14 @@ class VersionedFolder:
     @contextmanager
     def publish(self, kind: str = FULL) -> Iterator[str]:
         """Yield the path of a new version, and publish it as ``kind`` if the block succeeds."""
-        prefix = f"{VERSION_COLUMN}="
-        begun = [int(n.removeprefix(prefix)) for n in self._root.names() if n.startswith(prefix)]
+        begun = self._root.partition_values(VERSION_COLUMN)
         version = max([*begun, *self.published()], default=0) + 1
         yield self.path(version)
         (self._markers / f"{version}.{kind}").write_text("")
 
     def published(self) -> dict[int, str]:
         """The kind of each complete version, oldest first."""
-        markers = (name.split(".") for name in self._markers.names())
+        markers = (name.split(".") for name in self._markers.names() if name[0].isdigit())
         return dict(sorted((int(version), kind) for version, kind in markers))
 
     def latest(self) -> str:

@@ -19,15 +19,18 @@ from riskframe.underwriting.questionnaire import questionnaire_features
 def live_applications(proposals: DataFrame, lives: DataFrame, folder: str) -> LiveTable:
     """Keep the applications current as proposal versions arrive; ``lives`` is a fixed table.
 
-    A newer version replaces all rows of its proposal. One without lives is stored as a single row
-    without a life number, which deletes the old lives and is hidden from readers.
+    A newer version replaces all rows of its proposal. Each is also stored as a row without a life
+    number, hidden from readers, so that even a version without lives deletes the old ones.
     """
     details = ("proposal_id", "ym", "agent_code", "la_info_id", "customer_id", "uw_decision")
 
     def summarize(batch: DataFrame) -> DataFrame:
-        their_lives = matching(lives, batch.select("proposal_id"))
-        versions = with_lives(current_versions(batch), their_lives, "left")
-        return versions.select(*APPLICATION_KEY, *details)
+        versions = current_versions(batch)
+        return (
+            with_lives(versions, matching(lives, batch.select("proposal_id")))
+            .unionByName(versions, allowMissingColumns=True)
+            .select(*APPLICATION_KEY, *details)
+        )
 
     live = merged(proposals, folder, summarize, keep_latest_set(["proposal_num"], ["proposal_id"]))
     return replace(live, read=lambda: live.read().where(present("life_seq")))

@@ -32,7 +32,7 @@ def current_applications(data: Extracts) -> DataFrame:
 
     If that version has no usable life, older versions do not step in.
     """
-    return with_lives(current_versions(data.proposals), data.lives, "inner")
+    return with_lives(current_versions(data.proposals), data.lives)
 
 
 def current_versions(proposals: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def current_versions(proposals: DataFrame) -> DataFrame:
     return newest.withColumn("ym", year_month("proposal_date"))
 
 
-def with_lives(versions: DataFrame, lives: DataFrame, how: str) -> DataFrame:
+def with_lives(versions: DataFrame, lives: DataFrame) -> DataFrame:
     """Join versions to their numbered lives; of two with one number, the later record counts."""
     numbered = lives.where(present("proposal_id", "life_seq"))
     distinct_lives = _with_greatest_id(numbered, ["proposal_id", "life_seq"], "la_info_id")
-    return versions.join(distinct_lives, "proposal_id", how).withColumn(
+    return versions.join(distinct_lives, "proposal_id").withColumn(
         "app_key", application_key(*APPLICATION_KEY)
     )
 

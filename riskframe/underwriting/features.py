@@ -77,11 +77,12 @@ def model_table(data: Extracts, run_date: date) -> DataFrame:
     return clean(raw_features(data, run_date))
 
 
-def raw_features(data: Extracts, run_date: date) -> DataFrame:
+def raw_features(data: Extracts, run_date: date, agent_lag_months: int = 0) -> DataFrame:
     """All features of every application with a usable birth date, before any is filled in.
 
-    Claimants' baskets are those of the coverage snapshot of ``run_date``. Tables that several
-    features share are stored once, and every side table is reduced to its join key first.
+    Claimants' baskets are those of the coverage snapshot of ``run_date``. The work has three
+    stages: store the tables that several features share; describe each application and count
+    past claims by trait; then add each trait's claims before the application's month.
     """
     rates = RateCard(data.product_sheets)
     applicants, claims, occupations, factors = run_concurrently(
@@ -100,7 +101,7 @@ def raw_features(data: Extracts, run_date: date) -> DataFrame:
         covers = products.life_covers(applicants, data.components, rates)
         return (
             lookup(applicants, clients, "client_code")
-            .transform(agents.with_agent_month, agent_months)
+            .transform(agents.with_agent_month, agent_months, agent_lag_months)
             .transform(with_questionnaire_features, data.answers)
             .transform(products.with_total_sum_assured, data.components)
             .transform(products.with_product_features, covers, factors)
@@ -125,17 +126,11 @@ def raw_features(data: Extracts, run_date: date) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """Fill the missing values that have a meaning, and drop the rows that miss any other."""
+    status = collapse_placeholders("married_status", UNKNOWN_MARITAL_STATUS, into="unknown")
     return (
         raw.where(is_complete())
         .fillna({**dict.fromkeys((*ZERO_FILLED, "label12"), 0), "uw_decision": EXPRESS})
-        .withColumns(
-            {
-                "married_status": collapse_placeholders(
-                    "married_status", UNKNOWN_MARITAL_STATUS, into="unknown"
-                ),
-                "l12m_smoked": flag(F.col("l12m_smoked") == "Yes"),
-            }
-        )
+        .withColumns({"married_status": status, "l12m_smoked": flag(F.col("l12m_smoked") == "Yes")})
     )
 
 

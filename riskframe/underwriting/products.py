@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import contains_any
-from riskframe.functions.values import or_zero, total
+from riskframe.functions.values import or_zero, total, without_rounding_noise
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
 from riskframe.rates import ExposureFactors, RateCard
@@ -19,6 +19,7 @@ OWN_CURVE_CODE = "OPW7"
 # Parts of a marketing type that mean critical-illness or health cover.
 HEALTH_TYPES = ("CI", "Health")
 
+_EXPOSURE_PARTS = ("exposure_per_payment", "exposure_outright")
 _COVER = ("component_code", "sum_assured", "premium_term")
 BASIC_COLUMNS = tuple(f"basic_{name}" for name in _COVER)
 
@@ -164,14 +165,13 @@ def _look_up_code(covers: DataFrame, by_code: DataFrame) -> DataFrame:
 
 
 def _exposure_sums() -> list[Column]:
-    return [total(part).alias(part) for part in ("exposure_per_payment", "exposure_outright")]
+    return [total(part).alias(part) for part in _EXPOSURE_PARTS]
 
 
 def _total_exposure(applications: DataFrame) -> DataFrame:
     yearly = or_zero(F.col("exposure_per_payment") * F.col("frequence"))
-    return applications.withColumn("manually_uab", F.col("exposure_outright") + yearly).drop(
-        "exposure_per_payment", "exposure_outright"
-    )
+    exposure = without_rounding_noise(F.col("exposure_outright") + yearly)
+    return applications.withColumn("manually_uab", exposure).drop(*_EXPOSURE_PARTS)
 
 
 def _marketing_columns() -> list[Column]:

@@ -10,16 +10,11 @@ from tests.comparison import run_sql
 
 
 def test_quartiles_are_values_within_a_percent_of_their_rank(spark, rough_dir, shared_features):
-    sql = f"""
-    SELECT feature, label1, list(value ORDER BY value)
-    FROM (SELECT label1, {features.NUMERIC_VALUES_SQL} FROM ({features.CLEAN_FEATURES_SQL}))
-    GROUP BY ALL
-    """
-    sorted_values = {(feature, label): values for feature, label, values in run_sql(sql, rough_dir)}
+    applications = features.clean_features(spark, rough_dir).collect()
     estimates = distributions.approx_feature_quartiles(spark, rough_dir).collect()
     assert len(estimates) == 2 * len(NUMERIC_FEATURES)
     for row in estimates:
-        values = sorted_values[row.feature, row.label1]
+        values = sorted(each[row.feature] for each in applications if each.label1 == row.label1)
         assert row.row_count == len(values)
         for p, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)

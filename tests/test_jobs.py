@@ -14,7 +14,9 @@ from riskframe.plans import training
 from riskframe.plans.features import latest_features
 from riskframe.plans.intake import UNDERWRITING_EXTRACTS, Intake, LoadedExtracts, TextExtract
 from riskframe.plans.training import ModelRun
+from riskframe.queries.claims import CLIENT_LABELS_SQL
 from riskframe.queries.coverage import LAPSE_FEATURE_RUN_SQL
+from riskframe.queries.history import AGENT_MONTHLY_CLAIMS_SQL
 from riskframe.sources.delimited import write_delimited
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import application_spine, with_age_and_bmi
@@ -63,6 +65,27 @@ def test_the_lapse_run_reads_coverages_from_a_database(spark, run, tiny_dir, tmp
     assert_same_rows(manifest.collect(), expected)
 
 
+def test_a_second_export_replaces_the_first_and_nothing_else(spark, run, tiny_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    counts = [run(f"export answers --data {tiny_dir} --output {tmp_path}").first() for _ in "12"]
+    assert counts == [(Extracts(spark, tiny_dir).answers.count(),)] * 2
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_agent_claims_leave_months_without_applications_alone(spark, run, tiny_dir, tmp_path):
+    older = spark.range(1).selectExpr("id AS agent_code", "5L AS claims")
+    older.write.parquet(f"{tmp_path}/agent_monthly_claims/ym=200001")
+    totals = keyed(run(f"agent-claims --data {tiny_dir} --output {tmp_path}"), "ym", "sum(claims)")
+    sql = f"SELECT ym, sum(claims) FROM ({AGENT_MONTHLY_CLAIMS_SQL}) GROUP BY ym"
+    assert totals == {200001: 5, **dict(run_sql(sql, tiny_dir))}
+
+
+def test_the_stream_command_catches_up_with_a_feed(run, rough_dir, tmp_path):
+    options = f"--data {rough_dir} --feed {rough_dir}/claims.parquet --files-per-batch 2"
+    stored = run(f"stream client-labels --output {tmp_path} {options}").first()
+    assert stored == (len(run_sql(CLIENT_LABELS_SQL, rough_dir)),)
+
+
 def test_rejected_rows_are_kept_apart_with_their_reason(spark, tmp_path):
     header = "CUSTOMER_ID\tCLIENT_CODE\tDOB\tHEIGHT\tWEIGHT\tAVERAGE_INCOME\tGENDER\tMARRIED_STATUS"
     lines = ["1\t7\t1980-01-01\t\t\t\tF\t ", "2\t7\t1985-02-30\t\t\t\tM\tNA", "3\tNA\t\t\t\t\t\tS"]

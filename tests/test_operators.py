@@ -20,7 +20,7 @@ from tests.comparison import assert_same_rows
 
 KEYS = st.sampled_from([None, 1, 1, 2])
 MONTHS = st.sampled_from([None, 201811, 201812, 201901, 201903])
-IDS = st.integers(-(2**63), 2**63 - 1) | st.integers(-5, 5) | st.integers(2**22 - 3, 2**22 + 3)
+IDS = st.integers(-(2**63), 2**63 - 1) | st.integers(-5, 5) | st.integers(2**16 - 3, 2**16 + 3)
 
 
 @pytest.fixture(autouse=True)

@@ -24,7 +24,7 @@ AWKWARD_TEXT += ["#x", "\x00", "\ufeffx", "e\u0301", "\u00e9", "x" * 20_000]
 
 
 def assert_survives_export(spark, rows, path, sep="\t"):
-    write_delimited(rows, str(path), sep)
+    write_delimited(rows, str(path), sep, mode="overwrite")
     assert rows_of(read_delimited(spark, str(path), rows.schema, sep)) == rows_of(rows)
 
 
@@ -40,9 +40,10 @@ def test_any_text_and_time_survive_an_export_that_replaces_the_last(spark, tmp_p
 
 
 def test_an_export_with_other_headers_is_refused(spark, tmp_path):
-    write_delimited(table(spark, "a string, b string", [("1", "2")]), str(tmp_path))
+    path = str(tmp_path / "export")
+    write_delimited(table(spark, "a string, b string", [("1", "2")]), path)
     with pytest.raises((Py4JJavaError, PySparkException), match="header"):
-        read_delimited(spark, str(tmp_path), schema(b=TEXT, a=TEXT)).collect()
+        read_delimited(spark, path, schema(b=TEXT, a=TEXT)).collect()
 
 
 def read_lines(spark, folder, *lines, layout=EVENTS, **options):
@@ -67,6 +68,14 @@ def test_meaningless_headers_are_named_by_position(spark, tmp_path):
     assert rows_of(rows) == {(1, None, "hello"): 1}
 
 
+def test_one_large_file_without_line_breaks_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = ["id\tat\tnote", *(f"{number}\t\tx" for number in range(2000))]
+    rows = read_lines(spark, tmp_path, *lines, line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert rows_of(rows) == {(number, None, "x"): 1 for number in range(2000)}
+
+
 def test_nan_in_an_extract_is_null(spark, tmp_path):
     rows = read_lines(spark, tmp_path, "amount", "NaN", "1.5", layout=schema(amount=DOUBLE))
     assert rows_of(rows) == {(None,): 1, (1.5,): 1}

@@ -27,7 +27,7 @@ JOBS = [
     (
         underwriting.live_applications,
         ["proposals", "lives"],
-        lambda proposals, lives: with_lives(current_versions(proposals), lives, "inner"),
+        lambda proposals, lives: with_lives(current_versions(proposals), lives),
     ),
     (
         underwriting.live_agent_claims,
