@@ -19,7 +19,7 @@ from riskframe.queries.catalog import all_queries
 from riskframe.session import STREAMING_DEFAULTS, apply_defaults, build_session
 from riskframe.sources.database import DatabaseTable
 from riskframe.sources.extracts import Extracts
-from riskframe.sources.schemas import COVERAGES, EXTRACT_SCHEMAS
+from riskframe.sources.schemas import EXTRACT_SCHEMAS
 from riskframe.sources.scratch import store
 from riskframe.streaming import coverage, underwriting
 from riskframe.streaming.live import LiveTable, read_feed
@@ -58,7 +58,7 @@ def lapse_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the coverage snapshot, product info, monthly extracts and product history."""
     data, store = _extracts(spark, args), LapseStore(spark, args.output)
     if args.database:
-        source = DatabaseTable(**json.loads(args.database.read_text())).read(spark, COVERAGES)
+        source = DatabaseTable(**json.loads(args.database.read_text()))
     else:
         source = data.coverages
     store.run(source, data.product_sheets, args.run_date, MonthRange(args.start, args.end))

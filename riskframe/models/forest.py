@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from math import ceil, sqrt
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ SCORE_COLUMNS = {"risk_pct": DOUBLE, "nonrisk_pct": DOUBLE, "prediction": INT}
 IMPORTANCES = schema(importance_rank=INT, feature=TEXT, importance=DOUBLE)
 
 _TASK_OVERHEAD_IN_ROWS = 400
-_MOST_ROWS_PER_TASK = 250_000
+_MOST_ROWS_PER_TASK = 100_000
 _HISTOGRAM_MEGABYTES_PER_TASK = 64
 
 
@@ -104,7 +104,7 @@ class RiskModel:
         vocabulary = vocabulary or Vocabulary.fit(rows, spec.categorical)
 
         examples = (
-            rows.repartition(_training_tasks(row_count, concurrent_fits), *spec.key)
+            rows.repartition(training_tasks(row_count, concurrent_fits), *spec.key)
             .sortWithinPartitions(*spec.key)
             .transform(with_feature_vector, spec, vocabulary)
             .select(FEATURES, spec.label)
@@ -118,6 +118,7 @@ class RiskModel:
             seed=spec.seed,
             impurity="variance",
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             maxMemoryInMB=_HISTOGRAM_MEGABYTES_PER_TASK,
         )
         return cls(spec, vocabulary, learner.fit(examples))
@@ -146,12 +147,14 @@ class RiskModel:
         The risk is the mean over the trees of the positive share in the row's leaf. Scoring needs
         no shuffle and no label, and works on streams.
         """
+        # The trees read thousands of values per row, which is faster from a dense vector.
+        dense = array_to_vector(vector_to_array(F.col(FEATURES)))
+        vectors = with_feature_vector(rows, self.spec, self.vocabulary).withColumn(FEATURES, dense)
+        risk = F.col("risk_pct")
         return (
-            self.forest.transform(with_feature_vector(rows, self.spec, self.vocabulary))
+            self.forest.transform(vectors)
             .drop(FEATURES)
-            .withColumns(
-                {"nonrisk_pct": 1 - F.col("risk_pct"), "prediction": flag(F.col("risk_pct") > 0.5)}
-            )
+            .withColumns({"nonrisk_pct": 1 - risk, "prediction": flag(risk > 0.5)})
         )
 
     def importances(self, spark: SparkSession, top: int = 20) -> DataFrame:
@@ -161,12 +164,12 @@ class RiskModel:
         return literal_table(spark, [(n, *named) for n, named in enumerate(ranked, 1)], IMPORTANCES)
 
 
-def _training_tasks(row_count: int, concurrent_fits: int) -> int:
+def training_tasks(row_count: int, concurrent_fits: int = 1) -> int:
     """How many tasks share one fit.
 
     Each task sends a histogram per open tree node however few rows it has, so the best number
-    grows with the square root of the rows. Each also caches a bootstrap weight per row and tree,
-    which limits how large it may be.
+    grows with the square root of the rows. Each also caches a bootstrap weight and a node per
+    row and tree, which limits how large it may be.
     """
     fastest = sqrt(row_count / _TASK_OVERHEAD_IN_ROWS) / concurrent_fits
     return ceil(max(fastest, row_count / _MOST_ROWS_PER_TASK))

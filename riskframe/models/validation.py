@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.values import share
 from riskframe.models.encoding import Vocabulary
 from riskframe.models.evaluation import cell_counts, ranking_quality
-from riskframe.models.forest import SCORE_COLUMNS, ModelSpec, RiskModel
+from riskframe.models.forest import SCORE_COLUMNS, ModelSpec, RiskModel, training_tasks
 from riskframe.months import MonthRange, Period, first_day
 from riskframe.operators.grouping import stack
 from riskframe.operators.ordering import whole_quotient, with_positions
@@ -19,9 +20,6 @@ from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import INT, LONG, schema
 from riskframe.sources.scratch import materialize
 
-# Trees are assembled between Spark jobs, so several fits at once keep the executors busy.
-CONCURRENT_FITS = 10
-
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -115,14 +113,17 @@ def _held_out_scores(
     """For each trial that has rows on both sides, fit on the first table and score the second."""
     spark = next(iter(trials.values()))[0].sparkSession
     layout = schema(**{trial_column: INT, "train_rows": LONG, spec.label: INT}, **SCORE_COLUMNS)
+    sizes = dict(zip(trials, run_concurrently(spark, [rows.count for rows, _ in trials.values()])))
 
     def run(trial: int, train: DataFrame, held_out: DataFrame) -> DataFrame:
-        train_rows = train.count()
-        if train_rows == 0 or held_out.isEmpty():
+        if sizes[trial] == 0 or held_out.isEmpty():
             return literal_table(spark, [], layout)
-        model = RiskModel.fit(train, spec, vocabulary, min(len(trials), CONCURRENT_FITS))
-        stamps = {trial_column: F.lit(trial), "train_rows": F.lit(train_rows)}
+        model = RiskModel.fit(train, spec, vocabulary, len(trials))
+        stamps = {trial_column: F.lit(trial), "train_rows": F.lit(sizes[trial])}
         return materialize(model.score(held_out).withColumns(stamps).to(layout), "held-out")
 
+    # Enough fits at once to keep every core busy, and no more, since each caches its rows.
+    tasks_per_fit = training_tasks(max(1, *sizes.values()), len(trials))
+    at_once = ceil(1.5 * spark.sparkContext.defaultParallelism / tasks_per_fit)
     steps = [partial(run, trial, *sides) for trial, sides in trials.items()]
-    return stack(run_concurrently(spark, steps, at_once=CONCURRENT_FITS))
+    return stack(run_concurrently(spark, steps, at_once))

@@ -4,7 +4,6 @@ import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 
@@ -23,6 +22,7 @@ from riskframe.underwriting.applications import application_spine, with_age_and_
 from riskframe.underwriting.features import model_table
 from tests.builders import keyed, rows_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.databases import load_changes
 
 RUN_DATE = date(2021, 7, 1)
 SPLIT_DATES = (date(2017, 1, 1), date(2019, 1, 1), date(2019, 6, 1))
@@ -52,10 +52,7 @@ def test_an_invalid_month_is_refused_before_anything_runs(run, capsys):
 
 
 def test_the_lapse_run_reads_coverages_from_a_database(spark, run, tiny_dir, tmp_path):
-    connection = {"url": f"jdbc:derby:memory:test{uuid4().hex};create=true"}
-    changes = Extracts(spark, tiny_dir).coverages
-    upper_case = changes.toDF(*map(str.upper, changes.columns))
-    upper_case.write.format("jdbc").options(**connection, dbtable="changes").save()
+    connection = load_changes(Extracts(spark, tiny_dir).coverages)
     source = {"name": "changes", "primary_key": "change_id", "date_column": "datime"}
     (tmp_path / "source.json").write_text(json.dumps({"connection": connection, **source}))
 

@@ -16,6 +16,7 @@ from riskframe.sources.database import DatabaseTable
 from riskframe.sources.delimited import read_delimited, read_text_extract, write_delimited
 from riskframe.sources.schemas import COVERAGES, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from tests.builders import extract, keyed, rows_of, table
+from tests.databases import load_changes
 
 EVENTS = schema(id=LONG, at=TIMESTAMP, note=TEXT)
 
@@ -97,7 +98,6 @@ def test_a_malformed_value_fails_the_read(spark, tmp_path, configure, ansi, line
 
 @pytest.fixture(scope="module")
 def database(spark):
-    """An in-memory database inside the test's own process."""
     changes = extract(
         spark,
         "coverages",
@@ -111,9 +111,7 @@ def database(spark):
             (2**62 + 2, "undated", None),
         ],
     )
-    connection = {"url": f"jdbc:derby:memory:test{uuid4().hex};create=true"}
-    upper_case = changes.toDF(*map(str.upper, changes.columns))
-    upper_case.write.format("jdbc").options(**connection, dbtable="changes").save()
+    connection = load_changes(changes)
     return DatabaseTable(connection, "changes", "change_id", "datime", connections=3), changes
 
 
@@ -124,6 +122,17 @@ def test_a_whole_database_table_reads_unchanged_in_parallel(spark, database):
     assert rows.rdd.getNumPartitions() == 3
 
 
+def test_database_timestamps_do_not_depend_on_the_zone_of_the_machine(spark, database):
+    source, changes = database
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        assert rows_of(source.read(spark, COVERAGES)) == rows_of(changes)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_database_extract_stores_exactly_its_months(spark, database, tmp_path):
     stored = extract_from_database(spark, database[0], MonthRange(201901, 201912), str(tmp_path))
     assert keyed(stored.read(), "change_id", "ym", "rider_type") == {
