@@ -54,11 +54,13 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct links that remain between different nodes after ``merges``."""
+    joins_two_nodes = F.col("a") != F.col("b")
+    links = links.where(joins_two_nodes)
     for end in ("a", "b"):
         moved = lookup(links, merges.withColumnRenamed("node", end), end, "inner")
         links = moved.drop(end).withColumnRenamed("target", end)
     return (
-        links.where(F.col("a") != F.col("b"))
+        links.where(joins_two_nodes)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )

@@ -1,12 +1,10 @@
 """Queries on coverage snapshots, monthly extracts and the lapse features built from them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.lapse import coverage, monitoring
-from riskframe.months import MonthRange
 from riskframe.plans.lapse import CurrentCovers, LapseStore
+from riskframe.queries import parameters
 from riskframe.queries.parameters import HISTORY_MONTHS, RUN_DATE
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import scratch_path
@@ -120,8 +118,7 @@ def month_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read just eight months of the stored slices, and show which of them hold data."""
     store = _new_store(spark)
     store.store_changes(Extracts(spark, data_dir).coverages, HISTORY_MONTHS)
-    months = [*MonthRange(201811, 201902), *MonthRange(202105, 202108)]
-    return monitoring.month_inventory(store.changes, months)
+    return monitoring.month_inventory(store.changes, parameters.INVENTORY_MONTHS)
 
 
 MONTH_RANGE_READ_SQL = f"""
@@ -136,8 +133,8 @@ GROUP BY ym
 def latest_snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store three monthly snapshots, then find the newest and read only that one."""
     changes, store = Extracts(spark, data_dir).coverages, _new_store(spark)
-    for month in (4, 5, 6):
-        store.store_snapshot(changes, date(2021, month, 1))
+    for run_date in parameters.SNAPSHOT_SERIES:
+        store.store_snapshot(changes, run_date)
     return store.snapshots.read_latest().select("snapshot_ym", *coverage.COVER_KEY, "statcode")
 
 
@@ -148,16 +145,13 @@ FROM ({covers_before_sql("2021-06-01")})
 
 
 def coverage_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the snapshot of January 2020 up to date from half-yearly batches of changes.
-
-    The batches come out of order and the last one twice, as they might after an outage.
-    """
+    """Bring the snapshot of January 2020 up to date from half-yearly batches of changes."""
     changes = Extracts(spark, data_dir).coverages
     covers = CurrentCovers(spark, scratch_path(spark, "current-covers"))
-    covers.start_from(coverage.snapshot(changes, date(2020, 1, 1)))
+    covers.start_from(coverage.snapshot(changes, parameters.MERGE_START))
     start = covers.table.read()
-    for first, last in ((202001, 202006), (202101, 202106), (202007, 202012), (202007, 202012)):
-        covers.apply(coverage.monthly_changes(changes, MonthRange(first, last)))
+    for months in parameters.MERGE_BATCHES:
+        covers.apply(coverage.monthly_changes(changes, months))
     return covers.compared_with(start)
 
 

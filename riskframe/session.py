@@ -21,7 +21,8 @@ STARTUP_SETTINGS = {
 TUNING_DEFAULTS = {
     # Split a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The extracts compress to a few bytes a row, so even a small file is worth several tasks.
+    # The extracts compress to a few bytes a row, so few bytes are already worth several tasks.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

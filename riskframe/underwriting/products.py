@@ -177,8 +177,8 @@ def _total_exposure(applications: DataFrame) -> DataFrame:
 def _marketing_columns() -> list[Column]:
     """Aggregates over a life's covers. The set holds at most the types on the marketing sheet."""
     types = F.sort_array(F.collect_set("pmkt_component_type"))
-    listed = F.when(F.size(types) > 0, F.array_join(types, ","))
+    is_health_cover = contains_any("pmkt_component_type", HEALTH_TYPES)
     return [
-        listed.alias("pmkt_component_type"),
-        contains_any(listed, HEALTH_TYPES).cast("int").alias("ds_ps_ismedci"),
+        F.when(F.size(types) > 0, F.array_join(types, ",")).alias("pmkt_component_type"),
+        F.max(is_health_cover.cast("int")).alias("ds_ps_ismedci"),
     ]
