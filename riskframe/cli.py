@@ -43,8 +43,8 @@ SUMMARY_ROWS = 500
 
 
 def load_extracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load tab-separated underwriting extracts into validated, typed tables."""
-    intake = Intake(spark, args.output)
+    """Load tab-separated extracts into validated, typed tables."""
+    intake = Intake.for_delivery(spark, args.output, args.text)
     intake.load(args.text)
     return intake.report()
 
@@ -185,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _extracts(spark: SparkSession, args: argparse.Namespace) -> Extracts:
     if args.typed:
-        return LoadedExtracts(spark, args.data, Intake(spark, args.typed))
+        return LoadedExtracts(spark, args.data, Intake.latest(spark, args.typed))
     return Extracts(spark, args.data)
 
 

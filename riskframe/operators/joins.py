@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A lookup table of this many short rows takes a few megabytes on each executor.
 MAX_BROADCAST_ROWS = 100_000
 
-_KEY_HASH = "_key_hash"
+_EXTRA_KEY = "_extra_key"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,15 +24,15 @@ def lookup(
     Adaptive execution broadcasts ``table`` if its measured size allows, and otherwise splits an
     oversized partition of ``rows`` over many tasks. It can only split a join that has shuffles of
     its own, though. A plain join to an aggregate shares the aggregate's partitioning, which pins
-    a hot key to one task. Joining on a hash of the key as well changes no result, but gives the
-    join a partitioning that nothing before or after it shares. Null keys match nothing.
+    a hot key to one task. A redundant extra join key changes no result, but gives the join a
+    partitioning that nothing before or after it shares. Null keys match nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    redundant = F.isnull(keys[0])
     return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-        .drop(_KEY_HASH)
+        rows.withColumn(_EXTRA_KEY, redundant)
+        .join(table.withColumn(_EXTRA_KEY, redundant), [*keys, _EXTRA_KEY], how)
+        .drop(_EXTRA_KEY)
     )
 
 

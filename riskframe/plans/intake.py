@@ -1,4 +1,4 @@
-"""Loading the tab-separated underwriting extracts into validated, typed tables."""
+"""Loading tab-separated extracts into validated, typed tables."""
 
 import logging
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from riskframe.operators.grouping import stack
 from riskframe.session import run_concurrently
 from riskframe.sources.delimited import flat_columns, read_text_extract
 from riskframe.sources.extracts import Extracts
+from riskframe.sources.files import Location
 from riskframe.sources.schemas import EXTRACT_SCHEMAS, TEXT, TIMESTAMP, schema
 from riskframe.sources.versions import VersionedFolder
 
@@ -57,6 +58,10 @@ UNDERWRITING_EXTRACTS = (
     TextExtract("policies"),
     TextExtract("engine_outcomes", required=("proposal_number", "client_id")),
 )
+ALL_EXTRACTS = (
+    *UNDERWRITING_EXTRACTS,
+    *map(TextExtract, ("coverages", "client_occupations", "legacy_decisions", "product_sheets")),
+)
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,21 @@ class Intake:
     folder: str
     extracts: Sequence[TextExtract] = UNDERWRITING_EXTRACTS
 
+    @classmethod
+    def for_delivery(cls, spark: SparkSession, folder: str, text_folder: str) -> "Intake":
+        """The intake of whichever extracts have been delivered to ``text_folder``."""
+        delivered = Location(spark, text_folder).names()
+        extracts = tuple(each for each in ALL_EXTRACTS if f"{each.name}.tsv" in delivered)
+        if not extracts:
+            raise FileNotFoundError(f"{text_folder} holds no known extract")
+        return cls(spark, folder, extracts)
+
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str) -> "Intake":
+        """The intake of whichever tables the last load published."""
+        stored = Location(spark, VersionedFolder(spark, folder).latest()).names()
+        return cls(spark, folder, tuple(each for each in ALL_EXTRACTS if each.name in stored))
+
     def load(self, text_folder: str) -> None:
         """Load every ``<text_folder>/<name>.tsv``, a file or a folder of files, parsing it once.
 

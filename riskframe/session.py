@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,7 +62,7 @@ def run_concurrently(
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
 
     Results come back in the order of ``steps``. Each step keeps the caller's job group and tags.
+    If one fails, those that have not started are dropped.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in running]
+        return list(pool.map(call, [inheritable_thread_target(spark)(step) for step in steps]))

@@ -62,9 +62,10 @@ def with_prior_exposure(applicants: DataFrame) -> DataFrame:
 
 
 def _early_claims_by(trait: str, labeled: DataFrame, clients: DataFrame) -> DataFrame:
-    claimants = labeled.select(F.col("la_num").alias("client_code"), "ym", "label1")
     return (
-        lookup(claimants, clients.select("client_code", trait), "client_code", "inner")
-        .groupBy(trait, "ym")
+        labeled.groupBy(F.col("la_num").alias("client_code"), "ym")
         .agg(F.sum("label1").alias("early_claims"))
+        .transform(lookup, clients.select("client_code", trait), "client_code", "inner")
+        .groupBy(trait, "ym")
+        .agg(F.sum("early_claims").alias("early_claims"))
     )

@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.stage.maxConsecutiveAttempts": "30",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with daylight saving shows up anything that shifts a zone-less timestamp.
             "spark.sql.session.timeZone": "America/New_York",

@@ -11,12 +11,11 @@ from riskframe.cli import build_parser
 from riskframe.models.validation import TimeSplit
 from riskframe.plans import training
 from riskframe.plans.features import latest_features
-from riskframe.plans.intake import UNDERWRITING_EXTRACTS, Intake, LoadedExtracts, TextExtract
+from riskframe.plans.intake import Intake, LoadedExtracts, TextExtract
 from riskframe.plans.training import ModelRun
 from riskframe.queries.claims import CLIENT_LABELS_SQL
 from riskframe.queries.coverage import LAPSE_FEATURE_RUN_SQL
 from riskframe.queries.history import AGENT_MONTHLY_CLAIMS_SQL
-from riskframe.sources.delimited import write_delimited
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import application_spine, with_age_and_bmi
 from riskframe.underwriting.features import model_table
@@ -112,18 +111,27 @@ def test_a_failed_load_leaves_the_previous_tables(spark, tmp_path):
 
 def test_loaded_text_extracts_feed_the_other_jobs(spark, run, tiny_dir, tmp_path):
     original = Extracts(spark, tiny_dir)
-    for extract in UNDERWRITING_EXTRACTS:
-        rows = original.table(extract.name).to(extract.text_schema)
-        write_delimited(rows, f"{tmp_path}/{extract.name}.tsv")
+    for name in ("proposals", "lives", "customer_records", "coverages"):
+        run(f"export {name} --data {tiny_dir} --output {tmp_path}")
     run(f"load-extracts --text {tmp_path} --output {tmp_path}/typed")
 
     def described(data):
         # Text holds no exams, and the birth date is compared in its parsed form.
         return with_age_and_bmi(application_spine(data)).drop("exams", "dob")
 
-    loaded = LoadedExtracts(spark, tiny_dir, Intake(spark, f"{tmp_path}/typed"))
+    loaded = LoadedExtracts(spark, tiny_dir, Intake.latest(spark, f"{tmp_path}/typed"))
     assert rows_of(described(loaded)) == rows_of(described(original).replace(["", "NA"], None))
 
+    options = f"--typed {tmp_path}/typed --run-date {RUN_DATE} --start 202106 --end 202106"
+    manifest = run(f"lapse-features --data {tiny_dir} --output {tmp_path}/lapse {options}")
+    expected = run_sql(f"FROM ({LAPSE_FEATURE_RUN_SQL}) WHERE ym = 202106", tiny_dir)
+    assert_same_rows(manifest.collect(), expected)
+
+
+def test_a_folder_without_extracts_is_refused(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no known extract"):
+        run(f"load-extracts --text {tmp_path} --output {tmp_path}/typed")
+
 
 def test_a_rerun_replaces_the_encoded_feature_table(spark, run, tiny_dir, tmp_path):
     line = f"underwriting-features --data {tiny_dir} --output {tmp_path} --run-date {RUN_DATE}"

@@ -36,6 +36,11 @@ def test_null_keys_match_nothing(spark):
     assert rows_of(lookup(rows, names, "k", "left_anti")) == {(2,): 1, (None,): 1}
 
 
+def test_keys_of_different_width_match(spark):
+    names = table(spark, "k long, name string", [(1, "one")])
+    assert rows_of(lookup(table(spark, "k int", [(1,)]), names, "k")) == {(1, "one"): 1}
+
+
 def test_a_match_flag_keeps_the_row_count(spark):
     rows = table(spark, "k int", [(1,), (2,), (None,)])
     keys = table(spark, "k int", [(1,), (1,), (None,)])
