@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.validation import TimeSplit
-from riskframe.months import MonthRange, parse_month
+from riskframe.months import MonthRange, Period, first_day, parse_month
 from riskframe.plans import exports, features, scoring, training
 from riskframe.plans.intake import Intake, LoadedExtracts
 from riskframe.plans.lapse import LapseStore
@@ -88,7 +88,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score and route new applications with the latest published model."""
     run = training.ModelRun.latest(spark, args.model)
-    table = features.build_model_table(_extracts(spark, args), args.run_date)
+    from_start = Period(first_day(args.start), date.max)
+    table = features.build_model_table(_extracts(spark, args), args.run_date, only=from_start)
     routes = scoring.run_scoring(run, table, args.start, args.tolerated_rate, args.output)
     return routes.groupBy("ym", "route").count().orderBy("ym", "route")
 

@@ -39,13 +39,18 @@ class TimeSplit:
         """Whether a row lies in the training period."""
         return Period(self.train_start, self.test_start).contains(self.column)
 
+    @property
+    def test_period(self) -> Period:
+        """The time after training."""
+        return Period(self.test_start, self.test_end)
+
     def train(self, rows: DataFrame) -> DataFrame:
         """The rows of the training period."""
         return rows.where(self.in_training)
 
     def test(self, rows: DataFrame) -> DataFrame:
         """The rows of the test period."""
-        return rows.where(Period(self.test_start, self.test_end).contains(self.column))
+        return rows.where(self.test_period.contains(self.column))
 
     def both(self, rows: DataFrame) -> DataFrame:
         """The rows of either period, with ``split`` set to "train" or "test"."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.models.encoding import Vocabulary
+from riskframe.months import Period
 from riskframe.operators.grouping import present
 from riskframe.sources.delimited import read_delimited, write_delimited
 from riskframe.sources.extracts import Extracts
@@ -40,9 +41,9 @@ def store_agent_claims(data: Extracts, folder: str) -> MonthlyTable:
     return table
 
 
-def build_model_table(data: Extracts, run_date: date) -> DataFrame:
+def build_model_table(data: Extracts, run_date: date, only: Period | None = None) -> DataFrame:
     """Compute the model table once, for a job that reads it more than once."""
-    return materialize(model_table(data, run_date), "model-table")
+    return materialize(model_table(data, run_date, only), "model-table")
 
 
 class FeatureTable:

@@ -55,7 +55,7 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_decile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains tables for ranking the test rows by one feature: what the forest has to beat."""
-    test = SPLIT.test(model_table(Extracts(spark, data_dir), RUN_DATE))
+    test = model_table(Extracts(spark, data_dir), RUN_DATE, only=SPLIT.test_period)
     test = materialize(test.select(*APPLICATION_KEY, "label1", *BASELINE_SCORES), "baselines")
     scores = test.unpivot([*APPLICATION_KEY, "label1"], None, "score_name", "score")
     ranked = with_deciles(scores, "score", APPLICATION_KEY, by=["score_name"])
@@ -89,7 +89,7 @@ FROM (SELECT *, unnest(range(1, 11)) AS d FROM ranked) GROUP BY score_name, d
 
 def _agent_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Extracts(spark, data_dir)
-    test = SPLIT.test(model_table(data, RUN_DATE))
+    test = model_table(data, RUN_DATE, only=SPLIT.test_period)
     counted = with_agent_claim_total(test, timed_claims(data.claims, data.policies))
     return counted.select("label1", F.col("agent_claims").alias("value"))
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.values import collapse_placeholders, flag
 from riskframe.lapse.coverage import snapshot
+from riskframe.months import Period
 from riskframe.operators.grouping import present
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, matching
 from riskframe.rates import RateCard
 from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts, without_nans
@@ -72,23 +73,27 @@ ZERO_FILLED = (
 FILLED = (*ZERO_FILLED, "married_status", "uw_decision", "l12m_smoked")
 
 
-def model_table(data: Extracts, run_date: date) -> DataFrame:
+def model_table(data: Extracts, run_date: date, only: Period | None = None) -> DataFrame:
     """The cleaned :func:`raw_features`: the columns of ``MODEL_TABLE`` and ``CONTEXT_COLUMNS``."""
-    return clean(raw_features(data, run_date))
+    return clean(raw_features(data, run_date, only))
 
 
-def raw_features(data: Extracts, run_date: date, agent_lag_months: int = 0) -> DataFrame:
+def raw_features(
+    data: Extracts, run_date: date, only: Period | None = None, agent_lag_months: int = 0
+) -> DataFrame:
     """All features of every application with a usable birth date, before any is filled in.
 
-    Claimants' baskets are those of the coverage snapshot of ``run_date``. The work has three
-    stages: store the tables that several features share; describe each application and count
-    past claims by trait; then add each trait's claims before the application's month.
+    Claimants' baskets are those of the coverage snapshot of ``run_date``. With ``only``, just the
+    applications proposed in that period are described, from the same full history as ever.
+
+    The work has three stages: store the tables that several features share; describe each
+    application and count past claims by trait; then add each trait's claims of earlier months.
     """
     rates = RateCard(data.product_sheets)
     applicants, claims, occupations, factors = run_concurrently(
         data.spark,
         [
-            lambda: materialize(_applicants(data), "applicants"),
+            lambda: materialize(_applicants(data, only), "applicants"),
             lambda: materialize(_claims(data), "claims"),
             lambda: materialize(history.client_occupations(data.client_occupations), "occupations"),
             rates.exposure_factors,
@@ -96,14 +101,15 @@ def raw_features(data: Extracts, run_date: date, agent_lag_months: int = 0) -> D
     )
 
     def describe() -> DataFrame:
+        answers, riders = _details_of(applicants, data) if only else (data.answers, data.components)
         clients = labels_by_client(claims).join(occupations, "client_code", "full")
         agent_months = agents.monthly_figures(agents.claims_by_agent_month(claims), data.policies)
-        covers = products.life_covers(applicants, data.components, rates)
+        covers = products.life_covers(applicants, riders, rates)
         return (
             lookup(applicants, clients, "client_code")
             .transform(agents.with_agent_month, agent_months, agent_lag_months)
-            .transform(with_questionnaire_features, data.answers)
-            .transform(products.with_total_sum_assured, data.components)
+            .transform(with_questionnaire_features, answers)
+            .transform(products.with_total_sum_assured, riders)
             .transform(products.with_product_features, covers, factors)
             .transform(_narrow, "basket_key", "cleaned_occpcode")
         )
@@ -139,14 +145,22 @@ def is_complete() -> Column:
     return present(*(name for name in MODEL_TABLE.names if name not in FILLED))
 
 
-def _applicants(data: Extracts) -> DataFrame:
+def _applicants(data: Extracts, period: Period | None) -> DataFrame:
+    spine = application_spine(data)
     return (
-        with_age_and_bmi(application_spine(data))
+        with_age_and_bmi(spine.where(period.contains("proposal_date")) if period else spine)
         .transform(products.with_basic_component, data.components)
         .transform(_narrow, "client_code", "basic_component_id", *products.BASIC_COLUMNS)
     )
 
 
+def _details_of(applicants: DataFrame, data: Extracts) -> tuple[DataFrame, DataFrame]:
+    """The answers and riders of a few applicants, so that no others are aggregated."""
+    numbers = applicants.select(F.col("proposal_num").alias("proposal_number"))
+    lives = applicants.select("la_info_id")
+    return matching(data.answers, numbers), matching(data.components, lives)
+
+
 def _claims(data: Extracts) -> DataFrame:
     labeled = labeled_claims(data.claims, data.policies)
     return labeled.select("la_num", "agentnumber", "eventdate", "ym", *CLAIM_FLAGS)
