@@ -1,15 +1,7 @@
-"""A random forest together with everything that is needed to apply it to new rows.
-
-The forest is a Gini classification forest, grown with MLlib's regressor on the 0/1 label. The
-variance of such a label is half its Gini impurity, so splits and importances are the same, and a
-leaf's mean is its positive share. MLlib's classifier would afterwards merge sibling leaves that
-vote for the same class. That erases the differences between low risks, where the express cut-off
-lies, and reduces every tree to its root if no leaf has a positive majority.
-"""
+"""A random forest together with everything that is needed to apply it to new rows."""
 
 import json
 from dataclasses import asdict, dataclass
-from math import ceil, sqrt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.values import flag
 from riskframe.models.encoding import Vocabulary
-from riskframe.models.mllib import Forest, ForestLearner
+from riskframe.models.groves import Forest, grove_sizes, training_tasks
 from riskframe.sources.files import Location
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import DOUBLE, INT, TEXT, schema
@@ -27,10 +19,6 @@ FEATURES = "features"
 SCORE_COLUMNS = {"risk_pct": DOUBLE, "nonrisk_pct": DOUBLE, "prediction": INT}
 IMPORTANCES = schema(importance_rank=INT, feature=TEXT, importance=DOUBLE)
 
-_TASK_OVERHEAD_IN_ROWS = 400
-_MOST_ROWS_PER_TASK = 100_000
-_HISTOGRAM_MEGABYTES_PER_TASK = 64
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -103,36 +91,37 @@ class RiskModel:
             raise ValueError("There are no rows to train on")
         vocabulary = vocabulary or Vocabulary.fit(rows, spec.categorical)
 
+        tasks = training_tasks(row_count, concurrent_fits * len(grove_sizes(spec.trees)))
         examples = (
-            rows.repartition(training_tasks(row_count, concurrent_fits), *spec.key)
+            rows.repartition(tasks, *spec.key)
             .sortWithinPartitions(*spec.key)
             .transform(with_feature_vector, spec, vocabulary)
             .select(FEATURES, spec.label)
         )
-        learner = ForestLearner(
+        forest = Forest.grow(
+            examples,
+            spec.trees,
+            spec.seed,
             labelCol=spec.label,
-            predictionCol="risk_pct",
-            numTrees=spec.trees,
             minInstancesPerNode=spec.min_leaf_rows,
             maxDepth=spec.max_depth,
-            seed=spec.seed,
-            impurity="variance",
             featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES_PER_TASK,
         )
-        return cls(spec, vocabulary, learner.fit(examples))
+        return cls(spec, vocabulary, forest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """Read a model that :meth:`save` stored. Nothing else is needed to score with it."""
         spec = read_spec(spark, path)
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", spec.categorical)
-        return cls(spec, vocabulary, Forest.read().session(spark).load(f"{path}/forest"))
+        forest = Forest.load(spark, f"{path}/forest")
+        if forest.tree_count != spec.trees:
+            raise ValueError(f"{path} holds {forest.tree_count} of its {spec.trees} trees")
+        return cls(spec, vocabulary, forest)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest, the vocabulary and the settings in a new folder."""
-        self.forest.write().session(spark).save(f"{path}/forest")
+        self.forest.save(spark, f"{path}/forest")
         self.vocabulary.save(spark, f"{path}/vocabulary")
         Location(spark, f"{path}/spec.json").write_text(json.dumps(asdict(self.spec), indent=2))
 
@@ -152,24 +141,13 @@ class RiskModel:
         vectors = with_feature_vector(rows, self.spec, self.vocabulary).withColumn(FEATURES, dense)
         risk = F.col("risk_pct")
         return (
-            self.forest.transform(vectors)
+            self.forest.with_mean_prediction(vectors, "risk_pct")
             .drop(FEATURES)
             .withColumns({"nonrisk_pct": 1 - risk, "prediction": flag(risk > 0.5)})
         )
 
     def importances(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The ``top`` features by their share of the decrease in Gini impurity."""
-        shares = zip(self.feature_names, self.forest.featureImportances.toArray().tolist())
+        shares = zip(self.feature_names, self.forest.importances(), strict=True)
         ranked = sorted(shares, key=lambda named: (-named[1], named[0]))[:top]
         return literal_table(spark, [(n, *named) for n, named in enumerate(ranked, 1)], IMPORTANCES)
-
-
-def training_tasks(row_count: int, concurrent_fits: int = 1) -> int:
-    """How many tasks share one fit.
-
-    Each task sends a histogram per open tree node however few rows it has, so the best number
-    grows with the square root of the rows. Each also caches a bootstrap weight and a node per
-    row and tree, which limits how large it may be.
-    """
-    fastest = sqrt(row_count / _TASK_OVERHEAD_IN_ROWS) / concurrent_fits
-    return ceil(max(fastest, row_count / _MOST_ROWS_PER_TASK))

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.values import share
 from riskframe.models.encoding import Vocabulary
 from riskframe.models.evaluation import cell_counts, ranking_quality
-from riskframe.models.forest import SCORE_COLUMNS, ModelSpec, RiskModel, training_tasks
+from riskframe.models.forest import SCORE_COLUMNS, ModelSpec, RiskModel
+from riskframe.models.groves import fits_at_once, grove_sizes, training_tasks
 from riskframe.months import MonthRange, Period, first_day
 from riskframe.operators.grouping import stack
 from riskframe.operators.ordering import whole_quotient, with_positions
@@ -127,8 +127,8 @@ def _held_out_scores(
         stamps = {trial_column: F.lit(trial), "train_rows": F.lit(sizes[trial])}
         return materialize(model.score(held_out).withColumns(stamps).to(layout), "held-out")
 
-    # Enough fits at once to keep every core busy, and no more, since each caches its rows.
-    tasks_per_fit = training_tasks(max(1, *sizes.values()), len(trials))
-    at_once = ceil(1.5 * spark.sparkContext.defaultParallelism / tasks_per_fit)
+    groves = len(grove_sizes(spec.trees))
+    tasks_per_grove = training_tasks(max(sizes.values()), len(trials) * groves)
+    at_once = fits_at_once(spark, groves * tasks_per_grove)
     steps = [partial(run, trial, *sides) for trial, sides in trials.items()]
     return stack(run_concurrently(spark, steps, at_once))

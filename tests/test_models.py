@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from riskframe.models import encoding, evaluation, monitoring, validation
+from riskframe.models import encoding, evaluation, groves, monitoring, validation
 from riskframe.models.encoding import Vocabulary
 from riskframe.models.forest import ModelSpec, RiskModel, with_feature_vector
 from riskframe.months import MonthRange
@@ -97,7 +97,7 @@ def test_the_trees_split_as_gini_trees_do(examples):
     def first_splits(forest):
         return [tree.toDebugString.splitlines()[1] for tree in forest.trees]
 
-    pairs = zip(first_splits(fitted.forest), first_splits(classifier))
+    pairs = zip(first_splits(*fitted.forest.groves), first_splits(classifier))
     unmerged = [(ours, gini) for ours, gini in pairs if "If" in gini]
     assert len(unmerged) >= 10 and all(ours == gini for ours, gini in unmerged)
 
@@ -118,6 +118,27 @@ def test_a_reloaded_model_scores_the_same_without_labels(spark, examples, model,
     assert risks(reloaded, unseen) == risks(model, unseen)
 
 
+def test_groves_add_up_to_one_forest_of_different_trees(spark, examples, monkeypatch, tmp_path):
+    monkeypatch.setattr(groves, "TREES_PER_GROVE", 3)
+    RiskModel.fit(examples, replace(SPEC, trees=7)).save(spark, str(tmp_path))
+    stored = RiskModel.load(spark, str(tmp_path))
+    assert [grove.getNumTrees for grove in stored.forest.groves] == [2, 2, 3]
+
+    trees = [tree for grove in stored.forest.groves for tree in grove.trees]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 7
+    scored = stored.score(examples.where("id < 20"))
+    for row in with_feature_vector(scored, SPEC, stored.vocabulary).collect():
+        assert row.risk_pct == pytest.approx(sum(t.predict(row.features) for t in trees) / 7)
+    by_tree = sum(tree.featureImportances.toArray() for tree in trees) / 7
+    assert stored.forest.importances() == pytest.approx(by_tree.tolist())
+
+
+def test_a_model_that_lacks_trees_is_refused(spark, model, tmp_path):
+    replace(model, spec=replace(SPEC, trees=30)).save(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="15 of its 30 trees"):
+        RiskModel.load(spark, str(tmp_path))
+
+
 def test_the_forest_does_not_depend_on_row_order(examples, model):
     shuffled = examples.where("id < 450").repartition(5).sortWithinPartitions("noise")
     assert risks(RiskModel.fit(shuffled, SPEC), examples) == risks(model, examples)
