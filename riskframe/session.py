@@ -28,14 +28,6 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
-# Streams never evict state, so on a cluster it belongs on disk, and commits upload only changes.
-STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,15 +37,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.appName("riskframe").getOrCreate()
-    apply_defaults(spark, TUNING_DEFAULTS)
-    return spark
-
-
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Make those of the settings that the session does not have yet."""
-    for name, value in defaults.items():
+    for name, value in TUNING_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    return spark
 
 
 def run_concurrently(

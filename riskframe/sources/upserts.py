@@ -13,8 +13,14 @@ from riskframe.sources.schemas import LONG, extend
 from riskframe.sources.versions import FULL, VERSION_COLUMN, VersionedFolder
 
 # Reduces the rows of several versions, which carry their version number, to the current rows.
+# Reducing some of the versions first must give the same result.
 MergeRule = Callable[[DataFrame], DataFrame]
 
+# The kind of a version that stands for all changes between the last full copy and itself.
+FOLDED = "folded"
+# The whole table is only rewritten once the changes have this share of its rows.
+REWRITE_SHARE = 0.25
+
 
 def keep_latest(key: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
     """A key's row with the greatest ``order`` is current, and among equals the one stored last."""
@@ -67,31 +73,43 @@ class UpsertTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the pending changes into a new full copy, which reads without a shuffle."""
-        self.replace(self.read())
+        """Fold the pending changes into one version, and into the full copy if they are many.
+
+        A trickle of small batches therefore never rewrites a large table.
+        """
+        versions = self._live_versions()
+        full = self._scan([version for version, kind in versions.items() if kind == FULL])
+        changes = self._scan([version for version, kind in versions.items() if kind != FULL])
+        if changes.count() >= REWRITE_SHARE * full.count():
+            self.replace(self.read())
+        else:
+            self._publish(self.merge(changes), FOLDED)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. A full copy without pending changes reads without a shuffle."""
         versions = self._live_versions()
-        if not versions:
-            return literal_table(self.spark, [], self.schema)
-        rows = (
-            self.spark.read.schema(extend(self.schema, **{VERSION_COLUMN: LONG}))
-            .option("basePath", self.path)
-            .parquet(*map(self._versions.path, versions))
-        )
-        if list(versions.values()) != [FULL]:
+        rows = self._scan(list(versions))
+        if set(versions.values()) - {FULL}:
             rows = self.merge(rows)
         return rows.select(*self.schema.names)
 
+    def _scan(self, versions: Sequence[int]) -> DataFrame:
+        layout = extend(self.schema, **{VERSION_COLUMN: LONG})
+        if not versions:
+            return literal_table(self.spark, [], layout)
+        reader = self.spark.read.schema(layout).option("basePath", self.path)
+        return reader.parquet(*map(self._versions.path, versions))
+
     def _publish(self, rows: DataFrame, kind: str) -> None:
         with self._versions.publish(kind) as folder:
             rows.to(self.schema).write.parquet(folder)
 
     def _live_versions(self) -> dict[int, str]:
         published = self._versions.published()
-        last_full = max((v for v, kind in published.items() if kind == FULL), default=0)
-        return {version: kind for version, kind in published.items() if version >= last_full}
+        newest = {kind: version for version, kind in published.items()}
+        full = newest.get(FULL, 0)
+        first_change = max(full, newest.get(FOLDED, 0))
+        return {v: kind for v, kind in published.items() if v == full or v >= first_change}
 
     @property
     def _versions(self) -> VersionedFolder:

@@ -11,8 +11,9 @@ from riskframe.lapse.coverage import (
     latest_state,
     monthly_changes,
 )
-from riskframe.lapse.riders import product_history
-from riskframe.streaming.live import LiveTable, appended, upserted
+from riskframe.lapse.riders import RIDER_COLUMNS, product_history
+from riskframe.sources.upserts import combine
+from riskframe.streaming.live import LiveTable, appended, merged
 
 
 def live_monthly_changes(changes: DataFrame, folder: str) -> LiveTable:
@@ -22,16 +23,21 @@ def live_monthly_changes(changes: DataFrame, folder: str) -> LiveTable:
 
 def live_product_history(changes: DataFrame, folder: str) -> LiveTable:
     """Keep the monthly rider counts and sums insured of each policy current."""
-    return upserted(product_history(monthly_changes(changes)), folder, key=["ym", "policyid"])
+    sums = dict.fromkeys((*RIDER_COLUMNS, "sumins", "rider_flag"), F.sum)
+    add_up = combine(["ym", "policyid"], **sums)
+    return merged(monthly_changes(changes), folder, product_history, add_up)
 
 
 def live_covers(changes: DataFrame, folder: str) -> LiveTable:
     """Keep each cover's latest state, and the count of its ``changes``."""
-    covers = (
-        cover_states(changes)
-        .groupBy(*COVER_KEY)
-        .agg(latest_state(*COVER_VALUES).alias("state"), F.count("*").alias("changes"))
+    states = cover_states(changes).withColumn("changes", F.lit(1))
+    return merged(states, folder, _latest_with_count, _latest_with_count)
+
+
+def _latest_with_count(states: DataFrame) -> DataFrame:
+    return (
+        states.groupBy(*COVER_KEY)
+        .agg(latest_state(*COVER_VALUES).alias("state"), F.sum("changes").alias("changes"))
         .select(*COVER_KEY, "state.*", "changes")
         .select(*COVER_STATE.names, "changes")
     )
-    return upserted(covers, folder, key=list(COVER_KEY))

@@ -4,7 +4,7 @@ Each keeps the table in ``<folder>/table`` and its progress in ``<folder>/checkp
 belong together: to start afresh, use a new folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from riskframe.sources.extracts import without_nans
 from riskframe.sources.files import Location
 from riskframe.sources.literals import literal_table
-from riskframe.sources.upserts import MergeRule, UpsertTable, keep_latest
+from riskframe.sources.upserts import MergeRule, UpsertTable
 
 
 def read_feed(
@@ -61,24 +61,14 @@ def appended(rows: DataFrame, folder: str, partition_by: str) -> LiveTable:
     return LiveTable(folder, writer, read)
 
 
-def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:
-    """Upsert the rows that each batch changes in a streaming aggregate, which Spark keeps as state.
-
-    They hold whole new values, not increments, so a batch that is replayed does no harm.
-    """
-    schema = aggregate.schema.toNullable()
-    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", schema, keep_latest(key))
-    writer = aggregate.writeStream.outputMode("update")
-    return LiveTable(folder, writer.foreachBatch(lambda rows, _: table.upsert(rows)), table.read)
-
-
 def merged(
     stream: DataFrame, folder: str, summarize: Callable[[DataFrame], DataFrame], merge: MergeRule
 ) -> LiveTable:
     """Reduce each batch with ``summarize`` and upsert the result, once, under the ``merge`` rule.
 
-    This suits a stream that is joined to a large table. Spark turns adaptive execution off in a
-    stateful query, whereas here every batch is an ordinary job in which a hot key is split.
+    The table is the only state. Without a watermark, a streaming aggregate would keep a second
+    copy of it on the executors for ever, and reload that after losing one. Spark also turns
+    adaptive execution off in a stateful query, whereas here a hot key is split as in any job.
     """
     spark = stream.sparkSession
     schema = summarize(literal_table(spark, [], stream.schema)).schema.toNullable()

@@ -9,11 +9,11 @@ from riskframe.models.forest import RiskModel
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import matching
 from riskframe.sources.upserts import combine, keep_latest_set
-from riskframe.streaming.live import LiveTable, appended, merged, upserted
+from riskframe.streaming.live import LiveTable, appended, merged
+from riskframe.underwriting import questionnaire
 from riskframe.underwriting.agents import AGENT_MONTH, claims_by_agent_month
 from riskframe.underwriting.applications import APPLICATION_KEY, current_versions, with_lives
 from riskframe.underwriting.claims import LABELS, labeled_claims, labels_by_client
-from riskframe.underwriting.questionnaire import questionnaire_features
 
 
 def live_applications(proposals: DataFrame, lives: DataFrame, folder: str) -> LiveTable:
@@ -37,8 +37,18 @@ def live_applications(proposals: DataFrame, lives: DataFrame, folder: str) -> Li
 
 
 def live_questionnaire_features(answers: DataFrame, folder: str) -> LiveTable:
-    """Keep each life's alcohol, tobacco and impairment features current as answers arrive."""
-    return upserted(questionnaire_features(answers), folder, key=APPLICATION_KEY)
+    """Keep each life's alcohol, tobacco and impairment features current as answers arrive.
+
+    The dated answers behind them are stored too, so that a late one can be told from a correction.
+    """
+    add_up = combine(APPLICATION_KEY, **questionnaire.SUMMARY_AGGREGATES)
+    live = merged(
+        answers,
+        folder,
+        lambda batch: questionnaire.with_derived_features(questionnaire.answer_summaries(batch)),
+        lambda stored: questionnaire.with_derived_features(add_up(stored)),
+    )
+    return replace(live, read=lambda: live.read().select(*APPLICATION_KEY, *questionnaire.FEATURES))
 
 
 def live_agent_claims(claims: DataFrame, policies: DataFrame, folder: str) -> LiveTable:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.text import contains_any, whole_number
 from riskframe.functions.values import look_up
-from riskframe.operators.grouping import latest_entry, latest_value, present
+from riskframe.operators.grouping import latest_entry, present
 from riskframe.underwriting.applications import APPLICATION_KEY
 
 # Drinks per drinking day that each answer band stands for.
@@ -22,9 +22,18 @@ SECOND_IMPAIRMENT_GROUP = "mpairmentsGroup2"
 
 _USED = (DRINKING_DAYS, DRINKING_BAND, TOBACCO_SECTION, IMPAIRMENT_TYPE, SECOND_IMPAIRMENT_GROUP)
 
+FEATURES = ("daily_alcohol_consumption", "l12m_smoked", "avg_daily_cig", "impairments_count")
+
+# How each column of two :func:`answer_summaries` of one life combines.
+SUMMARY_AGGREGATES = {
+    **dict.fromkeys(("days", "band", "smoking", "cigarettes"), F.max),
+    "impairments": F.sum,
+    "second_group": F.bool_or,
+}
+
 
 def questionnaire_features(answers: DataFrame) -> DataFrame:
-    """The features of every life that has answers, from a single aggregate. Works on streams.
+    """The features of every life that has answers, from a single aggregate.
 
     The latest answer to a question counts, even if it is unusable.
 
@@ -33,30 +42,43 @@ def questionnaire_features(answers: DataFrame) -> DataFrame:
     - ``avg_daily_cig``: cigarettes a day, if the tobacco question was put at all.
     - ``impairments_count``: answered impairment types; 0 if the second group of questions was used.
     """
+    return with_derived_features(answer_summaries(answers)).select(*APPLICATION_KEY, *FEATURES)
+
+
+def answer_summaries(answers: DataFrame) -> DataFrame:
+    """Per life, the latest dated entry of each question, and what was said on impairments."""
     locator = F.col("question_locator")
     asked = locator.contains
-    days = latest_value("answer", "created_date", asked(DRINKING_DAYS))
-    band = latest_value("answer", "created_date", asked(DRINKING_BAND))
-    smoking = latest_entry("question_code", "created_date", asked(TOBACCO_USE))
-    cigarettes = latest_value(
-        "answer", "created_date", asked(TOBACCO_SECTION) & asked(DAILY_CIGARETTES)
-    )
+    on_cigarettes = asked(TOBACCO_SECTION) & asked(DAILY_CIGARETTES)
     names_a_type = asked(IMPAIRMENT_TYPE) & locator.rlike(rf"[^\n]{IMPAIRMENT_TYPE}")
-    impairments = F.count(F.when(names_a_type, F.col("answer")))
-    second_group = F.bool_or(asked(SECOND_IMPAIRMENT_GROUP))
     return (
         answers.where(present("proposal_number", "client_id"))
         .withColumnsRenamed({"proposal_number": "proposal_num", "client_id": "life_seq"})
         .groupBy(*APPLICATION_KEY)
         .agg(
-            (whole_number(days) * look_up(band, DRINKS_BY_BAND)).alias("daily_alcohol_consumption"),
-            smoking["question_code"].alias("l12m_smoked"),
-            F.when(smoking.isNotNull(), whole_number(cigarettes)).alias("avg_daily_cig"),
-            F.when(second_group, 0).otherwise(impairments).alias("impairments_count"),
+            latest_entry("answer", "created_date", asked(DRINKING_DAYS)).alias("days"),
+            latest_entry("answer", "created_date", asked(DRINKING_BAND)).alias("band"),
+            latest_entry("question_code", "created_date", asked(TOBACCO_USE)).alias("smoking"),
+            latest_entry("answer", "created_date", on_cigarettes).alias("cigarettes"),
+            F.count(F.when(names_a_type, F.col("answer"))).alias("impairments"),
+            F.bool_or(asked(SECOND_IMPAIRMENT_GROUP)).alias("second_group"),
         )
     )
 
 
+def with_derived_features(summaries: DataFrame) -> DataFrame:
+    """Add the ``FEATURES`` that follow from :func:`answer_summaries`."""
+    drinks = whole_number("days.answer") * look_up("band.answer", DRINKS_BY_BAND)
+    return summaries.withColumns(
+        {
+            "daily_alcohol_consumption": drinks,
+            "l12m_smoked": F.col("smoking.question_code"),
+            "avg_daily_cig": F.when(present("smoking"), whole_number("cigarettes.answer")),
+            "impairments_count": F.when(F.col("second_group"), 0).otherwise(F.col("impairments")),
+        }
+    )
+
+
 def with_questionnaire_features(applications: DataFrame, answers: DataFrame) -> DataFrame:
     """Add :func:`questionnaire_features`. Without answers, impairments are 0 and the rest null."""
     features = questionnaire_features(answers.where(contains_any("question_locator", _USED)))

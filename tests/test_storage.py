@@ -111,6 +111,25 @@ def test_a_numbered_batch_is_added_once_even_after_compaction(spark, tmp_path):
     assert rows_of(counts.read()) == {(7, 111): 1}
 
 
+def test_small_batches_are_folded_without_rewriting_the_full_copy(spark, tmp_path):
+    layout = schema(k=INT, n=LONG)
+    counts = UpsertTable(spark, str(tmp_path), layout, combine(["k"], n=F.sum), compact_after=2)
+    everyone = table(spark, layout, [(k, 1) for k in range(100)])
+
+    def versions_read():
+        return {Path(file).parent.name for file in counts.read().inputFiles()}
+
+    counts.replace(everyone)
+    for batch_id in (0, 1, 1, 2):
+        counts.upsert(table(spark, layout, [(7, 10)]), batch_id)
+    assert "version=1" in versions_read() and len(versions_read()) == 2
+    assert keyed(counts.read(), "k", "n") == {**dict.fromkeys(range(100), 1), 7: 31}
+
+    counts.upsert(everyone, 3)
+    assert len(versions_read()) == 1
+    assert keyed(counts.read(), "k", "n") == {**dict.fromkeys(range(100), 2), 7: 32}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     shared = shared_folder(spark).removeprefix("file:")
