@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.values import ColumnOrName, as_column
+from riskframe.functions.values import ColumnOrName, as_column, or_zero
 from riskframe.sources.scratch import materialize
 
 _ID_BITS = 64
@@ -23,27 +23,22 @@ def with_positions(
     ranges. The cut is stored, because its bounds are sampled and must not change between the two
     reads or after the loss of an executor.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges"
-    ).withColumn("_part", F.struct(*by, "_range"))
-    count = F.col(weight) if weight else F.lit(1)
-
-    group = Window.partitionBy(*(F.col("_part")[name] for name in by))
-    offsets = (
-        sliced.groupBy("_part")
-        .agg(F.sum(count).alias("size"))
-        .select(
-            "_part",
-            (F.sum("size").over(group.orderBy("_part")) - F.col("size")).alias("_offset"),
-            F.sum("size").over(group).alias("population"),
-        )
-    )
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, "_part").select(
-        *rows.columns,
-        (F.col("_offset") + F.sum(count).over(so_far) - count).alias("position"),
-        "population",
-    )
+    ranges = rows.repartitionByRange(*by, *order)
+    if weight:
+        sliced = _stored_ranges(ranges, by)
+        earlier = Window.partitionBy("_part").orderBy(*order)
+        within = F.sum(weight).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        placed = sliced.join(_offsets(sliced, by, F.sum(weight)), "_part")
+    else:
+        # These ids are consecutive within a partition, so the rows need no second shuffle.
+        in_order = ranges.sortWithinPartitions(*by, *order)
+        sliced = _stored_ranges(in_order.withColumn("_id", F.monotonically_increasing_id()), by)
+        within = F.col("_id") - F.col("_first_id")
+        offsets = _offsets(sliced, by, F.count("*"), F.min("_id").alias("_first_id"))
+        # Once stored, the offsets have a known size, by which Spark decides on a broadcast.
+        placed = sliced.join(materialize(offsets, "offsets"), "_part")
+    position = F.col("_offset") + or_zero(within)
+    return placed.select(*rows.columns, position.alias("position"), "population")
 
 
 def rank_bucket(position: ColumnOrName, population: ColumnOrName, buckets: int = 10) -> Column:
@@ -92,3 +87,21 @@ def with_preceding_max(
         )
 
     return scan(rows, _ID_BITS)
+
+
+def _stored_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows with ``_part``, which names their group and their range."""
+    stored = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
+    return stored.withColumn("_part", F.struct(*by, "_range"))
+
+
+def _offsets(sliced: DataFrame, by: Sequence[str], size: Column, *more: Column) -> DataFrame:
+    """Per ``_part``, the total ``size`` of its group's earlier parts and of all of them."""
+    group = Window.partitionBy(*(F.col("_part")[name] for name in by))
+    sizes = sliced.groupBy("_part").agg(size.alias("_size"), *more)
+    return sizes.withColumns(
+        {
+            "_offset": F.sum("_size").over(group.orderBy("_part")) - F.col("_size"),
+            "population": F.sum("_size").over(group),
+        }
+    )

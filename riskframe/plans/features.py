@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from riskframe.models.encoding import Vocabulary
 from riskframe.months import Period
 from riskframe.operators.grouping import present
+from riskframe.session import run_concurrently
 from riskframe.sources.delimited import read_delimited, write_delimited
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.monthly import MonthlyTable
@@ -57,9 +58,14 @@ class FeatureTable:
         """Encode the model table with all its categories, and store it with a report."""
         vocabulary = Vocabulary.fit(table, CATEGORICAL_FEATURES)
         encoded = vocabulary.encode(table.to(MODEL_TABLE))
-        vocabulary.save(self.spark, f"{self.folder}/vocabulary")
-        write_delimited(encoded, f"{self.folder}/table.tsv")
-        non_null_counts(encoded).write.parquet(f"{self.folder}/column_counts")
+        run_concurrently(
+            self.spark,
+            [
+                lambda: vocabulary.save(self.spark, f"{self.folder}/vocabulary"),
+                lambda: write_delimited(encoded, f"{self.folder}/table.tsv"),
+                lambda: non_null_counts(encoded).write.parquet(f"{self.folder}/column_counts"),
+            ],
+        )
         log.info("Stored the feature table in %s", self.folder)
 
     @cached_property

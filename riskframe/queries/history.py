@@ -15,6 +15,7 @@ from riskframe.queries.products import (
     WEIGHTED_EXPOSURE_SQL,
 )
 from riskframe.rates import RateCard
+from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, materialize_all, scratch_path
 from riskframe.underwriting import agents, baskets, history, products
@@ -134,14 +135,21 @@ FROM ({APPLICATION_SPINE_SQL}) LEFT JOIN occupations USING (client_code)
 def product_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early medical claims made in earlier months by holders of each application's basket."""
     data = Extracts(spark, data_dir)
-    asked = baskets.with_basket(current_applications(data), products.covers_asked_for(data))
-    labeled = labeled_claims(data.claims, data.policies)
     columns = (*APPLICATION_KEY, "ym", "basket")
-    asked, claims = materialize_all(
-        applications=asked.select(*columns, "basket_key"),
-        claims=history.claims_by_basket(labeled, snapshot(data.coverages, RUN_DATE)),
-    )
-    return history.with_product_risk(asked, claims).select(*columns, "productline_risk_score")
+
+    def asked_for() -> DataFrame:
+        spine = products.store_with_basics(current_applications(data), data.components, "ym")
+        covers = products.life_covers(spine, data.components, RateCard(data.product_sheets))
+        asked = baskets.with_basket(spine, covers)
+        return materialize(asked.select(*columns, "basket_key"), "baskets")
+
+    def claimed() -> DataFrame:
+        labeled = labeled_claims(data.claims, data.policies)
+        holdings = snapshot(data.coverages, RUN_DATE)
+        return materialize(history.claims_by_basket(labeled, holdings), "basket-claims")
+
+    scored = history.with_product_risk(*run_concurrently(spark, [asked_for, claimed]))
+    return scored.select(*columns, "productline_risk_score")
 
 
 PRODUCT_RISK_SCORE_SQL = f"""
@@ -159,9 +167,7 @@ def client_prior_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cover the same client had applied for in the months before each application."""
     data = Extracts(spark, data_dir)
     columns = (*APPLICATION_KEY, "client_code", "ym")
-    needed = ("la_info_id", "frequence", "basic_component_id", *products.BASIC_COLUMNS)
-    spine = products.with_basic_component(applicants(data), data.components)
-    spine = materialize(spine.select(*columns, *needed), "applicants")
+    spine = products.store_with_basics(applicants(data), data.components, "client_code", "ym")
     rates = RateCard(data.product_sheets)
     covers = products.life_covers(spine, data.components, rates)
     exposed = (

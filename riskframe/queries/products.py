@@ -13,14 +13,27 @@ from riskframe.queries.rates import (
     EXTEND_FACTOR_CURVE_SQL,
     RATE_SHEET_LOAD_SQL,
 )
-from riskframe.rates import RateCard
+from riskframe.rates import ExposureFactors, RateCard
+from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting import baskets, products
 from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
 
 
-def _applications_and_covers(data: Extracts) -> tuple[DataFrame, DataFrame]:
-    return current_applications(data), products.covers_asked_for(data)
+def _applications(data: Extracts) -> DataFrame:
+    return products.store_with_basics(current_applications(data), data.components)
+
+
+def _applications_and_covers(data: Extracts, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
+    applications, rates = _applications(data), RateCard(data.product_sheets)
+    return applications, products.life_covers(applications, data.components, rates, distinct)
+
+
+def _exposure_inputs(data: Extracts) -> tuple[DataFrame, DataFrame, ExposureFactors]:
+    rates = RateCard(data.product_sheets)
+    steps = [lambda: _applications(data), rates.exposure_factors]
+    applications, factors = run_concurrently(data.spark, steps)
+    return applications, products.life_covers(applications, data.components, rates), factors
 
 
 def total_sum_assured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +81,7 @@ WHERE sold IS NOT NULL
 
 def weighted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's factor-weighted sum assured over its covers."""
-    data = Extracts(spark, data_dir)
-    factors = RateCard(data.product_sheets).exposure_factors()
-    weighted = products.with_weighted_exposure(*_applications_and_covers(data), factors)
+    weighted = products.with_weighted_exposure(*_exposure_inputs(Extracts(spark, data_dir)))
     return weighted.select(*APPLICATION_KEY, "manually_uab")
 
 
@@ -96,9 +107,8 @@ LEFT JOIN (
 
 def unrated_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold covers that silently add nothing to weighted exposure, and why."""
-    data = Extracts(spark, data_dir)
-    ledger = products.component_ledger(*_applications_and_covers(data))
-    return products.unrated_covers(ledger, RateCard(data.product_sheets).exposure_factors())
+    applications, covers, factors = _exposure_inputs(Extracts(spark, data_dir))
+    return products.unrated_covers(products.component_ledger(applications, covers), factors)
 
 
 UNRATED_COMPONENTS_SQL = f"""
@@ -120,7 +130,8 @@ def approx_exposure_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_product_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's marketing types, and whether they include health or critical illness."""
-    typed = products.with_marketing_types(*_applications_and_covers(Extracts(spark, data_dir)))
+    data = Extracts(spark, data_dir)
+    typed = products.with_marketing_types(*_applications_and_covers(data, distinct=False))
     return typed.select(*APPLICATION_KEY, "pmkt_component_type", "ds_ps_ismedci")
 
 

@@ -12,7 +12,11 @@ from riskframe.operators.grouping import present
 
 
 def basket_columns() -> list[Column]:
-    """Aggregates over a holder's (``component_code``, ``covers``) counts: the basket's forms."""
+    """Aggregates over a holder's (``component_code``, ``covers``) counts: the basket's forms.
+
+    Repartition by holder first. The counts are already as few as they get, and lists that were
+    begun before the shuffle would hold one entry each.
+    """
     code, covers = F.col("component_code"), F.col("covers")
     repeated = F.concat(F.repeat(F.concat(code, F.lit(",")), (covers - 1).cast("int")), code)
     runs = F.sort_array(F.collect_list(F.struct(code, repeated.alias("text"))))
@@ -27,7 +31,7 @@ def basket_columns() -> list[Column]:
 def baskets(covers: DataFrame, holder: str) -> DataFrame:
     """One row per ``holder``, with its covers' codes sorted and comma-joined, repeats kept."""
     counts = covers.groupBy(holder, "component_code").agg(F.count("*").alias("covers"))
-    return counts.groupBy(holder).agg(*basket_columns())
+    return counts.repartition(holder).groupBy(holder).agg(*basket_columns())
 
 
 def with_basket(applications: DataFrame, covers: DataFrame, how: str = "left") -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from riskframe.rates import RateCard
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import applicants
 from riskframe.underwriting.claims import labeled_claims, with_client_labels
 from riskframe.underwriting.decisions import with_engine_decisions, with_review_flags
-from riskframe.underwriting.products import covers_asked_for, with_marketing_types
+from riskframe.underwriting.products import life_covers, store_with_basics, with_marketing_types
 
 
 def flagged_applications(data: Extracts) -> DataFrame:
@@ -22,5 +23,12 @@ def decided_applications(data: Extracts) -> DataFrame:
 
 
 def labeled_applications(data: Extracts) -> DataFrame:
-    """:func:`decided_applications` with the marketing types of the covers asked for."""
-    return with_marketing_types(decided_applications(data), covers_asked_for(data))
+    """Each application's review flags, marketing types, engine verdicts and claim labels."""
+    carried = ("client_code", "uwrisk", "me_requested")
+    reviewed = store_with_basics(with_review_flags(applicants(data)), data.components, *carried)
+    covers = life_covers(reviewed, data.components, RateCard(data.product_sheets), distinct=False)
+    return (
+        with_marketing_types(reviewed, covers)
+        .transform(with_client_labels, labeled_claims(data.claims, data.policies))
+        .transform(with_engine_decisions, data.legacy_decisions, data.engine_outcomes)
+    )

@@ -8,8 +8,8 @@ from riskframe.functions.values import or_zero, total, without_rounding_noise
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
 from riskframe.rates import ExposureFactors, RateCard
-from riskframe.sources.extracts import Extracts
-from riskframe.underwriting.applications import APPLICATION_KEY, current_applications
+from riskframe.sources.scratch import materialize
+from riskframe.underwriting.applications import APPLICATION_KEY
 from riskframe.underwriting.baskets import basket_columns
 
 # Waiver and disability riders, which pay per premium and are weighted by their term.
@@ -32,6 +32,17 @@ def with_basic_component(applications: DataFrame, components: DataFrame) -> Data
     return lookup(applications, basics, "basic_component_id")
 
 
+def store_with_basics(applications: DataFrame, components: DataFrame, *carried: str) -> DataFrame:
+    """Store :func:`with_basic_component`: the columns that this module needs, and ``carried``.
+
+    Covers are derived from the applications and then attached to them, which would otherwise
+    build the applications twice.
+    """
+    needed = (*APPLICATION_KEY, "la_info_id", "frequence", "basic_component_id", *BASIC_COLUMNS)
+    with_basics = with_basic_component(applications, components)
+    return materialize(with_basics.select(*needed, *carried), "applications")
+
+
 def with_total_sum_assured(applications: DataFrame, components: DataFrame) -> DataFrame:
     """After :func:`with_basic_component`, add ``total_sa``: riders plus the main life's basic.
 
@@ -48,32 +59,28 @@ def with_total_sum_assured(applications: DataFrame, components: DataFrame) -> Da
     return with_riders.select(*applications.columns, total_sa.alias("total_sa"))
 
 
-def life_covers(applications: DataFrame, components: DataFrame, rates: RateCard) -> DataFrame:
+def life_covers(
+    applications: DataFrame, components: DataFrame, rates: RateCard, distinct: bool = True
+) -> DataFrame:
     """The distinct covers by ``la_info_id``: a life's riders, and its proposal's basic component.
 
     ``applications`` come from :func:`with_basic_component`. Contract types become product codes
     only after repeats are removed. Riders already carry their life's id, so they need no join;
     those of superseded lives fall away when a result is attached to the applications.
+
+    Turn ``distinct`` off to save a shuffle where repeats change nothing, as for marketing types.
     """
     riders = components.select("la_info_id", *_COVER)
     basics = applications.select("la_info_id", *BASIC_COLUMNS)
+    covers = riders.union(basics).where(present("la_info_id", "component_code"))
     return (
-        riders.union(basics)
-        .where(present("la_info_id", "component_code"))
-        .distinct()
-        .transform(_look_up_code, rates.product_index)
+        _look_up_code(covers.distinct() if distinct else covers, rates.product_index)
         .withColumn("component_code", F.coalesce("productcode", "component_code"))
         .transform(_look_up_code, rates.marketing_types)
         .select("la_info_id", *_COVER, "pmkt_component_type")
     )
 
 
-def covers_asked_for(data: Extracts) -> DataFrame:
-    """:func:`life_covers` straight from the extracts."""
-    with_basics = with_basic_component(current_applications(data), data.components)
-    return life_covers(with_basics, data.components, RateCard(data.product_sheets))
-
-
 def component_ledger(applications: DataFrame, covers: DataFrame) -> DataFrame:
     """The ``covers`` of each application, with its key and its payments a year, ``frequence``."""
     owners = applications.select("la_info_id", *APPLICATION_KEY, "frequence")
@@ -132,6 +139,7 @@ def with_product_features(
         with_factors(covers, factors)
         .groupBy("la_info_id", "component_code", "pmkt_component_type")
         .agg(F.count("*").alias("covers"), *_exposure_sums())
+        .repartition("la_info_id")
         .groupBy("la_info_id")
         .agg(*_exposure_sums(), *_marketing_columns(), *basket_columns())
     )

@@ -98,6 +98,19 @@ def test_positions_count_the_weight_before_each_row(spark, draws):
     assert keyed(ranked, "number", "position", "population") == expected
 
 
+@given(st.lists(st.tuples(KEYS, st.integers(0, 3)), min_size=30))
+@example([])
+def test_positions_number_the_rows_of_each_group(spark, draws):
+    rows = [(group, score, number) for number, (group, score) in enumerate(draws)]
+    expected = {}
+    for group, score, number in rows:
+        members = sorted((s, n) for g, s, n in rows if g == group)
+        expected[number] = (members.index((score, number)), len(members))
+    frame = table(spark, "g int, score int, number int", rows)
+    ranked = with_positions(frame, ["score", "number"], by=["g"])
+    assert keyed(ranked, "number", "position", "population") == expected
+
+
 @pytest.mark.parametrize(
     ("rows", "sizes"),
     [(11, [2] + [1] * 9), (20, [2] * 10), (25, [3, 2, 3, 2, 3, 2, 2, 3, 2, 3])],

@@ -74,6 +74,10 @@ def test_ranking_spreads_a_large_group(skewed, as_if_large):
     assert largest_task_share(with_positions(skewed, ["k", "id"], by=["ym"])) < 0.15
 
 
+def test_ranked_rows_are_shuffled_only_once(skewed):
+    assert "Exchange hashpartitioning" not in physical_plan(with_positions(skewed, ["k", "id"]))
+
+
 def test_a_large_month_is_written_by_many_tasks(spark, skewed, as_if_large, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"})
     MonthlyTable(spark, str(tmp_path), skewed.schema).replace(skewed, [201801, 201901])
