@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.validation import TimeSplit
 from riskframe.months import MonthRange, Period, first_day, parse_month
-from riskframe.plans import exports, features, scoring, training
+from riskframe.plans import exports, features, retention, scoring, training
 from riskframe.plans.intake import Intake, LoadedExtracts
 from riskframe.plans.lapse import LapseStore
 from riskframe.queries.catalog import all_queries
@@ -65,6 +65,11 @@ def lapse_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.manifest().orderBy("output_name", "ym")
 
 
+def lapse_risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain the lapse forest, backtest it and score every policy in force."""
+    return retention.run_retention(_extracts(spark, args), args.month, args.output).summary()
+
+
 def agent_claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store each agent's monthly claim counts."""
     stored = features.store_agent_claims(_extracts(spark, args), args.output)
@@ -146,6 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--end", type=_month, required=True, help="last month, as yyyyMM")
     option("--database", type=Path, help="JSON file that describes a database source of coverages")
 
+    option = command(lapse_risk)
+    option("--month", type=_month, required=True, help="the last closed month, as yyyyMM")
+
     option = command(train, dated=True)
     dates = ("TRAIN_START", "TEST_START", "TEST_END")
     option("--split", type=date.fromisoformat, nargs=3, required=True, metavar=dates)

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import instant, month_from_number, month_number, year_month
-from riskframe.functions.values import flag, look_up, total
+from riskframe.functions.values import flag, look_up, row_sum, total
 from riskframe.lapse.coverage import COVER_KEY, IN_FORCE, LAPSED, cover_states, latest_state
 from riskframe.lapse.riders import NAMED_GROUPS, RIDER_COLUMNS, RIDER_GROUPS, rider_group
 from riskframe.months import MonthRange
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
 
+# How a cover comes into force, and the way out that each status code stands for.
+ENTRIES = ("started", "reinstated")
+EXIT_BY_STATUS = {LAPSED: "lapsed", "SU": "surrendered", "CF": "cancelled"}
+EXITS = (*EXIT_BY_STATUS.values(), "other_exits")
+
 
 def policy_month_panel(changes: DataFrame, months: MonthRange) -> DataFrame:
     """Each policy's in-force covers, lives, riders and sum insured at the end of every month.
@@ -53,6 +58,34 @@ def policy_month_panel(changes: DataFrame, months: MonthRange) -> DataFrame:
     )
 
 
+def cover_movements(changes: DataFrame) -> DataFrame:
+    """Per month with changes, the covers in force as it opened and closed, and what came between.
+
+    Only month ends are compared, so a lapse that is undone within its month is no movement. That
+    also leaves a cover one row per month at most, however often it changed.
+    """
+    history = Window.partitionBy(*COVER_KEY).orderBy("ym")
+    in_force = F.col("in_force")
+    was_in_force = F.lag(in_force, default=False).over(history)
+    ever_before = F.max(in_force).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    way_in = F.when(ever_before, "reinstated").otherwise("started")
+    way_out = F.coalesce(look_up("statcode", EXIT_BY_STATUS), F.lit("other_exits"))
+    movement = F.when(in_force != was_in_force, F.when(in_force, way_in).otherwise(way_out))
+
+    net = row_sum(ENTRIES) - row_sum(EXITS)
+    closing = F.sum(net).over(Window.orderBy("ym"))
+    return (
+        cover_states(changes)
+        .groupBy(*COVER_KEY, year_month("datime").alias("ym"))
+        .agg(latest_state("statcode")["statcode"].alias("statcode"))
+        .withColumn("in_force", F.col("statcode").eqNullSafe(IN_FORCE))
+        .withColumn("movement", movement)
+        .groupBy("ym")
+        .agg(*(F.count_if(F.col("movement") == kind).alias(kind) for kind in (*ENTRIES, *EXITS)))
+        .select("ym", (closing - net).alias("opening"), *ENTRIES, *EXITS, closing.alias("closing"))
+    )
+
+
 def lapse_outcomes(changes: DataFrame, start: date, end: date) -> DataFrame:
     """The policies in force at ``start``: what they held then, and whether they lapsed by ``end``.
 

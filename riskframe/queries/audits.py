@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.queries.applications import AGE_AND_BMI_SQL, APPLICATION_SPINE_SQL, APPLICATIONS_SQL
+from riskframe.queries.applications import (
+    AGE_AND_BMI_SQL,
+    APPLICATION_SPINE_SQL,
+    APPLICATIONS_SQL,
+    TOBACCO_FEATURES_SQL,
+)
 from riskframe.queries.claims import CLAIM_LABELS_SQL, CLIENT_LABELS_SQL
 from riskframe.queries.features import CLEAN_FEATURES_SQL, RAW_FEATURES_SQL
 from riskframe.queries.parameters import RUN_DATE
@@ -11,6 +16,7 @@ from riskframe.underwriting import audits, experience
 from riskframe.underwriting.applications import applicants
 from riskframe.underwriting.claims import labeled_claims, labels_by_client
 from riskframe.underwriting.features import raw_features
+from riskframe.underwriting.questionnaire import with_questionnaire_features
 
 
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +80,40 @@ def _link_sql(source: str, target: str) -> str:
 BROKEN_LINK_AUDIT_SQL = "UNION ALL".join(_link_sql(*link) for link in audits.LINKS.items())
 
 
+def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact copies among the rows of each extract that has no primary key."""
+    return audits.repeated_rows(Extracts(spark, data_dir))
+
+
+REPEATED_ROW_AUDIT_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count,
+        (SELECT count(*) FROM {name}) - count(*) AS surplus_rows, max(copies) AS most_copies
+    FROM (SELECT *, count(*) AS copies FROM {name} GROUP BY ALL)
+    """
+    for name in audits.UNKEYED_EXTRACTS
+)
+
+
+def tobacco_disclosure_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that deny tobacco use which the client admitted less than a year before."""
+    data = Extracts(spark, data_dir)
+    return audits.tobacco_conflicts(with_questionnaire_features(applicants(data), data.answers))
+
+
+TOBACCO_DISCLOSURE_CONFLICTS_SQL = f"""
+WITH replies AS (
+    SELECT * FROM ({APPLICATION_SPINE_SQL})
+    JOIN ({TOBACCO_FEATURES_SQL}) USING (proposal_num, life_seq)
+)
+SELECT d.proposal_num, d.life_seq, d.client_code, d.ym, max(a.ym) AS admitted_ym
+FROM replies d JOIN replies a USING (client_code)
+WHERE d.l12m_smoked = 'No' AND a.l12m_smoked = 'Yes'
+    AND date_diff('month', a.proposal_date, d.proposal_date) BETWEEN 1 AND 11
+GROUP BY ALL
+"""
+
+
 def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a positive label comes from another policy or from a claim before the proposal."""
     data = Extracts(spark, data_dir)

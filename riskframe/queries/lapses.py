@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.lapse import persistency
 from riskframe.lapse.model import predict_lapses
 from riskframe.months import add_months
+from riskframe.plans.retention import run_retention
 from riskframe.queries.coverage import covers_before_sql
 from riskframe.queries.parameters import LAST_YEAR
 from riskframe.sources.extracts import Extracts
+from riskframe.sources.scratch import scratch_path
 
 
 def policy_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,37 @@ WHERE statcode = 'IF' GROUP BY ym, policyid
 """
 
 
+def coverage_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The covers in force month by month, reconciled by starts, reinstatements and exits."""
+    return persistency.cover_movements(Extracts(spark, data_dir).coverages)
+
+
+COVERAGE_MOVEMENTS_SQL = """
+WITH states AS (
+    SELECT *, strftime(datime, '%Y%m')::INT AS since FROM coverages
+    WHERE policyid IS NOT NULL AND life IS NOT NULL AND crtable IS NOT NULL AND datime IS NOT NULL
+), month_ends AS (
+    SELECT ym, policyid, life, crtable, statcode, statcode IS NOT DISTINCT FROM 'IF' AS in_force
+    FROM states JOIN (SELECT DISTINCT since AS ym FROM states) ON since <= ym
+    QUALIFY row_number() OVER (
+        PARTITION BY ym, policyid, life, crtable ORDER BY datime DESC, change_id DESC) = 1
+), compared AS (
+    SELECT *, lag(in_force, 1, false) OVER cover AS was,
+        count(*) FILTER (in_force) OVER cover AS months_in_force
+    FROM month_ends WINDOW cover AS (PARTITION BY policyid, life, crtable ORDER BY ym)
+)
+SELECT ym, count(*) FILTER (was) AS opening,
+    count(*) FILTER (in_force AND months_in_force = 1) AS started,
+    count(*) FILTER (in_force AND NOT was AND months_in_force > 1) AS reinstated,
+    count(*) FILTER (was AND statcode = 'LA') AS lapsed,
+    count(*) FILTER (was AND statcode = 'SU') AS surrendered,
+    count(*) FILTER (was AND statcode = 'CF') AS cancelled,
+    count(*) FILTER (was AND NOT in_force) - lapsed - surrendered - cancelled AS other_exits,
+    count(*) FILTER (in_force) AS closing
+FROM compared GROUP BY ym
+"""
+
+
 def lapse_rate_by_rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's lapse rate for each combination of rider kinds that policies held."""
     year = LAST_YEAR.period
@@ -90,3 +123,9 @@ def lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Extracts(spark, data_dir)
     return predict_lapses(data.coverages, data.policies, add_months(LAST_YEAR.start, -1))
+
+
+def lapse_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, backtest and store the lapse forest, score today's book, and summarise the run."""
+    output = scratch_path(spark, "retention")
+    return run_retention(Extracts(spark, data_dir), LAST_YEAR.end, output).summary()

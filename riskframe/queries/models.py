@@ -13,7 +13,11 @@ from riskframe.queries.parameters import FIRST_NEW_MONTH, FIRST_YEAR_SPLIT, RUN_
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, scratch_path
 from riskframe.underwriting.applications import APPLICATION_KEY
-from riskframe.underwriting.model import EARLY_CLAIM_MODEL, FIRST_YEAR_CLAIM_MODEL
+from riskframe.underwriting.model import (
+    EARLY_CLAIM_MODEL,
+    FIRST_YEAR_CLAIM_MODEL,
+    applicant_segments,
+)
 
 
 def _model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.calibration(score_applications(spark, data_dir), "label1")
 
 
+def score_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed claim rates and the ROC area, by gender, age, smoking and cover."""
+    table = _model_table(spark, data_dir)
+    scored = materialize(stored_model(table).score(SPLIT.test(table)), "scores")
+    return monitoring.quality_by_segment(scored, "label1", applicant_segments())
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the forest."""
     train = SPLIT.train(_model_table(spark, data_dir))

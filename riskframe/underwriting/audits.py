@@ -1,15 +1,21 @@
 """Checks on the data behind the model: missing values, lost rows, broken links, leaking labels."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.dates import month_number
 from riskframe.functions.values import total
 from riskframe.operators.grouping import present, stack
 from riskframe.operators.joins import lookup, with_match_flag
 from riskframe.sources.extracts import Extracts
-from riskframe.underwriting.applications import current_applications, current_versions
+from riskframe.sources.scratch import materialize
+from riskframe.underwriting.applications import (
+    APPLICATION_KEY,
+    current_applications,
+    current_versions,
+)
 from riskframe.underwriting.features import FILLED, MODEL_TABLE, is_complete
 
 # Each linking column and the column that it points to.
@@ -26,6 +32,18 @@ LINKS = {
     "coverages.policyid": "policies.policyid",
 }
 
+# The extracts without a primary key, in which nothing stops a row from being delivered twice.
+UNKEYED_EXTRACTS = (
+    "answers",
+    "claims",
+    "client_occupations",
+    "engine_outcomes",
+    "legacy_decisions",
+)
+
+# The tobacco question covers twelve months, which always include the 11 calendar months before.
+TOBACCO_QUESTION_MONTHS = 11
+
 # What can become of a keyed life, in the order in which the rules apply.
 OUTCOMES = (
     "no_proposal",
@@ -126,6 +144,46 @@ def broken_links(data: Extracts, links: Mapping[str, str] = LINKS) -> DataFrame:
     return stack(audit(source, target) for source, target in links.items())
 
 
+def repeated_rows(data: Extracts, names: Iterable[str] = UNKEYED_EXTRACTS) -> DataFrame:
+    """For each extract, how many rows are exact copies of another.
+
+    The features count every copy of a claim or an impairment, so a rise here inflates them.
+    """
+
+    def audit(name: str) -> DataFrame:
+        rows = data.table(name)
+        copies = rows.groupBy(*rows.columns).count()
+        return copies.agg(
+            F.lit(name).alias("table_name"),
+            total("count").alias("row_count"),
+            total(F.col("count") - 1).alias("surplus_rows"),
+            F.max("count").alias("most_copies"),
+        )
+
+    return stack(map(audit, names))
+
+
+def tobacco_conflicts(answered: DataFrame) -> DataFrame:
+    """The applications that deny tobacco use which the client had recently admitted on another.
+
+    ``answered`` are applicants with their questionnaire features. ``admitted_ym`` is the month of
+    the last admission, among the earlier months that the question covers.
+    """
+    client_month, smoked = ["client_code", "ym"], F.col("l12m_smoked")
+    replies = answered.where(present(*client_month) & smoked.isin("Yes", "No"))
+    replies = materialize(replies.select(*APPLICATION_KEY, *client_month, smoked), "replies")
+    by_month = Window.partitionBy("client_code").orderBy(month_number("ym"))
+    covered = by_month.rangeBetween(-TOBACCO_QUESTION_MONTHS, -1)
+    admissions = (
+        replies.groupBy(*client_month)
+        .agg(F.max(F.when(smoked == "Yes", F.col("ym"))).alias("admitted_ym"))
+        .withColumn("admitted_ym", F.max("admitted_ym").over(covered))
+        .where(present("admitted_ym"))
+    )
+    conflicts = lookup(replies.where(smoked == "No"), admissions, client_month, "inner")
+    return conflicts.select(*APPLICATION_KEY, *client_month, "admitted_ym")
+
+
 def label_leakage(applicants: DataFrame, labeled_claims: DataFrame) -> DataFrame:
     """Per proposal month, where the positive labels come from.
 

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.models.forest import ModelSpec
@@ -40,3 +40,13 @@ def numeric_feature_values(table: DataFrame, *carried: str) -> DataFrame:
     """The model table in long form: one ``feature`` and ``value`` per row."""
     numbers = (F.col(name).cast("double") for name in NUMERIC_FEATURES)
     return table.select(*carried, *numbers).unpivot(list(carried), None, "feature", "value")
+
+
+def applicant_segments() -> dict[str, Column]:
+    """The ways of grouping the model table in which the forest should serve each group alike."""
+    return {
+        "gender": F.col("gender"),
+        "age_decade": F.floor(F.col("attended_age") / 10) * 10,
+        "smoker": F.col("l12m_smoked"),
+        "health_cover": F.col("ds_ps_ismedci"),
+    }

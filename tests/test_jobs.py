@@ -12,15 +12,17 @@ from riskframe.models.validation import TimeSplit
 from riskframe.plans import training
 from riskframe.plans.features import latest_features
 from riskframe.plans.intake import Intake, LoadedExtracts, TextExtract
+from riskframe.plans.retention import RetentionRun
 from riskframe.plans.training import ModelRun
 from riskframe.queries.claims import CLIENT_LABELS_SQL
 from riskframe.queries.coverage import LAPSE_FEATURE_RUN_SQL
 from riskframe.queries.history import AGENT_MONTHLY_CLAIMS_SQL
+from riskframe.queries.lapses import POLICY_MONTH_PANEL_SQL, lapse_model
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import application_spine, with_age_and_bmi
 from riskframe.underwriting.features import model_table
 from tests.builders import keyed, rows_of
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, roc_area, run_sql
 from tests.databases import load_changes
 
 RUN_DATE = date(2021, 7, 1)
@@ -61,6 +63,20 @@ def test_the_lapse_run_reads_coverages_from_a_database(spark, run, tiny_dir, tmp
     assert_same_rows(manifest.collect(), expected)
 
 
+def test_the_retention_run_scores_the_book_and_backtests_last_year(spark, run, tiny_dir, tmp_path):
+    summary = run(f"lapse-risk --data {tiny_dir} --output {tmp_path} --month 202106").first()
+    stored = RetentionRun.latest(spark, str(tmp_path))
+    scores = stored.table("scores").collect()
+    book = f"SELECT policyid, ym, sumins FROM ({POLICY_MONTH_PANEL_SQL}) WHERE ym = 202106"
+    assert_same_rows([row[:3] for row in scores], run_sql(book, tiny_dir))
+    assert summary.expected_lapses == pytest.approx(sum(row.risk_pct for row in scores))
+
+    last_year = [(row.risk_pct, row.lapsed) for row in lapse_model(spark, tiny_dir).collect()]
+    assert summary.backtest_auc == pytest.approx(roc_area(last_year))
+    deciles = stored.table("backtest_deciles").groupBy().sum("total", "positives").first()
+    assert deciles == (len(last_year), summary.backtest_lapses)
+
+
 def test_a_second_export_replaces_the_first_and_nothing_else(spark, run, tiny_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     counts = [run(f"export answers --data {tiny_dir} --output {tmp_path}").first() for _ in "12"]

@@ -71,6 +71,16 @@ def test_the_panel_carries_covers_forward_until_they_change(book):
     assert persistency.policy_month_panel(book, MonthRange(201904, 201901)).isEmpty()
 
 
+def test_movements_reconcile_each_month_end_with_the_one_before(book):
+    movements = persistency.cover_movements(book)
+    assert keyed(movements, "ym", "opening", "started", "reinstated", "lapsed", "closing") == {
+        201805: (0, 4, 0, 0, 4),
+        201902: (4, 0, 0, 1, 3),
+        201903: (3, 0, 0, 2, 1),
+        201904: (1, 0, 1, 0, 2),
+    }
+
+
 def test_only_a_policy_left_without_cover_has_lapsed(book):
     outcomes = persistency.lapse_outcomes(book, date(2019, 1, 1), date(2020, 1, 1))
     assert keyed(outcomes, "policyid", "health_r", "lapsed") == {1: (0, 0), 2: (0, 1), 3: (1, 0)}

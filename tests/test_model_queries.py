@@ -90,6 +90,12 @@ def test_calibration_averages_the_scores_of_each_band(ask, scores):
     assert_same_rows(ask(models.score_calibration).collect(), expected)
 
 
+def test_every_segment_divides_all_test_applications(ask, scores):
+    totals = ask(models.score_quality_by_segment).groupBy("segment").sum()
+    everyone = (len(scores), sum(row.label1 for row in scores))
+    assert rows_of(totals, "sum(test_rows)", "sum(test_positives)") == {everyone: 4}
+
+
 def test_express_approvals_all_score_below_the_reviews(ask):
     report = ask(models.decile_report).collect()
     last_safe = max(row for row in report if row.risk_if_xpress <= 0.08)

@@ -251,6 +251,19 @@ def test_stability_is_zero_without_a_shift_and_large_with_one(spark):
     assert psi["same"] == 0 and psi["moved"] > 1 and psi["gone"] is None
 
 
+def test_each_segment_is_measured_on_its_own_rows(spark):
+    rows = [("F", 0.1, 0), ("F", 0.3, 1), ("M", 0.2, 1), ("M", 0.6, 0), (None, 0.5, 0)]
+    scored = table(spark, "gender string, risk_pct double, y int", rows)
+    segments = {"gender": F.col("gender"), "all": F.lit(1)}
+    expected = [
+        ("all", "1", 5, 2, 0.34, 1 / 3, 0.4),
+        ("gender", None, 1, 0, 0.5, None, 0.0),
+        ("gender", "F", 2, 1, 0.2, 1.0, 0.5),
+        ("gender", "M", 2, 1, 0.4, 0.0, 0.5),
+    ]
+    assert_same_rows(monitoring.quality_by_segment(scored, "y", segments).collect(), expected)
+
+
 def test_a_certain_risk_falls_into_the_top_calibration_band(spark):
     scored = table(spark, "risk_pct double, y int", [(0.0, 0), (0.5, 0), (1.0, 1)])
     bands = monitoring.calibration(scored, "y", bands=2)
