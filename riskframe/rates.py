@@ -104,8 +104,9 @@ class RateCard:
     """
 
     def __init__(self, sheets: DataFrame) -> None:
-        self._sheets = sheets
         self._small = fits_broadcast(sheets)
+        # In a single partition, small sheets are cleaned without any shuffle.
+        self._sheets = sheets.coalesce(1) if self._small else sheets
 
     @property
     def product_index(self) -> DataFrame:

@@ -1,10 +1,11 @@
 """The table of applications that every feature attaches to, and the applicants' own details."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import age_in_years, timestamp_or_null, year_month
 from riskframe.functions.text import application_key
+from riskframe.functions.values import or_zero
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup, with_match_flag
 from riskframe.sources.extracts import Extracts
@@ -18,7 +19,7 @@ FIRST_BIRTH_YEAR = 1900
 def application_spine(data: Extracts) -> DataFrame:
     """:func:`applicants` with the owner flag ``is_po``, which is null without a customer record."""
     flagged = with_owner_flag(applicants(data), data.proposals, data.customer_records)
-    return flagged.withColumn("is_po", F.when(F.col("has_record"), F.col("is_po")))
+    return flagged.withColumn("is_po", applicant_is_owner())
 
 
 def applicants(data: Extracts) -> DataFrame:
@@ -53,9 +54,18 @@ def with_lives(versions: DataFrame, lives: DataFrame) -> DataFrame:
 
 def with_owner_flag(rows: DataFrame, proposals: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``is_po``: whether the client owns any proposal version, under any of their records."""
+    return with_match_flag(rows, owning_clients(proposals, records), "is_po")
+
+
+def owning_clients(proposals: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``client_code`` of every record that owns a proposal version, drafts included."""
     owner_ids = proposals.select(F.col("po_id").alias("customer_id")).distinct()
-    owners = records.join(owner_ids, "customer_id", "left_semi").select("client_code")
-    return with_match_flag(rows, owners, "is_po")
+    return records.join(owner_ids, "customer_id", "left_semi").select("client_code")
+
+
+def applicant_is_owner() -> Column:
+    """An applicant's ``is_po``: 0 if the client is no owner, and null without a customer record."""
+    return F.when(F.col("has_record"), or_zero("is_po"))
 
 
 def with_age_and_bmi(applicants: DataFrame) -> DataFrame:

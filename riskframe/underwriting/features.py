@@ -15,8 +15,7 @@ from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts, without_nans
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 from riskframe.sources.scratch import materialize
-from riskframe.underwriting import agents, history, products
-from riskframe.underwriting.applications import application_spine, with_age_and_bmi
+from riskframe.underwriting import agents, applications, history, products
 from riskframe.underwriting.claims import CLAIM_FLAGS, labeled_claims, labels_by_client
 from riskframe.underwriting.decisions import EXPRESS
 from riskframe.underwriting.questionnaire import with_questionnaire_features
@@ -90,23 +89,24 @@ def raw_features(
     application and count past claims by trait; then add each trait's claims of earlier months.
     """
     rates = RateCard(data.product_sheets)
-    applicants, claims, occupations, factors = run_concurrently(
+    applicants, claims, clients, factors = run_concurrently(
         data.spark,
         [
             lambda: materialize(_applicants(data, only), "applicants"),
             lambda: materialize(_claims(data), "claims"),
-            lambda: materialize(history.client_occupations(data.client_occupations), "occupations"),
+            lambda: materialize(_clients(data), "clients"),
             rates.exposure_factors,
         ],
     )
 
     def describe() -> DataFrame:
         answers, riders = _details_of(applicants, data) if only else (data.answers, data.components)
-        clients = labels_by_client(claims).join(occupations, "client_code", "full")
+        labeled_clients = labels_by_client(claims).join(clients, "client_code", "full")
         agent_months = agents.monthly_figures(agents.claims_by_agent_month(claims), data.policies)
         covers = products.life_covers(applicants, riders, rates)
         return (
-            lookup(applicants, clients, "client_code")
+            lookup(applicants, labeled_clients, "client_code")
+            .withColumn("is_po", applications.applicant_is_owner())
             .transform(agents.with_agent_month, agent_months, agent_lag_months)
             .transform(with_questionnaire_features, answers)
             .transform(products.with_total_sum_assured, riders)
@@ -120,7 +120,7 @@ def raw_features(
         [
             lambda: materialize(describe(), "described"),
             lambda: materialize(history.claims_by_basket(claims, holdings), "basket-claims"),
-            lambda: materialize(history.claims_by_occupation(claims, occupations), "job-claims"),
+            lambda: materialize(history.claims_by_occupation(claims, clients), "job-claims"),
         ],
     )
     return without_nans(
@@ -146,14 +146,23 @@ def is_complete() -> Column:
 
 
 def _applicants(data: Extracts, period: Period | None) -> DataFrame:
-    spine = application_spine(data)
+    applicants = applications.applicants(data)
+    needed_later = ("client_code", "has_record", "basic_component_id", *products.BASIC_COLUMNS)
     return (
-        with_age_and_bmi(spine.where(period.contains("proposal_date")) if period else spine)
+        (applicants.where(period.contains("proposal_date")) if period else applicants)
+        .transform(applications.with_age_and_bmi)
         .transform(products.with_basic_component, data.components)
-        .transform(_narrow, "client_code", "basic_component_id", *products.BASIC_COLUMNS)
+        .transform(_narrow, *needed_later)
     )
 
 
+def _clients(data: Extracts) -> DataFrame:
+    """Occupation and owner flag together, so that applicants are shuffled by client only once."""
+    owners = applications.owning_clients(data.proposals, data.customer_records)
+    flagged = owners.distinct().withColumn("is_po", F.lit(1))
+    return history.client_occupations(data.client_occupations).join(flagged, "client_code", "full")
+
+
 def _details_of(applicants: DataFrame, data: Extracts) -> tuple[DataFrame, DataFrame]:
     """The answers and riders of a few applicants, so that no others are aggregated."""
     numbers = applicants.select(F.col("proposal_num").alias("proposal_number"))
