@@ -1,14 +1,14 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(ICDE 2020). Each pass merges every node into the neighbour with the smallest hash. That removes
-a constant share of the nodes in expectation, whatever the shape of the graph, so the passes are
-logarithmic in number and work on ever smaller tables. Finished components drop out at once.
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis"
+(ICDE 2020). In each pass only nodes with the smallest hash of some neighbourhood survive. That
+removes a constant share of the nodes in expectation, whatever the shape of the graph, so the passes
+are logarithmic in number and work on ever smaller tables. Finished components drop out at once.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import lookup
@@ -39,16 +39,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    return (
-        links.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-            F.least(hash_a, hash_b).alias("hash"),
-        )
+    """Step from each node to its neighbour of least hash, and on to that one's if it is less.
+
+    Even a node that has the lesser hash takes the first step. All spokes of a hub therefore end
+    at one target, and a firm with its insured staff is merged in a single pass.
+    """
+
+    def hashed(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = F.min_by("other", F.when(F.col("other") != F.col("node"), hashed("other")))
+    steps = (
+        links.select(F.inline(both_ways).alias("node", "other"))
         .groupBy("node")
-        .agg(F.min_by("target", "hash").alias("target"))
+        .agg(F.coalesce(nearest, "node").alias("next"))
+    )
+    target = F.when(hashed("onward") < hashed("next"), F.col("onward")).otherwise(F.col("next"))
+    return lookup(steps, steps.toDF("next", "onward"), "next").select(
+        "node", target.alias("target")
     )
 
 

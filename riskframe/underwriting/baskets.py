@@ -1,8 +1,9 @@
 """Baskets: the combination of cover codes that an application asks for or a client holds.
 
 Covers are counted by code first, so what is gathered for one holder is bounded by the product
-catalogue, even for an employer with millions of covers. Baskets are matched on ``basket_key``,
-which keeps the counts as numbers. The spelled-out ``basket`` is only built where it is selected.
+catalogue, even for an employer with millions of covers. Baskets are matched on ``basket_key``. It
+is the spelled-out ``basket``, except that it gives the count of a code with very many repeats, so
+that it stays short.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.grouping import present
 
+# A code that is held more often than this stands in a basket's key once, with its count.
+MOST_SPELLED_REPEATS = 1000
+_COUNT_MARK = "\0"
+
 
 def basket_columns() -> list[Column]:
     """Aggregates over a holder's (``component_code``, ``covers``) counts: the basket's forms.
@@ -19,11 +24,16 @@ def basket_columns() -> list[Column]:
     """
     code, covers = F.col("component_code"), F.col("covers")
     repeated = F.concat(F.repeat(F.concat(code, F.lit(",")), (covers - 1).cast("int")), code)
-    runs = F.sort_array(F.collect_list(F.struct(code, repeated.alias("text"))))
-    counted = F.sort_array(F.collect_list(F.concat(covers.cast("string"), F.lit("x"), code)))
+    counted = F.concat(code, F.lit(_COUNT_MARK), covers.cast("string"))
+    compact = F.when(covers <= MOST_SPELLED_REPEATS, repeated).otherwise(counted)
+
+    def joined(text: Column) -> Column:
+        by_code = F.sort_array(F.collect_list(F.struct(code, text.alias("text"))))
+        return F.array_join(by_code["text"], ",")
+
     return [
-        F.array_join(runs["text"], ",").alias("basket"),
-        F.array_join(counted, ",").alias("basket_key"),
+        joined(repeated).alias("basket"),
+        joined(compact).alias("basket_key"),
         F.sum(covers).alias("cover_count"),
     ]
 

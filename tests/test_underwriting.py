@@ -171,6 +171,16 @@ def test_a_huge_basket_is_whole_but_its_key_stays_short(spark):
     assert basket.cover_count == 100_000 and len(basket.basket_key) < 20
 
 
+def test_basket_keys_are_equal_exactly_where_the_baskets_are(spark):
+    many = baskets.MOST_SPELLED_REPEATS
+    held = [["A", "B"], ["A,B"], ["", ""], [","], *(["A"] * (many + n) for n in (0, 1, 1, 2))]
+    rows = [(client, code) for client, codes in enumerate(held) for code in codes]
+    found = baskets.client_baskets(table(spark, "lifcnum long, crtable string", rows)).collect()
+    for one in found:
+        for other in found:
+            assert (one.basket_key == other.basket_key) == (one.basket == other.basket)
+
+
 def test_register_numbers_must_be_plain_digits(spark):
     rows = [("00000007", "A"), ("7", "B"), ("7", None), (" 8", "C"), ("9.0", "D"), ("9" * 24, "E")]
     register = extract(spark, "client_occupations", "clntnum cleaned_occpcode", rows)
