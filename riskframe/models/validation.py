@@ -37,7 +37,12 @@ class TimeSplit:
     @property
     def in_training(self) -> Column:
         """Whether a row lies in the training period."""
-        return Period(self.train_start, self.test_start).contains(self.column)
+        return self.train_period.contains(self.column)
+
+    @property
+    def train_period(self) -> Period:
+        """The time that a model learns from."""
+        return Period(self.train_start, self.test_start)
 
     @property
     def test_period(self) -> Period:

@@ -15,7 +15,7 @@ from riskframe.sources.extracts import Extracts
 from riskframe.underwriting import audits, experience
 from riskframe.underwriting.applications import applicants
 from riskframe.underwriting.claims import labeled_claims, labels_by_client
-from riskframe.underwriting.features import raw_features
+from riskframe.underwriting.features import core_features, raw_features
 from riskframe.underwriting.questionnaire import with_questionnaire_features
 
 
@@ -38,7 +38,7 @@ UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))
 def application_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keyed lives reach the model table, and how many each rule drops on the way."""
     data = Extracts(spark, data_dir)
-    return audits.attrition(audits.life_outcomes(data, raw_features(data, RUN_DATE)))
+    return audits.attrition(audits.life_outcomes(data, core_features(data)))
 
 
 APPLICATION_ATTRITION_SQL = f"""

@@ -16,7 +16,7 @@ from riskframe.sources.scratch import materialize
 from riskframe.underwriting.applications import APPLICATION_KEY
 from riskframe.underwriting.claims import timed_claims
 from riskframe.underwriting.experience import with_agent_claim_total
-from riskframe.underwriting.features import model_table
+from riskframe.underwriting.features import model_population, model_table
 from riskframe.underwriting.model import numeric_feature_values
 
 BASELINE_SCORES = (
@@ -89,7 +89,7 @@ FROM (SELECT *, unnest(range(1, 11)) AS d FROM ranked) GROUP BY score_name, d
 
 def _agent_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Extracts(spark, data_dir)
-    test = model_table(data, RUN_DATE, only=SPLIT.test_period)
+    test = model_population(data, only=SPLIT.test_period)
     counted = with_agent_claim_total(test, timed_claims(data.claims, data.policies))
     return counted.select("label1", F.col("agent_claims").alias("value"))
 

@@ -14,7 +14,7 @@ from riskframe.queries.parameters import RUN_DATE, SPLIT
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, scratch_path
 from riskframe.underwriting.applications import APPLICATION_KEY
-from riskframe.underwriting.features import MODEL_TABLE, model_table
+from riskframe.underwriting.features import MODEL_TABLE, model_population, model_table
 from riskframe.underwriting.model import CATEGORICAL_FEATURES, EARLY_CLAIM_MODEL, NUMERIC_FEATURES
 
 
@@ -86,7 +86,7 @@ FROM ({CLEAN_FEATURES_SQL})
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications of the training period and of the later test period."""
-    both = SPLIT.both(model_table(Extracts(spark, data_dir), RUN_DATE))
+    both = SPLIT.both(model_population(Extracts(spark, data_dir)))
     return both.select(*APPLICATION_KEY, "proposal_date", "label1", "split")
 
 
@@ -104,7 +104,7 @@ FROM ({SPLIT_FEATURES_SQL}) WHERE split IS NOT NULL
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows in ten unshuffled folds that each keep the class balance."""
-    train = SPLIT.train(model_table(Extracts(spark, data_dir), RUN_DATE))
+    train = model_population(Extracts(spark, data_dir), only=SPLIT.train_period)
     return with_folds(train.select(*APPLICATION_KEY, "label1"), EARLY_CLAIM_MODEL)
 
 
@@ -118,8 +118,8 @@ FROM ({SPLIT_FEATURES_SQL}) WHERE split = 'train'
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the one-hot vocabulary on the training rows, store it and read it back."""
-    table = model_table(Extracts(spark, data_dir), RUN_DATE)
-    return read_vocabulary(spark, _save_vocabulary(table))
+    train = model_population(Extracts(spark, data_dir), only=SPLIT.train_period)
+    return read_vocabulary(spark, _save_vocabulary(train))
 
 
 def _save_vocabulary(table: DataFrame) -> str:

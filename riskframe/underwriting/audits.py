@@ -79,13 +79,13 @@ def null_profile(raw_features: DataFrame) -> DataFrame:
     )
 
 
-def life_outcomes(data: Extracts, raw_features: DataFrame) -> DataFrame:
+def life_outcomes(data: Extracts, core_features: DataFrame) -> DataFrame:
     """For each ``la_info_id``, the first of ``OUTCOMES`` that applies to it."""
     proposals = data.proposals
     saved = proposals.select("proposal_id", present("proposal_num", "updated_date").alias("saved"))
     current = current_versions(proposals).select("proposal_id", F.lit(True).alias("current"))
     applied = current_applications(data).select("la_info_id", F.lit(True).alias("applied"))
-    described = raw_features.select("la_info_id", is_complete().alias("complete"))
+    described = core_features.select("la_info_id", is_complete(core_features).alias("complete"))
     outcome = (
         F.when(F.col("saved").isNull(), "no_proposal")
         .when(~F.col("saved"), "draft")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.values import collapse_placeholders, flag
+from riskframe.functions.values import collapse_placeholders, flag, or_zero
 from riskframe.lapse.coverage import snapshot
 from riskframe.months import Period
 from riskframe.operators.grouping import present
@@ -16,7 +16,12 @@ from riskframe.sources.extracts import Extracts, without_nans
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 from riskframe.sources.scratch import materialize
 from riskframe.underwriting import agents, applications, history, products
-from riskframe.underwriting.claims import CLAIM_FLAGS, labeled_claims, labels_by_client
+from riskframe.underwriting.claims import (
+    CLAIM_FLAGS,
+    labeled_claims,
+    labels_by_client,
+    with_client_labels,
+)
 from riskframe.underwriting.decisions import EXPRESS
 from riskframe.underwriting.questionnaire import with_questionnaire_features
 
@@ -77,6 +82,30 @@ def model_table(data: Extracts, run_date: date, only: Period | None = None) -> D
     return clean(raw_features(data, run_date, only))
 
 
+def model_population(data: Extracts, only: Period | None = None) -> DataFrame:
+    """The same rows as :func:`model_table`, with just the columns of :func:`core_features`."""
+    return clean(core_features(data, only))
+
+
+def core_features(data: Extracts, only: Period | None = None) -> DataFrame:
+    """The labels and categories of :func:`raw_features`, and the features that a row cannot lack.
+
+    That is enough to tell which rows reach the model table, and to split or count them. Answers,
+    coverages and the client register are not read, as what they add can always be filled in.
+    """
+    rates = RateCard(data.product_sheets)
+    steps = [lambda: materialize(_applicants(data, only), "applicants"), rates.exposure_factors]
+    applicants, factors = run_concurrently(data.spark, steps)
+    covers = _covers(applicants, data, rates, only)
+    return without_nans(
+        applicants.transform(products.with_total_sum_assured, data.components)
+        .transform(products.with_product_features, covers, factors, basket=False)
+        .transform(applications.with_owner_flag, data.proposals, data.customer_records)
+        .transform(with_client_labels, labeled_claims(data.claims, data.policies))
+        .transform(_narrow)
+    )
+
+
 def raw_features(
     data: Extracts, run_date: date, only: Period | None = None, agent_lag_months: int = 0
 ) -> DataFrame:
@@ -100,16 +129,15 @@ def raw_features(
     )
 
     def describe() -> DataFrame:
-        answers, riders = _details_of(applicants, data) if only else (data.answers, data.components)
         labeled_clients = labels_by_client(claims).join(clients, "client_code", "full")
         agent_months = agents.monthly_figures(agents.claims_by_agent_month(claims), data.policies)
-        covers = products.life_covers(applicants, riders, rates)
+        covers = _covers(applicants, data, rates, only)
         return (
             lookup(applicants, labeled_clients, "client_code")
-            .withColumn("is_po", applications.applicant_is_owner())
+            .fillna(0, ["is_po"])
             .transform(agents.with_agent_month, agent_months, agent_lag_months)
-            .transform(with_questionnaire_features, answers)
-            .transform(products.with_total_sum_assured, riders)
+            .transform(with_questionnaire_features, data.answers)
+            .transform(products.with_total_sum_assured, data.components)
             .transform(products.with_product_features, covers, factors)
             .transform(_narrow, "basket_key", "cleaned_occpcode")
         )
@@ -133,16 +161,20 @@ def raw_features(
 def clean(raw: DataFrame) -> DataFrame:
     """Fill the missing values that have a meaning, and drop the rows that miss any other."""
     status = collapse_placeholders("married_status", UNKNOWN_MARITAL_STATUS, into="unknown")
-    return (
-        raw.where(is_complete())
-        .fillna({**dict.fromkeys((*ZERO_FILLED, "label12"), 0), "uw_decision": EXPRESS})
-        .withColumns({"married_status": status, "l12m_smoked": flag(F.col("l12m_smoked") == "Yes")})
-    )
+    filled = {
+        **{name: or_zero(name) for name in (*ZERO_FILLED, "label12")},
+        "married_status": status,
+        "uw_decision": F.coalesce("uw_decision", F.lit(EXPRESS)),
+        "l12m_smoked": flag(F.col("l12m_smoked") == "Yes"),
+    }
+    complete = raw.where(is_complete(raw))
+    return complete.withColumns({name: filled[name] for name in raw.columns if name in filled})
 
 
-def is_complete() -> Column:
-    """Whether a row of :func:`raw_features` has every value that cannot be filled in."""
-    return present(*(name for name in MODEL_TABLE.names if name not in FILLED))
+def is_complete(raw: DataFrame) -> Column:
+    """Whether a row of raw or core features has every value that cannot be filled in."""
+    required = set(MODEL_TABLE.names).difference(FILLED)
+    return present(*(name for name in raw.columns if name in required))
 
 
 def _applicants(data: Extracts, period: Period | None) -> DataFrame:
@@ -163,11 +195,13 @@ def _clients(data: Extracts) -> DataFrame:
     return history.client_occupations(data.client_occupations).join(flagged, "client_code", "full")
 
 
-def _details_of(applicants: DataFrame, data: Extracts) -> tuple[DataFrame, DataFrame]:
-    """The answers and riders of a few applicants, so that no others are aggregated."""
-    numbers = applicants.select(F.col("proposal_num").alias("proposal_number"))
+def _covers(
+    applicants: DataFrame, data: Extracts, rates: RateCard, period: Period | None
+) -> DataFrame:
+    """The applicants' covers. For a period, all other riders are left out from the start."""
     lives = applicants.select("la_info_id")
-    return matching(data.answers, numbers), matching(data.components, lives)
+    riders = matching(data.components, lives) if period else data.components
+    return products.life_covers(applicants, riders, rates)
 
 
 def _claims(data: Extracts) -> DataFrame:

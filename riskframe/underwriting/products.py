@@ -132,17 +132,18 @@ def with_marketing_types(applications: DataFrame, covers: DataFrame) -> DataFram
 
 
 def with_product_features(
-    applications: DataFrame, covers: DataFrame, factors: ExposureFactors
+    applications: DataFrame, covers: DataFrame, factors: ExposureFactors, basket: bool = True
 ) -> DataFrame:
-    """Add weighted exposure, marketing types and basket at once, in one pass over the covers."""
-    features = (
-        with_factors(covers, factors)
-        .groupBy("la_info_id", "component_code", "pmkt_component_type")
-        .agg(F.count("*").alias("covers"), *_exposure_sums())
-        .repartition("la_info_id")
-        .groupBy("la_info_id")
-        .agg(*_exposure_sums(), *_marketing_columns(), *basket_columns())
-    )
+    """Add weighted exposure, marketing types and the ``basket``, in one pass over the covers."""
+    rated, aggregates = with_factors(covers, factors), [*_exposure_sums(), *_marketing_columns()]
+    if basket:
+        aggregates += basket_columns()
+        rated = (
+            rated.groupBy("la_info_id", "component_code", "pmkt_component_type")
+            .agg(F.count("*").alias("covers"), *_exposure_sums())
+            .repartition("la_info_id")
+        )
+    features = rated.groupBy("la_info_id").agg(*aggregates)
     return _total_exposure(applications.join(features, "la_info_id", "left"))
 
 
