@@ -1,9 +1,12 @@
 """Predicting which policies in force will lapse within a year."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import month_number, year_month
+from riskframe.functions.dates import instant, month_number
 from riskframe.functions.values import flag, row_sum, total
 from riskframe.lapse.coverage import LAPSED, monthly_changes
 from riskframe.lapse.persistency import lapse_outcomes
@@ -11,7 +14,8 @@ from riskframe.lapse.riders import RIDER_COLUMNS, product_history
 from riskframe.models.forest import ModelSpec, RiskModel
 from riskframe.months import add_months, first_day
 from riskframe.operators.joins import lookup
-from riskframe.sources.scratch import materialize, materialize_all
+from riskframe.session import run_concurrently
+from riskframe.sources.scratch import materialize
 
 HORIZON_MONTHS = 12
 RECENT_MONTHS = 12
@@ -44,30 +48,39 @@ def predict_lapses(
     The forest learns from the policies of one horizon earlier, whose outcomes were all known by
     then. Nothing dated after ``ym`` affects a score.
     """
-    earlier, current = materialize_all(
-        earlier=lapse_examples(changes, policies, add_months(ym, -HORIZON_MONTHS)),
-        current=lapse_examples(changes, policies, ym),
-    )
+    earlier, current = store_examples(changes, policies, [add_months(ym, -HORIZON_MONTHS), ym])
     scored = RiskModel.fit(earlier, spec).score(current)
     return scored.select("policyid", "ym", "risk_pct", "prediction", "lapsed")
 
 
+def store_examples(
+    changes: DataFrame, policies: DataFrame, months: Iterable[int]
+) -> list[DataFrame]:
+    """Compute and store the :func:`lapse_examples` of each of ``months``, side by side."""
+
+    def store(ym: int) -> DataFrame:
+        return materialize(lapse_examples(changes, policies, ym), f"lapse-examples-{ym}")
+
+    return run_concurrently(changes.sparkSession, [partial(store, ym) for ym in months])
+
+
 def lapse_examples(changes: DataFrame, policies: DataFrame, ym: int) -> DataFrame:
     """The policies in force at the end of month ``ym``, described by what was known by then.
 
     ``lapsed`` says whether a policy lapsed in the following ``HORIZON_MONTHS``, as far as
     ``changes`` reach. Facts about a seller who is not on record are -1, which a tree can split off.
     """
-    sales = policies.where(year_month("issue_date") <= ym).select(
+    start, end = (first_day(add_months(ym, ahead)) for ahead in (1, 1 + HORIZON_MONTHS))
+    known = changes.where(F.col("datime") < instant(start))
+    sales = policies.where(F.col("issue_date") < instant(start)).select(
         "policyid", "agentid_agsale", "agsale_pol_bad"
     )
-    book = materialize(_track_records(changes, ym).join(sales, "policyid", "left"), "book")
+    book = materialize(_track_records(known, ym).join(sales, "policyid", "left"), "book")
     policy_years = F.sum(F.col("months_on_file") + 1) / 12
     sellers = book.groupBy("agentid_agsale").agg(
         F.avg("agsale_pol_bad").alias("agent_mean_pol_bad"),
         (F.sum("lapsed_before") / policy_years).alias("agent_lapses_per_year"),
     )
-    start, end = (first_day(add_months(ym, ahead)) for ahead in (1, 1 + HORIZON_MONTHS))
     return (
         lapse_outcomes(changes, start, end)
         .join(lookup(book, sellers, "agentid_agsale"), "policyid")
@@ -77,10 +90,10 @@ def lapse_examples(changes: DataFrame, policies: DataFrame, ym: int) -> DataFram
 
 
 def _track_records(changes: DataFrame, ym: int) -> DataFrame:
-    """Each policy's product history up to month ``ym``, summed up."""
+    """Each policy's product history, summed up as seen from month ``ym``."""
     age = month_number(F.lit(ym)) - month_number("ym")
     return (
-        product_history(monthly_changes(changes).where(F.col("ym") <= ym), _any_lapse())
+        product_history(monthly_changes(changes), _any_lapse())
         .groupBy("policyid")
         .agg(
             F.max(age).alias("months_on_file"),

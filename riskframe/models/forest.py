@@ -100,6 +100,7 @@ class RiskModel:
         )
         forest = Forest.grow(
             examples,
+            tasks,
             spec.trees,
             spec.seed,
             labelCol=spec.label,

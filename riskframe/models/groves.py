@@ -65,10 +65,13 @@ class Forest:
     groves: tuple[RandomForestRegressionModel, ...]
 
     @classmethod
-    def grow(cls, examples: DataFrame, trees: int, seed: int, **settings: object) -> "Forest":
+    def grow(
+        cls, examples: DataFrame, partitions: int, trees: int, seed: int, **settings: object
+    ) -> "Forest":
         """Fit ``trees`` trees, each on a bootstrap sample of all ``examples``.
 
-        ``settings`` are parameters of MLlib's ``RandomForestRegressor``.
+        ``partitions`` is the number that ``examples`` has. ``settings`` are parameters of MLlib's
+        ``RandomForestRegressor``.
         """
         spark = examples.sparkSession
         learners = [
@@ -84,9 +87,8 @@ class Forest:
         ]
         examples.persist()
         try:
-            at_once = fits_at_once(spark, examples.rdd.getNumPartitions())
             steps = [partial(learner.fit, examples) for learner in learners]
-            return cls(tuple(run_concurrently(spark, steps, at_once)))
+            return cls(tuple(run_concurrently(spark, steps, fits_at_once(spark, partitions))))
         finally:
             examples.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import total
-from riskframe.lapse.model import HORIZON_MONTHS, LAPSE_MODEL, lapse_examples
+from riskframe.lapse.model import HORIZON_MONTHS, LAPSE_MODEL, store_examples
 from riskframe.models import evaluation
 from riskframe.models.forest import ModelSpec, RiskModel
 from riskframe.months import add_months, parse_month
@@ -15,7 +15,7 @@ from riskframe.operators.grouping import side_by_side
 from riskframe.plans.training import score_with_labels, train_and_reload
 from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts
-from riskframe.sources.scratch import materialize_all, store
+from riskframe.sources.scratch import store
 from riskframe.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -60,11 +60,8 @@ class RetentionRun:
 
     def write(self, changes: DataFrame, policies: DataFrame, ym: int, spec: ModelSpec) -> None:
         """Store all outputs for the policies in force at the end of month ``ym``."""
-        two_years_ago, a_year_ago, today = materialize_all(
-            oldest=lapse_examples(changes, policies, add_months(ym, -2 * HORIZON_MONTHS)),
-            earlier=lapse_examples(changes, policies, add_months(ym, -HORIZON_MONTHS)),
-            current=lapse_examples(changes, policies, ym),
-        )
+        months = [add_months(ym, -back * HORIZON_MONTHS) for back in (2, 1, 0)]
+        two_years_ago, a_year_ago, today = store_examples(changes, policies, months)
 
         def predict() -> None:
             model = train_and_reload(a_year_ago, spec, f"{self.folder}/model")
