@@ -33,7 +33,7 @@ def product_history(changes: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Per month and policy, the riders by group and the sum insured over that month's changes.
 
     A group without rows is null rather than 0, and ``rider_flag`` totals the groups. It is one
-    aggregate, so it serves streams as well, and a group scheme's rows shrink before the shuffle.
+    aggregate, so a group scheme's rows shrink before the shuffle.
     """
     in_group = (
         F.sum(F.when(F.col("rider_group") == group, or_zero("rider_flag"))).alias(group)

@@ -1,4 +1,5 @@
 """Tables that Structured Streaming keeps current, from the same expressions as the batch jobs.
 
-No job has a watermark: claims and coverage changes arrive months late and must still count.
+No job has a watermark: claims and coverage changes arrive months late and must still count. None
+keeps state on the executors either, so that lateness costs no memory.
 """

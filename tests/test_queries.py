@@ -1,6 +1,7 @@
 """Every query that SQL can state against that statement, on regular and on made-up data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +54,8 @@ def test_query_matches_its_sql(comparisons, name, data):
 
 def test_the_statements_are_found():
     assert {"clean_features", "lapse_feature_run", "global_rank"} <= set(QUERIES)
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []
