@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import month_number
+from riskframe.functions.dates import month_number, year_month
 from riskframe.functions.values import total
 from riskframe.operators.grouping import present, stack
 from riskframe.operators.joins import lookup, with_match_flag
@@ -196,15 +196,21 @@ def label_leakage(applicants: DataFrame, labeled_claims: DataFrame) -> DataFrame
     spans = early.groupBy("client_code").agg(
         F.min("eventdate").alias("first_claim"), F.max("eventdate").alias("last_claim")
     )
+    # An employer's many lives on one proposal count alike, so they are joined as a single row.
+    alike = applicants.where(present("ym")).groupBy("client_code", "policy_num", "proposal_date")
+
+    def counted(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
     return (
-        lookup(applicants.where(present("ym")), spans, "client_code")
+        lookup(alike.count(), spans, "client_code")
         .transform(with_match_flag, early.select("client_code", "policy_num"), "own_policy")
-        .groupBy("ym")
+        .groupBy(year_month("proposal_date").alias("ym"))
         .agg(
-            F.count("*").alias("applications"),
-            F.count("first_claim").alias("positives"),
-            F.sum("own_policy").alias("own_policy"),
-            F.count_if(F.col("first_claim") < F.col("proposal_date")).alias("any_before"),
-            F.count_if(F.col("last_claim") < F.col("proposal_date")).alias("all_before"),
+            total("count").alias("applications"),
+            counted(present("first_claim")).alias("positives"),
+            counted(F.col("own_policy") == 1).alias("own_policy"),
+            counted(F.col("first_claim") < F.col("proposal_date")).alias("any_before"),
+            counted(F.col("last_claim") < F.col("proposal_date")).alias("all_before"),
         )
     )
