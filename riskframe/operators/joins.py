@@ -1,14 +1,23 @@
 """Many-to-one joins that tolerate hot keys, and point-in-time totals without a range join."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from riskframe.session import shuffle_partitions
 
 # A lookup table of this many short rows takes a few megabytes on each executor.
 MAX_BROADCAST_ROWS = 100_000
 
+# Any key that is not among this many heaviest ones holds under a thousandth of the rows.
+SALTED_KEYS = 1000
+
 _EXTRA_KEY = "_extra_key"
+_SALTS = "_salts"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -25,17 +34,50 @@ def lookup(
     oversized partition of ``rows`` over many tasks. It can only split a join that has shuffles of
     its own, though. A plain join to an aggregate shares the aggregate's partitioning, which pins
     a hot key to one task. A redundant extra join key changes no result, but gives the join a
-    partitioning that nothing before or after it shares. Null keys match nothing.
+    partitioning that nothing before or after it shares. Null keys match nothing, so the extra key
+    also scatters their rows, by the first of their other columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    redundant = F.isnull(keys[0])
+    others = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    scatter = F.hash(next((name for name in others if name not in keys), keys[0]))
+    unkeyed = reduce(or_, map(F.isnull, keys))
     return (
-        rows.withColumn(_EXTRA_KEY, redundant)
-        .join(table.withColumn(_EXTRA_KEY, redundant), [*keys, _EXTRA_KEY], how)
+        rows.withColumn(_EXTRA_KEY, F.when(unkeyed, scatter).otherwise(0))
+        .join(table.withColumn(_EXTRA_KEY, unkeyed.cast("int")), [*keys, _EXTRA_KEY], how)
         .drop(_EXTRA_KEY)
     )
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key_counts: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join ``rows`` to ``table`` so that a hot key is split by its number of rows.
+
+    Unlike :func:`lookup`, this needs no help from adaptive execution, which judges skew by
+    compressed bytes. ``key_counts`` has the join keys and the ``count`` of each among ``rows``; it
+    steers the split and cannot change the result. Each of the heaviest keys gets salts in
+    proportion to its count. Its ``rows`` are dealt over them by the ``spread_by`` columns, and its
+    rows of ``table`` are repeated for each. Only that list of keys, of fixed length, is broadcast.
+    """
+    keys = [name for name in key_counts.columns if name != "count"]
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(F.lit(0)))
+    salts = F.ceil(share * 4 * shuffle_partitions(rows.sparkSession)).cast("int")
+    heaviest = key_counts.orderBy(F.desc("count"), *keys).limit(SALTED_KEYS)
+    heaviest = F.broadcast(heaviest.select(*keys, salts.alias(_SALTS)))
+
+    own_salts = F.coalesce(_SALTS, F.lit(1))
+    scatter = F.hash(*spread_by)
+    dealt = F.when(reduce(or_, map(F.isnull, keys)), scatter).otherwise(F.pmod(scatter, own_salts))
+    rows = rows.join(heaviest, keys, "left").withColumn(_EXTRA_KEY, dealt).drop(_SALTS)
+    every_salt = F.explode(F.sequence(F.lit(0), own_salts - 1))
+    table = table.join(heaviest, keys, "left").withColumn(_EXTRA_KEY, every_salt).drop(_SALTS)
+    return rows.join(table, [*keys, _EXTRA_KEY], how).drop(_EXTRA_KEY)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that equal some row of ``keys`` in all of its columns."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)

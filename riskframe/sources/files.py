@@ -22,6 +22,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_local(self) -> bool:
+        """Whether the path is on a machine's own disk, where other machines cannot reach it."""
+        file_system, _ = self._resolve()
+        return file_system.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
         file_system, path = self._resolve()

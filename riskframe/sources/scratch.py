@@ -4,7 +4,6 @@ A written table outlives any executor, cuts the lineage behind it, and lets each
 scan only the columns that it needs.
 """
 
-import tempfile
 from functools import cache, partial
 from uuid import uuid4
 
@@ -40,14 +39,18 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder, or else a folder in its warehouse.
+
+    A warehouse on the local file system will do only if the whole session is on one machine.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.is_local() and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return (warehouse / "_scratch").path
 
 
 @cache
