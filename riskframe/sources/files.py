@@ -22,10 +22,14 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def is_local(self) -> bool:
         """Whether the path is on a machine's own disk, where other machines cannot reach it."""
-        file_system, _ = self._resolve()
-        return file_system.getUri().getScheme() == "file"
+        return self.uri().startswith("file:")
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
@@ -50,11 +54,15 @@ class Location:
         return None
 
     def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`write_bytes` does."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, and its folder if need be. An existing file is an error."""
         file_system, path = self._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
