@@ -1,0 +1,150 @@
+"""Shuffling records that are too many and too small to be Spark rows.
+
+Deduplication within texts looks at a record every few bytes. As rows, these would outweigh the
+corpus several times. Tasks therefore send the records for one bucket together, as a compressed
+*parcel*, and get answers back as one list per document.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.llm.arrays import Batches, list_array, run_starts
+from riskframe.llm.corpus import ROW_KEY, keyed_texts
+from riskframe.llm.tasks import map_batches
+from riskframe.session import shuffle_partitions
+
+Parcels = Iterator[tuple[int, bytes]]
+
+ROW_KEY_SCHEMA = "doc_rank long, text_hash int"
+
+
+@dataclass(frozen=True)
+class ShardedTexts:
+    """A corpus dealt out by ``ROW_KEY``, for several passes that exchange records about it.
+
+    Every pass reads the same shuffle of the texts, so they cross the network once. Rows come in
+    key order, so a task that runs again after the loss of an executor sends the same parcels.
+    """
+
+    rows: DataFrame
+    partitions: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "ShardedTexts":
+        """Measure and deal out the documents."""
+        partitions = shuffle_partitions(docs.sparkSession)
+        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        return cls(keyed_texts(docs).repartition(partitions, *ROW_KEY), partitions, n_bytes)
+
+    def buckets(self, text_bytes_each: int) -> int:
+        """Enough buckets that each gets the records of so much text; as many for every task."""
+        return self.partitions * max(1, math.ceil(self.n_bytes / text_bytes_each / self.partitions))
+
+    def in_order(self) -> DataFrame:
+        """The texts for a first pass."""
+        return self.rows.sortWithinPartitions(ROW_KEY)
+
+    def with_answers(self, answers: DataFrame) -> DataFrame:
+        """The texts, each with the concatenation of its lists in ``answers``, or null."""
+        lists = [name for name in answers.columns if name not in ROW_KEY]
+        gathered = (
+            answers.repartition(self.partitions, *ROW_KEY)
+            .groupBy(ROW_KEY)
+            .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+        )
+        joined = self.rows.join(gathered.hint("merge"), ROW_KEY, "left")
+        return joined.sortWithinPartitions(ROW_KEY)
+
+
+def exchange(
+    texts: DataFrame,
+    send: Callable[[Batches], Parcels],
+    receive: Callable[[Iterator[bytes]], Batches],
+    schema: str,
+) -> DataFrame:
+    """Shuffle the (bucket, parcel) pairs that ``send`` makes, and ``receive`` bucket by bucket."""
+    return (
+        texts.transform(map_batches, partial(_post, send), "bucket int, parcel binary")
+        .repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
+        .sortWithinPartitions("bucket")
+        .transform(map_batches, partial(_deliver, receive), schema)
+    )
+
+
+def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket that the upper half of each 64-bit hash selects."""
+    return ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+
+
+def bucket_slices(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket of a sorted array, with the rows that belong to it."""
+    cuts = np.flatnonzero(run_starts(buckets)).tolist()
+    for start, end in pairwise([*cuts, len(buckets)]):
+        yield int(buckets[start]), slice(start, end)
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """A parcel of flat numeric arrays: their number, types and lengths, then their values."""
+    types = "".join(column.dtype.char for column in columns).encode()
+    lengths = np.array([len(column) for column in columns], np.uint32)
+    values = (column.tobytes() for column in (lengths, *columns))
+    return zstandard.compress(b"".join([bytes([len(columns)]), types, *values]), 1)
+
+
+def unpack(parcel: bytes) -> list[np.ndarray]:
+    """The arrays that were given to :func:`pack`."""
+    raw = zstandard.decompress(parcel)
+    types = raw[1 : 1 + raw[0]].decode()
+    lengths = np.frombuffer(raw, np.uint32, len(types), 1 + len(types))
+    columns, at = [], 1 + len(types) + lengths.nbytes
+    for dtype, length in zip(types, lengths.tolist()):
+        columns.append(np.frombuffer(raw, dtype, length, at))
+        at += columns[-1].nbytes
+    return columns
+
+
+def stacked(tables: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Tables of the same columns, one below the other."""
+    return [np.concatenate(column) for column in zip(*tables)]
+
+
+def by_document(doc_rank: np.ndarray, text_hash: np.ndarray, values: pa.Array) -> list[pa.Array]:
+    """The ``ROW_KEY`` columns of each distinct document, and the list of its ``values``."""
+    order = np.lexsort((text_hash, doc_rank))
+    starts = run_starts(doc_rank[order], text_hash[order])
+    heads = order[starts]
+    lists = list_array(np.cumsum(starts) - 1, values.take(order), len(heads))
+    return [pa.array(doc_rank[heads]), pa.array(text_hash[heads]), lists]
+
+
+def _post(send: Callable[[Batches], Parcels], batches: Batches) -> Batches:
+    def as_batch(pairs: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        buckets, parcels = zip(*pairs)
+        return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "parcel": list(parcels)})
+
+    pending, size = [], 0
+    for bucket, parcel in send(batches):
+        pending.append((bucket, parcel))
+        size += len(parcel)
+        if size > 1 << 20:
+            yield as_batch(pending)
+            pending, size = [], 0
+    if pending:
+        yield as_batch(pending)
+
+
+def _deliver(receive: Callable[[Iterator[bytes]], Batches], batches: Batches) -> Batches:
+    pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+    for _, own in groupby(pairs, itemgetter(0)):
+        yield from receive(map(itemgetter(1), own))
