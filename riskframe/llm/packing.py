@@ -92,23 +92,26 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 def cutting_plan(capacity: int, max_padding: float) -> list[tuple[int, ...]]:
     """For each length up to ``capacity``, the lengths of the pieces to cut it into.
 
-    A length that fills its slot well enough stays whole. Any other gives up the longest piece of
-    some class, chosen so that the pieces are few and the shortest of them is long.
+    A slot is the greatest length of a class. A length that fills its slot well enough stays whole.
+    Any other gives up whole slots: as few as it takes, and such that the shortest piece is long.
     """
 
     def padding(lengths: tuple[int, ...]) -> float:
-        return 1 - sum(lengths) / sum(capacity / (capacity // length) for length in lengths)
+        return 1 - sum(lengths) / sum(capacity // (capacity // length) for length in lengths)
 
     def cost(lengths: tuple[int, ...]) -> tuple:
         return max(padding(lengths), max_padding), len(lengths), -min(lengths)
 
     slots = sorted({capacity // k for k in range(1, capacity + 1)}, reverse=True)
-    plan = [()]
-    for length in range(1, capacity + 1):
-        heads = [slot for slot in slots if length / 4 <= slot < length]
-        cuts = [(n, *rest) for n in heads for rest in (plan[length - n], [length - n])]
-        plan.append(min([(length,), *cuts], key=cost))
-    return plan
+    plan = tightest = {length: (length,) for length in range(1, capacity + 1)}
+    while any(padding(lengths) > max_padding for lengths in plan.values()):
+        with_one_more = {
+            length: [best, *((n, *tightest[length - n]) for n in slots if length / 4 <= n < length)]
+            for length, best in tightest.items()
+        }
+        plan = {n: min([plan[n], *cuts], key=cost) for n, cuts in with_one_more.items()}
+        tightest = {n: min(cuts, key=padding) for n, cuts in with_one_more.items()}
+    return [(), *plan.values()]
 
 
 def _pack(

@@ -39,10 +39,14 @@ def assert_round_trip(spark, rows, capacity, name=WORDS, partitions=3, clashing=
     return sequences
 
 
-def test_every_length_is_cut_into_pieces_that_nearly_fill_their_slots():
+def test_every_length_is_cut_into_the_fewest_pieces_that_nearly_fill_their_slots():
+    slots, room_in = {2048 // k for k in range(1, 2049)}, [{0}]
+    for _ in range(4):
+        room_in.append({room + slot for room in room_in[-1] for slot in slots})
     for length, pieces in enumerate(cutting_plan(2048, 0.02)):
-        assert sum(pieces) == length and len(pieces) <= 3
-        assert length >= 0.98 * sum(2048 / (2048 // piece) for piece in pieces) - 1e-9
+        assert sum(pieces) == length >= 0.98 * sum(2048 // (2048 // piece) for piece in pieces)
+        fewer = set().union(*room_in[: len(pieces)])
+        assert not [room for room in fewer if 0.98 * room < length <= room]
     assert all(len(pieces) <= 1 for pieces in cutting_plan(2048, 0.5))
 
 
