@@ -152,6 +152,7 @@ def coverage_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     start = covers.table.read()
     for months in parameters.MERGE_BATCHES:
         covers.apply(coverage.monthly_changes(changes, months))
+    covers.table.rewrite()
     return covers.compared_with(start)
 
 

@@ -2,29 +2,39 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.operators.grouping import latest_per_key
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import fits_broadcast, lookup
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import LONG, extend
 from riskframe.sources.versions import FULL, VERSION_COLUMN, VersionedFolder
 
-# Reduces the rows of several versions, which carry their version number, to the current rows.
-# Reducing some of the versions first must give the same result.
-MergeRule = Callable[[DataFrame], DataFrame]
-
 # The kind of a version that stands for all changes between the last full copy and itself.
 FOLDED = "folded"
 # The whole table is only rewritten once the changes have this share of its rows.
 REWRITE_SHARE = 0.25
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How to ``reduce`` the rows of several numbered versions to the current rows.
+
+    Rows of different ``key`` never affect each other, and reducing some of the versions first must
+    give the same result.
+    """
+
+    key: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+
 def keep_latest(key: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
     """A key's row with the greatest ``order`` is current, and among equals the one stored last."""
-    return lambda rows: latest_per_key(rows, key, [*order, VERSION_COLUMN])
+    return MergeRule(key, lambda rows: latest_per_key(rows, key, [*order, VERSION_COLUMN]))
 
 
 def keep_latest_set(key: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
@@ -35,13 +45,13 @@ def keep_latest_set(key: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
         newest = latest_per_key(rows.select(*key, *recency), key, recency)
         return lookup(rows, newest, newest.columns, "left_semi")
 
-    return merge
+    return MergeRule(key, merge)
 
 
 def combine(key: Sequence[str], **aggregates: Callable[[str], Column]) -> MergeRule:
     """A key's rows are partial results, and each column is combined by its aggregate function."""
     columns = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
-    return lambda rows: rows.groupBy(*key).agg(*columns)
+    return MergeRule(key, lambda rows: rows.groupBy(*key).agg(*columns))
 
 
 @dataclass(frozen=True)
@@ -77,21 +87,41 @@ class UpsertTable:
 
         A trickle of small batches therefore never rewrites a large table.
         """
-        versions = self._live_versions()
-        full = self._scan([version for version, kind in versions.items() if kind == FULL])
-        changes = self._scan([version for version, kind in versions.items() if kind != FULL])
-        if changes.count() >= REWRITE_SHARE * full.count():
-            self.replace(self.read())
-        else:
-            self._publish(self.merge(changes), FOLDED)
+        full, changes = self._full_and_changes()
+        if not full or self._scan(changes).count() >= REWRITE_SHARE * self._scan(full).count():
+            self.rewrite()
+        elif len(changes) > 1:
+            self._publish(self.merge.reduce(self._scan(changes)), FOLDED)
+
+    def rewrite(self) -> None:
+        """Fold any pending changes into the full copy, so that it holds just the current rows."""
+        full, changes = self._full_and_changes()
+        if changes:
+            self.replace(self.merge.reduce(self._scan([*full, *changes])))
 
     def read(self) -> DataFrame:
-        """The current rows. A full copy without pending changes reads without a shuffle."""
+        """The current rows. Those that no pending change touches come straight from the full copy.
+
+        That takes a broadcast of the changed keys. If they are too many, all rows are merged.
+        """
+        full, changes = self._full_and_changes()
+        stored, pending = self._scan(full), self._scan(changes)
+        if not changes:
+            return stored.to(self.schema)
+        if not full or not fits_broadcast(pending):
+            return self.merge.reduce(self._scan([*full, *changes])).to(self.schema)
+        key = F.struct(*self.merge.key)
+        changed = F.broadcast(pending.select(key.alias("_changed")))
+        touched, untouched = (
+            stored.join(changed, key == F.col("_changed"), how) for how in ("semi", "anti")
+        )
+        merged = self.merge.reduce(touched.unionByName(pending))
+        return untouched.to(self.schema).unionByName(merged.to(self.schema))
+
+    def _full_and_changes(self) -> tuple[list[int], list[int]]:
         versions = self._live_versions()
-        rows = self._scan(list(versions))
-        if set(versions.values()) - {FULL}:
-            rows = self.merge(rows)
-        return rows.select(*self.schema.names)
+        full = [version for version, kind in versions.items() if kind == FULL]
+        return full, [version for version in versions if version not in full]
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         layout = extend(self.schema, **{VERSION_COLUMN: LONG})
@@ -111,6 +141,6 @@ class UpsertTable:
         first_change = max(full, newest.get(FOLDED, 0))
         return {v: kind for v, kind in published.items() if v == full or v >= first_change}
 
-    @property
+    @cached_property
     def _versions(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)

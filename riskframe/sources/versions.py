@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -23,19 +24,27 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Location(spark, path)
         self._markers = self._root / "_published"
+        self._known: dict[int, str] = {}
 
     @contextmanager
     def publish(self, kind: str = FULL) -> Iterator[str]:
         """Yield the path of a new version, and publish it as ``kind`` if the block succeeds."""
-        begun = self._root.partition_values(VERSION_COLUMN)
-        version = max([*begun, *self.published()], default=0) + 1
+        after_the_last = count(max(self.published(), default=0) + 1)
+        version = next(number for number in after_the_last if not self._begun(number))
         yield self.path(version)
         (self._markers / f"{version}.{kind}").write_text("")
+        self._known = {**self._known, version: kind}
 
     def published(self) -> dict[int, str]:
-        """The kind of each complete version, oldest first."""
-        markers = (name.split(".") for name in self._markers.names() if name[0].isdigit())
-        return dict(sorted((int(version), kind) for version, kind in markers))
+        """The kind of each complete version, oldest first.
+
+        The markers are listed again only if a version has been begun that is not yet known, so a
+        stream does not pay for its past batches with every new one.
+        """
+        if not self._known or self._begun(max(self._known) + 1):
+            markers = (name.split(".") for name in self._markers.names() if name[0].isdigit())
+            self._known = dict(sorted((int(version), kind) for version, kind in markers))
+        return self._known
 
     def latest(self) -> str:
         """The path of the newest complete version."""
@@ -47,3 +56,6 @@ class VersionedFolder:
     def path(self, version: int) -> str:
         """The folder of one version."""
         return (self._root / f"{VERSION_COLUMN}={version}").path
+
+    def _begun(self, version: int) -> bool:
+        return Location(self._root.spark, self.path(version)).exists()

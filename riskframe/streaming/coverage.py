@@ -12,13 +12,16 @@ from riskframe.lapse.coverage import (
     monthly_changes,
 )
 from riskframe.lapse.riders import RIDER_COLUMNS, product_history
-from riskframe.sources.upserts import combine
+from riskframe.sources.upserts import MergeRule, combine
 from riskframe.streaming.live import LiveTable, appended, merged
 
 
-def live_monthly_changes(changes: DataFrame, folder: str) -> LiveTable:
-    """Land each change in the slice of the month in which it took effect, however late it comes."""
-    return appended(monthly_changes(changes), folder, partition_by="ym")
+def live_monthly_changes(changes: DataFrame, folder: str, writers: int = 4) -> LiveTable:
+    """Land each change in the slice of the month in which it took effect, however late it comes.
+
+    Each month of a batch is written by ``writers`` tasks. Raise that for batches of gigabytes.
+    """
+    return appended(monthly_changes(changes), folder, "ym", writers)
 
 
 def live_product_history(changes: DataFrame, folder: str) -> LiveTable:
@@ -31,7 +34,7 @@ def live_product_history(changes: DataFrame, folder: str) -> LiveTable:
 def live_covers(changes: DataFrame, folder: str) -> LiveTable:
     """Keep each cover's latest state, and the count of its ``changes``."""
     states = cover_states(changes).withColumn("changes", F.lit(1))
-    return merged(states, folder, _latest_with_count, _latest_with_count)
+    return merged(states, folder, _latest_with_count, MergeRule([*COVER_KEY], _latest_with_count))
 
 
 def _latest_with_count(states: DataFrame) -> DataFrame:

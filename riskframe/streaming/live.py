@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -34,10 +35,13 @@ class LiveTable:
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    compact: Callable[[], None] | None = None
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
+        """Process everything that has arrived, stop, compact, and return the table."""
         self._start(availableNow=True).awaitTermination()
+        if self.compact:
+            self.compact()
         return self.read()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
@@ -48,8 +52,11 @@ class LiveTable:
         return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
-def appended(rows: DataFrame, folder: str, partition_by: str) -> LiveTable:
-    """Append a stream's rows. The file sink's log hides the files of a batch that failed."""
+def appended(rows: DataFrame, folder: str, partition_by: str, writers: int = 4) -> LiveTable:
+    """Append a stream's rows. The file sink's log hides the files of a batch that failed.
+
+    A batch adds at most ``writers`` files to a partition, however mixed its rows arrive.
+    """
     spark, path = rows.sparkSession, f"{folder}/table"
 
     def read() -> DataFrame:
@@ -57,7 +64,8 @@ def appended(rows: DataFrame, folder: str, partition_by: str) -> LiveTable:
             return literal_table(spark, [], rows.schema)
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    writer = rows.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
+    dealt = rows.repartition(partition_by, F.pmod(F.hash(*rows.columns), writers))
+    writer = dealt.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
     return LiveTable(folder, writer, read)
 
 
@@ -74,4 +82,4 @@ def merged(
     schema = summarize(literal_table(spark, [], stream.schema)).schema.toNullable()
     table = UpsertTable(spark, f"{folder}/table", schema, merge)
     writer = stream.writeStream.foreachBatch(lambda rows, n: table.upsert(summarize(rows), n))
-    return LiveTable(folder, writer, table.read)
+    return LiveTable(folder, writer, table.read, table.compact)

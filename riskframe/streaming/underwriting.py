@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.models.forest import RiskModel
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import matching
-from riskframe.sources.upserts import combine, keep_latest_set
+from riskframe.sources.upserts import MergeRule, combine, keep_latest_set
 from riskframe.streaming.live import LiveTable, appended, merged
 from riskframe.underwriting import questionnaire
 from riskframe.underwriting.agents import AGENT_MONTH, claims_by_agent_month
@@ -42,11 +42,12 @@ def live_questionnaire_features(answers: DataFrame, folder: str) -> LiveTable:
     The dated answers behind them are stored too, so that a late one can be told from a correction.
     """
     add_up = combine(APPLICATION_KEY, **questionnaire.SUMMARY_AGGREGATES)
+    derive = questionnaire.with_derived_features
     live = merged(
         answers,
         folder,
-        lambda batch: questionnaire.with_derived_features(questionnaire.answer_summaries(batch)),
-        lambda stored: questionnaire.with_derived_features(add_up(stored)),
+        lambda batch: derive(questionnaire.answer_summaries(batch)),
+        MergeRule(APPLICATION_KEY, lambda stored: derive(add_up.reduce(stored))),
     )
     return replace(live, read=lambda: live.read().select(*APPLICATION_KEY, *questionnaire.FEATURES))
 

@@ -51,6 +51,15 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """After an action on ``frame``, the rows that its last shuffles wrote."""
+    plan = frame._jdf.queryExecution().executedPlan().executedPlan().plan()
+    leaves = plan.collectLeaves()
+    stages = (leaves.apply(i) for i in range(leaves.size()))
+    shuffles = (stage.shuffle() for stage in stages if stage.nodeName() == "ShuffleQueryStage")
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
 def _from_records(spark, schema, records):
     def cell(record, field):
         value = record.get(field.name)

@@ -1,6 +1,7 @@
 """Every live table equals its batch job, whatever the batches and however often it restarts."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -101,3 +102,17 @@ def test_a_running_stream_starts_empty_and_picks_up_arrivals(spark, tmp_path, li
         assert rows_of(table.read(), "change_id") == {(1,): 1}
     finally:
         query.stop()
+
+
+def test_a_catch_up_leaves_one_stored_row_per_key(spark, rough_dir, tmp_path):
+    feed = read_feed(spark, f"{rough_dir}/coverages.parquet", EXTRACT_SCHEMAS["coverages"], 1)
+    current = coverage.live_product_history(feed, str(tmp_path)).catch_up()
+    assert set(rows_of(spark.read.parquet(*current.inputFiles()), "ym", "policyid").values()) == {1}
+
+
+def test_a_batch_of_mixed_months_adds_few_files_to_each(spark, tiny_dir, tmp_path):
+    changes = Extracts(spark, tiny_dir).coverages.where("year(datime) = 2019")
+    changes.repartition(8).write.parquet(str(tmp_path / "feed"))
+    feed = read_feed(spark, str(tmp_path / "feed"), changes.schema)
+    landed = coverage.live_monthly_changes(feed, str(tmp_path), writers=2).catch_up()
+    assert max(Counter(Path(file).parent for file in landed.inputFiles()).values()) == 2
