@@ -2,15 +2,15 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.dates import month_number, year_month
+from riskframe.functions.dates import month_number
 from riskframe.functions.values import total
 from riskframe.operators.grouping import present, stack
-from riskframe.operators.joins import lookup, with_match_flag
+from riskframe.operators.joins import lookup, salted_join
 from riskframe.sources.extracts import Extracts
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import materialize, materialize_all
 from riskframe.underwriting.applications import (
     APPLICATION_KEY,
     current_applications,
@@ -184,33 +184,40 @@ def tobacco_conflicts(answered: DataFrame) -> DataFrame:
     return conflicts.select(*APPLICATION_KEY, *client_month, "admitted_ym")
 
 
-def label_leakage(applicants: DataFrame, labeled_claims: DataFrame) -> DataFrame:
-    """Per proposal month, where the positive labels come from.
+def with_early_claim_facts(applicants: DataFrame, labeled_claims: DataFrame) -> DataFrame:
+    """Add the client's ``first_claim`` and ``last_claim`` with ``label1``, and ``own_policy``.
 
-    Labels belong to clients. ``own_policy`` counts the positives with a claim on the policy that
-    was applied for; ``any_before`` and ``all_before`` those whose claims predate the proposal.
+    The last is true if one of them is on the application's own policy. An employer's rows are
+    nearly all alike and compress too well for Spark to see the skew, so they are salted by count.
     """
-    early = labeled_claims.where(F.col("label1") == 1).select(
+    early = labeled_claims.where((F.col("label1") == 1) & present("la_num")).select(
         F.col("la_num").alias("client_code"), F.col("polno").alias("policy_num"), "eventdate"
     )
+    applicants, early = materialize_all(applicants=applicants, early_claims=early)
     spans = early.groupBy("client_code").agg(
         F.min("eventdate").alias("first_claim"), F.max("eventdate").alias("last_claim")
     )
-    # An employer's many lives on one proposal count alike, so they are joined as a single row.
-    alike = applicants.where(present("ym")).groupBy("client_code", "policy_num", "proposal_date")
+    policy = ("client_code", "policy_num")
+    claimed = early.select(*policy).distinct().withColumn("own_policy", F.lit(True))
+    dated = salted_join(applicants, spans, applicants.groupBy(policy[0]).count(), APPLICATION_KEY)
+    return salted_join(dated, claimed, applicants.groupBy(*policy).count(), APPLICATION_KEY)
+
 
-    def counted(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
+def label_leakage(applicants: DataFrame, labeled_claims: DataFrame) -> DataFrame:
+    """Per proposal month, where the positive labels come from.
 
+    Labels belong to clients. ``own_policy`` counts the positives with a claim on the policy that
+    was applied for; ``any_before`` and ``all_before`` those whose claims predate the proposal.
+    """
+    columns = (*APPLICATION_KEY, "client_code", "policy_num", "proposal_date", "ym")
     return (
-        lookup(alike.count(), spans, "client_code")
-        .transform(with_match_flag, early.select("client_code", "policy_num"), "own_policy")
-        .groupBy(year_month("proposal_date").alias("ym"))
+        with_early_claim_facts(applicants.where(present("ym")).select(*columns), labeled_claims)
+        .groupBy("ym")
         .agg(
-            total("count").alias("applications"),
-            counted(present("first_claim")).alias("positives"),
-            counted(F.col("own_policy") == 1).alias("own_policy"),
-            counted(F.col("first_claim") < F.col("proposal_date")).alias("any_before"),
-            counted(F.col("last_claim") < F.col("proposal_date")).alias("all_before"),
+            F.count("*").alias("applications"),
+            F.count("first_claim").alias("positives"),
+            F.count("own_policy").alias("own_policy"),
+            F.count_if(F.col("first_claim") < F.col("proposal_date")).alias("any_before"),
+            F.count_if(F.col("last_claim") < F.col("proposal_date")).alias("all_before"),
         )
     )

@@ -6,12 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.grouping import latest_per_key
-from riskframe.operators.joins import MAX_BROADCAST_ROWS, lookup, with_match_flag, with_prior_totals
+from riskframe.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    lookup,
+    salted_join,
+    with_match_flag,
+    with_prior_totals,
+)
 from riskframe.operators.ordering import with_positions
 from riskframe.queries import applications
 from riskframe.rates import RateCard
 from riskframe.sources.monthly import MonthlyTable
 from riskframe.sources.scratch import materialize
+from riskframe.underwriting.audits import with_early_claim_facts
 from tests.builders import physical_plan
 
 ROWS = 240_000
@@ -61,6 +68,29 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_does_not(skewed, as_if_la
     assert largest_task_share(lookup(skewed, counts, "k")) < 0.1
 
 
+def test_a_lookup_scatters_null_keys_without_adaptive_execution(skewed, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    unkeyed = skewed.withColumn("k", F.nullif("k", F.lit(0)))
+    assert largest_task_share(lookup(unkeyed, skewed.groupBy("k").count(), "k")) < 0.1
+
+
+def test_a_salted_join_splits_a_hot_key_and_matches_as_a_plain_one(skewed, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    firsts = skewed.where("k % 5 < 4").groupBy("k").agg(F.min("id").alias("first"))
+    salted = salted_join(skewed, firsts, skewed.groupBy("k").count(), ["id"])
+    assert largest_task_share(salted) < 0.1
+    assert salted.exceptAll(skewed.join(firsts, "k", "left")).isEmpty()
+
+
+def test_the_leakage_audit_splits_one_client_with_a_third_of_the_rows(
+    skewed, as_if_large, configure
+):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    applicants = skewed.selectExpr("id proposal_num", "1 life_seq", "k client_code", "k policy_num")
+    claims = skewed.selectExpr("k la_num", "k polno", "1 label1", "ym eventdate")
+    assert largest_task_share(with_early_claim_facts(applicants, claims)) < 0.1
+
+
 def test_match_flags_split_the_hot_key(skewed, as_if_large):
     assert largest_task_share(with_match_flag(skewed, skewed.select("k"), "found")) < 0.1
 
