@@ -1,19 +1,84 @@
-"""Handing an extract to another team as text."""
+"""Handing extracts and monthly outputs to another team as tab-separated text."""
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.sources.delimited import flat_columns, read_delimited, write_delimited
-from riskframe.sources.extracts import Extracts
-from riskframe.sources.schemas import EXTRACT_SCHEMAS
+from riskframe.functions.values import flag, row_sum, total
+from riskframe.operators.grouping import stack
+from riskframe.plans.features import agent_claims_table
+from riskframe.plans.lapse import LapseStore
+from riskframe.sources.delimited import TEXT_SCHEMAS, read_delimited, write_delimited
+from riskframe.sources.extracts import Extracts, without_nans
+from riskframe.sources.monthly import MonthlyTable, MonthlyText
+from riskframe.sources.schemas import TEXT
 
 log = logging.getLogger(__name__)
 
+# Each monthly output, and the column by whose total a receiver can check it.
+CONTROL_COLUMNS = {
+    "coverage_snapshot": "sumins",
+    "product_info": "sumins",
+    "coverage_month_extract": "sumins",
+    "product_history": "sumins",
+    "agent_monthly_claims": "claims",
+}
 
-def export_extract(data: Extracts, name: str, folder: str) -> DataFrame:
-    """Write an extract to ``<folder>/<name>.tsv`` in place of its last export, and read it back."""
-    path, layout = f"{folder}/{name}.tsv", flat_columns(EXTRACT_SCHEMAS[name])
-    write_delimited(data.table(name).to(layout), path, mode="overwrite")
-    log.info("Exported %s", path)
-    return read_delimited(data.spark, path, layout)
+
+def export_extract(data: Extracts, name: str, folder: str, upper_case: bool = False) -> DataFrame:
+    """Write an extract to ``<folder>/<name>.tsv`` in place of its last export, and read it back.
+
+    The exams of the lives go to ``exams.tsv`` beside them. ``upper_case`` applies to the headers.
+    """
+    tables = {name: data.table(name), **({"exams": data.exams} if name == "lives" else {})}
+    for table, rows in tables.items():
+        columns = TEXT_SCHEMAS[table].names
+        rows = rows.select(columns).toDF(*(map(str.upper, columns) if upper_case else columns))
+        write_delimited(rows, f"{folder}/{table}.tsv", mode="overwrite")
+        log.info("Exported %s to %s", table, folder)
+    return read_delimited(data.spark, f"{folder}/{name}.tsv", TEXT_SCHEMAS[name])
+
+
+def export_months(
+    spark: SparkSession, store: str, output: str, months: Iterable[int], folder: str
+) -> MonthlyText:
+    """Copy ``months`` of an output that is kept in ``store`` to ``<folder>/<output>/month=<ym>``.
+
+    Other months' files are left alone, and a month that no longer has rows is emptied.
+    """
+    stored = monthly_output(spark, store, output)
+    if not stored.months():
+        log.warning("Nothing is stored at %s", stored.path)
+    months = list(months)
+    text = MonthlyText(spark, f"{folder}/{output}", stored.schema, stored.month_column)
+    text.replace(stored.read(months), months)
+    log.info("Exported %s months of %s", len(months), output)
+    return text
+
+
+def monthly_output(spark: SparkSession, store: str, output: str) -> MonthlyTable:
+    """One of the tables that the lapse run and the agent job keep in the folder ``store``."""
+    tables = [*LapseStore(spark, store).tables, agent_claims_table(spark, store)]
+    return {table.name: table for table in tables}[output]
+
+
+def manifest(exports: Iterable[MonthlyText]) -> DataFrame:
+    """The rows, null cells, characters and control total of each month, read from the text."""
+
+    def totals(text: MonthlyText) -> DataFrame:
+        nulls = row_sum(flag(F.isnull(name)) for name in text.schema.names)
+        lengths = (F.length(field.name) for field in text.schema if field.dataType == TEXT)
+        return (
+            without_nans(text.read())
+            .groupBy(F.lit(text.name).alias("output_name"), F.col(text.month_column).alias("ym"))
+            .agg(
+                F.count("*").alias("row_count"),
+                total(nulls).alias("null_cells"),
+                total(row_sum([F.lit(0), *lengths])).alias("text_chars"),
+                total(CONTROL_COLUMNS[text.name]).cast("double").alias("total"),
+            )
+        )
+
+    return stack(map(totals, exports))

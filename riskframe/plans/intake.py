@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from riskframe.functions.dates import timestamp_or_null
 from riskframe.operators.grouping import stack
 from riskframe.session import run_concurrently
-from riskframe.sources.delimited import flat_columns, read_text_extract
+from riskframe.sources.delimited import TEXT_SCHEMAS, read_text_extract
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.files import Location
-from riskframe.sources.schemas import EXTRACT_SCHEMAS, TEXT, TIMESTAMP, schema
+from riskframe.sources.schemas import EXAMS, EXTRACT_SCHEMAS, LIVES, TEXT, TIMESTAMP, schema
 from riskframe.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -33,19 +33,19 @@ class TextExtract:
     required: tuple[str, ...] = ()
     keyed_dates: tuple[str, ...] = ()
     by_position: bool = False
-    line_breaks: bool = True
+    quoted: bool = True
 
     @property
     def text_schema(self) -> StructType:
         """The table's columns that flat text can hold."""
-        return flat_columns(EXTRACT_SCHEMAS[self.name])
+        return TEXT_SCHEMAS[self.name]
 
     @property
     def stored_schema(self) -> StructType:
         """The typed columns, then why a row was rejected and whether it was."""
         types = {field.name: field.dataType for field in self.text_schema}
         types |= dict.fromkeys(self.keyed_dates, TIMESTAMP)
-        return schema(**types, reason=TEXT, status=TEXT)
+        return schema(**types, reason=TEXT, outcome=TEXT)
 
 
 UNDERWRITING_EXTRACTS = (
@@ -60,23 +60,42 @@ UNDERWRITING_EXTRACTS = (
 )
 ALL_EXTRACTS = (
     *UNDERWRITING_EXTRACTS,
-    *map(TextExtract, ("coverages", "client_occupations", "legacy_decisions", "product_sheets")),
+    TextExtract("exams", required=("la_info_id",)),
+    TextExtract("coverages"),
+    TextExtract("client_occupations"),
+    TextExtract("legacy_decisions"),
+    TextExtract("premium_payments"),
+    TextExtract("product_sheets"),
 )
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Typed tables under ``folder``, each split into ``status=loaded`` and ``status=rejected``."""
+    """Typed tables under ``folder``, split into ``outcome=loaded`` and ``outcome=rejected``."""
 
     spark: SparkSession
     folder: str
     extracts: Sequence[TextExtract] = UNDERWRITING_EXTRACTS
 
     @classmethod
-    def for_delivery(cls, spark: SparkSession, folder: str, text_folder: str) -> "Intake":
-        """The intake of whichever extracts have been delivered to ``text_folder``."""
+    def of(cls, spark: SparkSession, folder: str, *names: str) -> "Intake":
+        """The intake of the named extracts, all of which must be delivered."""
+        return cls(spark, folder, tuple(each for each in ALL_EXTRACTS if each.name in names))
+
+    @classmethod
+    def for_delivery(
+        cls, spark: SparkSession, folder: str, text_folder: str, unquoted: Sequence[str] = ()
+    ) -> "Intake":
+        """The intake of whichever extracts have been delivered to ``text_folder``.
+
+        In the ``unquoted`` ones, a quote is an ordinary character even at the start of a field.
+        """
         delivered = Location(spark, text_folder).names()
-        extracts = tuple(each for each in ALL_EXTRACTS if f"{each.name}.tsv" in delivered)
+        extracts = tuple(
+            replace(each, quoted=each.name not in unquoted)
+            for each in ALL_EXTRACTS
+            if f"{each.name}.tsv" in delivered
+        )
         if not extracts:
             raise FileNotFoundError(f"{text_folder} holds no known extract")
         return cls(spark, folder, extracts)
@@ -85,10 +104,10 @@ class Intake:
     def latest(cls, spark: SparkSession, folder: str) -> "Intake":
         """The intake of whichever tables the last load published."""
         stored = Location(spark, VersionedFolder(spark, folder).latest()).names()
-        return cls(spark, folder, tuple(each for each in ALL_EXTRACTS if each.name in stored))
+        return cls.of(spark, folder, *stored)
 
     def load(self, text_folder: str) -> None:
-        """Load every ``<text_folder>/<name>.tsv``, a file or a folder of files, parsing it once.
+        """Load every ``<text_folder>/<name>.tsv``, a file or a folder of files.
 
         The tables are published together, so one bad extract leaves the previous load in force.
         """
@@ -97,18 +116,18 @@ class Intake:
             run_concurrently(self.spark, steps)
 
     def stored(self, name: str) -> DataFrame:
-        """All rows of one extract, with their ``status`` and any ``reason``."""
+        """All rows of one extract, with their ``outcome`` and any ``reason``."""
         stored_schema = {e.name: e.stored_schema for e in self.extracts}[name]
         version = VersionedFolder(self.spark, self.folder).latest()
         return self.spark.read.schema(stored_schema).parquet(f"{version}/{name}")
 
     def loaded(self, name: str) -> DataFrame:
         """The accepted rows of one extract."""
-        return self.stored(name).where(F.col("status") == "loaded").drop("reason", "status")
+        return self.stored(name).where(F.col("outcome") == "loaded").drop("reason", "outcome")
 
     def rejected(self, name: str) -> DataFrame:
         """The rejected rows of one extract, each with its ``reason``."""
-        return self.stored(name).where(F.col("status") == "rejected").drop("status")
+        return self.stored(name).where(F.col("outcome") == "rejected").drop("outcome")
 
     def report(self) -> DataFrame:
         """Per table and column: the rows loaded and rejected, and the nulls among the loaded."""
@@ -120,20 +139,20 @@ class Intake:
             f"{text_folder}/{extract.name}.tsv",
             extract.text_schema,
             by_position=extract.by_position,
-            line_breaks=extract.line_breaks,
+            quoted=extract.quoted,
         )
         faults = (F.when(F.col(name).isNull(), f"missing {name}") for name in extract.required)
         (
             rows.withColumns({name: timestamp_or_null(name) for name in extract.keyed_dates})
             .withColumn("reason", F.nullif(F.concat_ws(", ", *faults), F.lit("")))
-            .withColumn("status", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
-            .write.partitionBy("status")
+            .withColumn("outcome", F.when(F.isnull("reason"), "loaded").otherwise("rejected"))
+            .write.partitionBy("outcome")
             .parquet(f"{version}/{extract.name}")
         )
         log.info("Loaded %s", extract.name)
 
     def _report(self, extract: TextExtract) -> DataFrame:
-        columns, loaded = extract.text_schema.names, F.col("status") == "loaded"
+        columns, loaded = extract.text_schema.names, F.col("outcome") == "loaded"
         nulls = F.array(*(F.count_if(loaded & F.col(name).isNull()) for name in columns))
         return (
             self.stored(extract.name)
@@ -153,13 +172,27 @@ class LoadedExtracts(Extracts):
     """The tables of ``intake`` as input to the other jobs, and the rest from ``folder``.
 
     Rejected rows are included: the jobs leave them out by their own rules, and a draft still says
-    who owns a proposal. Columns that text cannot hold are null.
+    who owns a proposal. If lives were loaded without their exams, a job that needs those fails.
     """
 
     intake: Intake
 
     def table(self, name: str) -> DataFrame:
         """Read one extract with its declared schema."""
-        if name not in {extract.name for extract in self.intake.extracts}:
-            return super().table(name)
-        return self.intake.stored(name).to(EXTRACT_SCHEMAS[name])
+        rows = self.intake.stored(name) if self._has(name) else super().table(name)
+        if name == "lives" and self._has("exams"):
+            entries = F.collect_list(F.struct("status", "me_it_date")).alias("exams")
+            lists = self.exams.groupBy("la_info_id").agg(entries)
+            rows = rows.drop("exams").join(lists, "la_info_id", "left")
+        elif name == "lives" and self._has("lives"):
+            absent = F.raise_error("The lives were loaded from text without exams.tsv")
+            rows = rows.withColumn("exams", absent.cast(LIVES["exams"].dataType))
+        return rows.to(EXTRACT_SCHEMAS[name])
+
+    @cached_property
+    def exams(self) -> DataFrame:
+        """One row per medical exam that was asked of a life."""
+        return self.intake.stored("exams").to(EXAMS) if self._has("exams") else super().exams
+
+    def _has(self, name: str) -> bool:
+        return any(extract.name == name for extract in self.intake.extracts)

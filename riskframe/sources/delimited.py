@@ -1,17 +1,18 @@
 """Delimited text with a header: lossless exports, and typed reads of other systems' extracts.
 
-Spark cannot split a file whose fields may hold line breaks. Parallelism then comes from the number
-of files, and the writer limits their length for that reason.
+An export is read back one task per file, and the writer limits the files' length for that reason.
+Another system's extract may be a single huge file, and is read by many tasks.
 """
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from riskframe.sources.extracts import without_nans
-from riskframe.sources.schemas import TEXT, TIMESTAMP
+from riskframe.sources.records import read_records
+from riskframe.sources.schemas import EXAMS, EXTRACT_SCHEMAS, TEXT, TIMESTAMP
 
 TAB = "\t"
 ROWS_PER_FILE = 2_000_000
@@ -19,31 +20,47 @@ ROWS_PER_FILE = 2_000_000
 # How source systems write a missing value.
 MISSING_MARKERS = ("", "NA")
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_EXPORT = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_EXPORT = {
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _TIMESTAMP_TEXT = r"\A\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
 
+# The columns of each extract as flat text. The exams of the lives are an extract of their own.
+TEXT_SCHEMAS = {
+    name: StructType([field for field in columns if not isinstance(field.dataType, ArrayType)])
+    for name, columns in {**EXTRACT_SCHEMAS, "exams": EXAMS}.items()
+}
 
-def flat_columns(schema: StructType) -> StructType:
-    """The columns that text can hold."""
-    return StructType([field for field in schema if not isinstance(field.dataType, ArrayType)])
 
-
-def write_delimited(rows: DataFrame, path: str, sep: str = TAB, mode: str = "error") -> None:
-    """Export ``rows`` as files that each have a header. ``mode`` is Spark's save mode.
+def delimited_writer(rows: DataFrame, sep: str = TAB) -> DataFrameWriter:
+    """A writer of files that each have a header.
 
     Padding is kept. Null is an empty field, and empty text a quoted one.
     """
-    rows.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).options(**_EXPORT).csv(
-        path, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = rows.write.format("csv").option("maxRecordsPerFile", ROWS_PER_FILE)
+    return writer.options(sep=sep, **_EXPORT, **padding)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = TAB) -> DataFrame:
-    """Read back exactly what :func:`write_delimited` wrote. Other headers are an error."""
+def delimited_reader(spark: SparkSession, sep: str = TAB) -> DataFrameReader:
+    """A reader of exactly what :func:`delimited_writer` wrote. Other headers are an error."""
     # With a null marker that occurs nowhere, only unquoted empty fields read as null.
-    reader = spark.read.schema(schema).options(**_EXPORT, mode="FAILFAST", multiLine=True)
-    return reader.csv(path, sep=sep, nullValue=uuid4().hex, enforceSchema=False)
+    strictly = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid4().hex}
+    return spark.read.format("csv").options(sep=sep, multiLine=True, **_EXPORT, **strictly)
+
+
+def write_delimited(rows: DataFrame, path: str, sep: str = TAB, mode: str = "error") -> None:
+    """Export ``rows`` without loss. ``mode`` is Spark's save mode."""
+    delimited_writer(rows, sep).mode(mode).save(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = TAB) -> DataFrame:
+    """Read back what :func:`write_delimited` wrote."""
+    return delimited_reader(spark, sep).schema(schema).load(path)
 
 
 def read_text_extract(
@@ -52,7 +69,7 @@ def read_text_extract(
     schema: StructType,
     sep: str = TAB,
     by_position: bool = False,
-    line_breaks: bool = True,
+    quoted: bool = True,
 ) -> DataFrame:
     """Read another system's extract as the columns of ``schema``.
 
@@ -60,15 +77,12 @@ def read_text_extract(
     the headers mean nothing and the leading columns are taken. Empty and ``NA`` fields are null;
     all other text keeps its padding. A missing column or a malformed value is an error.
 
-    Turn ``line_breaks`` off if no field has any, so that one large file is read by many tasks.
+    Turn ``quoted`` off for a source that never quotes, so that a value may start with a quote.
     """
-    reader = spark.read.options(sep=sep, **_DIALECT, mode="FAILFAST", multiLine=line_breaks)
-    text = reader.csv(path, enforceSchema=by_position)
-    if by_position:
-        names = [*schema.names, *(f"_extra{i}" for i in range(len(text.columns)))]
-        text = text.toDF(*names[: len(text.columns)])
-    else:
-        text = lower_case_headers(text)
+    header, records = read_records(spark, path, sep, quoted)
+    names = schema.names[: len(header)] if by_position else header
+    text = records.select(*(F.col("fields")[at].alias(name) for at, name in enumerate(names)))
+    text = lower_case_headers(text)
 
     missing = [name for name in schema.names if name not in text.columns]
     if missing:

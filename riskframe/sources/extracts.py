@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.functions.values import nan_to_null
 from riskframe.sources.schemas import DOUBLE, EXTRACT_SCHEMAS
@@ -37,6 +38,11 @@ class Extracts:
         """One row per insured life on a proposal version."""
         return self.table("lives")
 
+    @cached_property
+    def exams(self) -> DataFrame:
+        """One row per medical exam that was asked of a life."""
+        return self.lives.select("la_info_id", F.inline("exams"))
+
     @cached_property
     def customer_records(self) -> DataFrame:
         """A person's details as keyed for one proposal; ``client_code`` names the person."""
@@ -82,6 +88,11 @@ class Extracts:
         """Runs of the new decision engine; ``client_id`` is the life number."""
         return self.table("engine_outcomes")
 
+    @cached_property
+    def premium_payments(self) -> DataFrame:
+        """One row per premium bill, with what has been paid on it so far."""
+        return self.table("premium_payments")
+
     @cached_property
     def product_sheets(self) -> DataFrame:
         """Four hand-kept lookup sheets, stacked."""

@@ -1,25 +1,31 @@
-"""Parquet tables with one partition per month, which jobs read and replace month by month."""
+"""Tables with one partition per month, which jobs read and replace month by month."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.sources.delimited import delimited_reader, delimited_writer
 from riskframe.sources.files import Location
 from riskframe.sources.literals import literal_table
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table at ``path`` whose ``schema`` includes the yyyyMM column ``month_column``."""
+    """A Parquet table at ``path`` whose ``schema`` has the yyyyMM column ``month_column``."""
 
     spark: SparkSession
     path: str
     schema: StructType
     month_column: str = "ym"
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def replace(self, rows: DataFrame, months: Iterable[int]) -> None:
         """Make each of ``months`` hold exactly its share of ``rows``, and touch no other month.
 
@@ -32,18 +38,19 @@ class MonthlyTable:
             rows = rows.hint("rebalance", self.month_column)
 
         old_files = {ym: self._folder(ym).any_data_file() for ym in self._stored(months)}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.month_column).parquet(self.path)
+        writer = self._writer(rows.withColumn(self._folder_column, F.col(self.month_column)))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self._folder_column).save(self.path)
 
         # A dynamic overwrite skips months that received no rows, so their old files are left.
         for ym, old_file in old_files.items():
             if old_file and old_file.exists():
-                no_rows = self._empty().drop(self.month_column)
-                no_rows.write.mode("overwrite").parquet(self._folder(ym).path)
+                no_rows = self._empty().drop(self._folder_column)
+                self._writer(no_rows).mode("overwrite").save(self._folder(ym).path)
 
     def months(self) -> list[int]:
         """The stored months in ascending order, found from folder names alone."""
-        return Location(self.spark, self.path).partition_values(self.month_column)
+        return Location(self.spark, self.path).partition_values(self._folder_column)
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The rows of ``months``, or of all. Other months' files are not even listed.
@@ -53,8 +60,8 @@ class MonthlyTable:
         chosen = self.months() if months is None else self._stored(months)
         if not chosen:
             return self._empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder(ym).path for ym in chosen)).select(*self.schema.names)
+        folders = [self._folder(ym).path for ym in chosen]
+        return self._reader().schema(self.schema).load(folders).select(*self.schema.names)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest stored month."""
@@ -64,7 +71,29 @@ class MonthlyTable:
         return sorted(set(months).intersection(self.months()))
 
     def _folder(self, ym: int) -> Location:
-        return Location(self.spark, self.path) / f"{self.month_column}={ym}"
+        return Location(self.spark, self.path) / f"{self._folder_column}={ym}"
 
     def _empty(self) -> DataFrame:
         return literal_table(self.spark, [], self.schema)
+
+    @property
+    def _folder_column(self) -> str:
+        return self.month_column
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet").option("basePath", self.path)
+
+
+class MonthlyText(MonthlyTable):
+    """A monthly table as tab-separated text. Every file has a header and all the columns."""
+
+    _folder_column = "month"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return delimited_writer(rows)
+
+    def _reader(self) -> DataFrameReader:
+        return delimited_reader(self.spark)

@@ -54,6 +54,9 @@ LIVES = schema(
     exams=ArrayType(schema(status=TEXT, me_it_date=TIMESTAMP)),
 )
 
+# The exams of the lives in flat form, as text delivers them.
+EXAMS = schema(la_info_id=LONG, status=TEXT, me_it_date=TIMESTAMP)
+
 CUSTOMER_RECORDS = schema(
     customer_id=LONG,
     client_code=LONG,
@@ -147,6 +150,16 @@ ENGINE_OUTCOMES = schema(
     final_decision=TEXT,
 )
 
+PREMIUM_PAYMENTS = schema(
+    bill_id=LONG,
+    policyid=LONG,
+    due_date=TIMESTAMP,
+    amount_due=DOUBLE,
+    paid_date=TIMESTAMP,
+    amount_paid=DOUBLE,
+    pay_method=TEXT,
+)
+
 PRODUCT_SHEETS = schema(
     sheet=TEXT,
     code=TEXT,
@@ -171,4 +184,5 @@ EXTRACT_SCHEMAS = {
     "legacy_decisions": LEGACY_DECISIONS,
     "engine_outcomes": ENGINE_OUTCOMES,
     "product_sheets": PRODUCT_SHEETS,
+    "premium_payments": PREMIUM_PAYMENTS,
 }

@@ -41,6 +41,22 @@ def with_review_flags(applications: DataFrame) -> DataFrame:
     return applications.withColumns({"uwrisk": flag(adverse), "me_requested": flag(examined)})
 
 
+def with_exam_summary(applications: DataFrame, exams: DataFrame) -> DataFrame:
+    """Add the counts of each life's ``exams``, the date of the last, and ``me_requested``."""
+    summary = exams.groupBy("la_info_id").agg(
+        F.count("*").alias("exam_count"),
+        F.max("me_it_date").alias("last_exam_date"),
+        F.count_if(F.isnull("status")).alias("no_status"),
+        F.count_if(~F.col("status").eqNullSafe(WITHDRAWN_EXAM)).alias("requested_exams"),
+    )
+    return (
+        applications.join(summary, "la_info_id", "left")
+        .fillna(0, ["exam_count", "no_status", "requested_exams"])
+        .select(*applications.columns, *summary.columns[1:])
+        .withColumn("me_requested", flag(F.col("requested_exams") > 0))
+    )
+
+
 def with_special_terms_flag(policies: DataFrame) -> DataFrame:
     """Add ``old_decisionengine_uwdec``: whether the old system accepted only on special terms."""
     special = F.col("xpressdcs").isin(*SPECIAL_TERMS)

@@ -20,13 +20,14 @@ PRIMARY_KEYS = {
     "components": "component_id",
     "policies": "policyid",
     "coverages": "change_id",
+    "premium_payments": "bill_id",
 }
 
 # The columns that share a hot key. Its value is the commonest one of the first column.
 HOT_KEYS = (
     ("claims.agentnumber", "proposals.agent_code", "policies.agentid_agsale"),
     ("claims.la_num", "customer_records.client_code", "coverages.lifcnum"),
-    ("claims.polno", "coverages.policyid"),
+    ("claims.polno", "coverages.policyid", "premium_payments.policyid"),
     ("answers.proposal_number", "legacy_decisions.proposal_num", "engine_outcomes.proposal_number"),
     ("components.la_info_id",),
 )

@@ -27,6 +27,7 @@ ROWS = {
     "client_occupations": 400,
     "legacy_decisions": 3000,
     "engine_outcomes": 2000,
+    "premium_payments": 3000,
     "product_sheets": 50,
 }
 

@@ -1,5 +1,8 @@
 """Text files and databases."""
 
+import csv
+import random
+from collections import Counter
 from datetime import date, datetime
 from itertools import product
 from uuid import uuid4
@@ -9,13 +12,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskframe.months import MonthRange, Period
 from riskframe.plans.lapse import extract_from_database
 from riskframe.sources.database import DatabaseTable
 from riskframe.sources.delimited import read_delimited, read_text_extract, write_delimited
 from riskframe.sources.schemas import COVERAGES, DOUBLE, LONG, TEXT, TIMESTAMP, schema
-from tests.builders import extract, keyed, rows_of, table
+from tests.builders import extract, keyed, physical_plan, rows_of, table
 from tests.databases import load_changes
 
 EVENTS = schema(id=LONG, at=TIMESTAMP, note=TEXT)
@@ -69,12 +73,55 @@ def test_meaningless_headers_are_named_by_position(spark, tmp_path):
     assert rows_of(rows) == {(1, None, "hello"): 1}
 
 
-def test_one_large_file_without_line_breaks_is_split(spark, tmp_path, configure):
+@pytest.mark.parametrize("note", ["x", "a\tb", "two\nlines"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure, note):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    lines = ["id\tat\tnote", *(f"{number}\t\tx" for number in range(2000))]
-    rows = read_lines(spark, tmp_path, *lines, line_breaks=False)
-    assert rows.rdd.getNumPartitions() > 1
-    assert rows_of(rows) == {(number, None, "x"): 1 for number in range(2000)}
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = ["id\tat\tnote", *(f'{number}\t\t"{note}"' for number in range(2000))]
+    rows = read_lines(spark, tmp_path, *lines)
+    assert max(rows_of(rows, F.spark_partition_id()).values()) < 1000
+    assert rows_of(rows) == {(number, None, note): 1 for number in range(2000)}
+    assert ("Exchange" in physical_plan(rows)) == ("\n" in note)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_awkward_text_survives_wherever_the_blocks_are_cut(spark, tmp_path, configure, ending):
+    configure({"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"})
+    draw, parts = random.Random(0), ['"', '""', "\n", "\r\n", "\r", "\t", "x", " ", "é"]
+    notes = ["".join(draw.choices(parts, k=draw.choice((1, 3, 8)))) for _ in range(300)]
+    rows = [*zip(notes, reversed(notes)), ("many lines\n" * 50, "x")]
+    with (tmp_path / "notes.tsv").open("w", newline="") as file:
+        writer = csv.writer(file, delimiter="\t", lineterminator=ending, quoting=csv.QUOTE_ALL)
+        writer.writerows([("A", "B"), *rows])
+    found = read_text_extract(spark, str(tmp_path), schema(a=TEXT, b=TEXT))
+    assert rows_of(found) == Counter(rows)
+
+
+@pytest.mark.parametrize("note", ['"5 ft', '"5" ft'])
+def test_a_quote_that_is_amiss_fails_the_read_unless_the_source_never_quotes(spark, tmp_path, note):
+    lines = ["id\tat\tnote", f"1\t\t{note}", "2\t\tsecond", "3\t\tthird"]
+    with pytest.raises(PySparkException, match="Malformed record"):
+        read_lines(spark, tmp_path, *lines).collect()
+    plain = read_lines(spark, tmp_path, *lines, quoted=False)
+    assert keyed(plain, "id", "note") == {1: note, 2: "second", 3: "third"}
+
+
+def test_a_quote_inside_an_unquoted_field_is_ordinary_text(spark, tmp_path):
+    lines = ["id\tat\tnote", '1\t\t5"10', '2\t\t"x\r\ny"\r', '3\t\t6"1\r']
+    found = keyed(read_lines(spark, tmp_path, *lines), "id", "note")
+    assert found == {1: '5"10', 2: "x\r\ny", 3: '6"1'}
+
+
+def test_a_row_of_empty_fields_is_counted_but_an_empty_line_is_not(spark, tmp_path):
+    rows = read_lines(spark, tmp_path, "\ufeffid\tat\tnote", "\t\t", "", "1\t\tx", "")
+    assert rows_of(rows) == {(None, None, None): 1, (1, None, "x"): 1}
+
+
+def test_files_with_different_headers_fail_the_read(spark, tmp_path):
+    (tmp_path / "1.tsv").write_text("a\tb\nx\ty")
+    (tmp_path / "2.tsv").write_text("b\ta\ny\tx")
+    with pytest.raises(PySparkException, match="Malformed record"):
+        read_text_extract(spark, str(tmp_path), schema(a=TEXT, b=TEXT)).collect()
 
 
 def test_nan_in_an_extract_is_null(spark, tmp_path):

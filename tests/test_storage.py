@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskframe.sources.monthly import MonthlyTable
+from riskframe.sources.files import Location
+from riskframe.sources.monthly import MonthlyTable, MonthlyText
 from riskframe.sources.schemas import INT, LONG, TEXT, schema
 from riskframe.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from riskframe.sources.upserts import UpsertTable, combine, keep_latest, keep_latest_set
 from riskframe.sources.versions import VersionedFolder
-from tests.builders import keyed, rows_of, table
+from tests.builders import keyed, rows_of, shuffled_rows, table
 
 NOTES = schema(ym=INT, note=TEXT)
 STATES = schema(k=INT, t=INT, v=TEXT)
@@ -130,6 +131,37 @@ def test_small_batches_are_folded_without_rewriting_the_full_copy(spark, tmp_pat
     assert keyed(counts.read(), "k", "n") == {**dict.fromkeys(range(100), 2), 7: 32}
 
 
+def test_a_read_after_a_small_batch_shuffles_only_the_changed_keys(spark, tmp_path):
+    layout = schema(k=INT, n=LONG)
+    counts = UpsertTable(spark, str(tmp_path), layout, combine(["k"], n=F.sum))
+    counts.replace(table(spark, layout, [(k, 1) for k in (None, *range(1000))]))
+    counts.upsert(table(spark, layout, [(None, 10), (7, 10), (-1, 10)]))
+    current = counts.read()
+    assert dict(current.collect()) == {**dict.fromkeys(range(1000), 1), None: 11, 7: 11, -1: 10}
+    assert shuffled_rows(current) <= 5
+
+
+def test_a_writer_lists_its_past_versions_only_once(spark, tmp_path, monkeypatch):
+    states = UpsertTable(spark, str(tmp_path), STATES, keep_latest(["k"]))
+    reader = UpsertTable(spark, str(tmp_path), STATES, keep_latest(["k"]))
+    states.upsert(table(spark, STATES, [(1, 1, "first")]), 0)
+    assert keyed(reader.read(), "k", "v") == {1: "first"}
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "names")
+        states.upsert(table(spark, STATES, [(1, 1, "second")]), 1)
+    assert keyed(reader.read(), "k", "v") == {1: "second"}
+
+
+def test_monthly_text_is_lossless_and_replaced_month_by_month(spark, tmp_path):
+    text = MonthlyText(spark, str(tmp_path), NOTES)
+    awkward = [(201901, note) for note in (None, "", "NA", ' "é"\t', "a\r\nb", "note")]
+    first = table(spark, NOTES, [*awkward, (201902, "b"), (201903, "c")])
+    text.replace(first, [201901, 201902, 201903])
+    text.replace(table(spark, NOTES, [(201902, "new")]), [201902, 201903])
+    assert rows_of(text.read()) == dict.fromkeys([*awkward, (201902, "new")], 1)
+    assert {path.read_text().split("\n")[0] for path in tmp_path.glob("*/*.csv")} == {"ym\tnote"}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     shared = shared_folder(spark).removeprefix("file:")
@@ -137,9 +169,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in file for file in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_only_a_shared_warehouse_will_do(spark):
+    def session(master, conf):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    local, remote = ({"spark.sql.warehouse.dir": d} for d in ("/house", "hdfs://localhost/house"))
+    assert shared_folder(session("local[2]", local)) == "/house/_scratch"
+    assert shared_folder(session("yarn", remote)) == "hdfs://localhost/house/_scratch"
+    assert shared_folder(session("yarn", local | {CHECKPOINT_SETTING: "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    named = SimpleNamespace(conf={CHECKPOINT_SETTING: "/shared"}, sparkContext=context)
-    assert shared_folder(named) == "/shared"
+        shared_folder(session("yarn", local))
