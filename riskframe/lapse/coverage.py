@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.dates import instant, year_month
 from riskframe.months import MonthRange, add_months, month_of
 from riskframe.operators.grouping import latest_per_key, present
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, matching
 from riskframe.rates import RateCard
 from riskframe.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 
@@ -61,6 +61,15 @@ def snapshot(changes: DataFrame, run_date: date) -> DataFrame:
     return current_covers(changes, before=run_date).select(stamp, "*")
 
 
+def covers_ever_held(changes: DataFrame, clients: DataFrame, run_date: date) -> DataFrame:
+    """The :func:`snapshot` of the covers that ever had the ``lifcnum`` of one of ``clients``.
+
+    A cover can pass from one client to another, so all its states are needed to tell whose it is.
+    """
+    states = cover_states(changes, before=run_date)
+    return snapshot(matching(states, matching(states, clients).select(*COVER_KEY)), run_date)
+
+
 def with_product_codes(covers: DataFrame, rates: RateCard) -> DataFrame:
     """Add each cover's ``productcode``, or null if the product index does not list it."""
     index = rates.product_index.withColumnRenamed("code", "crtable")

@@ -1,6 +1,7 @@
 """Predicting which policies in force will lapse within a year."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from riskframe.functions.dates import instant, month_number
 from riskframe.functions.values import flag, row_sum, total
 from riskframe.lapse.coverage import LAPSED, monthly_changes
+from riskframe.lapse.payments import payment_history
 from riskframe.lapse.persistency import lapse_outcomes
 from riskframe.lapse.riders import RIDER_COLUMNS, product_history
 from riskframe.models.forest import ModelSpec, RiskModel
-from riskframe.months import add_months, first_day
+from riskframe.months import MonthRange, add_months, first_day
 from riskframe.operators.joins import lookup
 from riskframe.session import run_concurrently
 from riskframe.sources.scratch import materialize
@@ -29,6 +31,7 @@ _TRACK_RECORD = (
     "lapsed_before",
 )
 _SELLER = ("agsale_pol_bad", "agent_mean_pol_bad", "agent_lapses_per_year")
+_PAYING = ("bills", "unpaid_bills", "late_bills", "max_days_late", "late_share", "collected_share")
 
 # Lapses are mostly chance. Deeper trees fitted that noise and did worse on the year after.
 LAPSE_MODEL = ModelSpec(
@@ -38,28 +41,37 @@ LAPSE_MODEL = ModelSpec(
     trees=100,
     max_depth=5,
 )
+PAYMENT_LAPSE_MODEL = replace(LAPSE_MODEL, numeric=(*LAPSE_MODEL.numeric, *_PAYING))
 
 
 def predict_lapses(
-    changes: DataFrame, policies: DataFrame, ym: int, spec: ModelSpec = LAPSE_MODEL
+    changes: DataFrame, policies: DataFrame, ym: int, bills: DataFrame | None = None
 ) -> DataFrame:
-    """Score the policies in force at the end of month ``ym``.
+    """Score the policies in force at the end of month ``ym``, by their premium ``bills`` too.
 
     The forest learns from the policies of one horizon earlier, whose outcomes were all known by
-    then. Nothing dated after ``ym`` affects a score.
+    then. Nothing dated after ``ym`` affects a score. Hardly any policy is more likely to lapse than
+    not, so ``prediction`` flags those whose risk is above the ``cutoff``: that year's lapse rate.
     """
-    earlier, current = store_examples(changes, policies, [add_months(ym, -HORIZON_MONTHS), ym])
+    spec = LAPSE_MODEL if bills is None else PAYMENT_LAPSE_MODEL
+    months = [add_months(ym, -HORIZON_MONTHS), ym]
+    earlier, current = store_examples(changes, policies, months, bills)
     scored = RiskModel.fit(earlier, spec).score(current)
-    return scored.select("policyid", "ym", "risk_pct", "prediction", "lapsed")
+    cutoff = F.lit(earlier.agg(F.avg(spec.label)).first()[0])
+    flagged = scored.withColumns({"cutoff": cutoff, "prediction": flag(F.col("risk_pct") > cutoff)})
+    return flagged.select("policyid", "ym", "risk_pct", "prediction", "lapsed", "cutoff")
 
 
 def store_examples(
-    changes: DataFrame, policies: DataFrame, months: Iterable[int]
+    changes: DataFrame, policies: DataFrame, months: Iterable[int], bills: DataFrame | None = None
 ) -> list[DataFrame]:
     """Compute and store the :func:`lapse_examples` of each of ``months``, side by side."""
 
     def store(ym: int) -> DataFrame:
-        return materialize(lapse_examples(changes, policies, ym), f"lapse-examples-{ym}")
+        examples = lapse_examples(changes, policies, ym)
+        if bills is not None:
+            examples = with_payment_behaviour(examples, bills, ym)
+        return materialize(examples, f"lapse-examples-{ym}")
 
     return run_concurrently(changes.sparkSession, [partial(store, ym) for ym in months])
 
@@ -89,6 +101,18 @@ def lapse_examples(changes: DataFrame, policies: DataFrame, ym: int) -> DataFram
     )
 
 
+def with_payment_behaviour(examples: DataFrame, bills: DataFrame, ym: int) -> DataFrame:
+    """Add how each policy had been paying by the end of month ``ym``; -1 if it had no bills."""
+    history = payment_history(bills, MonthRange(ym, ym)).withColumns(
+        {
+            "late_share": F.col("late_bills") / F.col("bills"),
+            "collected_share": F.try_divide("collected", "billed"),
+        }
+    )
+    paying = examples.join(history.select("policyid", *_PAYING), "policyid", "left")
+    return paying.fillna(-1, list(_PAYING))
+
+
 def _track_records(changes: DataFrame, ym: int) -> DataFrame:
     """Each policy's product history, summed up as seen from month ``ym``."""
     age = month_number(F.lit(ym)) - month_number("ym")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import total
-from riskframe.lapse.model import HORIZON_MONTHS, LAPSE_MODEL, store_examples
+from riskframe.lapse.model import HORIZON_MONTHS, LAPSE_MODEL, PAYMENT_LAPSE_MODEL, store_examples
 from riskframe.models import evaluation
-from riskframe.models.forest import ModelSpec, RiskModel
+from riskframe.models.forest import RiskModel
 from riskframe.months import add_months, parse_month
 from riskframe.operators.grouping import side_by_side
 from riskframe.plans.training import score_with_labels, train_and_reload
@@ -58,10 +58,13 @@ class RetentionRun:
             ),
         )
 
-    def write(self, changes: DataFrame, policies: DataFrame, ym: int, spec: ModelSpec) -> None:
+    def write(self, data: Extracts, ym: int, payments: bool) -> None:
         """Store all outputs for the policies in force at the end of month ``ym``."""
+        spec = PAYMENT_LAPSE_MODEL if payments else LAPSE_MODEL
+        bills = data.premium_payments if payments else None
         months = [add_months(ym, -back * HORIZON_MONTHS) for back in (2, 1, 0)]
-        two_years_ago, a_year_ago, today = store_examples(changes, policies, months)
+        examples = store_examples(data.coverages, data.policies, months, bills)
+        two_years_ago, a_year_ago, today = examples
 
         def predict() -> None:
             model = train_and_reload(a_year_ago, spec, f"{self.folder}/model")
@@ -80,12 +83,13 @@ class RetentionRun:
         store(rows, f"{self.folder}/{name}")
 
 
-def run_retention(
-    data: Extracts, ym: int, output: str, spec: ModelSpec = LAPSE_MODEL
-) -> RetentionRun:
-    """Score the book at the end of the closed month ``ym``; publish the run whole or not at all."""
+def run_retention(data: Extracts, ym: int, output: str, payments: bool = False) -> RetentionRun:
+    """Score the book at the end of the closed month ``ym``; publish the run whole or not at all.
+
+    With ``payments``, the forest also learns from how the premiums have been paid.
+    """
     ym = parse_month(ym)
     with VersionedFolder(data.spark, output).publish() as folder:
-        RetentionRun(data.spark, folder).write(data.coverages, data.policies, ym, spec)
+        RetentionRun(data.spark, folder).write(data, ym, payments)
     log.info("Published the retention run %s", folder)
     return RetentionRun.latest(data.spark, output)

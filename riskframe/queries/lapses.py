@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.lapse import persistency
 from riskframe.lapse.model import predict_lapses
 from riskframe.months import add_months
+from riskframe.plans.lapse import LapseStore
 from riskframe.plans.retention import run_retention
 from riskframe.queries.coverage import covers_before_sql
 from riskframe.queries.parameters import LAST_YEAR
@@ -116,6 +117,28 @@ WHERE cutoff <= '2021-07-01' GROUP BY issue_ym, duration
 """
 
 
+def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's late and unpaid bills over twelve months, as known at every month's end."""
+    store = LapseStore(spark, scratch_path(spark, "lapse"))
+    store.store_payments(Extracts(spark, data_dir).premium_payments, LAST_YEAR)
+    return store.payments.read()
+
+
+PAYMENT_HISTORY_SQL = """
+SELECT strftime(month, '%Y%m')::INT AS ym, policyid, count(*) AS bills,
+    count(*) FILTER (NOT paid) AS unpaid_bills, count(*) FILTER (delay > 0) AS late_bills,
+    greatest(max(delay), 0)::INT AS max_days_late, coalesce(sum(amount_due), 0) AS billed,
+    coalesce(sum(amount_paid) FILTER (paid), 0) AS collected
+FROM (
+    SELECT *, coalesce(paid_date::DATE <= last_day(month), false) AS paid,
+        if(paid, paid_date::DATE, last_day(month)) - due_date::DATE AS delay
+    FROM range(DATE '2020-07-01', DATE '2021-07-01', INTERVAL 1 MONTH) months(month)
+    JOIN premium_payments ON date_diff('month', due_date, month) BETWEEN 0 AND 11
+)
+WHERE policyid IS NOT NULL GROUP BY month, policyid
+"""
+
+
 def lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's risk of lapsing in the last year, as it could be predicted when that began.
 
@@ -125,6 +148,12 @@ def lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_lapses(data.coverages, data.policies, add_months(LAST_YEAR.start, -1))
 
 
+def payment_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction of ``lapse_model``, from a forest that also sees how premiums are paid."""
+    data, ym = Extracts(spark, data_dir), add_months(LAST_YEAR.start, -1)
+    return predict_lapses(data.coverages, data.policies, ym, data.premium_payments)
+
+
 def lapse_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, backtest and store the lapse forest, score today's book, and summarise the run."""
     output = scratch_path(spark, "retention")
