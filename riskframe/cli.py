@@ -10,21 +10,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.models.forest import read_spec
 from riskframe.models.validation import TimeSplit
 from riskframe.months import MonthRange, Period, first_day, parse_month
-from riskframe.plans import exports, features, retention, scoring, training
+from riskframe.plans import assessment, exports, features, retention, scoring, training
 from riskframe.plans.intake import Intake, LoadedExtracts
 from riskframe.plans.lapse import LapseStore
 from riskframe.queries.catalog import all_queries
 from riskframe.session import build_session
 from riskframe.sources.database import DatabaseTable
+from riskframe.sources.delimited import TEXT_SCHEMAS
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.schemas import EXTRACT_SCHEMAS
 from riskframe.sources.scratch import store
 from riskframe.streaming import coverage, underwriting
 from riskframe.streaming.live import LiveTable, read_feed
 from riskframe.underwriting.features import MODEL_TABLE
-from riskframe.underwriting.model import EARLY_CLAIM_MODEL
+from riskframe.underwriting.model import EARLY_CLAIM_MODEL, TARGETS, claim_model
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -39,12 +41,14 @@ STREAMS = {
     "client-labels": (underwriting.live_client_labels, "claims", ("policies",)),
 }
 
+FOREST_OPTIONS = ("trees", "max_depth", "max_fit_rows", "max_indicators")
+
 SUMMARY_ROWS = 500
 
 
 def load_extracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load tab-separated extracts into validated, typed tables."""
-    intake = Intake.for_delivery(spark, args.output, args.text)
+    intake = Intake.for_delivery(spark, args.output, args.text, args.unquoted)
     intake.load(args.text)
     return intake.report()
 
@@ -54,6 +58,13 @@ def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exports.export_extract(_extracts(spark, args), args.table, args.output).groupBy().count()
 
 
+def export_months(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export some months of a stored monthly output as tab-separated text."""
+    months = MonthRange(args.start, args.end)
+    text = exports.export_months(spark, args.store, args.table, months, args.output)
+    return exports.manifest([text]).orderBy("ym")
+
+
 def lapse_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the coverage snapshot, product info, monthly extracts and product history."""
     data, store = _extracts(spark, args), LapseStore(spark, args.output)
@@ -61,13 +72,22 @@ def lapse_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         source = DatabaseTable(**json.loads(args.database.read_text()))
     else:
         source = data.coverages
-    store.run(source, data.product_sheets, args.run_date, MonthRange(args.start, args.end))
+    months = MonthRange(args.start, args.end)
+    store.run(source, data.product_sheets, args.run_date, months, args.incremental)
     return store.manifest().orderBy("output_name", "ym")
 
 
+def payment_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each policy's late and unpaid bills as known at the end of each month."""
+    store, months = LapseStore(spark, args.output), MonthRange(args.start, args.end)
+    store.store_payments(_extracts(spark, args).premium_payments, months)
+    return store.payments.read(months).groupBy("ym").sum("bills", "unpaid_bills").orderBy("ym")
+
+
 def lapse_risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Retrain the lapse forest, backtest it and score every policy in force."""
-    return retention.run_retention(_extracts(spark, args), args.month, args.output).summary()
+    data = _extracts(spark, args)
+    return retention.run_retention(data, args.month, args.output, args.payments).summary()
 
 
 def agent_claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,25 +96,41 @@ def agent_claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored.read().groupBy("ym").sum("claims").orderBy("ym")
 
 
+def model_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the model table with all four labels, from the monthly jobs' stored outputs."""
+    data, lag = _extracts(spark, args), args.agent_lag
+    table = features.publish_model_table(data, *args.stored, args.output, lag)
+    return table.groupBy("ym").count().orderBy("ym")
+
+
 def underwriting_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the one-hot encoded model table as tab-separated text."""
-    data = _extracts(spark, args)
-    return features.run_features(data, args.run_date, args.output).column_counts()
+    table = _model_table(spark, args)
+    return features.run_features(table, args.output).column_counts()
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Retrain the early-claim forest and publish it with its features and reports."""
-    spec = replace(EARLY_CLAIM_MODEL, trees=args.trees, max_depth=args.max_depth)
-    data, split = _extracts(spark, args), TimeSplit(*args.split)
-    run = training.run_training(data, args.run_date, split, args.output, spec, args.folds)
-    return run.summary()
+    sizes = {name: getattr(args, name) for name in FOREST_OPTIONS}
+    spec, split = replace(claim_model(args.label), **sizes), TimeSplit(*args.split)
+    table = _model_table(spark, args)
+    return training.run_training(table, split, args.output, spec, args.folds).summary()
+
+
+def evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure the latest published model on a period, without fitting anything."""
+    model_path = training.ModelRun.latest(spark, args.model).model_path
+    period = Period(*args.period)
+    label = args.label or read_spec(spark, model_path).label
+    table = _model_table(spark, args, period)
+    reports = assessment.assess(model_path, table, period, label, args.output)
+    return reports.report("months").orderBy("ym")
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score and route new applications with the latest published model."""
     run = training.ModelRun.latest(spark, args.model)
-    from_start = Period(first_day(args.start), date.max)
-    table = features.build_model_table(_extracts(spark, args), args.run_date, only=from_start)
+    table = _model_table(spark, args, Period(first_day(args.start), date.max))
     routes = scoring.run_scoring(run, table, args.start, args.tolerated_rate, args.output)
     return routes.groupBy("ym", "route").count().orderBy("ym", "route")
 
@@ -131,37 +167,61 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         sub.add_argument("--output", required=True, help="folder for the results")
         if reads_extracts:
-            sub.add_argument("--data", required=True, help="folder of the Parquet extracts")
+            sub.add_argument("--data", help="folder of the Parquet extracts")
             sub.add_argument("--typed", help="output of load-extracts, to use in their place")
         if dated:
             sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
         return sub.add_argument
 
+    def feature_command(job: Job) -> Callable:
+        """Add a job that works on the model table, with the options that say where to get it."""
+        option, builds_only = command(job, dated=job is not model_table), job is model_table
+        stored = "outputs of lapse-features and agent-claims, to use in place of the coverage log"
+        option("--stored", nargs=2, required=builds_only, metavar=("LAPSE", "AGENTS"), help=stored)
+        option("--agent-lag", type=int, default=0, help="in months; score with that of training")
+        if not builds_only:
+            option("--features", help="output of model-table, to use without building anything")
+        return option
+
     option = command(load_extracts, reads_extracts=False)
     option("--text", required=True, help="folder of the <name>.tsv extracts")
+    option("--unquoted", nargs="+", default=(), choices=TEXT_SCHEMAS, help="those that never quote")
 
     option = command(export)
     option("table", choices=EXTRACT_SCHEMAS)
 
     command(agent_claims)
-    command(underwriting_features, dated=True)
-
-    option = command(lapse_features, dated=True)
-    option("--start", type=_month, required=True, help="first month, as yyyyMM")
-    option("--end", type=_month, required=True, help="last month, as yyyyMM")
-    option("--database", type=Path, help="JSON file that describes a database source of coverages")
+    feature_command(model_table)
+    feature_command(underwriting_features)
+
+    lapse_option = command(lapse_features, dated=True)
+    lapse_option("--database", type=Path, help="JSON file that describes a database of coverages")
+    lapse_option("--incremental", action="store_true", help="start from the last stored snapshot")
+    export_option = command(export_months, reads_extracts=False)
+    export_option("table", choices=exports.CONTROL_COLUMNS)
+    export_option("--store", required=True, help="output folder of the job that stored the table")
+    for option in (lapse_option, export_option, command(payment_history)):
+        option("--start", type=_month, required=True, help="first month, as yyyyMM")
+        option("--end", type=_month, required=True, help="last month, as yyyyMM")
 
     option = command(lapse_risk)
     option("--month", type=_month, required=True, help="the last closed month, as yyyyMM")
+    option("--payments", action="store_true", help="also learn from the premium payments")
 
-    option = command(train, dated=True)
+    option = feature_command(train)
     dates = ("TRAIN_START", "TEST_START", "TEST_END")
     option("--split", type=date.fromisoformat, nargs=3, required=True, metavar=dates)
-    option("--trees", type=int, default=EARLY_CLAIM_MODEL.trees)
-    option("--max-depth", type=int, default=EARLY_CLAIM_MODEL.max_depth)
+    option("--label", choices=TARGETS, default=EARLY_CLAIM_MODEL.label)
     option("--folds", type=int, default=10)
+    for name in FOREST_OPTIONS:
+        option(f"--{name.replace('_', '-')}", type=int, default=getattr(EARLY_CLAIM_MODEL, name))
 
-    option = command(score, dated=True)
+    option = feature_command(evaluate)
+    option("--model", required=True, help="output folder of the train command")
+    option("--period", type=date.fromisoformat, nargs=2, required=True, metavar=("START", "END"))
+    option("--label", choices=TARGETS, help="by default, the one that the model was trained for")
+
+    option = feature_command(score)
     option("--model", required=True, help="output folder of the train command")
     option("--start", type=_month, required=True, help="first month to score, as yyyyMM")
     option("--tolerated-rate", type=float, required=True, help="claim rate of express approvals")
@@ -192,11 +252,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _extracts(spark: SparkSession, args: argparse.Namespace) -> Extracts:
+    if not args.data:
+        raise SystemExit("This job needs --data, the folder of the Parquet extracts")
     if args.typed:
         return LoadedExtracts(spark, args.data, Intake.latest(spark, args.typed))
     return Extracts(spark, args.data)
 
 
+def _model_table(
+    spark: SparkSession, args: argparse.Namespace, only: Period | None = None
+) -> DataFrame:
+    if args.features:
+        return features.latest_model_table(spark, args.features)
+    as_of = features.stored_history(spark, *args.stored) if args.stored else args.run_date
+    return features.build_model_table(_extracts(spark, args), as_of, only, args.agent_lag)
+
+
 def _run_stream(live: LiveTable, args: argparse.Namespace) -> DataFrame:
     if args.every:
         live.follow(args.every).awaitTermination()

@@ -41,13 +41,6 @@ def row_sum(values: Iterable[ColumnOrName]) -> Column:
     return reduce(add, map(or_zero, values))
 
 
-def without_rounding_noise(value: Column, digits: int = 14) -> Column:
-    """Round to significant ``digits``, so that sums which are equal on paper compare as equal."""
-    scale = F.pow(10.0, digits - 1 - F.floor(F.log10(F.abs(value))))
-    scale_is_exact = (F.abs(value) > 1e-6) & (F.abs(value) < 10.0**digits)
-    return F.when(scale_is_exact, F.rint(value * scale) / scale).otherwise(value)
-
-
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, and 0 where the whole is 0."""
     return or_zero(F.try_divide(part, whole))

@@ -1,4 +1,8 @@
-"""One-hot encoding with a vocabulary that is fitted once and stored."""
+"""One-hot encoding with a vocabulary that is fitted once and stored.
+
+As a table, a vocabulary may have any size. To encode with it takes one column per category, so that
+step needs the whole list, and refuses one that is longer than the caller's ``max_indicators``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,13 +13,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.grouping import present
+from riskframe.operators.ordering import with_positions
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import INT, LONG, TEXT, schema
+from riskframe.sources.scratch import materialize
 
 VOCABULARY = schema(column_name=TEXT, category=TEXT, slot=INT, indicator=TEXT, row_count=LONG)
 
-# Every category becomes a column. More than this means that an id or free text was passed in.
-MAX_CATEGORIES = 10_000
+# More indicator columns than this usually mean that an id or free text was taken for a category.
+DEFAULT_MAX_INDICATORS = 10_000
 
 
 class Entry(NamedTuple):
@@ -36,29 +42,31 @@ class Vocabulary:
     entries: tuple[Entry, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Learn the categories of all ``columns`` in one pass. None is dropped, however rare."""
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], max_indicators: int = DEFAULT_MAX_INDICATORS
+    ) -> "Vocabulary":
+        """The :func:`vocabulary_table` of ``rows``, ready to encode with, in a single pass."""
         if not columns:
             return cls((), ())
-        counts = (
-            rows.select(*(F.col(name).cast("string") for name in columns))
-            .unpivot([], list(columns), "column_name", "category")
-            .where(present("category"))
-            .groupBy("column_name", "category")
-            .count()
-        )
+        counts = sorted(_fetch(_category_counts(rows, columns), max_indicators))
         entries = (
             Entry(name, category, slot, f"{name}_{slot}", count)
-            for name, found in groupby(sorted(_fetch(counts)), key=lambda row: row.column_name)
+            for name, found in groupby(counts, key=lambda row: row.column_name)
             for slot, (_, category, count) in enumerate(found)
         )
         return cls(tuple(columns), tuple(entries))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "Vocabulary":
-        """Read the vocabulary of ``columns`` that :meth:`save` stored."""
-        entries = sorted(Entry(*row) for row in _fetch(read_vocabulary(spark, path)))
-        return cls(tuple(columns), tuple(entries))
+    def load(
+        cls,
+        spark: SparkSession,
+        path: str,
+        columns: Sequence[str],
+        max_indicators: int = DEFAULT_MAX_INDICATORS,
+    ) -> "Vocabulary":
+        """Read the stored vocabulary of ``columns``."""
+        rows = _fetch(read_vocabulary(spark, path), max_indicators)
+        return cls(tuple(columns), tuple(sorted(Entry(*row) for row in rows)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the entries as a new table."""
@@ -96,13 +104,34 @@ class Vocabulary:
         return [entry for entry in self.entries if entry.column_name == column]
 
 
+def vocabulary_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The categories of all ``columns``, numbered across tasks. None is dropped, however rare."""
+    counts = materialize(_category_counts(rows, columns), "categories")
+    return (
+        with_positions(counts, ["category"], by=["column_name"])
+        .withColumn("slot", F.col("position").cast("int"))
+        .withColumn("indicator", F.concat_ws("_", "column_name", "slot"))
+        .select(*VOCABULARY.names)
+    )
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """A stored vocabulary as a table."""
     return spark.read.schema(VOCABULARY).parquet(path)
 
 
-def _fetch(categories: DataFrame) -> list[Row]:
-    rows = categories.take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories cannot be one-hot encoded")
+def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return (
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], list(columns), "column_name", "category")
+        .where(present("category"))
+        .groupBy("column_name", "category")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
+def _fetch(categories: DataFrame, max_indicators: int) -> list[Row]:
+    rows = categories.take(max_indicators + 1)
+    if len(rows) > max_indicators:
+        raise ValueError(f"Raise max_indicators to encode more than {max_indicators} categories")
     return rows

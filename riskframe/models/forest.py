@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import flag
-from riskframe.models.encoding import Vocabulary
-from riskframe.models.groves import Forest, grove_sizes, training_tasks
+from riskframe.models.encoding import DEFAULT_MAX_INDICATORS, Vocabulary
+from riskframe.models.groves import Forest, training_tasks
+from riskframe.operators.grouping import hash_sample
+from riskframe.session import run_concurrently
 from riskframe.sources.files import Location
 from riskframe.sources.literals import literal_table
 from riskframe.sources.schemas import DOUBLE, INT, TEXT, schema
@@ -22,7 +25,12 @@ IMPORTANCES = schema(importance_rank=INT, feature=TEXT, importance=DOUBLE)
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a forest predicts, from which columns, and how it is grown. ``key`` identifies a row."""
+    """What a forest predicts, from which columns, and how it is grown. ``key`` identifies a row.
+
+    Fitting takes many passes over cached rows, and trees of this depth learn nothing more beyond
+    some millions. Of a larger table, a sample of about ``max_fit_rows`` is therefore used, drawn by
+    a hash of the key. The vocabulary, all counts and all scores still cover every row.
+    """
 
     key: tuple[str, ...]
     label: str
@@ -32,6 +40,8 @@ class ModelSpec:
     min_leaf_rows: int = 5
     max_depth: int = 8
     seed: int = 7
+    max_fit_rows: int = 5_000_000
+    max_indicators: int = DEFAULT_MAX_INDICATORS
 
 
 def read_spec(spark: SparkSession, model_path: str) -> ModelSpec:
@@ -64,6 +74,12 @@ def nonzero_features(vectors: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def require_label(rows: DataFrame, label: str) -> None:
+    """Refuse a target that the table lacks."""
+    if label not in rows.columns:
+        raise ValueError(f"The table has no label {label!r}")
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """A fitted forest with the vocabulary and settings that it was fitted with."""
@@ -74,26 +90,24 @@ class RiskModel:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        spec: ModelSpec,
-        vocabulary: Vocabulary | None = None,
-        concurrent_fits: int = 1,
+        cls, rows: DataFrame, spec: ModelSpec, vocabulary: Vocabulary | None = None
     ) -> "RiskModel":
-        """Grow the forest on all ``rows``, and learn the vocabulary from them if none is given.
+        """Grow the forest on ``rows``, and learn the vocabulary from them if none is given.
 
         The rows are placed and sorted by key first. Bootstrap samples are drawn by position, so
-        this makes the forest the same for any input order, cluster size or recomputed partition.
-        ``concurrent_fits`` says how many fits share the cluster.
+        this makes the forest the same for any input order, cluster size or recomputed partition,
+        and whatever else is being fitted at the time.
         """
+        require_label(rows, spec.label)
         row_count = rows.count()
         if row_count == 0:
             raise ValueError("There are no rows to train on")
-        vocabulary = vocabulary or Vocabulary.fit(rows, spec.categorical)
+        vocabulary = vocabulary or Vocabulary.fit(rows, spec.categorical, spec.max_indicators)
 
-        tasks = training_tasks(row_count, concurrent_fits * len(grove_sizes(spec.trees)))
+        tasks = training_tasks(min(row_count, spec.max_fit_rows), spec.trees)
         examples = (
-            rows.repartition(tasks, *spec.key)
+            hash_sample(rows, spec.key, spec.max_fit_rows, row_count)
+            .repartition(tasks, *spec.key)
             .sortWithinPartitions(*spec.key)
             .transform(with_feature_vector, spec, vocabulary)
             .select(FEATURES, spec.label)
@@ -114,16 +128,24 @@ class RiskModel:
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """Read a model that :meth:`save` stored. Nothing else is needed to score with it."""
         spec = read_spec(spark, path)
-        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", spec.categorical)
-        forest = Forest.load(spark, f"{path}/forest")
+        steps = [
+            partial(
+                Vocabulary.load, spark, f"{path}/vocabulary", spec.categorical, spec.max_indicators
+            ),
+            partial(Forest.load, spark, f"{path}/forest"),
+        ]
+        vocabulary, forest = run_concurrently(spark, steps)
         if forest.tree_count != spec.trees:
             raise ValueError(f"{path} holds {forest.tree_count} of its {spec.trees} trees")
         return cls(spec, vocabulary, forest)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest, the vocabulary and the settings in a new folder."""
-        self.forest.save(spark, f"{path}/forest")
-        self.vocabulary.save(spark, f"{path}/vocabulary")
+        steps = [
+            partial(self.forest.save, spark, f"{path}/forest"),
+            partial(self.vocabulary.save, spark, f"{path}/vocabulary"),
+        ]
+        run_concurrently(spark, steps)
         Location(spark, f"{path}/spec.json").write_text(json.dumps(asdict(self.spec), indent=2))
 
     @property

@@ -43,13 +43,13 @@ def grove_sizes(trees: int) -> list[int]:
     return [(trees + number) // groves for number in range(groves)]
 
 
-def training_tasks(row_count: int, groves: int) -> int:
-    """How many tasks share one grove, if ``groves`` of them are to be grown in all.
+def training_tasks(row_count: int, trees: int) -> int:
+    """How many tasks share each grove. This shapes the forest, so the cluster has no say in it.
 
     Each task sends a histogram per open tree node however few rows it has, so the best number
     grows with the square root of the rows. What a task caches limits how large it may be.
     """
-    fastest = sqrt(row_count / _TASK_OVERHEAD_IN_ROWS) / groves
+    fastest = sqrt(row_count / _TASK_OVERHEAD_IN_ROWS) / len(grove_sizes(trees))
     return ceil(max(fastest, row_count / _MOST_ROWS_PER_TASK, 1))
 
 

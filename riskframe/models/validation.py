@@ -49,6 +49,11 @@ class TimeSplit:
         """The time after training."""
         return Period(self.test_start, self.test_end)
 
+    @property
+    def period(self) -> Period:
+        """Both periods together."""
+        return Period(self.train_start, self.test_end)
+
     def train(self, rows: DataFrame) -> DataFrame:
         """The rows of the training period."""
         return rows.where(self.in_training)
@@ -59,7 +64,7 @@ class TimeSplit:
 
     def both(self, rows: DataFrame) -> DataFrame:
         """The rows of either period, with ``split`` set to "train" or "test"."""
-        kept = rows.where(Period(self.train_start, self.test_end).contains(self.column))
+        kept = rows.where(self.period.contains(self.column))
         return kept.withColumn("split", F.when(self.in_training, "train").otherwise("test"))
 
 
@@ -76,7 +81,8 @@ def cross_validate(rows: DataFrame, spec: ModelSpec, folds: int = 10) -> DataFra
         fold: (assigned.where(F.col("fold") != fold), assigned.where(F.col("fold") == fold))
         for fold in range(folds)
     }
-    scored = _held_out_scores(trials, "fold", spec, Vocabulary.fit(assigned, spec.categorical))
+    vocabulary = Vocabulary.fit(assigned, spec.categorical, spec.max_indicators)
+    scored = _held_out_scores(trials, "fold", spec, vocabulary)
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     return (
         scored.groupBy("fold")
@@ -128,12 +134,11 @@ def _held_out_scores(
     def run(trial: int, train: DataFrame, held_out: DataFrame) -> DataFrame:
         if sizes[trial] == 0 or held_out.isEmpty():
             return literal_table(spark, [], layout)
-        model = RiskModel.fit(train, spec, vocabulary, len(trials))
+        model = RiskModel.fit(train, spec, vocabulary)
         stamps = {trial_column: F.lit(trial), "train_rows": F.lit(sizes[trial])}
         return materialize(model.score(held_out).withColumns(stamps).to(layout), "held-out")
 
-    groves = len(grove_sizes(spec.trees))
-    tasks_per_grove = training_tasks(max(sizes.values()), len(trials) * groves)
-    at_once = fits_at_once(spark, groves * tasks_per_grove)
+    tasks_per_grove = training_tasks(min(max(sizes.values()), spec.max_fit_rows), spec.trees)
+    at_once = fits_at_once(spark, len(grove_sizes(spec.trees)) * tasks_per_grove)
     steps = [partial(run, trial, *sides) for trial, sides in trials.items()]
     return stack(run_concurrently(spark, steps, at_once))

@@ -26,6 +26,11 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def hash_sample(rows: DataFrame, key: Sequence[str], size: int, row_count: int) -> DataFrame:
+    """About ``size`` of the ``row_count`` rows, or all. The same keys are drawn in every run."""
+    return rows.where(F.pmod(F.xxhash64(*key), max(row_count, 1)) < size)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's row with the greatest ``order``, nulls being least. Null is a key too.
 

@@ -1,15 +1,17 @@
 """The underwriting feature jobs: agents' monthly claim counts, and the encoded model table."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.models.encoding import Vocabulary
+from riskframe.models.encoding import DEFAULT_MAX_INDICATORS, Vocabulary
 from riskframe.months import Period
 from riskframe.operators.grouping import present
+from riskframe.plans.lapse import LapseStore
 from riskframe.session import run_concurrently
 from riskframe.sources.delimited import read_delimited, write_delimited
 from riskframe.sources.extracts import Extracts
@@ -21,7 +23,7 @@ from riskframe.underwriting.agents import claims_by_agent_month
 from riskframe.underwriting.applications import current_applications
 from riskframe.underwriting.audits import non_null_counts
 from riskframe.underwriting.claims import labeled_claims
-from riskframe.underwriting.features import MODEL_TABLE, model_table
+from riskframe.underwriting.features import LABELED_TABLE, MODEL_TABLE, StoredHistory, model_table
 from riskframe.underwriting.model import CATEGORICAL_FEATURES
 
 log = logging.getLogger(__name__)
@@ -34,29 +36,71 @@ def months_in(rows: DataFrame) -> list[int]:
     return sorted(row.ym for row in rows.where(present("ym")).select("ym").distinct().collect())
 
 
+def agent_claims_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    """The agents' monthly claim counts under ``folder``."""
+    return MonthlyTable(spark, f"{folder}/agent_monthly_claims", AGENT_MONTHLY_CLAIMS)
+
+
 def store_agent_claims(data: Extracts, folder: str) -> MonthlyTable:
     """Store each agent's claim count for every month in which there were applications."""
-    table = MonthlyTable(data.spark, f"{folder}/agent_monthly_claims", AGENT_MONTHLY_CLAIMS)
+    table = agent_claims_table(data.spark, folder)
     counts = claims_by_agent_month(labeled_claims(data.claims, data.policies))
     table.replace(counts, months_in(current_applications(data)))
     return table
 
 
-def build_model_table(data: Extracts, run_date: date, only: Period | None = None) -> DataFrame:
+def stored_history(spark: SparkSession, lapse_folder: str, agent_folder: str) -> StoredHistory:
+    """The newest snapshot that the lapse run stored, and all the stored agent months."""
+    snapshots = LapseStore(spark, lapse_folder).snapshots
+    if not snapshots.months():
+        raise FileNotFoundError(f"No coverage snapshot is stored in {lapse_folder}")
+    agent_claims = agent_claims_table(spark, agent_folder)
+    if not agent_claims.months():
+        log.warning("No agent months are stored in %s, so all agents count 0 claims", agent_folder)
+    return StoredHistory(snapshots.read_latest(), agent_claims.read())
+
+
+def build_model_table(
+    data: Extracts,
+    as_of: date | StoredHistory,
+    only: Period | None = None,
+    agent_lag_months: int = 0,
+) -> DataFrame:
     """Compute the model table once, for a job that reads it more than once."""
-    return materialize(model_table(data, run_date, only), "model-table")
+    return materialize(model_table(data, as_of, only, agent_lag_months), "model-table")
+
+
+def publish_model_table(
+    data: Extracts, lapse_folder: str, agent_folder: str, output: str, agent_lag_months: int = 0
+) -> DataFrame:
+    """Build the model table with all four labels from the monthly jobs' outputs, and publish it.
+
+    It takes the place of the previous one under ``output``. The coverage log is not read.
+    """
+    history = stored_history(data.spark, lapse_folder, agent_folder)
+    table = model_table(data, history, agent_lag_months=agent_lag_months)
+    with VersionedFolder(data.spark, output).publish() as version:
+        table.to(LABELED_TABLE).write.parquet(version)
+    log.info("Published the model table %s", version)
+    return latest_model_table(data.spark, output)
+
+
+def latest_model_table(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`publish_model_table` published last."""
+    return spark.read.schema(LABELED_TABLE).parquet(VersionedFolder(spark, output).latest())
 
 
+@dataclass(frozen=True)
 class FeatureTable:
     """The one-hot encoded model table as tab-separated text, with the vocabulary that types it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
+    spark: SparkSession
+    folder: str
+    max_indicators: int = DEFAULT_MAX_INDICATORS
 
     def write(self, table: DataFrame) -> None:
         """Encode the model table with all its categories, and store it with a report."""
-        vocabulary = Vocabulary.fit(table, CATEGORICAL_FEATURES)
+        vocabulary = Vocabulary.fit(table, CATEGORICAL_FEATURES, self.max_indicators)
         encoded = vocabulary.encode(table.to(MODEL_TABLE))
         run_concurrently(
             self.spark,
@@ -71,7 +115,8 @@ class FeatureTable:
     @cached_property
     def vocabulary(self) -> Vocabulary:
         """The categories behind the indicator columns."""
-        return Vocabulary.load(self.spark, f"{self.folder}/vocabulary", CATEGORICAL_FEATURES)
+        path = f"{self.folder}/vocabulary"
+        return Vocabulary.load(self.spark, path, CATEGORICAL_FEATURES, self.max_indicators)
 
     def read(self) -> DataFrame:
         """The stored rows with their types."""
@@ -85,11 +130,11 @@ class FeatureTable:
         return self.spark.read.parquet(f"{self.folder}/column_counts")
 
 
-def run_features(data: Extracts, run_date: date, folder: str) -> FeatureTable:
-    """Build the feature table from the raw tables, and publish it in place of the previous one."""
-    with VersionedFolder(data.spark, folder).publish() as version:
-        FeatureTable(data.spark, version).write(build_model_table(data, run_date))
-    return latest_features(data.spark, folder)
+def run_features(table: DataFrame, folder: str) -> FeatureTable:
+    """Encode a stored model table, and publish the result in place of the previous one."""
+    with VersionedFolder(table.sparkSession, folder).publish() as version:
+        FeatureTable(table.sparkSession, version).write(table)
+    return FeatureTable(table.sparkSession, version)
 
 
 def latest_features(spark: SparkSession, folder: str) -> FeatureTable:

@@ -10,7 +10,7 @@ from riskframe.operators.grouping import present
 from riskframe.queries.applications import APPLICATIONS_SQL
 from riskframe.queries.claims import CLAIM_TIMING_SQL
 from riskframe.queries.features import CLEAN_FEATURES_SQL, NUMERIC_VALUES_SQL, SPLIT_FEATURES_SQL
-from riskframe.queries.parameters import FIRST_NEW_MONTH, RUN_DATE, SPLIT
+from riskframe.queries.parameters import FIRST_NEW_MONTH, RUN_DATE, SINCE_TRAINING, SPLIT
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize
 from riskframe.underwriting.applications import APPLICATION_KEY
@@ -153,7 +153,8 @@ FROM fenced GROUP BY band, label1, q
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature has shifted from the training period to the new applications."""
     trained_on, is_new = SPLIT.in_training, F.col("ym") >= FIRST_NEW_MONTH
-    table = model_table(Extracts(spark, data_dir), RUN_DATE).where(trained_on | is_new)
+    table = model_table(Extracts(spark, data_dir), RUN_DATE, only=SINCE_TRAINING)
+    table = table.where(trained_on | is_new)
     values = numeric_feature_values(table.withColumn("trained_on", trained_on), "trained_on")
     return population_stability(values, is_baseline=F.col("trained_on"))
 

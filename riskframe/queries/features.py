@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import flag, row_sum
-from riskframe.models.encoding import Vocabulary, read_vocabulary
+from riskframe.models.encoding import Vocabulary, read_vocabulary, vocabulary_table
 from riskframe.models.forest import FEATURES, nonzero_features, with_feature_vector
 from riskframe.models.validation import with_folds
-from riskframe.plans.features import build_model_table, run_features
+from riskframe.plans import features as jobs
+from riskframe.plans.lapse import LapseStore
 from riskframe.queries import applications, history, products
 from riskframe.queries.claims import CLIENT_LABELS_SQL
-from riskframe.queries.parameters import RUN_DATE, SPLIT
+from riskframe.queries.parameters import AGENT_LAG_MONTHS, RUN_DATE, SPLIT, STORED_RUN_DATES
+from riskframe.session import run_concurrently
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, scratch_path
 from riskframe.underwriting.applications import APPLICATION_KEY
-from riskframe.underwriting.features import MODEL_TABLE, model_population, model_table
+from riskframe.underwriting.features import (
+    LABELED_TABLE,
+    MODEL_TABLE,
+    model_population,
+    model_table,
+)
 from riskframe.underwriting.model import CATEGORICAL_FEATURES, EARLY_CLAIM_MODEL, NUMERIC_FEATURES
 
 
@@ -63,12 +70,41 @@ SELECT * FROM (
 """
 
 
+def features_from_stored_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table with all four labels, from stored snapshots and last month's agent claims."""
+    data = Extracts(spark, data_dir)
+    lapse, agents, output = (scratch_path(spark, name) for name in ("lapse", "agents", "table"))
+
+    def store_snapshots() -> None:
+        for run_date in STORED_RUN_DATES:
+            LapseStore(spark, lapse).store_snapshot(data.coverages, run_date)
+
+    run_concurrently(spark, [store_snapshots, lambda: jobs.store_agent_claims(data, agents)])
+    return jobs.publish_model_table(data, lapse, agents, output, AGENT_LAG_MONTHS)
+
+
+FEATURES_FROM_STORED_OUTPUTS_SQL = f"""
+SELECT {", ".join(LABELED_TABLE.names)} FROM (
+    SELECT clean.* REPLACE (
+            coalesce(prev_pol_bad, 0) AS agsale_pol_bad, coalesce(claims, 0) AS agsale_risk_score),
+        coalesce(label2, 0) AS label2, coalesce(label3, 0) AS label3, coalesce(label4, 0) AS label4
+    FROM ({CLEAN_FEATURES_SQL.replace(str(RUN_DATE), str(max(STORED_RUN_DATES)))}) clean
+    JOIN ({applications.APPLICATION_SPINE_SQL}) spine USING (proposal_num, life_seq)
+    JOIN ({history.LAGGED_AGENT_FEATURES_SQL}) USING (proposal_num, life_seq)
+    LEFT JOIN ({CLIENT_LABELS_SQL}) USING (client_code)
+    LEFT JOIN ({history.AGENT_MONTHLY_CLAIMS_SQL}) kept ON kept.agent_code = spine.agent_code
+        AND kept.ym = strftime(clean.proposal_date - INTERVAL 1 MONTH, '%Y%m')::INT
+)
+"""
+
+
 def underwriting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the one-hot encoded model table as text, and read it back.
 
     For a fixed set of columns, each group of indicators is shown as the name of the one that is 1.
     """
-    stored = run_features(Extracts(spark, data_dir), RUN_DATE, scratch_path(spark, "features"))
+    table = jobs.build_model_table(Extracts(spark, data_dir), RUN_DATE)
+    stored = jobs.run_features(table, scratch_path(spark, "features"))
     vocabulary = stored.vocabulary
     return stored.read().withColumns(vocabulary.hot_indicators()).drop(*vocabulary.indicators)
 
@@ -86,7 +122,7 @@ FROM ({CLEAN_FEATURES_SQL})
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications of the training period and of the later test period."""
-    both = SPLIT.both(model_population(Extracts(spark, data_dir)))
+    both = SPLIT.both(model_population(Extracts(spark, data_dir), only=SPLIT.period))
     return both.select(*APPLICATION_KEY, "proposal_date", "label1", "split")
 
 
@@ -124,7 +160,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save_vocabulary(table: DataFrame) -> str:
     path = scratch_path(table.sparkSession, "vocabulary")
-    Vocabulary.fit(SPLIT.train(table), CATEGORICAL_FEATURES).save(table.sparkSession, path)
+    vocabulary_table(SPLIT.train(table), CATEGORICAL_FEATURES).write.parquet(path)
     return path
 
 
@@ -176,7 +212,7 @@ GROUP BY proposal_num, life_seq
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the named feature vector of every training and test row; list its non-zero values."""
-    table = build_model_table(Extracts(spark, data_dir), RUN_DATE)
+    table = jobs.build_model_table(Extracts(spark, data_dir), RUN_DATE, only=SPLIT.period)
     vocabulary = Vocabulary.fit(SPLIT.train(table), CATEGORICAL_FEATURES)
     vectors = with_feature_vector(SPLIT.both(table), EARLY_CLAIM_MODEL, vocabulary)
     stored = materialize(vectors.select(*APPLICATION_KEY, "label1", "split", FEATURES), "vectors")

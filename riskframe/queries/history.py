@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.lapse.coverage import snapshot
+from riskframe.lapse.coverage import covers_ever_held
 from riskframe.operators.joins import lookup
 from riskframe.plans.features import store_agent_claims
 from riskframe.queries.applications import APPLICATION_SPINE_SQL, APPLICATIONS_SQL
@@ -106,7 +106,7 @@ LEFT JOIN ({_LAST_POLICIES_SQL}) p ON p.agent_code = a.agent_code AND issue_mont
 def occupation_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early medical claims made in earlier months by people of each applicant's occupation."""
     data = Extracts(spark, data_dir)
-    occupations = history.client_occupations(data.client_occupations)
+    occupations = materialize(history.client_occupations(data.client_occupations), "occupations")
     labeled = labeled_claims(data.claims, data.policies)
     columns = (*APPLICATION_KEY, "ym", "cleaned_occpcode")
     employed, claims = materialize_all(
@@ -141,11 +141,12 @@ def product_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
         spine = products.store_with_basics(current_applications(data), data.components, "ym")
         covers = products.life_covers(spine, data.components, RateCard(data.product_sheets))
         asked = baskets.with_basket(spine, covers)
-        return materialize(asked.select(*columns, "basket_key"), "baskets")
+        return materialize(asked.select(*columns, "basket_length", "basket_key"), "baskets")
 
     def claimed() -> DataFrame:
-        labeled = labeled_claims(data.claims, data.policies)
-        holdings = snapshot(data.coverages, RUN_DATE)
+        labeled = labeled_claims(data.claims, data.policies).where("label1 = 1")
+        labeled = materialize(labeled.select("la_num", "ym", "label1"), "claims")
+        holdings = covers_ever_held(data.coverages, history.early_claimants(labeled), RUN_DATE)
         return materialize(history.claims_by_basket(labeled, holdings), "basket-claims")
 
     scored = history.with_product_risk(*run_concurrently(spark, [asked_for, claimed]))

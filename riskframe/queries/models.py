@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from riskframe.models import evaluation, monitoring, validation
 from riskframe.models.forest import RiskModel
+from riskframe.months import Period
 from riskframe.operators.statistics import describe
-from riskframe.plans import scoring, training
+from riskframe.plans import assessment, scoring, training
 from riskframe.plans.features import build_model_table
-from riskframe.queries import parameters
-from riskframe.queries.parameters import FIRST_NEW_MONTH, FIRST_YEAR_SPLIT, RUN_DATE, SPLIT
+from riskframe.queries import features, parameters
+from riskframe.queries.parameters import (
+    FIRST_NEW_MONTH,
+    FIRST_YEAR_SPLIT,
+    RUN_DATE,
+    SINCE_TRAINING,
+    SPLIT,
+)
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize, scratch_path
 from riskframe.underwriting.applications import APPLICATION_KEY
@@ -20,8 +27,8 @@ from riskframe.underwriting.model import (
 )
 
 
-def _model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_model_table(Extracts(spark, data_dir), RUN_DATE)
+def _model_table(spark: SparkSession, data_dir: str, period: Period = SPLIT.period) -> DataFrame:
+    return build_model_table(Extracts(spark, data_dir), RUN_DATE, only=period)
 
 
 def stored_model(table: DataFrame) -> RiskModel:
@@ -32,7 +39,7 @@ def stored_model(table: DataFrame) -> RiskModel:
 
 def _deciles(test_scores: DataFrame) -> DataFrame:
     ranked = evaluation.with_deciles(test_scores, "risk_pct", APPLICATION_KEY)
-    return evaluation.decile_report(materialize(ranked, "scores-by-decile"), "label1")
+    return evaluation.decile_report(ranked, "label1")
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the applications after the test period with the stored model; store them by month."""
-    table, folder = _model_table(spark, data_dir), scratch_path(spark, "scoring")
+    table, folder = _model_table(spark, data_dir, SINCE_TRAINING), scratch_path(spark, "scoring")
     return scoring.store_scores(stored_model(table), table, FIRST_NEW_MONTH, folder)
 
 
@@ -83,13 +90,14 @@ def score_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to the forest."""
-    train = SPLIT.train(_model_table(spark, data_dir))
+    train = _model_table(spark, data_dir, SPLIT.train_period)
     return RiskModel.fit(train, EARLY_CLAIM_MODEL).importances(spark)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's accuracy and F1 in each of ten stratified folds of the training period."""
-    return validation.cross_validate(SPLIT.train(_model_table(spark, data_dir)), EARLY_CLAIM_MODEL)
+    train = _model_table(spark, data_dir, SPLIT.train_period)
+    return validation.cross_validate(train, EARLY_CLAIM_MODEL)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +108,14 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_year_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test scores of a forest for medical claims within twelve months, on a later split."""
-    table = _model_table(spark, data_dir)
+    table = _model_table(spark, data_dir, FIRST_YEAR_SPLIT.period)
     model = RiskModel.fit(FIRST_YEAR_SPLIT.train(table), FIRST_YEAR_CLAIM_MODEL)
     return training.score_with_labels(model, FIRST_YEAR_SPLIT.test(table)).drop("nonrisk_pct")
 
 
 def express_approval_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """New applications routed to express approval or review, by a cut-off from the test deciles."""
-    table, folder = _model_table(spark, data_dir), scratch_path(spark, "scoring")
+    table, folder = _model_table(spark, data_dir, SINCE_TRAINING), scratch_path(spark, "scoring")
     model = stored_model(table)
     report = materialize(_deciles(training.score_with_labels(model, SPLIT.test(table))), "deciles")
     scores = scoring.store_scores(model, table, FIRST_NEW_MONTH, folder)
@@ -116,5 +124,21 @@ def express_approval_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underwriting_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the whole run, from raw tables to a published model with its reports, and summarise it."""
-    output = scratch_path(spark, "model-run")
-    return training.run_training(Extracts(spark, data_dir), RUN_DATE, SPLIT, output).summary()
+    table = build_model_table(Extracts(spark, data_dir), RUN_DATE)
+    return training.run_training(table, SPLIT, scratch_path(spark, "model-run")).summary()
+
+
+def train_from_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of a forest for another label, trained from the stored model table alone."""
+    table = features.features_from_stored_outputs(spark, data_dir)
+    path = scratch_path(spark, "model")
+    return training.train_and_test(table, parameters.OTHER_LABEL, SPLIT, path)
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored forest does, month by month, on a later year and another label."""
+    later, path = parameters.EVALUATION_PERIOD, scratch_path(spark, "model")
+    table = _model_table(spark, data_dir, Period(SPLIT.train_start, later.end))
+    RiskModel.fit(SPLIT.train(table), EARLY_CLAIM_MODEL).save(spark, path)
+    output = scratch_path(spark, "assessment")
+    return assessment.assess(path, table, later, parameters.OTHER_LABEL, output).report("months")

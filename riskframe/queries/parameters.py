@@ -1,9 +1,9 @@
 """The dates and thresholds that the ready-made queries run with."""
 
-from datetime import date
+from datetime import date, datetime
 
 from riskframe.models.validation import TimeSplit
-from riskframe.months import MonthRange
+from riskframe.months import MonthRange, Period
 
 RUN_DATE = date(2021, 7, 1)
 HISTORY_MONTHS = MonthRange(201201, 202106)
@@ -25,5 +25,11 @@ SPLIT = TimeSplit(date(2017, 1, 1), date(2019, 1, 1), date(2019, 6, 1))
 FIRST_YEAR_SPLIT = TimeSplit(date(2017, 1, 1), date(2020, 1, 1), date(2020, 6, 1))
 BACKTEST_MONTHS = MonthRange(201901, 201905)
 FIRST_NEW_MONTH = 201906
+SINCE_TRAINING = Period(SPLIT.train_start, datetime.max)
+
+STORED_RUN_DATES = (date(2019, 6, 1), date(2020, 6, 1))
+AGENT_LAG_MONTHS = 1
+OTHER_LABEL = "label2"
+EVALUATION_PERIOD = Period(date(2019, 6, 1), date(2020, 6, 1))
 
 TOLERATED_CLAIM_RATE = 0.08

@@ -1,19 +1,15 @@
 """Baskets: the combination of cover codes that an application asks for or a client holds.
 
 Covers are counted by code first, so what is gathered for one holder is bounded by the product
-catalogue, even for an employer with millions of covers. Baskets are matched on ``basket_key``. It
-is the spelled-out ``basket``, except that it gives the count of a code with very many repeats, so
-that it stays short.
+catalogue, even for an employer with millions of covers. A basket is only spelled out where its text
+is asked for, or where its length shows that it could equal another.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.grouping import present
-
-# A code that is held more often than this stands in a basket's key once, with its count.
-MOST_SPELLED_REPEATS = 1000
-_COUNT_MARK = "\0"
+from riskframe.operators.joins import lookup
 
 
 def basket_columns() -> list[Column]:
@@ -22,22 +18,26 @@ def basket_columns() -> list[Column]:
     Repartition by holder first. The counts are already as few as they get, and lists that were
     begun before the shuffle would hold one entry each.
     """
-    code, covers = F.col("component_code"), F.col("covers")
-    repeated = F.concat(F.repeat(F.concat(code, F.lit(",")), (covers - 1).cast("int")), code)
-    counted = F.concat(code, F.lit(_COUNT_MARK), covers.cast("string"))
-    compact = F.when(covers <= MOST_SPELLED_REPEATS, repeated).otherwise(counted)
-
-    def joined(text: Column) -> Column:
-        by_code = F.sort_array(F.collect_list(F.struct(code, text.alias("text"))))
-        return F.array_join(by_code["text"], ",")
-
+    counts = F.sort_array(F.collect_list(F.struct("component_code", "covers")))
+    length = F.sum(F.col("covers") * (F.octet_length("component_code") + 1)) - 1
     return [
-        joined(repeated).alias("basket"),
-        joined(compact).alias("basket_key"),
-        F.sum(covers).alias("cover_count"),
+        counts.alias("basket_counts"),
+        length.alias("basket_length"),
+        _spelled(counts).alias("basket"),
+        _key(counts).alias("basket_key"),
+        F.sum("covers").alias("cover_count"),
     ]
 
 
+def with_comparable_keys(held: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``held`` whose basket is as long as one in ``asked``, with its ``basket_key``."""
+    lengths = asked.groupBy("basket_length").agg(F.count("*").alias("askers"))
+    # A key that depends on both sides cannot be computed before the join has dropped a row.
+    key = F.when(F.col("askers") > 0, _key(F.col("basket_counts")))
+    comparable = lookup(held, lengths, "basket_length", "inner").withColumn("basket_key", key)
+    return comparable.drop("askers", "basket_length", "basket_counts")
+
+
 def baskets(covers: DataFrame, holder: str) -> DataFrame:
     """One row per ``holder``, with its covers' codes sorted and comma-joined, repeats kept."""
     counts = covers.groupBy(holder, "component_code").agg(F.count("*").alias("covers"))
@@ -70,3 +70,16 @@ def frequent_baskets(holders: DataFrame, min_share: float = 0.01) -> DataFrame:
         .select(F.inline("commonest").alias("basket", "applications"), "all_applications")
         .where(F.col("applications") >= 0.95 * min_share * F.col("all_applications"))
     )
+
+
+def _spelled(counts: Column) -> Column:
+    def run(entry: Column) -> Column:
+        code, others = entry["component_code"], (entry["covers"] - 1).cast("int")
+        return F.concat(F.repeat(F.concat(code, F.lit(",")), others), code)
+
+    return F.array_join(F.transform(counts, run), ",")
+
+
+def _key(counts: Column) -> Column:
+    """The SHA-256 of the basket's text: equal exactly where the texts are, at every size."""
+    return F.sha2(_spelled(counts), 256)

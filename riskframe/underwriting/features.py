@@ -1,12 +1,14 @@
 """The model table: all features and the label of every application, without missing values."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.values import collapse_placeholders, flag, or_zero
-from riskframe.lapse.coverage import snapshot
+from riskframe.lapse.coverage import covers_ever_held
 from riskframe.months import Period
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup, matching
@@ -18,6 +20,7 @@ from riskframe.sources.scratch import materialize
 from riskframe.underwriting import agents, applications, history, products
 from riskframe.underwriting.claims import (
     CLAIM_FLAGS,
+    LABELS,
     labeled_claims,
     labels_by_client,
     with_client_labels,
@@ -57,8 +60,15 @@ MODEL_TABLE = schema(
     job_historical_riskscore=LONG,
 )
 
+# The model table as it is stored: with all four labels, so that any can be the target.
+_LABEL_AT = MODEL_TABLE.names.index("label1")
+LABELED_TABLE = StructType(
+    [*MODEL_TABLE[:_LABEL_AT], *schema(**dict.fromkeys(LABELS, INT)), *MODEL_TABLE[_LABEL_AT + 1 :]]
+)
+
 # Carried beside the model table's columns, for reports and for other targets.
-CONTEXT_COLUMNS = ("la_info_id", "agent_code", "label12")
+OTHER_LABELS = (*LABELS[1:], "label12")
+CONTEXT_COLUMNS = ("la_info_id", "agent_code", *OTHER_LABELS)
 
 # Marital status codes that mean it was not recorded.
 UNKNOWN_MARITAL_STATUS = ("", " ", "U", "DD")
@@ -77,9 +87,22 @@ ZERO_FILLED = (
 FILLED = (*ZERO_FILLED, "married_status", "uw_decision", "l12m_smoked")
 
 
-def model_table(data: Extracts, run_date: date, only: Period | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class StoredHistory:
+    """What the monthly jobs have already worked out: a coverage snapshot and the agents' claims."""
+
+    snapshot: DataFrame
+    agent_claims: DataFrame
+
+
+def model_table(
+    data: Extracts,
+    as_of: date | StoredHistory,
+    only: Period | None = None,
+    agent_lag_months: int = 0,
+) -> DataFrame:
     """The cleaned :func:`raw_features`: the columns of ``MODEL_TABLE`` and ``CONTEXT_COLUMNS``."""
-    return clean(raw_features(data, run_date, only))
+    return clean(raw_features(data, as_of, only, agent_lag_months))
 
 
 def model_population(data: Extracts, only: Period | None = None) -> DataFrame:
@@ -107,16 +130,23 @@ def core_features(data: Extracts, only: Period | None = None) -> DataFrame:
 
 
 def raw_features(
-    data: Extracts, run_date: date, only: Period | None = None, agent_lag_months: int = 0
+    data: Extracts,
+    as_of: date | StoredHistory,
+    only: Period | None = None,
+    agent_lag_months: int = 0,
 ) -> DataFrame:
     """All features of every application with a usable birth date, before any is filled in.
 
-    Claimants' baskets are those of the coverage snapshot of ``run_date``. With ``only``, just the
-    applications proposed in that period are described, from the same full history as ever.
+    Claimants' baskets and agents' claim counts are read from a :class:`StoredHistory`. If ``as_of``
+    is a run date instead, they are worked out from the raw tables. With ``only``, just the
+    applications proposed in that period are described, from the same full history as ever. The
+    agent's figures are those of ``agent_lag_months`` before the proposal's month.
 
     The work has three stages: store the tables that several features share; describe each
     application and count past claims by trait; then add each trait's claims of earlier months.
     """
+    if agent_lag_months < 0:
+        raise ValueError("The agent lag cannot be negative")
     rates = RateCard(data.product_sheets)
     applicants, claims, clients, factors = run_concurrently(
         data.spark,
@@ -127,10 +157,15 @@ def raw_features(
             rates.exposure_factors,
         ],
     )
+    if isinstance(as_of, StoredHistory):
+        holdings, agent_claims = as_of.snapshot, as_of.agent_claims
+    else:
+        holdings = covers_ever_held(data.coverages, history.early_claimants(claims), as_of)
+        agent_claims = agents.claims_by_agent_month(claims)
 
     def describe() -> DataFrame:
         labeled_clients = labels_by_client(claims).join(clients, "client_code", "full")
-        agent_months = agents.monthly_figures(agents.claims_by_agent_month(claims), data.policies)
+        agent_months = agents.monthly_figures(agent_claims, data.policies)
         covers = _covers(applicants, data, rates, only)
         return (
             lookup(applicants, labeled_clients, "client_code")
@@ -139,10 +174,9 @@ def raw_features(
             .transform(with_questionnaire_features, data.answers)
             .transform(products.with_total_sum_assured, data.components)
             .transform(products.with_product_features, covers, factors)
-            .transform(_narrow, "basket_key", "cleaned_occpcode")
+            .transform(_narrow, "basket_length", "basket_key", "cleaned_occpcode")
         )
 
-    holdings = snapshot(data.coverages, run_date)
     described, by_basket, by_occupation = run_concurrently(
         data.spark,
         [
@@ -162,7 +196,7 @@ def clean(raw: DataFrame) -> DataFrame:
     """Fill the missing values that have a meaning, and drop the rows that miss any other."""
     status = collapse_placeholders("married_status", UNKNOWN_MARITAL_STATUS, into="unknown")
     filled = {
-        **{name: or_zero(name) for name in (*ZERO_FILLED, "label12")},
+        **{name: or_zero(name) for name in (*ZERO_FILLED, *OTHER_LABELS)},
         "married_status": status,
         "uw_decision": F.coalesce("uw_decision", F.lit(EXPRESS)),
         "l12m_smoked": flag(F.col("l12m_smoked") == "Yes"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.text import is_digits
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup, matching, with_prior_totals
-from riskframe.underwriting.baskets import client_baskets
+from riskframe.underwriting.baskets import client_baskets, with_comparable_keys
 
 
 def client_occupations(register: DataFrame) -> DataFrame:
@@ -21,14 +21,22 @@ def client_occupations(register: DataFrame) -> DataFrame:
 
 def claims_by_occupation(labeled: DataFrame, occupations: DataFrame) -> DataFrame:
     """Early medical claims per occupation and event month; 0 if there were only other claims."""
-    return _early_claims_by("cleaned_occpcode", labeled, occupations)
+    return _early_claims_by(labeled, occupations, "cleaned_occpcode")
+
+
+def early_claimants(labeled: DataFrame) -> DataFrame:
+    """The insured of each early medical claim, as the ``lifcnum`` of their covers."""
+    return labeled.where(F.col("label1") == 1).select(F.col("la_num").alias("lifcnum"))
 
 
 def claims_by_basket(labeled: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Early medical claims per event month and basket that the insured holds in ``snapshot``."""
+    """Early medical claims per event month and basket that the insured holds in ``snapshot``.
+
+    The snapshot need hold no more than the covers of the :func:`early_claimants`.
+    """
+    held = client_baskets(matching(snapshot, early_claimants(labeled)))
     early = labeled.where(F.col("label1") == 1)
-    held = client_baskets(matching(snapshot, early.select(F.col("la_num").alias("lifcnum"))))
-    return _early_claims_by("basket_key", early, held)
+    return _early_claims_by(early, held, "basket_length", "basket_counts")
 
 
 def with_occupation_risk(applicants: DataFrame, monthly_claims: DataFrame) -> DataFrame:
@@ -43,6 +51,7 @@ def with_occupation_risk(applicants: DataFrame, monthly_claims: DataFrame) -> Da
 def with_product_risk(applications: DataFrame, monthly_claims: DataFrame) -> DataFrame:
     """Add ``productline_risk_score``: the :func:`claims_by_basket` of earlier months, or 0."""
     events = monthly_claims.withColumnRenamed("early_claims", "productline_risk_score")
+    events = with_comparable_keys(events, applications)
     scored = with_prior_totals(applications, events, "basket_key")
     return scored.fillna(0, ["productline_risk_score"])
 
@@ -61,11 +70,11 @@ def with_prior_exposure(applicants: DataFrame) -> DataFrame:
     )
 
 
-def _early_claims_by(trait: str, labeled: DataFrame, clients: DataFrame) -> DataFrame:
+def _early_claims_by(labeled: DataFrame, clients: DataFrame, *trait: str) -> DataFrame:
     return (
         labeled.groupBy(F.col("la_num").alias("client_code"), "ym")
         .agg(F.sum("label1").alias("early_claims"))
-        .transform(lookup, clients.select("client_code", trait), "client_code", "inner")
-        .groupBy(trait, "ym")
+        .transform(lookup, clients.select("client_code", *trait), "client_code", "inner")
+        .groupBy(*trait, "ym")
         .agg(F.sum("early_claims").alias("early_claims"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.forest import ModelSpec
 from riskframe.underwriting.applications import APPLICATION_KEY
+from riskframe.underwriting.claims import LABELS
 
 NUMERIC_FEATURES = (
     "total_premium",
@@ -35,6 +36,15 @@ CATEGORICAL_FEATURES = ("frequence", "is_po", "gender", "married_status", "ym")
 EARLY_CLAIM_MODEL = ModelSpec(APPLICATION_KEY, "label1", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 FIRST_YEAR_CLAIM_MODEL = replace(EARLY_CLAIM_MODEL, label="label12")
 
+TARGETS = (*LABELS, "label12")
+
+
+def claim_model(label: str) -> ModelSpec:
+    """The early-claim model with another of the ``TARGETS``. No label is ever a feature."""
+    if label not in TARGETS:
+        raise ValueError(f"There is no label {label!r}; choose one of {', '.join(TARGETS)}")
+    return replace(EARLY_CLAIM_MODEL, label=label)
+
 
 def numeric_feature_values(table: DataFrame, *carried: str) -> DataFrame:
     """The model table in long form: one ``feature`` and ``value`` per row."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import contains_any
-from riskframe.functions.values import or_zero, total, without_rounding_noise
+from riskframe.functions.values import or_zero, total
 from riskframe.operators.grouping import present
 from riskframe.operators.joins import lookup
 from riskframe.rates import ExposureFactors, RateCard
@@ -179,7 +179,7 @@ def _exposure_sums() -> list[Column]:
 
 def _total_exposure(applications: DataFrame) -> DataFrame:
     yearly = or_zero(F.col("exposure_per_payment") * F.col("frequence"))
-    exposure = without_rounding_noise(F.col("exposure_outright") + yearly)
+    exposure = F.col("exposure_outright") + yearly
     return applications.withColumn("manually_uab", exposure).drop(*_EXPOSURE_PARTS)
 
 

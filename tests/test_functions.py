@@ -103,9 +103,3 @@ def test_sums_skip_nulls_and_shares_survive_zero(spark):
     amounts = table(spark, "k string, v double", [("a", None), ("b", 1.0), ("b", None)])
     totals = amounts.groupBy("k").agg(values.total("v").alias("v"))
     assert keyed(totals, "k", "v") == {"a": 0, "b": 1}
-
-
-def test_sums_that_are_equal_on_paper_become_equal(spark):
-    unchanged = {value: value for value in (0.0, 1e-300, 1e300, float("inf"), None)}
-    noisy = {0.1 + 0.2: 0.3, -1.1 * 50_000: -55_000.0, 99_999.99999999999: 100_000.0}
-    assert_maps(spark, "double", values.without_rounding_noise(F.col("v")), noisy | unchanged)

@@ -6,21 +6,30 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
 from riskframe.cli import build_parser
+from riskframe.models.encoding import Vocabulary
+from riskframe.models.forest import RiskModel
 from riskframe.models.validation import TimeSplit
+from riskframe.months import MonthRange
 from riskframe.plans import training
-from riskframe.plans.features import latest_features
+from riskframe.plans.features import latest_features, latest_model_table
 from riskframe.plans.intake import Intake, LoadedExtracts, TextExtract
+from riskframe.plans.lapse import LapseStore
 from riskframe.plans.retention import RetentionRun
 from riskframe.plans.training import ModelRun
 from riskframe.queries.claims import CLIENT_LABELS_SQL
-from riskframe.queries.coverage import LAPSE_FEATURE_RUN_SQL
+from riskframe.queries.coverage import COVERAGE_SNAPSHOT_SQL, LAPSE_FEATURE_RUN_SQL
 from riskframe.queries.history import AGENT_MONTHLY_CLAIMS_SQL
 from riskframe.queries.lapses import POLICY_MONTH_PANEL_SQL, lapse_model
+from riskframe.sources.database import DatabaseTable
+from riskframe.sources.delimited import write_delimited
 from riskframe.sources.extracts import Extracts
 from riskframe.underwriting.applications import application_spine, with_age_and_bmi
 from riskframe.underwriting.features import model_table
+from riskframe.underwriting.labels import flagged_applications
 from tests.builders import keyed, rows_of
 from tests.comparison import assert_same_rows, roc_area, run_sql
 from tests.databases import load_changes
@@ -132,7 +141,7 @@ def test_loaded_text_extracts_feed_the_other_jobs(spark, run, tiny_dir, tmp_path
     run(f"load-extracts --text {tmp_path} --output {tmp_path}/typed")
 
     def described(data):
-        # Text holds no exams, and the birth date is compared in its parsed form.
+        # Exams have a test of their own, and the birth date is compared in its parsed form.
         return with_age_and_bmi(application_spine(data)).drop("exams", "dob")
 
     loaded = LoadedExtracts(spark, tiny_dir, Intake.latest(spark, f"{tmp_path}/typed"))
@@ -144,6 +153,93 @@ def test_loaded_text_extracts_feed_the_other_jobs(spark, run, tiny_dir, tmp_path
     assert_same_rows(manifest.collect(), expected)
 
 
+def test_exam_flags_survive_a_text_delivery_and_fail_without_it(spark, run, small_dir, tmp_path):
+    def flags(data):
+        return rows_of(flagged_applications(data), "la_info_id", "me_requested")
+
+    def load():
+        run(f"load-extracts --text {tmp_path}/text --output {tmp_path}/typed")
+        return LoadedExtracts(spark, small_dir, Intake.latest(spark, f"{tmp_path}/typed"))
+
+    original = Extracts(spark, small_dir)
+    write_delimited(original.lives.drop("exams"), f"{tmp_path}/text/lives.tsv")
+    without_exams = load()
+    assert application_spine(without_exams).count() == application_spine(original).count()
+    with pytest.raises(Exception, match="without exams.tsv"):
+        flags(without_exams)
+    with pytest.raises(Exception, match="exams.tsv"):
+        Intake.of(spark, f"{tmp_path}/typed", "lives", "exams").load(f"{tmp_path}/text")
+
+    run(f"export lives --data {small_dir} --output {tmp_path}/text")
+    assert flags(load()) == flags(original) and any(flag for _, flag in flags(original))
+
+
+def test_an_incremental_lapse_run_equals_a_full_one(spark, tiny_dir, tmp_path):
+    data, store = Extracts(spark, tiny_dir), LapseStore(spark, str(tmp_path))
+    last_posted = data.coverages.where("datime >= '2020-01-15'").agg(F.min("change_id")).first()[0]
+    posted_then = data.coverages.where(F.col("change_id") <= last_posted)
+    store.store_snapshot(posted_then, date(2020, 1, 1))
+    source = DatabaseTable(load_changes(data.coverages), "changes", "change_id", "datime")
+    store.run(source, data.product_sheets, RUN_DATE, MonthRange(202106, 202106), incremental=True)
+    snapshot = store.snapshots.read_latest().collect()
+    assert_same_rows(snapshot, run_sql(COVERAGE_SNAPSHOT_SQL, tiny_dir))
+    expected = run_sql(f"FROM ({LAPSE_FEATURE_RUN_SQL}) WHERE ym = 202106", tiny_dir)
+    assert_same_rows(store.manifest().where("ym = 202106").collect(), expected)
+
+
+@pytest.fixture(scope="module")
+def stored(run, tiny_dir, tmp_path_factory):
+    """The outputs of the monthly jobs, and under ``table`` the model table built from them."""
+    folder, data = tmp_path_factory.mktemp("stored"), f"--data {tiny_dir}"
+    dates = f"--run-date {RUN_DATE} --start 202105 --end 202106"
+    run(f"lapse-features {data} --output {folder} {dates}")
+    run(f"agent-claims {data} --output {folder}")
+    run(f"model-table {data} --stored {folder} {folder} --output {folder}/table")
+    return folder
+
+
+def test_stored_outputs_and_raw_tables_give_the_same_model_table(spark, stored, tiny_dir):
+    published = latest_model_table(spark, f"{stored}/table")
+    from_raw = model_table(Extracts(spark, tiny_dir), RUN_DATE).select(published.columns)
+    assert_same_rows(published.collect(), from_raw.collect())
+
+
+def test_the_model_table_needs_a_stored_snapshot(run, stored, tiny_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No coverage snapshot"):
+        run(f"model-table --data {tiny_dir} --stored {tmp_path} {stored} --output {tmp_path}/table")
+
+
+def test_training_from_the_stored_table_needs_no_extracts(spark, run, stored, tmp_path):
+    line = f"train --features {stored}/table --output {tmp_path} --trees 5 --folds 2 --split "
+    line += " ".join(map(str, SPLIT_DATES))
+    with pytest.raises(ValueError, match="no label 'label12'"):
+        run(f"{line} --label label12")
+    run(f"{line} --label label4")
+    assert ModelRun.latest(spark, str(tmp_path)).load_model().spec.label == "label4"
+
+
+def test_an_evaluation_fits_nothing_and_leaves_the_model_alone(
+    run, trained, stored, tmp_path, monkeypatch
+):
+    def model_files():
+        return {path: path.stat().st_mtime_ns for path in Path(trained).rglob("*")}
+
+    for learner in (RiskModel, Vocabulary, Estimator):
+        monkeypatch.delattr(learner, "fit")
+    before = model_files()
+    options = f"--model {trained} --features {stored}/table --period 2019-06-01 2020-06-01"
+    first, again = (run(f"evaluate {options} --output {tmp_path}").collect() for _ in "12")
+    assert_same_rows(first, again)
+    assert len(first) == 12 and model_files() == before
+    reports = {path.name for path in (tmp_path / "version=2").iterdir()}
+    assert reports == {"scores", "months", "deciles", "confusion"}
+
+
+def test_only_the_requested_months_are_exported(run, stored, tmp_path):
+    options = f"--store {stored} --output {tmp_path} --start 202106 --end 202107"
+    assert [row.ym for row in run(f"export-months product_history {options}").collect()] == [202106]
+
+
 def test_a_folder_without_extracts_is_refused(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="no known extract"):
         run(f"load-extracts --text {tmp_path} --output {tmp_path}/typed")
@@ -172,7 +268,8 @@ def test_a_stopped_training_leaves_the_published_run(spark, trained, tiny_dir, m
     before = ModelRun.latest(spark, trained)
     monkeypatch.setattr(training.RiskModel, "fit", stop)
     with pytest.raises(OSError, match="stopped"):
-        training.run_training(Extracts(spark, tiny_dir), RUN_DATE, TimeSplit(*SPLIT_DATES), trained)
+        table = model_table(Extracts(spark, tiny_dir), RUN_DATE)
+        training.run_training(table, TimeSplit(*SPLIT_DATES), trained)
     after = ModelRun.latest(spark, trained)
     assert after == before
     assert after.summary().first().test_rows == after.report("test_scores").count()

@@ -7,9 +7,12 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from riskframe.lapse.model import lapse_examples
 from riskframe.queries import features, lapses, models
 from riskframe.queries.applications import APPLICATION_SPINE_SQL
 from riskframe.queries.claims import CLAIM_LABELS_SQL
+from riskframe.queries.features import FEATURES_FROM_STORED_OUTPUTS_SQL
+from riskframe.sources.extracts import Extracts
 from tests.builders import keyed, rows_of
 from tests.comparison import assert_same_rows, roc_area, run_sql
 
@@ -154,3 +157,47 @@ def test_the_lapse_model_ranks_the_next_year_better_than_chance(ask, small_dir):
     sql = f"SELECT sum(policy_count), sum(lapsed) FROM ({lapses.LAPSE_RATE_BY_RIDER_MIX_SQL})"
     assert run_sql(sql, small_dir) == [(len(rows), sum(row.lapsed for row in rows))]
     assert roc_area((row.risk_pct, row.lapsed) for row in rows) >= 0.6
+
+
+def test_policies_that_the_lapse_model_flags_lapse_more_often(ask, spark, small_dir):
+    rows = ask(lapses.lapse_model).collect()
+    others, flagged = ([row.lapsed for row in rows if row.prediction == p] for p in (0, 1))
+    assert len(flagged) > 0.1 * len(rows) and mean(flagged) > 1.5 * mean(others)
+
+    data = Extracts(spark, small_dir)
+    year_before = lapse_examples(data.coverages, data.policies, 201906).collect()
+    assert rows[0].cutoff == pytest.approx(mean(row.lapsed for row in year_before))
+
+
+def test_payment_behaviour_improves_the_lapse_model(ask):
+    plain, paying = (
+        roc_area((row.risk_pct, row.lapsed) for row in ask(query).collect())
+        for query in (lapses.lapse_model, lapses.payment_lapse_model)
+    )
+    assert paying > plain + 0.03
+
+
+def test_a_forest_for_another_label_is_trained_from_the_stored_table(ask, small_dir):
+    rows = ask(models.train_from_stored_features).collect()
+    sql = f"SELECT proposal_num, life_seq, label2, ym FROM ({FEATURES_FROM_STORED_OUTPUTS_SQL})"
+    stored = run_sql(sql, small_dir)
+    train = [label for *_, label, ym in stored if 201701 <= ym <= 201812]
+    test = [row[:3] for row in stored if 201901 <= row[3] <= 201905]
+    assert sorted(row[:3] for row in rows) == sorted(test)
+    assert {row[-2:] for row in rows} == {(len(train), sum(train))}
+    assert roc_area((row.risk_pct, row.label) for row in rows) >= 0.7
+
+
+def test_the_saved_model_is_measured_month_by_month(ask, small_dir):
+    sql = f"SELECT proposal_num, life_seq, label2 FROM ({FEATURES_FROM_STORED_OUTPUTS_SQL})"
+    label_of = {row[:2]: row[2] for row in run_sql(sql, small_dir)}
+    scores = ask(models.score_new_applications).collect()
+    months = ask(models.evaluate_saved_model).collect()
+    assert {row.ym for row in months} == {row.ym for row in scores if row.ym < 202006}
+    for month in months:
+        own = [(row.risk_pct, label_of[row[:2]]) for row in scores if row.ym == month.ym]
+        cells = [(risk > 0.5, label) for risk, label in own]
+        counts = [cells.count(cell) for cell in ((1, 1), (1, 0), (0, 1), (0, 0))]
+        assert month[1:7] == (len(own), sum(label for _, label in own), *counts)
+        assert month[7:] == pytest.approx((mean(risk for risk, _ in own), roc_area(own)))
+    assert mean(row.auc for row in months) >= 0.7

@@ -69,9 +69,46 @@ def test_a_stored_vocabulary_sorts_as_text_and_ignores_unseen_values(spark, tmp_
     }
 
 
-def test_an_id_column_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="categories"):
-        Vocabulary.fit(spark.range(encoding.MAX_CATEGORIES + 1), ["id"])
+def test_a_vocabulary_has_any_size_but_encoding_has_the_limit_of_the_caller(spark):
+    rows = spark.range(10_001)
+    stored = encoding.vocabulary_table(rows, ["id"]).collect()
+    assert len(stored) == 10_001
+    assert sorted(map(tuple, stored)) == list(Vocabulary.fit(rows, ["id"], 10_001).entries)
+    with pytest.raises(ValueError, match="max_indicators"):
+        Vocabulary.fit(rows, ["id"])
+
+
+def test_a_forest_is_the_same_whatever_is_fitted_beside_it(spark):
+    rows = spark.range(4000).selectExpr(
+        "id",
+        "make_timestamp_ntz(2019, 1 + int(id / 1000), 1, 0, 0, 0) AS day",
+        "hash(id) / 1e9 AS signal",
+        "int(hash(id) / 2 + hash(id, 1) / 2 > 0) AS claimed",
+    )
+    spec = replace(SPEC, numeric=("signal",), categorical=())
+    months = MonthRange(201902, 201904)
+    together = validation.rolling_backtest(rows, spec, date(2019, 1, 1), months, "day")
+    alone = risks(RiskModel.fit(rows.where("id < 3000"), spec), rows.where("id >= 3000"))
+    expected = pytest.approx(sum(alone.values()) / len(alone), abs=1e-12)
+    assert keyed(together, "ym", "mean_risk")[201904] == expected
+
+
+def test_a_large_table_is_fitted_on_a_fixed_sample_but_encoded_and_scored_whole(
+    examples, monkeypatch
+):
+    sizes, grow = [], groves.Forest.grow
+
+    def recording_grow(rows, *arguments, **settings):
+        sizes.append(rows.count())
+        return grow(rows, *arguments, **settings)
+
+    monkeypatch.setattr(groves.Forest, "grow", recording_grow)
+    rows = examples.withColumn("colour", F.expr("if(id < 20, string(id), colour)"))
+    spec = replace(SPEC, max_fit_rows=150)
+    first, again = (RiskModel.fit(each, spec) for each in (rows, rows.repartition(5)))
+    assert sizes[0] == sizes[1] == pytest.approx(150, abs=30)
+    assert len(first.vocabulary.indicators) == 22
+    assert risks(first, rows) == risks(again, rows) and len(risks(first, rows)) == 600
 
 
 def test_the_forest_finds_the_planted_signal(spark, examples, model):

@@ -1,6 +1,7 @@
 """Worked examples of the underwriting rules, at their edges."""
 
 from datetime import datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -168,19 +169,31 @@ def test_a_huge_basket_is_whole_but_its_key_stays_short(spark):
     covers = spark.range(100_000).selectExpr("1 AS lifcnum", "if(id < 2, 'A ', 'A') AS crtable")
     basket = baskets.client_baskets(covers).first()
     assert basket.basket == ",".join(["A"] * 99_998 + ["A "] * 2)
-    assert basket.cover_count == 100_000 and len(basket.basket_key) < 20
+    assert (basket.cover_count, basket.basket_length) == (100_000, len(basket.basket))
+    assert basket.basket_key == sha256(basket.basket.encode()).hexdigest()
 
 
 def test_basket_keys_are_equal_exactly_where_the_baskets_are(spark):
-    many = baskets.MOST_SPELLED_REPEATS
-    held = [["A", "B"], ["A,B"], ["", ""], [","], *(["A"] * (many + n) for n in (0, 1, 1, 2))]
+    held = [["A", "B"], ["A,B"], ["", ""], [","]]
+    for repeats in (1000, 1001, 1002):
+        held += [["A"] * repeats, ["A"] * (repeats - 2) + ["A,A"]]
     rows = [(client, code) for client, codes in enumerate(held) for code in codes]
     found = baskets.client_baskets(table(spark, "lifcnum long, crtable string", rows)).collect()
+    assert len({row.basket_key for row in found}) == 5
     for one in found:
         for other in found:
             assert (one.basket_key == other.basket_key) == (one.basket == other.basket)
 
 
+def test_a_basket_too_long_for_any_application_is_never_spelled_out(spark):
+    counts = [(1, "A", 2), (2, "EMPLOYER", 2**31 - 1)]
+    held = table(spark, "client_code long, component_code string, covers long", counts)
+    held = held.groupBy("client_code").agg(*baskets.basket_columns())
+    claims = held.selectExpr("basket_length", "basket_counts", "201812 AS ym", "1L AS early_claims")
+    asked = held.where("client_code = 1").selectExpr("basket_length", "basket_key", "201901 AS ym")
+    assert rows_of(history.with_product_risk(asked, claims), "productline_risk_score") == {(1,): 1}
+
+
 def test_register_numbers_must_be_plain_digits(spark):
     rows = [("00000007", "A"), ("7", "B"), ("7", None), (" 8", "C"), ("9.0", "D"), ("9" * 24, "E")]
     register = extract(spark, "client_occupations", "clntnum cleaned_occpcode", rows)
