@@ -110,7 +110,8 @@ def test_a_catch_up_leaves_one_stored_row_per_key(spark, rough_dir, tmp_path):
     assert set(rows_of(spark.read.parquet(*current.inputFiles()), "ym", "policyid").values()) == {1}
 
 
-def test_a_batch_of_mixed_months_adds_few_files_to_each(spark, tiny_dir, tmp_path):
+def test_a_batch_of_mixed_months_adds_few_files_to_each(spark, tiny_dir, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     changes = Extracts(spark, tiny_dir).coverages.where("year(datime) = 2019")
     changes.repartition(8).write.parquet(str(tmp_path / "feed"))
     feed = read_feed(spark, str(tmp_path / "feed"), changes.schema)
