@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,14 +37,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def flat_list(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The row number and the value of every element of a list array. A null list is empty."""
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), sizes), lists.flatten()
-
-
 def list_array(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.Array:
-    """The inverse of :func:`flat_list`, for ascending row numbers."""
+    """One list per row, from values and their ascending row numbers."""
     offsets = np.searchsorted(rows, np.arange(n_rows + 1))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -55,6 +48,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def rows_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The row that holds each position, of rows that are laid end to end at ``offsets``."""
+    return np.searchsorted(offsets, positions, "right") - 1
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True for each row that is the first, or differs from the one before in any column."""
     starts = np.zeros(len(columns[0]), bool)
@@ -83,10 +81,10 @@ class Ranges(NamedTuple):
     ends: np.ndarray
 
     @classmethod
-    def from_spans(cls, lists: pa.Array) -> "Ranges":
-        """Read a column of ``SPANS_TYPE``."""
-        rows, spans = flat_list(lists)
-        return cls(rows, *(edge.to_numpy().astype(np.int64) for edge in spans.flatten()))
+    def within(cls, offsets: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> "Ranges":
+        """Ranges given by their ``starts`` in rows that are laid end to end at ``offsets``."""
+        rows = rows_at(offsets, starts)
+        return cls(rows, starts - offsets[rows], starts - offsets[rows] + lengths)
 
     def spans(self) -> pa.StructArray:
         """The ranges as elements of ``SPANS_TYPE``."""

@@ -137,7 +137,7 @@ def _assemble(template: ChatTemplate, batch: pa.RecordBatch) -> pa.RecordBatch:
     starts = _part_starts(batch)
     edges = np.append(starts, len(batch))
     trained = np.flatnonzero(pc.equal(batch["role"], template.trained_role))
-    parts = np.searchsorted(starts, trained, "right") - 1
+    parts = arrays.rows_at(starts, trained)
     cell, origin = trained * per_turn + list(segments).index("text"), at_char[starts * per_turn]
     mask = Ranges(parts, at_char[cell] - origin[parts], at_char[cell + 1] - origin[parts])
     return (

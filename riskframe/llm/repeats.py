@@ -1,108 +1,75 @@
 """Finding the places of a corpus whose hash also occurs at some other place.
 
-Places are shuffled by hash and counted. A hot hash never piles up in one task. Where a sender holds
+Places are shuffled by hash and counted. A hot hash never piles up in one task. Where a shard holds
 it often enough to know the answer, one place goes to the hash's own bucket to say so, and the rest
-are scattered. A receiver lets go of a hash's places as soon as it has counted enough of them.
+are scattered. A bucket lets go of a hash's places as soon as it has counted enough of them.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.llm import exchange
-from riskframe.llm.arrays import Batches, by_text_size, run_starts
+from riskframe.llm.arrays import run_starts
+from riskframe.llm.parcels import Records, in_lots, stacked
+from riskframe.llm.shards import Shard, ShardedTexts, bucket_of, reply_to
 
-# Senders and receivers count about this many places at a time.
-_PLACES_AT_ONCE = 1 << 20
+_PLACES_AT_ONCE = 1 << 21
 
 
 class Places(NamedTuple):
-    """Hashed positions in the texts of a batch.
+    """Hashed places in a shard, under ascending numbers of the caller's choice.
 
     The upper half of ``hashes`` selects a bucket. Only ``checks`` travels there, to tell contents
     apart: the lower half will do where a false repeat is harmless, else it takes a second hash.
     """
 
-    rows: np.ndarray
-    positions: np.ndarray
+    numbers: np.ndarray
     hashes: np.ndarray
     checks: np.ndarray
 
 
 def repeated_places(
-    texts: DataFrame,
-    find: Callable[[pa.RecordBatch], Places],
-    n_buckets: int,
+    texts: ShardedTexts,
+    find: Callable[[Shard], Places],
+    replies: DataFrame | None = None,
     frequent: int = 2,
-    locally_frequent: int = 2,
+    frequent_in_shard: int = 2,
 ) -> DataFrame:
-    """Lists of the positions, among those that ``find`` gives, whose hash is not unique.
+    """A pass that replies to each place, of those that ``find`` gives, whose hash is not unique.
 
-    They are listed under ``frequent`` if the hash occurs that often in all, or
-    ``locally_frequent`` times among the places that one sender counts together. Otherwise they are
-    listed under ``repeated``. All places of a hash are in the same column. A document has several
-    rows, and a position may be listed twice.
+    The reply is 1 if the hash occurs ``frequent`` times in all or ``frequent_in_shard`` times in
+    some shard, and else 0. All places of a hash get the same reply, and some get it twice.
     """
-    return exchange.exchange(
-        texts,
-        partial(_send, find, n_buckets, locally_frequent),
-        partial(_receive, frequent),
-        f"{exchange.ROW_KEY_SCHEMA}, repeated array<int>, frequent array<int>",
-    )
+    send = partial(_send, find, frequent_in_shard)
+    return texts.exchange(send, partial(_count, frequent), replies)
 
 
 def _send(
-    find: Callable[[pa.RecordBatch], Places], n_buckets: int, enough: int, batches: Batches
-) -> exchange.Parcels:
-    def records(batch: pa.RecordBatch) -> list[np.ndarray]:
-        rows, positions, hashes, checks = find(batch)
-        owner = [batch[name].to_numpy()[rows] for name in ("doc_rank", "text_hash")]
-        return [hashes, checks, *owner, positions.astype(np.int32)]
-
-    for hashes, *columns in _in_lots(map(records, by_text_size(batches))):
-        order, starts, counts = _tally(hashes, np.ones(len(hashes), np.int32))
-        known = np.zeros(len(hashes), bool)
-        known[order[counts >= enough]] = True
-        buckets = exchange.bucket_of(hashes, n_buckets)
-        scattered = order[(counts >= enough) & ~starts]
-        _, doc_rank, text_hash, _ = columns
-        buckets[scattered] = (doc_rank[scattered] ^ text_hash[scattered]) % n_buckets
-
-        order = np.argsort(buckets, kind="stable")
-        columns = [column[order] for column in (known, *columns)]
-        for bucket, own in exchange.bucket_slices(buckets[order]):
-            yield bucket, exchange.pack([column[own] for column in columns])
-
-
-def _receive(frequent: int, parcels: Iterator[bytes]) -> Batches:
-    held, repeated = [], None
-    for lot in _in_lots(map(exchange.unpack, parcels)):
-        known, checks, *place = exchange.stacked([*held, lot])
+    find: Callable[[Shard], Places], enough: int, shard: Shard, n_buckets: int
+) -> Iterator[Records]:
+    numbers, hashes, checks = find(shard)
+    order, starts, counts = _tally(hashes, np.ones(len(hashes), np.int32))
+    known = np.zeros(len(hashes), bool)
+    known[order[counts >= enough]] = True
+    buckets = bucket_of(hashes, n_buckets)
+    buckets[order[(counts >= enough) & ~starts]] = shard.number
+    yield [buckets, known, checks, shard.places(numbers)]
+
+
+def _count(frequent: int, tables: Iterator[Records]) -> Iterator[Records]:
+    held = []
+    for lot in in_lots(tables, _PLACES_AT_ONCE):
+        known, checks, places = stacked([*held, *(table[1:] for table in lot)])
         order, starts, counts = _tally(checks, np.where(known, frequent, 1))
         settled = counts >= frequent
-        yield _answers("frequent", *(column[order[settled]] for column in place))
-
-        repeated = [column[order[~settled & (counts > 1)]] for column in place]
+        yield reply_to(places[order[settled]], settled[settled])
         stays = ~settled | starts
-        held = [[settled[stays], *(column[order[stays]] for column in (checks, *place))]]
-    if repeated:
-        yield _answers("repeated", *repeated)
-
-
-def _in_lots(tables: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    pending, size = [], 0
-    for table in tables:
-        pending.append(table)
-        size += len(table[0])
-        if size >= _PLACES_AT_ONCE:
-            yield exchange.stacked(pending)
-            pending, size = [], 0
-    if size:
-        yield exchange.stacked(pending)
+        held = [[settled[stays], checks[order[stays]], places[order[stays]]]]
+    repeated = ~settled & (counts > 1)
+    yield reply_to(places[order[repeated]], settled[repeated])
 
 
 def _tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,12 +78,3 @@ def _tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts = run_starts(keys[order])
     totals = np.add.reduceat(weights[order], np.flatnonzero(starts))
     return order, starts, totals[np.cumsum(starts) - 1]
-
-
-def _answers(
-    column: str, doc_rank: np.ndarray, text_hash: np.ndarray, positions: np.ndarray
-) -> pa.RecordBatch:
-    doc_rank, text_hash, lists = exchange.by_document(doc_rank, text_hash, pa.array(positions))
-    none = pa.nulls(len(lists), lists.type)
-    columns = {"doc_rank": doc_rank, "text_hash": text_hash, "repeated": none, "frequent": none}
-    return pa.record_batch(columns | {column: lists})

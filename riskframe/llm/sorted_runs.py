@@ -6,8 +6,8 @@ prefix with the string before it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
-from typing import NamedTuple
 
 import numpy as np
 
@@ -26,29 +26,37 @@ def shared_prefixes(matrix: np.ndarray) -> np.ndarray:
     return differs.argmax(axis=1).astype(np.int16)
 
 
-class FrontCoded(NamedTuple):
+@dataclass(frozen=True)
+class FrontCoded:
     """Strings stored as the length of their ``shared`` prefix and the ``tails`` that follow it."""
 
+    width: int
     shared: np.ndarray
     tails: np.ndarray
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> "FrontCoded":
         """Encode the rows of a byte matrix."""
-        shared = shared_prefixes(matrix)
-        return cls(shared, matrix[np.arange(matrix.shape[1], dtype=np.int16) >= shared[:, None]])
-
-    def columns_from(self, first: int, width: int) -> np.ndarray:
-        """Decode the bytes of every string from position ``first`` on."""
-        origins = offsets_of(width - self.shared)[:-1] - self.shared
-        matrix = np.empty((len(self.shared), width - first), np.uint8)
-        for column in range(first, width):
+        width, shared = matrix.shape[1], shared_prefixes(matrix)
+        return cls(width, shared, matrix[np.arange(width, dtype=np.int16) >= shared[:, None]])
+
+    @classmethod
+    def joined(cls, runs: Sequence["FrontCoded"]) -> "FrontCoded":
+        """The runs one after the other."""
+        shared, tails = zip(*((run.shared, run.tails) for run in runs))
+        return cls(runs[0].width, np.concatenate(shared), np.concatenate(tails))
+
+    def decoded(self, first: int = 0) -> np.ndarray:
+        """The bytes of every string from position ``first`` on, as a matrix."""
+        origins = offsets_of(self.width - self.shared)[:-1] - self.shared
+        matrix = np.empty((len(self.shared), self.width - first), np.uint8)
+        for column in range(first, self.width):
             stored_in = first_of_run(self.shared <= column)
             matrix[:, column - first] = self.tails[origins[stored_in] + column]
         return matrix
 
 
-def merge_runs(runs: FrontCoded, sizes: Sequence[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_runs(runs: FrontCoded, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Merge sorted runs of the given ``sizes``, stored one after the other, without decoding them.
 
     Returns the numbers of the strings in sorted order, and their ``shared`` lengths in that order.
@@ -58,7 +66,7 @@ def merge_runs(runs: FrontCoded, sizes: Sequence[int], width: int) -> tuple[np.n
     what they share with that one. The longer prefix wins without a look at the strings. Equal
     prefixes are skipped, and only the bytes behind them are compared; these are always in the tail.
     """
-    coded, raw = runs.shared.tolist(), runs.tails.tobytes()
+    width, coded, raw = runs.width, runs.shared.tolist(), runs.tails.tobytes()
     cuts = pairwise(offsets_of(width - runs.shared).tolist())
     tails = [int.from_bytes(raw[start:end]) for start, end in cuts]
     behind = [(1 << 8 * (width - known)) - 1 for known in range(width + 1)]

@@ -20,17 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.llm import arrays
-from riskframe.llm.arrays import SPANS_TYPE, Batches, Ranges
-from riskframe.llm.exchange import ShardedTexts
+from riskframe.llm.arrays import SPANS_TYPE, Ranges
 from riskframe.llm.hashing import MIX_2, KarpRabin, Words
 from riskframe.llm.repeats import Places, repeated_places
-from riskframe.llm.tasks import map_batches
+from riskframe.llm.shards import Shard, ShardedTexts
 
 # Periods of the form q * q + q + 1, which q + 1 residues cover (Singer's difference sets).
 _PERFECT_PERIODS = (1, 3, 7, 13, 21, 31)
 
-# A task counts the anchors, or the windows, of this much text at a time.
-_BUCKET_BYTES = 12 << 20
+# A task works on this much text at a time.
+_SHARD_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -71,65 +70,50 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     columns are ignored, and an empty table gives no rows.
     """
     cover = Cover.for_window(window)
-    texts = ShardedTexts.of(docs)
-    buckets = texts.buckets(_BUCKET_BYTES)
-    anchors = repeated_places(texts.in_order(), partial(_anchors, cover), buckets)
-    anchored = texts.with_answers(anchors.drop("repeated"))
-    windows = repeated_places(anchored, partial(_extend, cover), buckets)
-    return texts.with_answers(windows.drop("repeated")).transform(
-        map_batches,
-        partial(_remove, window),
-        f"doc_id long, n_words long, n_removed long, removed {SPANS_TYPE}, text string",
-    )
+    texts = ShardedTexts.of(docs, _SHARD_BYTES)
+    anchors = repeated_places(texts, partial(_anchors, cover))
+    windows = repeated_places(texts, partial(_extend, cover), anchors)
+    schema = f"doc_id long, n_words long, n_removed long, removed {SPANS_TYPE}, text string"
+    return texts.apply(partial(_remove, window), schema, windows)
 
 
-def _anchors(cover: Cover, batch: pa.RecordBatch) -> Places:
-    data, offsets = arrays.flat_bytes(batch["text"])
-    words = Words.between_whitespace(data, offsets)
+def _anchors(cover: Cover, shard: Shard) -> Places:
+    words = Words.between_whitespace(shard.data, shard.offsets)
     rows = np.flatnonzero(words.counts() >= cover.window)
     room = words.counts()[rows] - cover.anchor_words + 1
     rows, positions = Ranges(rows, np.zeros_like(rows), room).positions()
     covered = np.isin(np.arange(cover.period), cover.residues)[positions % cover.period]
-    rows, positions = rows[covered], positions[covered]
-    rolling = KarpRabin(words.hashes(data))
-    hashes = rolling.windows(words.first[rows] + positions, cover.anchor_words)
-    return Places(rows, positions, hashes, hashes.astype(np.uint32))
+    starts = words.first[rows[covered]] + positions[covered]
+    hashes = KarpRabin(words.hashes(shard.data)).windows(starts, cover.anchor_words)
+    return Places(starts, hashes, hashes.astype(np.uint32))
 
 
-def _extend(cover: Cover, batch: pa.RecordBatch) -> Places:
+def _extend(cover: Cover, shard: Shard) -> Places:
     """The windows that contain a repeated anchor, each once."""
-    anchored = np.flatnonzero(batch["frequent"].is_valid())
-    batch = batch.take(anchored)
-    data, offsets = arrays.flat_bytes(batch["text"])
-    words = Words.between_whitespace(data, offsets)
-    rows, anchors = arrays.flat_list(batch["frequent"])
-    earliest = np.maximum(anchors.to_numpy() - (cover.period - 1), 0)
-    latest = np.minimum(anchors.to_numpy(), words.counts()[rows] - cover.window)
+    words = Words.between_whitespace(shard.data, shard.offsets)
+    rows, anchors, _ = Ranges.within(words.first, np.sort(shard.replied()[0]), cover.anchor_words)
+    earliest = np.maximum(anchors - (cover.period - 1), 0)
+    latest = np.minimum(anchors, words.counts()[rows] - cover.window)
     rows, positions = Ranges(rows, earliest, latest + 1).merged().positions()
 
-    tokens, starts = words.hashes(data), words.first[rows] + positions
+    tokens, starts = words.hashes(shard.data), words.first[rows] + positions
     hashes = KarpRabin(tokens).windows(starts, cover.window)
-    checks = KarpRabin(tokens, MIX_2).windows(starts, cover.window)
-    return Places(anchored[rows], positions, hashes, checks)
-
-
-def _remove(window: int, batches: Batches) -> Batches:
-    for batch in arrays.by_text_size(batches):
-        data, offsets = arrays.flat_bytes(batch["text"])
-        words = Words.between_whitespace(data, offsets)
-        rows, starts = arrays.flat_list(batch["frequent"])
-        removed = Ranges(rows, starts.to_numpy(), starts.to_numpy() + window).merged()
-
-        first, base = words.first[removed.rows], offsets[removed.rows]
-        first_bytes = words.starts[first + removed.starts] - base
-        last_bytes = words.ends[first + removed.ends - 1] - base
-        kept = arrays.cut_out(data, offsets, Ranges(removed.rows, first_bytes, last_bytes))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": words.counts(),
-                "n_removed": removed.row_totals(len(batch)),
-                "removed": arrays.list_array(removed.rows, removed.spans(), len(batch)),
-                "text": kept.view(pa.string()),
-            }
-        )
+    return Places(starts, hashes, KarpRabin(tokens, MIX_2).windows(starts, cover.window))
+
+
+def _remove(window: int, shard: Shard) -> pa.Table:
+    words = Words.between_whitespace(shard.data, shard.offsets)
+    removed = Ranges.within(words.first, np.sort(shard.replied()[0]), window).merged()
+    first, base = words.first[removed.rows], shard.offsets[removed.rows]
+    first_bytes = words.starts[first + removed.starts] - base
+    last_bytes = words.ends[first + removed.ends - 1] - base
+    kept = arrays.cut_out(shard.data, shard.offsets, Ranges(removed.rows, first_bytes, last_bytes))
+    return pa.table(
+        {
+            "doc_id": shard.doc_ids,
+            "n_words": words.counts(),
+            "n_removed": removed.row_totals(len(kept)),
+            "removed": arrays.list_array(removed.rows, removed.spans(), len(kept)),
+            "text": kept.view(pa.string()),
+        }
+    )

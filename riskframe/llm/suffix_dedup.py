@@ -6,7 +6,7 @@ windows have their anchors at the same distance from their start, so only suffix
 sorting, and only those whose seed occurs twice.
 
 1. Tasks sort these suffixes into runs, front-code them, and send them to the bucket of their seed.
-   A suffix is cut off after ``min_match`` bytes and followed by the bytes before it, nearest first.
+   A suffix ends with the last of its windows, and is followed by their bytes before the anchor.
 2. Each bucket merges its runs with a loser tree, which yields the common-prefix array as well.
 3. Two suffixes share a window if their common prefix and the common bytes before them add up to
    ``min_match``. It is removed from all but the earliest document.
@@ -18,26 +18,28 @@ which spread over the buckets by all their bytes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from riskframe.llm import arrays, exchange
-from riskframe.llm.arrays import SPANS_TYPE, Batches, Ranges, first_of_run, run_starts
+from riskframe.llm import arrays
+from riskframe.llm.arrays import SPANS_TYPE, Ranges, counting_from, first_of_run, run_starts
+from riskframe.llm.corpus import NULL_ID_RANK
 from riskframe.llm.hashing import eight_bytes, prefix_hashes
+from riskframe.llm.parcels import Records, stacked
 from riskframe.llm.repeats import Places, repeated_places
-from riskframe.llm.sorted_runs import FrontCoded, as_strings, merge_runs, shared_prefixes
-from riskframe.llm.tasks import map_batches
+from riskframe.llm.shards import Shard, ShardedTexts, bucket_of, reply_to
+from riskframe.llm.sorted_runs import as_strings, merge_runs, shared_prefixes
 
 # Sizes that bound a task's memory. They have no effect on results.
+_SHARD_BYTES = 20 << 20
+_MERGES_PER_SHARD = 2
 _ANCHOR_BLOCK = 1 << 15
-_RUN_SUFFIXES = 1 << 18
-_RUN_TEXT_BYTES = 24 << 20
-_COUNT_BUCKET_BYTES = 16 << 20
-_MERGE_BUCKET_BYTES = 8 << 20
-_LOCALLY_FREQUENT = 64
+_RUN_SUFFIXES = 1 << 19
+_FREQUENT_IN_SHARD = 64
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,17 @@ class _Layout:
         return self.min_match + self.reach + 2
 
 
+class _Suffixes(NamedTuple):
+    """Where suffixes begin in a shard, and how far their windows reach before and after that."""
+
+    at: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> "_Suffixes":
+        return _Suffixes(*(column[which] for column in self))
+
+
 def remove_earlier_strings(
     docs: DataFrame, min_match: int = 50, frequent_seed: int = 16_384
 ) -> DataFrame:
@@ -78,32 +91,23 @@ def remove_earlier_strings(
     if not 2 <= min_match <= 255:
         raise ValueError("min_match must be between 2 and 255 bytes")
     layout = _Layout(min_match)
-    texts = exchange.ShardedTexts.of(docs)
-    anchors = repeated_places(
-        texts.in_order(),
-        partial(_anchors, layout),
-        texts.buckets(_COUNT_BUCKET_BYTES),
-        frequent_seed,
-        _LOCALLY_FREQUENT,
-    )
-    matches = exchange.exchange(
-        texts.with_answers(anchors),
-        partial(_send_runs, layout, texts.buckets(_MERGE_BUCKET_BYTES)),
+    texts = ShardedTexts.of(docs, _SHARD_BYTES)
+    seeds = repeated_places(texts, partial(_seeds, layout), None, frequent_seed, _FREQUENT_IN_SHARD)
+    matches = texts.exchange(
+        partial(_send_runs, layout),
         partial(_merge_and_match, layout),
-        f"{exchange.ROW_KEY_SCHEMA}, matches {SPANS_TYPE}",
-    )
-    return texts.with_answers(matches).transform(
-        map_batches,
-        _remove,
-        f"doc_id long, n_bytes long, n_removed long, removed {SPANS_TYPE}, kept binary",
+        replies=seeds,
+        buckets_per_shard=_MERGES_PER_SHARD,
+        combine=_merge_on_the_way,
     )
+    schema = f"doc_id long, n_bytes long, n_removed long, removed {SPANS_TYPE}, kept binary"
+    return texts.apply(_remove, schema, matches)
 
 
-def _anchors(layout: _Layout, batch: pa.RecordBatch) -> Places:
-    """The leftmost seed of least hash in every window."""
-    data, offsets = arrays.flat_bytes(batch["text"])
-    loads, found = eight_bytes(data), [np.empty(0, np.int64)]
-    n_windows = len(data) - layout.min_match + 1
+def _anchors(layout: _Layout, shard: Shard) -> _Suffixes:
+    """The suffixes at the leftmost seed of least hash in every window."""
+    loads, found = eight_bytes(shard.data), [np.empty((2, 0), np.int64)]
+    n_windows = len(shard.data) - layout.min_match + 1
     for start in range(0, n_windows, _ANCHOR_BLOCK):
         end = min(start + _ANCHOR_BLOCK, n_windows) + layout.reach
         hashes = prefix_hashes(loads, slice(start, end), layout.seed)
@@ -111,112 +115,96 @@ def _anchors(layout: _Layout, batch: pa.RecordBatch) -> Places:
         while spanned <= layout.reach:
             step = min(spanned, layout.reach + 1 - spanned)
             least, spanned = np.minimum(least[:-step], least[step:]), spanned + step
-        found.append(start + (least[run_starts(least)] & 0xFFFF).astype(np.int64))
-    at = np.concatenate(found)
-    rows = np.searchsorted(offsets, at, "right") - 1
-    usable = (at + layout.seed <= offsets[rows + 1]) & (np.diff(offsets)[rows] >= layout.min_match)
-    at, rows = (column[usable & run_starts(at)] for column in (at, rows))
-    hashes = prefix_hashes(loads, at, layout.seed)
-    return Places(rows, at - offsets[rows], hashes, hashes.astype(np.uint32))
-
-
-class _RunSorter:
-    """Sorts suffixes of one batch, and settles those that are copies of an earlier one in it."""
-
-    def __init__(self, layout: _Layout, n_buckets: int, batch: pa.RecordBatch):
-        self.layout, self.n_buckets = layout, n_buckets
-        self.doc_rank, self.text_hash = batch["doc_rank"].to_numpy(), batch["text_hash"].to_numpy()
-        data, self.offsets = arrays.flat_bytes(batch["text"])
-        self.loads = eight_bytes(data)
-        padded = np.pad(data, (layout.reach, layout.min_match))
-        self.contexts = sliding_window_view(padded, layout.reach + layout.min_match)
-        self.settled = [Ranges(*np.empty((3, 0), np.int64))]
-
-    def windows_around(self, rows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows and starts of the windows around those anchors that are not settled here."""
-        found = [Ranges(*np.empty((3, 0), np.int64))]
-        for _, _, own, at in self._runs(rows, anchors, self.layout.reach):
-            _, starts, ends = self._extents(own, at, self.layout.reach)
-            found.append(Ranges(own, starts, ends - self.layout.min_match + 1))
-        return Ranges(*exchange.stacked(found)).merged().positions()
-
-    def parcels(self, rows: np.ndarray, positions: np.ndarray, reach: int) -> exchange.Parcels:
-        """Front-coded runs of the suffixes at ``positions``, each with ``reach`` bytes before."""
-        for buckets, keys, own, at in self._runs(rows, positions, reach):
-            places = self.doc_rank[own], self.text_hash[own], at.astype(np.int32)
-            for bucket, part in exchange.bucket_slices(buckets):
-                columns = [*(column[part] for column in places), *FrontCoded.of(keys[part])]
-                yield bucket, exchange.pack(columns)
-
-    def settled_parcels(self) -> exchange.Parcels:
-        """The ranges that are already known to go. Any bucket can pass them on."""
-        rows, starts, ends = Ranges(*exchange.stacked(self.settled)).merged()
-        if len(rows):
-            bucket = int(self.doc_rank[rows[0]] ^ self.text_hash[rows[0]]) % self.n_buckets
-            yield bucket, exchange.pack([self.doc_rank[rows], self.text_hash[rows], starts, ends])
-
-    def _extents(self, rows: np.ndarray, at: np.ndarray, reach: int) -> Ranges:
-        ends = np.minimum(at + self.layout.min_match, np.diff(self.offsets)[rows])
-        return Ranges(rows, np.maximum(at - reach, 0), ends)
-
-    def _runs(self, rows: np.ndarray, positions: np.ndarray, reach: int) -> Iterator[tuple]:
-        for start in range(0, len(rows), _RUN_SUFFIXES):
-            own, at = (column[start : start + _RUN_SUFFIXES] for column in (rows, positions))
-            keys = self._keys(own, at, reach)
-            in_all_windows = self.layout.min_match - reach
-            hashes = prefix_hashes(self.loads, self.offsets[own] + at, in_all_windows)
-            buckets = exchange.bucket_of(hashes, self.n_buckets)
-            order = np.lexsort((self.doc_rank[own], as_strings(keys), buckets))
-            ranks = self.doc_rank[own[order]]
-            later = ranks > ranks[first_of_run(run_starts(as_strings(keys)[order]))]
-            self.settled.append(self._extents(own[order[later]], at[order[later]], reach))
-            yield tuple(column[order[~later]] for column in (buckets, keys, own, at))
-
-    def _keys(self, rows: np.ndarray, at: np.ndarray, reach: int) -> np.ndarray:
-        _, starts, ends = self._extents(rows, at, reach)
-        real = np.column_stack([at - starts, ends - at]).astype(np.uint8)
-        before, after = np.hsplit(self.contexts[self.offsets[rows] + at], [self.layout.reach])
-        before = before[:, ::-1] * (np.arange(self.layout.reach, dtype=np.uint8) < real[:, :1])
-        after = after * (np.arange(self.layout.min_match, dtype=np.uint8) < real[:, 1:])
-        return np.hstack([after, before, real])
-
-
-def _send_runs(layout: _Layout, n_buckets: int, batches: Batches) -> exchange.Parcels:
-    def in_order(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows, anchors = arrays.flat_list(lists)
-        return Ranges(rows, anchors.to_numpy(), anchors.to_numpy() + 1).merged().positions()
-
-    for batch in arrays.by_text_size(batches, _RUN_TEXT_BYTES):
-        sorter = _RunSorter(layout, n_buckets, batch)
-        yield from sorter.parcels(*in_order(batch["repeated"]), layout.reach)
-        yield from sorter.parcels(*sorter.windows_around(*in_order(batch["frequent"])), 0)
-        yield from sorter.settled_parcels()
-
-
-def _merge_and_match(layout: _Layout, parcels: Iterator[bytes]) -> Batches:
-    runs = []
-    for parcel in parcels:
-        match exchange.unpack(parcel):
-            case [doc_rank, text_hash, starts, ends]:
-                yield _matches(doc_rank, text_hash, starts, ends)
-            case run:
-                runs.append(run)
-    if not runs:
-        return
-    doc_rank, text_hash, at, *coded = exchange.stacked(runs)
-    suffixes = FrontCoded(*coded)
-    order, shared = merge_runs(suffixes, [len(run[0]) for run in runs], layout.width)
-    doc_rank, text_hash, at = doc_rank[order], text_hash[order], at[order]
+        changes = np.flatnonzero(run_starts(least))
+        found.append((start + changes, start + (least[changes] & 0xFFFF).astype(np.int64)))
+    first_window, at = stacked(found)
+    first_window, at = first_window[run_starts(at)], at[run_starts(at)]
+    last_window = np.append(first_window, n_windows)[1:] - 1
+
+    rows = arrays.rows_at(shard.offsets, at)
+    starts = np.maximum(first_window, shard.offsets[rows])
+    ends = np.minimum(last_window + layout.min_match, shard.offsets[rows + 1])
+    anchors = _Suffixes(at, (at - starts).astype(np.uint8), (ends - at).astype(np.uint8))
+    return anchors.take(ends - starts >= layout.min_match)
+
+
+def _seeds(layout: _Layout, shard: Shard) -> Places:
+    hashes = prefix_hashes(eight_bytes(shard.data), _anchors(layout, shard).at, layout.seed)
+    return Places(np.arange(len(hashes)), hashes, hashes.astype(np.uint32))
+
+
+def _send_runs(layout: _Layout, shard: Shard, n_buckets: int) -> Iterator[Records]:
+    """Sorted records of bucket, place, document, key and ``settled`` length.
+
+    A suffix that is a copy of an earlier document's in the same run needs no merge. Such ranges
+    travel as records without a key, which the bucket only sends back.
+    """
+    loads, doc_ranks = eight_bytes(shard.data), shard.doc_ids.fill_null(NULL_ID_RANK).to_numpy()
+    padded = np.pad(shard.data, (layout.reach, layout.min_match))
+    contexts = sliding_window_view(padded, layout.reach + layout.min_match)
+    copies = [np.empty((3, 0), np.int64)]
+
+    def runs(suffixes: _Suffixes) -> Iterator[tuple[_Suffixes, np.ndarray, np.ndarray]]:
+        for start in range(0, len(suffixes.at), _RUN_SUFFIXES):
+            run = suffixes.take(slice(start, start + _RUN_SUFFIXES))
+            keys = _keys(layout, contexts[run.at], run)
+            order = np.argsort(as_strings(keys), kind="stable")
+            keys, ranks = keys[order], doc_ranks[arrays.rows_at(shard.offsets, run.at)][order]
+            later = ranks > ranks[first_of_run(run_starts(as_strings(keys)))]
+            at, before, after = run.take(np.sort(order[later]))
+            lengths = before.astype(np.int64) + after
+            copies.append(Ranges.within(shard.offsets, at - before, lengths).merged())
+            yield run.take(order[~later]), ranks[~later], keys[~later]
+
+    def records(suffixes: _Suffixes, common: int) -> Iterator[Records]:
+        for run, ranks, keys in runs(suffixes):
+            buckets = bucket_of(prefix_hashes(loads, run.at, common), n_buckets)
+            yield [buckets, shard.places(run.at), ranks, keys, np.zeros(len(keys), np.int32)]
+
+    anchors, (numbers, frequent) = _anchors(layout, shard), shard.replied()
+    yield from records(anchors.take(np.sort(numbers[frequent == 0])), layout.seed)
+    for (at, before, after), _, _ in runs(anchors.take(np.unique(numbers[frequent == 1]))):
+        starts = counting_from(at - before, before.astype(np.int64) + after - layout.min_match + 1)
+        whole = np.full(len(starts), layout.min_match, np.uint8)
+        yield from records(_Suffixes(starts, np.zeros_like(whole), whole), layout.min_match)
+
+    rows, starts, ends = Ranges(*stacked(copies)).merged()
+    places, lengths = shard.places(shard.offsets[rows] + starts), (ends - starts).astype(np.int32)
+    no_keys = np.zeros((len(rows), layout.width), np.uint8)
+    yield [np.full(len(rows), shard.number, np.int32), places, doc_ranks[rows], no_keys, lengths]
+
+
+def _keys(layout: _Layout, contexts: np.ndarray, suffixes: _Suffixes) -> np.ndarray:
+    before, after = np.hsplit(contexts, [layout.reach])
+    before = before[:, ::-1]
+    before *= np.arange(layout.reach, dtype=np.uint8) < suffixes.before[:, None]
+    after *= np.arange(layout.min_match, dtype=np.uint8) < suffixes.after[:, None]
+    return np.column_stack([after, before, suffixes.before, suffixes.after])
+
+
+def _merge_on_the_way(runs: list[Records]) -> Records:
+    """A relay passes its runs on as one, which makes the sort a multi-level merge."""
+    *columns, keys, settled = stacked(runs)
+    order, _ = merge_runs(keys, [len(run[0]) for run in runs])
+    return [column[order] for column in (*columns, keys.decoded(), settled)]
+
+
+def _merge_and_match(layout: _Layout, tables: Iterator[Records]) -> Iterator[Records]:
+    """Reply to the start of each range that is to go with its length."""
+    runs = list(tables)
+    _, places, doc_rank, keys, settled = stacked(runs)
+    yield reply_to(places[settled > 0], settled[settled > 0])
+    order, shared = merge_runs(keys, [len(run[0]) for run in runs])
+    places, doc_rank = places[order], doc_rank[order]
 
     is_new = shared < layout.width
     distinct, key_of = np.flatnonzero(is_new), np.cumsum(is_new) - 1
-    behind = suffixes.columns_from(layout.min_match, layout.width)[order[distinct]]
+    behind = keys.decoded(layout.min_match)[order[distinct]]
     earliest = np.minimum.reduceat(doc_rank, distinct)
     matched = _matched_extents(layout, shared[distinct], behind, earliest)[key_of]
     is_copy = doc_rank > earliest[key_of]
-    before, after = np.where(is_copy[:, None], behind[key_of, -2:], matched).T
-    goes = after > 0
-    yield _matches(doc_rank[goes], text_hash[goes], (at - before)[goes], (at + after)[goes])
+    before, after = np.where(is_copy[:, None], behind[key_of, -2:], matched).astype(np.int32).T
+    yield reply_to((places - before)[after > 0], (before + after)[after > 0])
 
 
 def _matched_extents(
@@ -248,23 +236,14 @@ def _matched_extents(
     return extents
 
 
-def _matches(
-    doc_rank: np.ndarray, text_hash: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.RecordBatch:
-    columns = exchange.by_document(doc_rank, text_hash, Ranges(doc_rank, starts, ends).spans())
-    return pa.record_batch(columns, names=["doc_rank", "text_hash", "matches"])
-
-
-def _remove(batches: Batches) -> Batches:
-    for batch in arrays.by_text_size(batches):
-        data, offsets = arrays.flat_bytes(batch["text"])
-        removed = Ranges.from_spans(batch["matches"]).merged()
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "n_removed": removed.row_totals(len(batch)),
-                "removed": arrays.list_array(removed.rows, removed.spans(), len(batch)),
-                "kept": arrays.cut_out(data, offsets, removed),
-            }
-        )
+def _remove(shard: Shard) -> pa.Table:
+    removed = Ranges.within(shard.offsets, *shard.replied()).merged()
+    return pa.table(
+        {
+            "doc_id": shard.doc_ids,
+            "n_bytes": np.diff(shard.offsets),
+            "n_removed": removed.row_totals(len(shard.doc_ids)),
+            "removed": arrays.list_array(removed.rows, removed.spans(), len(shard.doc_ids)),
+            "kept": arrays.cut_out(shard.data, shard.offsets, removed),
+        }
+    )

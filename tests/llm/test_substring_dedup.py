@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from riskframe.llm import parcels
 from riskframe.llm.substring_dedup import Cover, remove_repeated_windows
+from tests.builders import physical_plan
 from tests.llm.samples import documents, in_any_order, odd_rows, prose, words_of
 
 
@@ -58,7 +60,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_exact(spark, rows, 35, clashing=True)
 
 
-def test_a_passage_in_a_third_of_the_documents(spark):
+@pytest.mark.parametrize("fan_out", [1024, 2])
+def test_a_passage_in_a_third_of_the_documents_with_and_without_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rows = [(i, f"{prose(i, i % 30)}\n{prose(-1 if i % 3 else 999, 50)}") for i in range(2, 600)]
     assert_exact(spark, rows, 35)
 
@@ -68,5 +72,12 @@ def test_the_rest_of_a_text_keeps_its_white_space(spark):
     assert (first.text, first.removed) == ("a\tb \nc", [(2, 5)])
 
 
+def test_the_texts_are_shuffled_once_for_all_passes(spark):
+    result = remove_repeated_windows(documents(spark, odd_rows()[:8]))
+    result.collect()
+    final_plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("ReusedExchange") == 2 and "hashpartitioning" not in final_plan
+
+
 def test_an_empty_table(spark):
     assert assert_exact(spark, [], 35) == []

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskframe.llm.exchange import stacked
+from riskframe.llm import parcels
 from riskframe.llm.sorted_runs import FrontCoded, merge_runs
 from riskframe.llm.suffix_dedup import remove_earlier_strings
 from tests.llm.samples import documents, in_any_order, odd_rows, prose
@@ -45,10 +45,10 @@ STRINGS = st.lists(st.sampled_from([0, 1, 255]), min_size=5, max_size=5).map(byt
 @given(st.lists(st.lists(STRINGS, max_size=9).map(sorted), min_size=1, max_size=11))
 def test_the_loser_tree_sorts_and_gives_the_common_prefixes(runs):
     matrices = [np.frombuffer(b"".join(run), np.uint8).reshape(-1, 5) for run in runs]
-    coded = FrontCoded(*stacked(map(FrontCoded.of, matrices)))
-    assert (coded.columns_from(0, 5) == np.concatenate(matrices)).all()
+    coded = FrontCoded.joined(list(map(FrontCoded.of, matrices)))
+    assert (coded.decoded() == np.concatenate(matrices)).all()
 
-    order, shared = merge_runs(coded, list(map(len, runs)), 5)
+    order, shared = merge_runs(coded, list(map(len, runs)))
     strings = [string for run in runs for string in run]
     merged = [strings[i] for i in order]
     assert merged == sorted(strings) and sorted(order) == list(range(len(strings)))
@@ -63,8 +63,9 @@ def test_texts_of_two_letters(spark, length, frequent_seed):
     assert_exact(spark, rows, length, frequent_seed=frequent_seed)
 
 
-@pytest.mark.parametrize("frequent_seed", [4, 10_000])
-def test_pieces_of_one_text_around_the_least_length(spark, frequent_seed):
+@pytest.mark.parametrize(("frequent_seed", "fan_out"), [(4, 1024), (10_000, 1024), (6, 3)])
+def test_pieces_of_one_text_around_the_least_length(spark, monkeypatch, frequent_seed, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     draw, source = random.Random(1), prose(1, 900)
 
     def piece():
@@ -89,8 +90,8 @@ def test_matches_do_not_cross_documents(spark):
 
 def test_a_short_line_in_every_document_and_a_passage_in_a_third(spark):
     line, passage = "all rights are reserved by the owner", prose(-1, 30)
-    texts = [f"{prose(i, 3)} {line} {prose(i % 50, 3)} {passage * (i % 3 // 2)}" for i in range(900)]
-    assert_exact(spark, list(enumerate(texts)), 50)
+    rows = [(i, f"{prose(i, 3)} {line} {prose(i % 50, 3)} ") for i in range(900)]
+    assert_exact(spark, [(i, text + passage * (i % 3 == 0)) for i, text in rows], 50)
 
 
 def test_an_empty_table(spark):
