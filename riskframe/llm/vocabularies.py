@@ -1,12 +1,15 @@
 """Published tokenizers behind one interface. None is trained here, and none adds special tokens."""
 
+import json
 import os
 import re
+import struct
 from functools import cached_property
 from itertools import product
 from pathlib import Path
 
 import numpy as np
+import regex
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -24,6 +27,12 @@ MAX_TOKENIZER_BYTES = 64 << 20
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_WORD_BYTES = 48
 
+# Latin letters, digits and punctuation that are in normal form and cannot start a special token.
+_PLAIN_WORD = re.compile("[!-;=-~\u00a1-\u012f\u0131-\u017f]+")
+
+# Byte-level models write each byte as a visible character, numbering the invisible ones from 256.
+_VISIBLE_BYTES = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 # A long text is split into words a megabyte at a time.
 _STRETCH = re.compile(rb".{1,1048576}\S*", re.DOTALL)
 
@@ -87,7 +96,7 @@ class JsonTokenizer:
     @cached_property
     def _word_ids(self) -> "_WordIds | None":
         """A memo of words, if the model drops white space and so encodes each word on its own."""
-        memo = _WordIds(self._model)
+        memo = _WordIds(self._model, _split_pattern(json.loads(self._definition)))
         words = ("One", "é", "7", ",", "'s")
         for left, gap, right in product(words, [*WHITESPACE, " \n "], words):
             apart = memo[left.encode()] + memo[right.encode()]
@@ -119,17 +128,50 @@ class JsonTokenizer:
         return begins, ends, run_starts(splits) & run_starts(begins) & inner & clear
 
 
+def _split_pattern(definition: dict) -> regex.Pattern | None:
+    """The pattern of a model that lower-cases a text and encodes the bytes of each match."""
+    match definition:
+        case {
+            "normalizer": {
+                "normalizers": [
+                    {"type": "NFC"},
+                    {"type": "Replace", "pattern": {"Regex": r"\s+"}},
+                    {"type": "Lowercase"},
+                ]
+            },
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        } if all("<" in token["content"] for token in definition["added_tokens"]):
+            return regex.compile(pattern)
+    return None
+
+
 class _WordIds(dict):
-    """The packed ids of UTF-8 words, encoded on first use."""
+    """The packed ids of UTF-8 words, encoded on first use.
 
-    def __init__(self, model: tokenizers.Tokenizer):
-        self._model = model
+    The library spends three quarters of a word's time before its model sees it. A plain word is
+    therefore split here, by the model's own ``pattern``, and its parts are remembered as words too.
+    """
+
+    def __init__(self, model: tokenizers.Tokenizer, pattern: regex.Pattern | None):
+        self._model, self._merge, self._pattern = model, model.model.tokenize, pattern
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._model.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return _packed(self._model.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word.decode())
+        text = word.decode()
+        if not (self._pattern and _PLAIN_WORD.fullmatch(text)):
+            ids = self.encode(text)
+        elif (parts := self._pattern.findall(text.lower())) != [text]:
+            ids = b"".join([self[part.encode()] for part in parts])
+        else:
+            visible = text if text.isascii() else word.decode("latin-1").translate(_VISIBLE_BYTES)
+            ids = _packed([token.id for token in self._merge(visible)])
         if len(self) >= _REMEMBERED_WORDS:
             # Common words are met early, so the latest ones make room.
             for _ in range(_REMEMBERED_WORDS // 8):
@@ -137,3 +179,7 @@ class _WordIds(dict):
         if len(word) <= _REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

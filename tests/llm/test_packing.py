@@ -3,13 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
 import tokenizers
 
 from riskframe.llm.packing import cutting_plan, pack_sequences, pieces_of
-from riskframe.llm.vocabularies import tokenizer_file
+from riskframe.llm.vocabularies import JsonTokenizer, tokenizer_file
 from tests.llm.samples import documents, odd_rows, prose
 
 WORDS = "word_bpe_49k.json"
@@ -68,6 +69,14 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, name):
     assert_round_trip(spark, rows, 100, name)
 
 
+def test_every_latin_character_gets_the_ids_of_the_library_in_any_company():
+    model = tokenizers.Tokenizer.from_file(tokenizer_file(WORDS))
+    remembering = JsonTokenizer(Path(tokenizer_file(WORDS)).read_bytes())
+    for c in map(chr, range(0x250)):
+        text = f"{c} a{c}B {c}{c}'S 1{c}2 .{c}' '{c} '{c}e !'s{c}"
+        assert list(remembering.encode(text)) == model.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_and_clashing_columns(spark):
     assert_round_trip(spark, [*odd_rows(), (20, "long " * 250_000)], 2048, clashing=True)
 
