@@ -102,11 +102,14 @@ def cutting_plan(capacity: int, max_padding: float) -> list[tuple[int, ...]]:
     def cost(lengths: tuple[int, ...]) -> tuple:
         return max(padding(lengths), max_padding), len(lengths), -min(lengths)
 
-    slots = sorted({capacity // k for k in range(1, capacity + 1)}, reverse=True)
+    def slots_below(length: int) -> list[int]:
+        classes = range(capacity // length + 1, min(capacity, 4 * capacity // length) + 1)
+        return sorted({capacity // k for k in classes}, reverse=True)
+
     plan = tightest = {length: (length,) for length in range(1, capacity + 1)}
     while any(padding(lengths) > max_padding for lengths in plan.values()):
         with_one_more = {
-            length: [best, *((n, *tightest[length - n]) for n in slots if length / 4 <= n < length)]
+            length: [best, *((slot, *tightest[length - slot]) for slot in slots_below(length))]
             for length, best in tightest.items()
         }
         plan = {n: min([plan[n], *cuts], key=cost) for n, cuts in with_one_more.items()}
