@@ -33,11 +33,16 @@ def plain_certain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return [(k, *m.span()) for k, (p, ok) in kinds.items() for m in re.finditer(p, text) if ok(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
-FRAGMENTS = ["a", "_", "é", "@", ".", "b.c", "-", " ", "+", "(", "0", "1.", "256", "1.2.3", "=", ":"]
-FRAGMENTS += ["4111", "1111 1111", "0000000", " (at) ", "AB12", "wordwordwo"]
+FRAGMENTS = ["a", "_", "é", "@", ".", "b.c", "-", " ", "+", "(", "0", "1.", "256", "1.2.3"]
+FRAGMENTS += ["=", ":", "4111", "1111 1111", "0000000", " (at) ", "AB12", "wordwordwo"]
 
 
 @settings(max_examples=2000)
@@ -74,7 +79,8 @@ def test_the_threshold_rises_until_the_precision_is_met():
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return planted_examples(documents(spark, [(i, prose(i, 99)) for i in range(20)]), 5000).collect()
+    docs = documents(spark, [(i, prose(i, 99)) for i in range(20)])
+    return planted_examples(docs, 5000).collect()
 
 
 @pytest.fixture(scope="module")

@@ -50,7 +50,7 @@ def test_each_kind_of_junk_goes_even_if_a_third_of_the_source_is_junk(spark):
     spoil = {
         "capitals": str.upper,
         "punctuation": lambda text: text.replace(" ", "?!; "),
-        "word_length": lambda text: text.replace("a ", "a").replace("o ", "o").replace("u", "u" * 9),
+        "word_length": lambda text: text.replace(" ", "ooooooooo "),
         "stutters": lambda text: " ".join(f"{word} {word}" for word in text.split()),
         "repeated_lines": lambda text: text.replace(" ", "\nmenu\n"),
     }

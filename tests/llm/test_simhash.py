@@ -52,7 +52,8 @@ def test_links_are_near_and_connect_all_that_is_near(spark, distance):
         prints.append(draw.choice(prints) ^ flips)
     prints = {value - (value >> 63 << 64) for value in prints}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    links, near = set(map(tuple, ball_links(table, distance).collect())), all_links(prints, distance)
+    links = set(map(tuple, ball_links(table, distance).collect()))
+    near = all_links(prints, distance)
     assert links <= set(near)
     assert components(prints, links) == components(prints, near)
 
