@@ -6,13 +6,14 @@ tiling and running Karp-Rabin matching", 1993). A document is contaminated if th
 an item.
 
 Every tile is made of *seeds*: runs of the least tile length. So the corpus is read once and cut
-down to the excerpts whose seeds pass a filter of the benchmark's. Only these are joined and tiled.
+down to the seeds that pass a filter of the benchmark's. These are joined to the items, and a pair
+is tiled on just the seeds that it shares, even if the document holds the whole benchmark.
 """
 
 import heapq
 from collections import defaultdict
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
-from riskframe.llm.arrays import Batches, Ranges
+from riskframe.llm.arrays import Batches
 from riskframe.llm.corpus import ROW_KEY, keyed_texts, text_of, without_rows
 from riskframe.llm.hashing import KarpRabin, Words
 from riskframe.llm.tasks import map_batches
 from riskframe.operators.joins import salted_join
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import materialize, materialize_all
 
 # The seed filter is a Bloom filter of 8 MB, whatever the size of the benchmark. A seed selects one
 # of its words by its highest bits, and two bits of that word by its lowest.
@@ -55,15 +56,15 @@ def find_contamination(
         raise ValueError("A tile has at least one word, and the coverage is a share above 0")
     items = _tokenised_items(benchmark, min_tile, min_coverage)
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("position", "seed"))
-    excerpts = keyed_texts(docs).transform(
-        map_batches,
-        partial(_excerpts, _seed_filter(seeds), min_tile),
-        "doc_rank long, text_hash int, doc_id long, excerpt array<long>, seeds array<long>",
+    scanned = map_batches(
+        keyed_texts(docs),
+        partial(_scan, _seed_filter(seeds), min_tile),
+        "doc_rank long, text_hash int, doc_id long, hits array<struct<position: long, seed: long>>",
     )
-    excerpts = materialize(excerpts, "excerpts")
+    scanned = materialize(scanned, "seed-hits")
 
-    tiled = _candidates(excerpts, items, _probes(seeds, min_tile)).transform(
-        map_batches,
+    tiled = map_batches(
+        _candidates(scanned, items, _probes(seeds, min_tile), min_tile),
         partial(_tile, min_tile),
         "doc_rank long, text_hash int, item_id long, needed long, "
         "n_words long, covered long, n_tiles long",
@@ -75,7 +76,7 @@ def find_contamination(
         .groupBy(ROW_KEY)
         .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
     )
-    return excerpts.join(found, ROW_KEY, "left").select(
+    return scanned.join(found, ROW_KEY, "left").select(
         *ROW_KEY,
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
@@ -112,11 +113,10 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tupl
         queue = []
         for j, window in enumerate(text_hashes):
             for i in starts_of.get(window, ()):
-                length = 0
-                while left[i - 1] != right[j - 1] and left[i + length] == right[j + length]:
-                    length += 1
-                if length >= search:
-                    queue.append((-length, i, j))
+                if left[i - 1] != right[j - 1]:
+                    length = next(k for k in count() if left[i + k] != right[j + k])
+                    if length >= search:
+                        queue.append((-length, i, j))
 
         heapq.heapify(queue)
         while queue:
@@ -172,17 +172,29 @@ def _probes(seeds: DataFrame, min_tile: int) -> DataFrame:
     )
 
 
-def _candidates(excerpts: DataFrame, items: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each excerpt beside every item that it is long enough for and has a probe of."""
-    probes = materialize(probes, "probes")
+def _candidates(
+    scanned: DataFrame, items: DataFrame, probes: DataFrame, min_tile: int
+) -> DataFrame:
+    """Each document beside every item that it may cover enough of, with the seeds they share."""
     shortest = items.agg(F.min("needed")).first()[0] or 1
-    excerpts = excerpts.withColumn("size", F.size("excerpt")).where(F.col("size") >= shortest)
-    hits = excerpts.select(*ROW_KEY, "size", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = salted_join(hits, probes, hits.groupBy("seed").count(), ROW_KEY, "inner")
-    pairs = materialize(pairs.where("size >= needed").select(*ROW_KEY, "item").distinct(), "pairs")
-    pairs = salted_join(pairs, items.drop("seeds"), pairs.groupBy("item").count(), ROW_KEY, "inner")
-    distinct = excerpts.select(*ROW_KEY, "excerpt").dropDuplicates(ROW_KEY)
-    return pairs.join(distinct, ROW_KEY).select(*ROW_KEY, "item_id", "needed", "tokens", "excerpt")
+    places = (
+        scanned.withColumn("reach", F.size("hits") * min_tile)
+        .where(F.col("reach") >= shortest)
+        .select(*ROW_KEY, "reach", F.inline("hits"))
+        .groupBy(*ROW_KEY, "reach", "seed")
+        .agg(F.collect_set("position").alias("positions"))
+    )
+    places, probes = materialize_all(places=places, probes=probes)
+    pairs = salted_join(places, probes, places.groupBy("seed").count(), ROW_KEY, "inner")
+    pairs = materialize(pairs.where("reach >= needed").select(*ROW_KEY, "item").distinct(), "pairs")
+    pairs = salted_join(pairs, items, pairs.groupBy("item").count(), ROW_KEY, "inner")
+    shared = (
+        pairs.select(*ROW_KEY, "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+        .join(places, [*ROW_KEY, "seed"])
+        .groupBy(*ROW_KEY, "item")
+        .agg(F.collect_list(F.struct("seed", "positions")).alias("shared"))
+    )
+    return pairs.join(shared, [*ROW_KEY, "item"])
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -207,7 +219,7 @@ def _seeds(texts: pa.Array, min_tile: int) -> tuple[np.ndarray, ...]:
 
 def _within_texts(first: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The rows and starts of those word windows that do not run into the next text."""
-    rows = np.searchsorted(first, starts, "right") - 1
+    rows = arrays.rows_at(first, starts)
     fits = starts + length <= first[rows + 1]
     return rows[fits], starts[fits]
 
@@ -223,36 +235,37 @@ def _tokenise(min_tile: int, batches: Batches) -> Batches:
         yield batch
 
 
-def _excerpts(seed_filter: Broadcast, min_tile: int, batches: Batches) -> Batches:
+def _scan(seed_filter: Broadcast, min_tile: int, batches: Batches) -> Batches:
     for batch in arrays.by_text_size(batches):
-        first, tokens, seeds = _seeds(batch["text"], min_tile)
-        bits = seed_filter.value[(seeds >> 64 - _FILTER_ADDRESS_BITS).view(np.int64)]
-        passed = np.flatnonzero(bits >> (seeds & 63) & bits >> (seeds >> 6 & 63) & 1)
+        first, _, seeds = _seeds(batch["text"], min_tile)
+        bits = seed_filter.value[(seeds >> (64 - _FILTER_ADDRESS_BITS)).view(np.int64)]
+        passed = np.flatnonzero((bits >> (seeds & 63)) & (bits >> ((seeds >> 6) & 63)) & 1)
         rows, starts = _within_texts(first, passed, min_tile)
-
-        stretches = Ranges(rows, starts, starts + min_tile).merged()
-        word_rows, words = stretches.positions()
-        gaps = np.cumsum(stretches.ends - stretches.starts)
-        # A zero token after each stretch keeps tiles from spanning what was cut out.
-        excerpt = np.insert(tokens[words], gaps, 0).view(np.int64)
-        word_rows = np.insert(word_rows, gaps, stretches.rows)
-        own_seeds = seeds[starts].view(np.int64)
-        yield (
-            batch.drop_columns("text")
-            .append_column("excerpt", arrays.list_array(word_rows, excerpt, len(batch)))
-            .append_column("seeds", arrays.list_array(rows, own_seeds, len(batch)))
-        )
+        fields = [starts - first[rows], seeds[starts].view(np.int64)]
+        hits = pa.StructArray.from_arrays(fields, ["position", "seed"])
+        batch = batch.drop_columns("text")
+        yield batch.append_column("hits", arrays.list_array(rows, hits, len(batch)))
 
 
 def _tile(min_tile: int, batches: Batches) -> Batches:
     for batch in batches:
         results = []
-        for pair in zip(batch["tokens"], batch["excerpt"]):
-            item, text = (tokens.values.to_numpy().view(np.uint64) for tokens in pair)
+        for tokens, seeds, shared in zip(batch["tokens"], batch["seeds"], batch["shared"]):
+            item = tokens.values.to_numpy().view(np.uint64)
+            text = _excerpt(item, seeds.as_py(), shared.as_py(), min_tile)
             lengths = [length for _, _, length in greedy_tiles(item, text, min_tile)]
             results.append((len(item), sum(lengths), len(lengths)))
-        batch = batch.drop_columns(["tokens", "excerpt"])
+        batch = batch.select([*ROW_KEY, "item_id", "needed"])
         columns = np.array(results, np.int64).reshape(-1, 3).T
         for name, values in zip(("n_words", "covered", "n_tiles"), columns):
             batch = batch.append_column(name, pa.array(values))
         yield batch
+
+
+def _excerpt(item: np.ndarray, seeds: list[int], shared: list[dict], min_tile: int) -> np.ndarray:
+    """A document's words within the seeds that it shares with an item, and 0 for each gap."""
+    start_of = {seed: start for start, seed in enumerate(seeds)}
+    starts = np.array([(at, start_of[hit["seed"]]) for hit in shared for at in hit["positions"]])
+    in_text, in_item = (np.add.outer(side, np.arange(min_tile)).ravel() for side in starts.T)
+    positions, once = np.unique(in_text, return_index=True)
+    return np.insert(item[in_item[once]], np.flatnonzero(np.diff(positions) > 1) + 1, 0)

@@ -73,20 +73,34 @@ def test_shuffled_and_reformatted_items_are_caught_but_fragments_are_not(spark):
     assert found.collect() == [(1, 8), (1, 1), (0.5, 4), (None, None), (None, None)]
 
 
-def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
-    pairs, candidates = [], decontamination._candidates
+@pytest.fixture
+def pairs(monkeypatch):
+    """The pairs of document and item that get tiled."""
+    recorded, candidates = [], decontamination._candidates
 
-    def recording(*tables):
-        pairs.append(candidates(*tables))
-        return pairs[-1]
+    def recording(*arguments):
+        table = candidates(*arguments)
+        recorded.extend(table.collect())
+        return table
 
     monkeypatch.setattr(decontamination, "_candidates", recording)
+    return recorded
+
+
+def test_a_copy_of_the_whole_benchmark_is_tiled_item_by_item(spark, pairs):
+    items = [(i, prose(i, 20)) for i in range(200)]
+    docs = documents(spark, [(1, " ".join(text for _, text in items))])
+    assert find_contamination(docs, benchmark_of(spark, items)).first().n_items == 200
+    assert [len(pair.shared) for pair in pairs] == [17] * 200
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, pairs):
     phrase = prose(-1, 12)
     items = [(i, f"{phrase} {prose(1000 + i, 20)}") for i in range(50)]
     rows = [(i, f"{phrase} {prose(i, 20)} {phrase}") for i in range(2, 100)] + [items[1]]
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items))
     assert [row.doc_id for row in found.where("contaminated").collect()] == [1]
-    assert pairs[0].count() == 1
+    assert len(pairs) == 1
 
 
 def test_odd_rows_and_clashing_columns(spark):
