@@ -18,6 +18,7 @@ from riskframe.llm.corpus import text_of
 from riskframe.llm.pii.candidates import CUES, KEY_PREFIXES, Span, iban_remainder, luhn_remainder
 from riskframe.llm.pii.redaction import FOUND_SPANS, FOUND_SPANS_TYPE
 from riskframe.llm.tasks import map_batches
+from riskframe.operators.grouping import hash_sample
 
 # In a format, {d3} stands for three random characters of alphabet d, and {w} for a word.
 _ALPHABETS = {
@@ -74,10 +75,13 @@ _PLAIN_WORDS = "the office will send a short answer to your question about this
 def planted_examples(docs: DataFrame, n_examples: int = 4000, n_sources: int = 200) -> DataFrame:
     """``n_examples`` rows of ``text`` and true ``spans``, in the words of ``n_sources`` documents.
 
-    The sources are those with the least hash of their id, so the examples of a corpus are fixed.
+    The sources are drawn by a hash of their id, so the examples of a corpus are fixed. Each lends
+    the words of one short passage.
     """
-    sources = docs.select(F.xxhash64("doc_id").alias("draw"), F.left(text_of(), F.lit(2000)))
-    passages = [row[1] for row in sources.orderBy(sources.columns).limit(n_sources).collect()]
+    sources = hash_sample(docs, ["doc_id"], 2 * n_sources, docs.count()).select(
+        F.xxhash64("doc_id").alias("draw"), F.left(text_of(), F.lit(2000)).alias("passage")
+    )
+    passages = [row.passage for row in sources.orderBy("draw", "passage").take(n_sources)]
     vocabularies = [re.findall(r"(?<!\S)[^\W\d_]{1,19}[.,!]*(?!\S)", text) for text in passages]
     vocabularies = [words for words in vocabularies if words] or [_PLAIN_WORDS.split()]
     return docs.sparkSession.range(n_examples).transform(

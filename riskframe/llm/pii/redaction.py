@@ -1,7 +1,6 @@
 """Fitting a detector of personal data, and applying it to a corpus in one pass."""
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -16,6 +15,7 @@ from riskframe.llm.pii import candidates
 from riskframe.llm.pii.boosting import BoostedTrees, precision_threshold
 from riskframe.llm.pii.candidates import KINDS, Span
 from riskframe.llm.tasks import map_batches, ship_library
+from riskframe.operators.grouping import hash_sample
 
 FOUND_SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 FOUND_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -40,9 +40,10 @@ class Detector:
         chosen by a hash of their text, are collected for fitting. A quarter of the texts is
         held out, to calibrate the probabilities and find each kind's threshold for ``precision``.
         """
-        labelled = examples.select(
-            F.xxhash64("text").alias("draw"), text_of().alias("text"), "spans"
-        ).transform(map_batches, _labelled, "draw long, kind string, x array<double>, y boolean")
+        drawn = hash_sample(examples, ["text"], max_candidates, examples.count())
+        texts = drawn.select(F.hash("text").alias("draw"), text_of().alias("text"), "spans")
+        schema = "draw long, kind string, x array<double>, y boolean"
+        labelled = map_batches(texts, _labelled, schema)
         sample = labelled.orderBy(labelled.columns).limit(max_candidates).toArrow()
         held_out, y = sample["draw"].to_numpy() % 4 == 0, sample["y"].to_numpy()
         if len({*zip(held_out, y)}) < 4:
