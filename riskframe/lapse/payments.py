@@ -27,26 +27,36 @@ def payment_history(payments: DataFrame, months: MonthRange) -> DataFrame:
     """Per month and policy, the bills that fell due in that month and the eleven before it.
 
     A bill counts as paid only from the month of its payment on, so a later payment never alters a
-    month's row. Until then it is late by the days up to that month's end. It is one aggregate, so
-    a group scheme's bills shrink before the shuffle.
+    month's row. Until then it is late by the days up to that month's end.
+
+    Bills of the same days are summed first, which bounds a group scheme's rows by the calendar.
+    They are repeated for their twelve months only after the last shuffle.
     """
     looked_at = MonthRange(add_months(months.start, 1 - WINDOW_MONTHS), months.end)
-    due, first, last = (
-        month_number(ym) for ym in (year_month("due_date"), F.lit(months.start), F.lit(months.end))
+    by_day = (
+        payments.where(present("policyid") & looked_at.period.contains("due_date"))
+        .groupBy("policyid", *(F.to_date(name).alias(name) for name in ("due_date", "paid_date")))
+        .agg(
+            F.count("*").alias("bills"),
+            F.sum("amount_due").alias("amount_due"),
+            F.sum("amount_paid").alias("amount_paid"),
+        )
     )
-    start, end = F.greatest(due, first), F.least(due + (WINDOW_MONTHS - 1), last)
+    due = month_number(year_month("due_date"))
+    start = F.greatest(due, month_number(F.lit(months.start)))
+    end = F.least(due + (WINDOW_MONTHS - 1), month_number(F.lit(months.end)))
     paid = F.coalesce(year_month("paid_date") <= F.col("ym"), F.lit(False))
-    known_until = F.when(paid, F.to_date("paid_date")).otherwise(F.last_day(month_start("ym")))
+    known_until = F.when(paid, F.col("paid_date")).otherwise(F.last_day(month_start("ym")))
     return (
-        payments.where(present("policyid") & looked_at.period.contains("due_date"))
+        by_day.repartition("policyid")
         .withColumn("month", F.explode(F.when(start <= end, F.sequence(start, end))))
         .withColumn("ym", month_from_number("month"))
         .withColumns({"paid": paid, "delay": F.datediff(known_until, "due_date")})
         .groupBy("ym", "policyid")
         .agg(
-            F.count("*").alias("bills"),
-            F.count_if(~F.col("paid")).alias("unpaid_bills"),
-            F.count_if(F.col("delay") > 0).alias("late_bills"),
+            F.sum("bills").alias("bills"),
+            total(F.when(~F.col("paid"), F.col("bills"))).alias("unpaid_bills"),
+            total(F.when(F.col("delay") > 0, F.col("bills"))).alias("late_bills"),
             F.greatest(F.max("delay"), F.lit(0)).alias("max_days_late"),
             total("amount_due").alias("billed"),
             total(F.when(F.col("paid"), F.col("amount_paid"))).alias("collected"),

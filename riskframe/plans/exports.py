@@ -53,7 +53,7 @@ def export_months(
         log.warning("Nothing is stored at %s", stored.path)
     months = list(months)
     text = MonthlyText(spark, f"{folder}/{output}", stored.schema, stored.month_column)
-    text.replace(stored.read(months), months)
+    text.replace(stored.read(months), months, by_month=True)
     log.info("Exported %s months of %s", len(months), output)
     return text
 

@@ -26,14 +26,15 @@ class MonthlyTable:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
-    def replace(self, rows: DataFrame, months: Iterable[int]) -> None:
+    def replace(self, rows: DataFrame, months: Iterable[int], by_month: bool = False) -> None:
         """Make each of ``months`` hold exactly its share of ``rows``, and touch no other month.
 
-        Repeating the call, also after it was stopped half way, leaves the same rows.
+        Repeating the call, also after it was stopped half way, leaves the same rows. Rows that
+        already come ``by_month``, as from another monthly table, are written without a shuffle.
         """
         months = sorted(set(months))
         rows = rows.where(F.col(self.month_column).isin(months)).to(self.schema)
-        if len(months) > 1:
+        if len(months) > 1 and not by_month:
             # Gathers small months into few files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.month_column)
 
