@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import flag
@@ -110,7 +110,7 @@ class RiskModel:
             .repartition(tasks, *spec.key)
             .sortWithinPartitions(*spec.key)
             .transform(with_feature_vector, spec, vocabulary)
-            .select(FEATURES, spec.label)
+            .select(_dense_features(), spec.label)
         )
         forest = Forest.grow(
             examples,
@@ -159,9 +159,8 @@ class RiskModel:
         The risk is the mean over the trees of the positive share in the row's leaf. Scoring needs
         no shuffle and no label, and works on streams.
         """
-        # The trees read thousands of values per row, which is faster from a dense vector.
-        dense = array_to_vector(vector_to_array(F.col(FEATURES)))
-        vectors = with_feature_vector(rows, self.spec, self.vocabulary).withColumn(FEATURES, dense)
+        vectors = with_feature_vector(rows, self.spec, self.vocabulary)
+        vectors = vectors.select(*rows.columns, _dense_features())
         risk = F.col("risk_pct")
         return (
             self.forest.with_mean_prediction(vectors, "risk_pct")
@@ -174,3 +173,8 @@ class RiskModel:
         shares = zip(self.feature_names, self.forest.importances(), strict=True)
         ranked = sorted(shares, key=lambda named: (-named[1], named[0]))[:top]
         return literal_table(spark, [(n, *named) for n, named in enumerate(ranked, 1)], IMPORTANCES)
+
+
+def _dense_features() -> Column:
+    """The trees read thousands of values per row, which is faster from a dense vector."""
+    return array_to_vector(vector_to_array(F.col(FEATURES))).alias(FEATURES)

@@ -95,10 +95,13 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read the groves that :meth:`save` stored."""
-        steps = [
-            partial(RandomForestRegressionModel.read().session(spark).load, f"{path}/grove={n}")
-            for n in Location(spark, path).partition_values("grove")
-        ]
+        stored_as = spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel
+
+        def load_grove(number: int) -> _Grove:
+            reader = stored_as.read().session(spark._jsparkSession)
+            return _Grove(reader.load(f"{path}/grove={number}")).setPredictionCol(f"_grove{number}")
+
+        steps = [partial(load_grove, n) for n in Location(spark, path).partition_values("grove")]
         return cls(tuple(run_concurrently(spark, steps)))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -20,11 +20,13 @@ def basket_columns() -> list[Column]:
     """
     counts = F.sort_array(F.collect_list(F.struct("component_code", "covers")))
     length = F.sum(F.col("covers") * (F.octet_length("component_code") + 1)) - 1
+    run = _run(F.col("component_code"), F.col("covers")).alias("run")
+    basket = F.array_join(F.sort_array(F.collect_list(F.struct("component_code", run)))["run"], ",")
     return [
         counts.alias("basket_counts"),
         length.alias("basket_length"),
-        _spelled(counts).alias("basket"),
-        _key(counts).alias("basket_key"),
+        basket.alias("basket"),
+        _key(basket).alias("basket_key"),
         F.sum("covers").alias("cover_count"),
     ]
 
@@ -33,7 +35,8 @@ def with_comparable_keys(held: DataFrame, asked: DataFrame) -> DataFrame:
     """The rows of ``held`` whose basket is as long as one in ``asked``, with its ``basket_key``."""
     lengths = asked.groupBy("basket_length").agg(F.count("*").alias("askers"))
     # A key that depends on both sides cannot be computed before the join has dropped a row.
-    key = F.when(F.col("askers") > 0, _key(F.col("basket_counts")))
+    runs = F.transform("basket_counts", lambda entry: _run(entry.component_code, entry.covers))
+    key = F.when(F.col("askers") > 0, _key(F.array_join(runs, ",")))
     comparable = lookup(held, lengths, "basket_length", "inner").withColumn("basket_key", key)
     return comparable.drop("askers", "basket_length", "basket_counts")
 
@@ -72,14 +75,10 @@ def frequent_baskets(holders: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def _spelled(counts: Column) -> Column:
-    def run(entry: Column) -> Column:
-        code, others = entry["component_code"], (entry["covers"] - 1).cast("int")
-        return F.concat(F.repeat(F.concat(code, F.lit(",")), others), code)
+def _run(code: Column, covers: Column) -> Column:
+    return F.concat(F.repeat(F.concat(code, F.lit(",")), (covers - 1).cast("int")), code)
 
-    return F.array_join(F.transform(counts, run), ",")
 
-
-def _key(counts: Column) -> Column:
+def _key(basket: Column) -> Column:
     """The SHA-256 of the basket's text: equal exactly where the texts are, at every size."""
-    return F.sha2(_spelled(counts), 256)
+    return F.sha2(basket, 256)

@@ -21,7 +21,8 @@ def client_occupations(register: DataFrame) -> DataFrame:
 
 def claims_by_occupation(labeled: DataFrame, occupations: DataFrame) -> DataFrame:
     """Early medical claims per occupation and event month; 0 if there were only other claims."""
-    return _early_claims_by(labeled, occupations, "cleaned_occpcode")
+    claims = _early_claims_with(labeled, occupations, "cleaned_occpcode")
+    return claims.groupBy("cleaned_occpcode", "ym").agg(F.sum("early_claims").alias("early_claims"))
 
 
 def early_claimants(labeled: DataFrame) -> DataFrame:
@@ -30,13 +31,13 @@ def early_claimants(labeled: DataFrame) -> DataFrame:
 
 
 def claims_by_basket(labeled: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Early medical claims per event month and basket that the insured holds in ``snapshot``.
+    """Early medical claims per event month and insured, with their basket in ``snapshot``.
 
     The snapshot need hold no more than the covers of the :func:`early_claimants`.
     """
     held = client_baskets(matching(snapshot, early_claimants(labeled)))
     early = labeled.where(F.col("label1") == 1)
-    return _early_claims_by(early, held, "basket_length", "basket_counts")
+    return _early_claims_with(early, held, "basket_length", "basket_counts")
 
 
 def with_occupation_risk(applicants: DataFrame, monthly_claims: DataFrame) -> DataFrame:
@@ -70,11 +71,10 @@ def with_prior_exposure(applicants: DataFrame) -> DataFrame:
     )
 
 
-def _early_claims_by(labeled: DataFrame, clients: DataFrame, *trait: str) -> DataFrame:
+def _early_claims_with(labeled: DataFrame, clients: DataFrame, *trait: str) -> DataFrame:
     return (
         labeled.groupBy(F.col("la_num").alias("client_code"), "ym")
         .agg(F.sum("label1").alias("early_claims"))
         .transform(lookup, clients.select("client_code", *trait), "client_code", "inner")
-        .groupBy(*trait, "ym")
-        .agg(F.sum("early_claims").alias("early_claims"))
+        .select(*trait, "ym", "early_claims")
     )
