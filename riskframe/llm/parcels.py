@@ -26,7 +26,9 @@ from riskframe.llm.tasks import map_batches
 # Columns of equal length, the first of which holds each record's address.
 Records = Sequence[np.ndarray | FrontCoded]
 
-FAN_OUT = 1024
+# Up to here, small parcels add about a quarter to a shuffle. A relay doubles it.
+FAN_OUT = 8192
+
 PARCELS_TYPE = "address int, parcel binary"
 PARCELS = pa.schema({"address": pa.int32(), "parcel": pa.binary()})
 
