@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import lookup
+
 # Identifies a document even where ids are null or repeated. Identical rows share a key.
 ROW_KEY = ["doc_rank", "text_hash"]
+ROW_KEY_TYPE = "doc_rank long, text_hash long"
 
 NULL_ID_RANK = 2**63 - 1
 
@@ -31,9 +34,9 @@ def words_of(column: str) -> Column:
 
 
 def row_key() -> list[Column]:
-    """The ``ROW_KEY`` columns, computed from ``doc_id`` and ``text``."""
+    """The ``ROW_KEY`` columns: ``doc_id`` with nulls last, and a 64-bit hash of ``text``."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID_RANK))
-    return [rank.alias("doc_rank"), F.hash("text").alias("text_hash")]
+    return [rank.alias("doc_rank"), F.xxhash64("text").alias("text_hash")]
 
 
 def keyed_texts(docs: DataFrame, *extra: Column) -> DataFrame:
@@ -42,18 +45,28 @@ def keyed_texts(docs: DataFrame, *extra: Column) -> DataFrame:
     return docs.select(*row_key(), doc_id, text_of().alias("text"), *extra)
 
 
-def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ``docs``, with all their columns, whose ``ROW_KEY`` is not among ``rejected``."""
-    return _boxed(docs).join(rejected.select(ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+def without_rows(docs: DataFrame, rejected: DataFrame, **context: Column) -> DataFrame:
+    """The ``docs``, with all their columns, whose ``ROW_KEY`` is not among ``rejected``.
+
+    Where a verdict rests on more than the text, ``context`` computes from ``docs`` the further
+    columns of ``rejected`` that must match as well.
+    """
+    key = [*ROW_KEY, *context]
+    verdicts = rejected.select(key).distinct()
+    return lookup(_boxed(docs, **context), verdicts, key, "left_anti").select("row.*")
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``ROW_KEY`` among ``chosen``."""
+    """One row of ``docs``, with all its columns, for each ``ROW_KEY`` among ``chosen``.
+
+    Each task drops its own repeats before the shuffle, so a repeated row never fills a partition.
+    """
     copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    matched = _boxed(docs).join(chosen.select(ROW_KEY), ROW_KEY, "left_semi")
-    return matched.withColumn("copy", copy).where("copy = 1").select("row.*")
+    firsts = _boxed(docs).withColumn("copy", copy).where("copy = 1")
+    return firsts.join(chosen.select(ROW_KEY).distinct(), ROW_KEY).select("row.*")
 
 
-def _boxed(docs: DataFrame) -> DataFrame:
+def _boxed(docs: DataFrame, **context: Column) -> DataFrame:
     """Inside a struct, the caller's columns cannot clash with the key's."""
-    return docs.select(*row_key(), F.struct("*").alias("row"))
+    named = (column.alias(name) for name, column in context.items())
+    return docs.select(*row_key(), *named, F.struct("*").alias("row"))

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
 from riskframe.llm.arrays import Batches
-from riskframe.llm.corpus import ROW_KEY, keyed_texts, text_of, without_rows
+from riskframe.llm.corpus import ROW_KEY, ROW_KEY_TYPE, keyed_texts, text_of, without_rows
 from riskframe.llm.hashing import KarpRabin, Words
 from riskframe.llm.tasks import map_batches
-from riskframe.operators.joins import salted_join
+from riskframe.operators.joins import lookup, salted_join
 from riskframe.sources.scratch import materialize, materialize_all
 
 # The seed filter is a Bloom filter of 8 MB, whatever the size of the benchmark. A seed selects one
@@ -59,15 +59,14 @@ def find_contamination(
     scanned = map_batches(
         keyed_texts(docs),
         partial(_scan, _seed_filter(seeds), min_tile),
-        "doc_rank long, text_hash int, doc_id long, hits array<struct<position: long, seed: long>>",
+        f"{ROW_KEY_TYPE}, doc_id long, hits array<struct<position: long, seed: long>>",
     )
     scanned = materialize(scanned, "seed-hits")
 
     tiled = map_batches(
         _candidates(scanned, items, _probes(seeds, min_tile), min_tile),
         partial(_tile, min_tile),
-        "doc_rank long, text_hash int, item_id long, needed long, "
-        "n_words long, covered long, n_tiles long",
+        f"{ROW_KEY_TYPE}, item_id long, needed long, n_words long, covered long, n_tiles long",
     )
     coverage = F.col("covered") / F.col("n_words")
     best = F.struct(-coverage, "item_id", coverage.alias("coverage"), "n_tiles")
@@ -76,7 +75,7 @@ def find_contamination(
         .groupBy(ROW_KEY)
         .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
     )
-    return scanned.join(found, ROW_KEY, "left").select(
+    return lookup(scanned, found, ROW_KEY).select(
         *ROW_KEY,
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),

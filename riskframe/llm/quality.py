@@ -100,7 +100,8 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps."""
-    return without_rows(docs, judge_quality(docs).where("NOT kept"))
+    group = {name: text_of(name) for name in GROUP}
+    return without_rows(docs, judge_quality(docs).where("NOT kept"), **group)
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import Batches, by_text_size, counting_from, first_of_run, run_starts
-from riskframe.llm.corpus import ROW_KEY, keyed_texts, one_row_each
+from riskframe.llm.corpus import ROW_KEY, ROW_KEY_TYPE, keyed_texts, one_row_each
 from riskframe.llm.tasks import map_batches, ship_library
 from riskframe.operators.graph import connected_components
 from riskframe.operators.joins import salted_join
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     prints = keyed_texts(docs).transform(
         map_batches,
         partial(_fingerprints, shingle_words),
-        "doc_rank long, text_hash int, doc_id long, fingerprint long",
+        f"{ROW_KEY_TYPE}, doc_id long, fingerprint long",
     )
     prints = materialize(prints, "fingerprints")
     own = F.struct(*ROW_KEY, "doc_id")

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import Batches, by_text_size
-from riskframe.llm.corpus import ROW_KEY, keyed_texts
+from riskframe.llm.corpus import ROW_KEY, ROW_KEY_TYPE, keyed_texts
 from riskframe.llm.tasks import map_batches
 from riskframe.llm.vocabularies import broadcast_tokenizer
-from riskframe.session import shuffle_partitions
+from riskframe.operators.joins import lookup
 from riskframe.sources.scratch import materialize
 
 _WIDENING = 16
@@ -55,7 +55,7 @@ def count_tokens(
         failed = attempts[-1].where("NOT aligned")
         if failed.isEmpty():
             break
-        pending = materialize(pending.join(failed, ROW_KEY, "left_semi"), "unaligned")
+        pending = materialize(lookup(pending, failed, ROW_KEY, "left_semi"), "unaligned")
         overlap_chars *= _WIDENING
     spliced = reduce(DataFrame.unionByName, attempts).where("aligned")
 
@@ -66,7 +66,7 @@ def count_tokens(
         partial(_count_whole, tokenizer),
         f"{short.drop('text').schema.toDDL()}, n_whole long",
     )
-    return counted.join(spliced, ROW_KEY, "left").select(
+    return lookup(counted, spliced, ROW_KEY).select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_tokens", "n_whole").alias("n_tokens"),
@@ -81,12 +81,15 @@ def _count_whole(tokenizer: Broadcast, batches: Batches) -> Batches:
 
 
 def _encoded_chunks(texts: DataFrame, tokenizer: Broadcast, step: int, overlap: int) -> DataFrame:
-    """Each chunk's token count, and the tokens in its two overlaps with their numbers."""
-    key = "doc_rank long, text_hash int, start long"
+    """Each chunk's token count, and the tokens in its two overlaps with their numbers.
+
+    The shuffle that spreads the chunks also drops those of repeated rows, first within each task.
+    """
+    key = f"{ROW_KEY_TYPE}, start long"
     return (
         texts.select(*ROW_KEY, "text")
         .transform(map_batches, partial(_cut, step, overlap), f"{key}, text string")
-        .repartition(shuffle_partitions(texts.sparkSession), *ROW_KEY, "start")
+        .distinct()
         .transform(
             map_batches,
             partial(_encode, tokenizer, step, overlap),
@@ -135,8 +138,6 @@ def _splice(chunks: DataFrame) -> DataFrame:
     seams = chunks.withColumns(
         {f"last_{name}": F.lag(name).over(in_order) for name in ("start", "n_tokens", "tail")}
     )
-    # Repeated rows bring each chunk more than once.
-    seams = seams.where(~F.col("start").eqNullSafe(F.col("last_start")))
     common = F.array_min(F.array_intersect(F.map_keys("last_tail"), F.map_keys("head")))
     after_seam = F.col("last_n_tokens") - F.try_element_at("last_tail", common)
     before_seam = F.try_element_at("head", common)

@@ -45,6 +45,14 @@ def test_the_same_text_is_junk_in_one_source_and_normal_in_another(spark):
     assert not any(word in physical_plan(judged) for word in ("Python", "Arrow", "NestedLoop"))
 
 
+def test_a_row_is_dropped_only_in_the_source_that_rejects_it(spark):
+    rows = [(i, with_symbols(i, 0), "en", "news") for i in range(40)]
+    rows += [(i, with_symbols(i, 0.5), "en", "forum") for i in range(40, 80)]
+    rows += [(None, with_symbols(1000, 0.5), "en", source) for source in ("news", "forum")]
+    kept = quality.drop_low_quality(documents(spark, rows)).where("doc_id IS NULL")
+    assert [row.source for row in kept.collect()] == ["forum"]
+
+
 def test_each_kind_of_junk_goes_even_if_a_third_of_the_source_is_junk(spark):
     # Made-up corruptions of ordinary prose.
     spoil = {
