@@ -21,6 +21,13 @@ from riskframe.llm.corpus import text_of
 from riskframe.llm.parcels import PARCELS, PARCELS_TYPE, Records, Route
 from riskframe.llm.tasks import ship_library
 from riskframe.session import shuffle_partitions
+from riskframe.sources.scratch import materialize
+
+# What a row takes in a shard besides its text, so that empty texts fill shards too.
+_ROW_BYTES = 16
+
+# Identical rows are folded together once they would fill more than this share of a shard.
+_FOLDED_SHARE = 1 / 16
 
 
 class Shard(NamedTuple):
@@ -28,6 +35,7 @@ class Shard(NamedTuple):
 
     number: int
     doc_ids: pa.Array
+    copies: pa.Array
     data: np.ndarray
     offsets: np.ndarray
     replies: list[Records]
@@ -55,7 +63,11 @@ def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShardedTexts:
-    """The documents, dealt to shards by a hash of id and text, so that copies spread out too."""
+    """The documents, dealt to shards by a hash of id and text, so that copies spread out too.
+
+    That hash cannot part rows which are identical in both. Many of these are folded into a few
+    stand-ins on different shards, each with the number of ``copies`` that it answers for.
+    """
 
     rows: DataFrame
     n_shards: int
@@ -66,13 +78,21 @@ class ShardedTexts:
         """Make enough shards for ``shard_bytes`` of text each, and as many for every task."""
         ship_library(docs.sparkSession)
         partitions = shuffle_partitions(docs.sparkSession)
-        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        n_shards = partitions * math.ceil(n_bytes / shard_bytes / partitions)
-        rows = docs.select(
-            F.pmod(F.hash("doc_id", "text"), n_shards).alias("address"),
-            F.col("doc_id").cast("long"),
-            text_of().alias("text"),
-        )
+        texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+        texts = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
+        sizes = materialize(texts.groupBy("row_hash").agg(F.count("*").alias("n"), size), "sizes")
+        is_heavy = (F.col("n") > 2) & (F.col("size") > _FOLDED_SHARE * shard_bytes)
+        n_bytes, n_heavy = sizes.agg(F.sum("size"), F.count_if(is_heavy)).first()
+        n_shards = partitions * math.ceil((n_bytes or 1) / shard_bytes / partitions)
+
+        rows = texts.withColumns({"stand_in": F.lit(0), "copies": F.lit(1)})
+        if n_heavy:
+            heavy = materialize(sizes.where(is_heavy).select("row_hash"), "heavy")
+            folded = _stand_ins(texts.join(heavy, "row_hash", "left_semi"), shard_bytes)
+            rows = rows.join(heavy, "row_hash", "left_anti").unionByName(folded)
+        address = F.pmod(F.pmod("row_hash", n_shards) + F.col("stand_in"), n_shards)
+        rows = rows.select(address.cast("int").alias("address"), "doc_id", "text", "copies")
         return cls(rows.repartitionById(partitions, "address"), n_shards, partitions)
 
     def exchange(
@@ -97,19 +117,32 @@ class ShardedTexts:
         def answer(bucket: int, tables: Iterator[Records]) -> Batches:
             return back.post(bucket, reply(tables))
 
-        asked = out.delivered(self.apply(ask, PARCELS_TYPE, replies))
+        asked = out.delivered(self._apply(ask, PARCELS_TYPE, replies))
         return back.delivered(parcels.handle(asked, answer))
 
-    def apply(
+    def results(
         self, function: Callable[[Shard], pa.Table], schema: str, replies: DataFrame | None = None
+    ) -> DataFrame:
+        """One row per original row, from a ``function`` that makes one per text of a shard."""
+
+        def with_copies(shard: Shard) -> pa.Table:
+            return function(shard).append_column("copies", shard.copies)
+
+        made = self._apply(with_copies, f"{schema}, copies int", replies)
+        return made.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+    def _apply(
+        self, function: Callable[[Shard], pa.Table], schema: str, replies: DataFrame | None
     ) -> DataFrame:
         """The rows that ``function`` makes of each shard with its ``replies``."""
 
         def with_replies(key: tuple, texts: pa.Table, received: pa.Table) -> pa.Table:
             texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            doc_ids, text = (texts[name].combine_chunks() for name in ("doc_id", "text"))
+            doc_ids, copies, text = (
+                texts[name].combine_chunks() for name in ("doc_id", "copies", "text")
+            )
             tables = [parcels.unpack(parcel) for parcel in received["parcel"].to_pylist()]
-            return function(Shard(key[0].as_py(), doc_ids, *flat_bytes(text), tables))
+            return function(Shard(key[0].as_py(), doc_ids, copies, *flat_bytes(text), tables))
 
         def alone(key: tuple, texts: pa.Table) -> pa.Table:
             return with_replies(key, texts, PARCELS.empty_table())
@@ -118,3 +151,16 @@ class ShardedTexts:
         if replies is None:
             return shards.applyInArrow(alone, schema)
         return shards.cogroup(replies.groupBy("address")).applyInArrow(with_replies, schema)
+
+
+def _stand_ins(repeated: DataFrame, shard_bytes: int) -> DataFrame:
+    """One row per ``shard_bytes`` of identical rows, and at least two, which still repeat."""
+    counted = repeated.groupBy("row_hash", "doc_id", "text").count()
+    total = F.col("count")
+    wanted = F.ceil(total * (F.octet_length("text") + _ROW_BYTES) / shard_bytes)
+    return (
+        counted.withColumn("n", F.least(total, F.greatest(wanted, F.lit(2))).cast("int"))
+        .withColumn("stand_in", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .withColumn("copies", F.expr("int((`count` + stand_in) div n)"))
+        .drop("count", "n")
+    )

@@ -74,7 +74,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     anchors = repeated_places(texts, partial(_anchors, cover))
     windows = repeated_places(texts, partial(_extend, cover), anchors)
     schema = f"doc_id long, n_words long, n_removed long, removed {SPANS_TYPE}, text string"
-    return texts.apply(partial(_remove, window), schema, windows)
+    return texts.results(partial(_remove, window), schema, windows)
 
 
 def _anchors(cover: Cover, shard: Shard) -> Places:

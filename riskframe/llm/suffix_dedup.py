@@ -101,7 +101,7 @@ def remove_earlier_strings(
         combine=_merge_on_the_way,
     )
     schema = f"doc_id long, n_bytes long, n_removed long, removed {SPANS_TYPE}, kept binary"
-    return texts.apply(_remove, schema, matches)
+    return texts.results(_remove, schema, matches)
 
 
 def _anchors(layout: _Layout, shard: Shard) -> _Suffixes:
