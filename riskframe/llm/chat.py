@@ -13,17 +13,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
 from riskframe.llm.arrays import SPANS_TYPE, Batches, Ranges
 from riskframe.llm.corpus import text_of
 from riskframe.llm.tasks import map_batches
+from riskframe.sources.scratch import materialize
 
 # The parts of a conversation, in this order, concatenate to the whole.
 PART_KEY = ["conv_id", "block", "part"]
 
+BLOCK_TURNS = 1024
+
 _LAST_BLOCK = 2**63 - 1
 _BYTES_AT_ONCE = 1 << 18
 
@@ -58,7 +61,7 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    block_turns: int = 1024,
+    block_turns: int = BLOCK_TURNS,
     part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as texts with a loss mask.
@@ -72,11 +75,10 @@ def format_conversations(
     are turns of their own. A null role or text is empty, and rows with a null ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.col("turn").cast("long")
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.coalesce(F.floor(turn / block_turns), F.lit(_LAST_BLOCK)).alias("block"),
-        turn,
+        _block(block_turns).alias("block"),
+        F.col("turn").cast("long"),
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
@@ -96,6 +98,33 @@ def format_conversations(
     )
 
 
+def format_in_reading_order(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """:func:`format_conversations`, with each conversation's parts in a row in one partition.
+
+    A conversation of one block already lies that way, so only the others are shuffled again.
+    """
+    block = _block(block_turns)
+    spread = (
+        turns.groupBy(F.col("conv_id").alias("spread_id"))
+        .agg((F.min(block) < F.max(block)).alias("is_spread"))
+        .where("is_spread")
+    )
+    spread = materialize(spread.select("spread_id"), "spread")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    is_listed = F.col("conv_id").eqNullSafe(F.col("spread_id"))
+    whole, scattered = (
+        format_conversations(turns.join(spread, is_listed, how), template, block_turns)
+        for how in ("left_anti", "left_semi")
+    )
+    return whole.unionByName(scattered.repartition("conv_id").sortWithinPartitions(PART_KEY))
+
+
+def _block(block_turns: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn").cast("long") / block_turns), F.lit(_LAST_BLOCK))
+
+
 def _format(template: ChatTemplate, batches: Batches) -> Batches:
     """A batch's last part may go on in the next batch, so it waits for that."""
     waiting = []

@@ -137,16 +137,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest takes its input in order, so the parts of one conversation stream through one task.
     """
-    return (
-        chat.format_conversations(turns)
-        .repartition("conv_id")
-        .sortWithinPartitions(chat.PART_KEY)
-        .transform(
-            map_batches,
-            _read_back,
-            "conv_id long, n_turns long, turns_sha256 string, "
-            "loss_chars long, loss_sha256 string, formatted_chars long",
-        )
+    return map_batches(
+        chat.format_in_reading_order(turns),
+        _read_back,
+        "conv_id long, n_turns long, turns_sha256 string, "
+        "loss_chars long, loss_sha256 string, formatted_chars long",
     )
 
 

@@ -73,5 +73,18 @@ def test_digests_run_over_all_parts_of_a_conversation(spark):
     assert digest[:5] == (None, 3, hashes[0], 5, hashes[1])
 
 
+def test_digests_of_conversations_of_one_block_beside_those_of_several(spark):
+    # Made-up turns. Those of even conversations are numbered far apart, and one has no number.
+    rows = [
+        (conv_id, turn * (1 if conv_id % 2 else 700), "assistant", f"{conv_id}.{turn} ")
+        for turn in reversed(range(5))
+        for conv_id in range(20)
+    ]
+    rows.append((1, None, "assistant", ""))
+    digests = chat_digests(turns_table(spark, rows)).select("conv_id", "loss_sha256").collect()
+    texts = ("".join(f"{conv_id}.{turn} " for turn in range(5)) for conv_id in range(20))
+    assert sorted(digests) == [(i, sha256(t.encode()).hexdigest()) for i, t in enumerate(texts)]
+
+
 def test_an_empty_table(spark):
     assert assert_round_trip(spark, []) == chat_digests(turns_table(spark, [])).collect() == []
