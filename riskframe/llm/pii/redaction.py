@@ -16,6 +16,7 @@ from riskframe.llm.pii.boosting import BoostedTrees, precision_threshold
 from riskframe.llm.pii.candidates import KINDS, Span
 from riskframe.llm.tasks import map_batches, ship_library
 from riskframe.operators.grouping import hash_sample
+from riskframe.sources.scratch import materialize
 
 FOUND_SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 FOUND_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -40,6 +41,9 @@ class Detector:
         chosen by a hash of their text, are collected for fitting. A quarter of the texts is
         held out, to calibrate the probabilities and find each kind's threshold for ``precision``.
         """
+        # Examples that Python makes would otherwise take a second worker per task. Executors keep
+        # their workers, so every later job would hold its tokenizer or model twice as often.
+        examples = materialize(examples.select("text", "spans"), "examples")
         drawn = hash_sample(examples, ["text"], max_candidates, examples.count())
         texts = drawn.select(F.hash("text").alias("draw"), text_of().alias("text"), "spans")
         schema = "draw long, kind string, x array<double>, y boolean"

@@ -12,10 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskframe.llm.pii import candidates
+from riskframe.llm.pii import candidates, redaction
 from riskframe.llm.pii.boosting import BoostedTrees, precision_threshold
 from riskframe.llm.pii.examples import planted_examples
 from riskframe.llm.pii.redaction import Detector, find_personal_data, redact
+from riskframe.llm.tasks import map_batches
+from tests.builders import physical_plan
 from tests.llm.samples import documents, in_any_order, odd_rows, prose
 
 
@@ -136,3 +138,15 @@ def test_odd_rows_and_clashing_columns(spark, detector):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert redact(docs, Detector.fit(planted_examples(docs, 500))).collect() == []
+
+
+def test_fitting_takes_one_python_worker_per_task(spark, monkeypatch):
+    inputs = []
+
+    def recorded(rows, *arguments):
+        inputs.append(physical_plan(rows))
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(redaction, "map_batches", recorded)
+    Detector.fit(planted_examples(documents(spark, []), n_examples=400))
+    assert inputs and not any("Arrow" in plan for plan in inputs)
