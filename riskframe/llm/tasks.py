@@ -1,40 +1,14 @@
 """Running this package's Python code on executors that do not have it installed."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterator
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskframe.llm.arrays import Batches
-from riskframe.sources.files import Location
-from riskframe.sources.scratch import scratch_path
+from riskframe.sources.shipping import ship_library
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
-
-
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Put the library's source on the path of all present and future executors, once."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, source in _sources(files("riskframe"), "riskframe"):
-            archive.writestr(name, source)
-    target = Location(spark, f"{scratch_path(spark, 'library')}.zip")
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri())
-
-
-def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
