@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.dates import instant, month_from_number, month_number, year_month
 from riskframe.functions.values import flag, look_up, row_sum, total
-from riskframe.lapse.coverage import COVER_KEY, IN_FORCE, LAPSED, cover_states, latest_state
+from riskframe.lapse.coverage import (
+    COVER_KEY,
+    IN_FORCE,
+    LAPSED,
+    cover_states,
+    latest_state,
+    ordered_state,
+)
 from riskframe.lapse.riders import NAMED_GROUPS, RIDER_COLUMNS, RIDER_GROUPS, rider_group
 from riskframe.months import MonthRange
-from riskframe.operators.grouping import present
+from riskframe.operators.grouping import maxima, partial_maxima, present
 from riskframe.operators.joins import lookup
+from riskframe.session import bounded_tasks
 
 # How a cover comes into force, and the way out that each status code stands for.
 ENTRIES = ("started", "reinstated")
@@ -25,21 +33,25 @@ def policy_month_panel(changes: DataFrame, months: MonthRange) -> DataFrame:
 
     One scan serves all months: each cover's last state of a month is repeated until its next one.
     History before the range folds into the first month, so a cover keeps one state per month at
-    most, however often it changed.
+    most, however often it changed. Tasks are sized for the rows as they are after that repeat.
     """
     first, last = month_number(F.lit(months.start)), month_number(F.lit(months.end))
+    spark, change_count = changes.sparkSession, changes.count()
+    monthly_tasks = bounded_tasks(spark, change_count * len(list(months)))
+    since = F.greatest(month_number(year_month("datime")), first).alias("since")
     month_end_states = (
         cover_states(changes, before=months.period.end)
         .where(first <= last)
-        .groupBy(*COVER_KEY, F.greatest(month_number(year_month("datime")), first).alias("since"))
-        .agg(latest_state("statcode", "rider_flag", "sumins").alias("state"))
+        .select(*COVER_KEY, since, ordered_state("statcode", "rider_flag", "sumins").alias("state"))
+        .transform(partial_maxima, [*COVER_KEY, "since"], bounded_tasks(spark, change_count))
+        # Also serves the window and the totals per life, and spreads a group scheme by its lives.
+        .repartition(monthly_tasks, "policyid", "life")
+        .transform(maxima, [*COVER_KEY, "since"])
         .select(*COVER_KEY, "since", "state.statcode", "state.rider_flag", "state.sumins")
     )
     next_change = F.lead("since").over(Window.partitionBy(*COVER_KEY).orderBy("since"))
     return (
-        # Serves both the window and the totals per life, and spreads a group scheme by its lives.
-        month_end_states.repartition("policyid", "life")
-        .withColumn("until", F.coalesce(next_change - 1, last))
+        month_end_states.withColumn("until", F.coalesce(next_change - 1, last))
         .where(F.col("statcode") == IN_FORCE)
         .withColumn("month", F.explode(F.sequence("since", "until")))
         .groupBy("month", "policyid", "life")
@@ -48,7 +60,9 @@ def policy_month_panel(changes: DataFrame, months: MonthRange) -> DataFrame:
             total("rider_flag").alias("riders"),
             total("sumins").alias("sumins"),
         )
-        .groupBy(month_from_number("month").alias("ym"), "policyid")
+        .withColumn("ym", month_from_number("month"))
+        .repartition(monthly_tasks, "ym", "policyid")
+        .groupBy("ym", "policyid")
         .agg(
             F.sum("covers").alias("covers"),
             F.count("*").alias("insured_lives"),
