@@ -156,10 +156,16 @@ def cohort_persistency(
     )
     months_in = month_number(year_month("datime")) - month_number("issue_ym")
     marks = {f"in_force_{months}": months for months in durations}
+    states = (ordered_state("statcode", among=months_in <= n).alias(m) for m, n in marks.items())
+    tasks = bounded_tasks(changes.sparkSession, changes.count())
     standing = (
-        lookup(cover_states(changes), issued, "policyid", "inner")
-        .groupBy(*COVER_KEY)
-        .agg(*(latest_state("statcode", among=months_in <= n).alias(m) for m, n in marks.items()))
+        # Hashing one short row per policy spares the join a sort of the change log.
+        lookup(cover_states(changes), issued.hint("shuffle_hash"), "policyid", "inner")
+        .where(months_in <= max(durations))
+        .select(*COVER_KEY, *states)
+        .transform(partial_maxima, COVER_KEY, tasks)
+        .repartition(tasks, *COVER_KEY)
+        .transform(maxima, COVER_KEY)
         .groupBy("policyid")
         .agg(*(F.bool_or(F.col(mark)["statcode"] == IN_FORCE).alias(mark) for mark in marks))
     )

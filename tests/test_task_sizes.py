@@ -35,3 +35,13 @@ def test_the_panel_sizes_its_tasks_for_all_months(changes, monkeypatch):
     panel = persistency.policy_month_panel(changes.repartition(3), YEAR)
     in_force = [(ym, n) for ym in YEAR for n in POLICIES if ym < 201907 or n % 2 == 0]
     assert rows_of(panel) == {(*key, 1, 1, 0, 5.0): 1 for key in in_force}
+
+
+def test_persistency_sorts_the_changes_in_bounded_tasks(spark, changes, monkeypatch):
+    policies = extract(spark, "policies", "policyid", zip(POLICIES), issue_date="2019-01-05")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    assert 180 in planned_tasks(persistency.cohort_persistency(changes, policies, 202012))
+
+    monkeypatch.undo()
+    cohorts = persistency.cohort_persistency(changes.repartition(3), policies, 202012, (5, 6))
+    assert rows_of(cohorts) == {(201901, 5, 120, 120, 1.0): 1, (201901, 6, 60, 120, 0.5): 1}
