@@ -7,6 +7,7 @@ from riskframe.functions.dates import month_from_number, month_number, month_sta
 from riskframe.functions.values import total
 from riskframe.months import MonthRange, add_months
 from riskframe.operators.grouping import present
+from riskframe.session import bounded_tasks
 from riskframe.sources.schemas import DOUBLE, INT, LONG, schema
 
 WINDOW_MONTHS = 12
@@ -30,17 +31,17 @@ def payment_history(payments: DataFrame, months: MonthRange) -> DataFrame:
     month's row. Until then it is late by the days up to that month's end.
 
     Bills of the same days are summed first, which bounds a group scheme's rows by the calendar.
-    They are repeated for their twelve months only after the last shuffle.
+    They are repeated for their twelve months only after the last shuffle, whose tasks are sized
+    for the repeated rows.
     """
     looked_at = MonthRange(add_months(months.start, 1 - WINDOW_MONTHS), months.end)
-    by_day = (
-        payments.where(present("policyid") & looked_at.period.contains("due_date"))
-        .groupBy("policyid", *(F.to_date(name).alias(name) for name in ("due_date", "paid_date")))
-        .agg(
-            F.count("*").alias("bills"),
-            F.sum("amount_due").alias("amount_due"),
-            F.sum("amount_paid").alias("amount_paid"),
-        )
+    bills = payments.where(present("policyid") & looked_at.period.contains("due_date"))
+    repeated_rows = bills.count() * min(len(list(months)), WINDOW_MONTHS)
+    days = (F.to_date(name).alias(name) for name in ("due_date", "paid_date"))
+    by_day = bills.groupBy("policyid", *days).agg(
+        F.count("*").alias("bills"),
+        F.sum("amount_due").alias("amount_due"),
+        F.sum("amount_paid").alias("amount_paid"),
     )
     due = month_number(year_month("due_date"))
     start = F.greatest(due, month_number(F.lit(months.start)))
@@ -48,7 +49,7 @@ def payment_history(payments: DataFrame, months: MonthRange) -> DataFrame:
     paid = F.coalesce(year_month("paid_date") <= F.col("ym"), F.lit(False))
     known_until = F.when(paid, F.col("paid_date")).otherwise(F.last_day(month_start("ym")))
     return (
-        by_day.repartition("policyid")
+        by_day.repartition(bounded_tasks(payments.sparkSession, repeated_rows), "policyid")
         .withColumn("month", F.explode(F.when(start <= end, F.sequence(start, end))))
         .withColumn("ym", month_from_number("month"))
         .withColumns({"paid": paid, "delay": F.datediff(known_until, "due_date")})

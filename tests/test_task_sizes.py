@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskframe import session
-from riskframe.lapse import persistency
+from riskframe.lapse import payments, persistency
 from riskframe.months import MonthRange
 from tests.builders import extract, physical_plan, rows_of
 
@@ -45,3 +45,9 @@ def test_persistency_sorts_the_changes_in_bounded_tasks(spark, changes, monkeypa
     monkeypatch.undo()
     cohorts = persistency.cohort_persistency(changes.repartition(3), policies, 202012, (5, 6))
     assert rows_of(cohorts) == {(201901, 5, 120, 120, 1.0): 1, (201901, 6, 60, 120, 0.5): 1}
+
+
+def test_the_payment_history_sizes_its_tasks_for_the_repeated_bills(spark, monkeypatch):
+    bills = extract(spark, "premium_payments", "policyid", zip(POLICIES), due_date="2019-01-05")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    assert planned_tasks(payments.payment_history(bills, YEAR)) == {120 * 12 // 10}
