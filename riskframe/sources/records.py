@@ -11,11 +11,17 @@ is an ordinary character. Lines end in LF or CRLF.
 
 import csv
 import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.sources.scratch import materialize
+from riskframe.sources.shipping import ship_library
 
 _QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
 _BLOCK = ["file", "block"]
@@ -88,12 +94,11 @@ def _join_open_lines(lines: DataFrame, sep: str) -> DataFrame:
 
     A line ``opens`` if it ends inside quotes when it starts outside, and ``stays`` if it does when
     it starts inside. The same two facts sum up a whole block, and those of the blocks before it
-    tell how a block starts.
+    tell how a block starts. Given that, the task that reads a block joins its lines as they come.
     """
     text = F.col("text")
     lines = lines.withColumns(
         {
-            "line": F.monotonically_increasing_id(),
             "opens": _ends_in_quotes(text, sep),
             "stays": ~text.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), text), sep),
         }
@@ -102,19 +107,74 @@ def _join_open_lines(lines: DataFrame, sep: str) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("block")
 
     either_way = {"opens": _open_after(in_block, False), "stays": _open_after(in_block, True)}
-    blocks = (
-        lines.withColumns(either_way)
+    turns = (
+        lines.where(F.col("opens") | ~F.col("stays"))
+        .withColumn("line", F.monotonically_increasing_id())
+        .withColumns(either_way)
         .groupBy(_BLOCK)
         .agg(*(F.max_by(name, "line").alias(name) for name in either_way))
-        .withColumn("open", _open_after(in_file, False))
-        .select(*_BLOCK, F.lag("open", default=False).over(in_file).alias("starts_open"))
     )
-    lines = lines.join(materialize(blocks, "blocks"), _BLOCK)
-    lines = lines.withColumn("open", _open_after(in_block, F.col("starts_open")))
-    pieces = _concatenate(lines, [*_BLOCK, "starts_open"], "line")
+    blocks = (
+        lines.select(_BLOCK)
+        .distinct()
+        .join(turns, _BLOCK, "left")
+        .fillna({"opens": False, "stays": True})
+        .select(*_BLOCK, _open_after(in_file, False).alias("ends_open"))
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(in_file))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    # One row per input split, of which the job's own plan already holds a list.
+    blocks = F.broadcast(materialize(blocks, "blocks"))
+    lines = lines.join(blocks, _BLOCK)
+    ship_library(lines.sparkSession)
+
+    def pieces(lines: DataFrame) -> DataFrame:
+        needed = lines.select("number", "starts_open", "opens", "stays", "text")
+        joined = needed.mapInArrow(_pieces, "number long, record long, open boolean, text string")
+        return joined.join(blocks, "number")
+
     is_cut = F.col("open") | (F.col("starts_open") & (F.col("record") == 0))
-    mended = _concatenate(pieces.where(is_cut), ["file"], "block", "record")
-    return pieces.where(~is_cut).select("text").union(mended.select("text"))
+    cut = pieces(lines.where(F.col("starts_open") | F.col("ends_open"))).where(is_cut)
+    mended = _concatenate(cut, ["file"], "block", "record")
+    return pieces(lines).where(~is_cut).select("text").union(mended.select("text"))
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbered records of each block of a task. A block's last one may be left ``open``."""
+
+    def within_blocks() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["number"].to_numpy(), prepend=-1)).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    def joined(ends: Iterable[int], left_open: bool) -> pa.RecordBatch:
+        records = pa.ListArray.from_arrays(np.append(0, ends).astype("i4"), waiting)
+        text = pc.binary_join(records, pa.scalar("\n", waiting.type))
+        size = len(text)
+        columns = [np.full(size, number), np.arange(size) + done, np.full(size, left_open), text]
+        return pa.record_batch(columns, ["number", "record", "open", "text"])
+
+    for number, runs in groupby(within_blocks(), lambda lines: lines["number"][0].as_py()):
+        waiting, done = None, 0
+        for lines in runs:
+            if waiting is None:
+                is_open, waiting = lines["starts_open"][0].as_py(), lines["text"]
+            else:
+                is_open, waiting = len(waiting) > 0, pa.concat_arrays([waiting, lines["text"]])
+            ends = np.flatnonzero(~_open_lines(lines, is_open)) + 1 + len(waiting) - len(lines)
+            if len(ends):
+                yield joined(ends, False)
+                waiting, done = waiting[int(ends[-1]) :], done + len(ends)
+        if len(waiting):
+            yield joined([len(waiting)], True)
+
+
+def _open_lines(lines: pa.RecordBatch, open_before: bool) -> np.ndarray:
+    """:func:`_open_after` for consecutive lines that a task has at hand."""
+    opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
+    flips = np.cumsum(opens & ~stays)
+    forcing = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
+    return (np.where(forcing < 0, open_before, (opens - flips)[forcing]) + flips) % 2 == 1
 
 
 def _open_after(in_order: WindowSpec, open_before: Column | bool) -> Column:

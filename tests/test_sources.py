@@ -18,6 +18,7 @@ from riskframe.months import MonthRange, Period
 from riskframe.plans.lapse import extract_from_database
 from riskframe.sources.database import DatabaseTable
 from riskframe.sources.delimited import read_delimited, read_text_extract, write_delimited
+from riskframe.sources.records import read_records
 from riskframe.sources.schemas import COVERAGES, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from tests.builders import extract, keyed, physical_plan, rows_of, table
 from tests.databases import load_changes
@@ -197,3 +198,31 @@ def test_connection_settings_stay_out_of_logs():
     # A made-up password.
     source = DatabaseTable({"password": "made-up"}, "changes", "change_id", "datime")
     assert "made-up" not in repr(source)
+
+
+def test_a_few_line_breaks_do_not_send_the_whole_extract_through_a_shuffle(
+    spark, configure, tmp_path
+):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "32k",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+    )
+    notes = [(str(n), "a\n" * 120 if n % 1000 == 0 else "plain") for n in range(20_000)]
+    with (tmp_path / "notes.tsv").open("w", newline="") as file:
+        csv.writer(file, delimiter="\t").writerows([("id", "note"), *notes])
+
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        records = read_records(spark, str(tmp_path), "\t")[1].collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(tuple(row.fields) for row in records) == sorted(notes)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 200
