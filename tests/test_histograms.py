@@ -1,6 +1,7 @@
 """Forests that are grown from summed bin counts, as those of large tables are."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.models import forest, groves, histograms, validation
 from riskframe.models.encoding import Vocabulary
 from riskframe.models.forest import ModelSpec, RiskModel, with_feature_vector
+from riskframe.months import MonthRange
 from tests.builders import keyed, table
 
 SPEC = ModelSpec(("id",), "claimed", ("signal", "noise"), ("colour",), trees=12, max_depth=4)
@@ -81,3 +83,11 @@ def test_a_large_table_is_cross_validated_from_counts(examples, as_if_large):
     folds = validation.cross_validate(examples, replace(SPEC, max_depth=3), folds=2).collect()
     assert sum(fold.held_rows for fold in folds) == 3000
     assert all(fold.accuracy > 0.8 for fold in folds)
+
+
+def test_a_large_backtest_month_gets_the_forest_that_it_would_get_alone(examples, as_if_large):
+    months = MonthRange(201902, 201903)
+    report = validation.rolling_backtest(examples, SPEC, date(2019, 1, 1), months, "day")
+    alone = risks(RiskModel.fit(examples.where("id < 2000"), SPEC), examples.where("id >= 2000"))
+    expected = (2000, pytest.approx(sum(alone.values()) / 1000, abs=1e-12))
+    assert keyed(report, "ym", "train_rows", "mean_risk")[201903] == expected
