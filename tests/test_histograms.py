@@ -12,7 +12,9 @@ from riskframe.models import forest, groves, histograms, validation
 from riskframe.models.encoding import Vocabulary
 from riskframe.models.forest import ModelSpec, RiskModel, with_feature_vector
 from riskframe.months import MonthRange
+from riskframe.queries import models
 from tests.builders import keyed, table
+from tests.comparison import roc_area
 
 SPEC = ModelSpec(("id",), "claimed", ("signal", "noise"), ("colour",), trees=12, max_depth=4)
 
@@ -91,3 +93,12 @@ def test_a_large_backtest_month_gets_the_forest_that_it_would_get_alone(examples
     alone = risks(RiskModel.fit(examples.where("id < 2000"), SPEC), examples.where("id >= 2000"))
     expected = (2000, pytest.approx(sum(alone.values()) / 1000, abs=1e-12))
     assert keyed(report, "ym", "train_rows", "mean_risk")[201903] == expected
+
+
+def test_a_large_early_claim_forest_ranks_well_and_is_right_on_average(
+    spark, small_dir, shared_features, as_if_large
+):
+    scores = models.score_applications(spark, small_dir).select("risk_pct", "label1").collect()
+    mean_risk, claim_rate = np.mean(scores, axis=0)
+    assert roc_area(scores) >= 0.75
+    assert mean_risk == pytest.approx(claim_rate, abs=0.04)
