@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -102,3 +103,25 @@ def test_a_large_early_claim_forest_ranks_well_and_is_right_on_average(
     mean_risk, claim_rate = np.mean(scores, axis=0)
     assert roc_area(scores) >= 0.75
     assert mean_risk == pytest.approx(claim_rate, abs=0.04)
+
+
+@pytest.mark.parametrize("row_count, passes", [(100, 6), (3000, 3), (20_000, 2)])
+def test_a_large_node_adds_up_its_rows_once_for_several_columns(row_count, passes, monkeypatch):
+    binning = histograms.Binning((np.arange(31.0),) * 3 + (np.arange(1.0),), (24, 2))
+    draw = np.random.default_rng(1)
+    bins = draw.integers(binning.sizes[:, None], size=(6, 2 * row_count)).astype("u1")
+    rows, labels = np.arange(row_count) * 2, draw.integers(2, size=row_count)
+    draws = draw.integers(1, 5, size=row_count)
+    weights = (draws << (labels * histograms._CLASS_BITS)).astype(float)
+    features = [*bins[:4, rows], bins[4, rows] == 3, bins[5, rows] == 1]
+    expected = [
+        [draws[(values == number) & (labels == label)].sum() for label in (0, 1)]
+        for values, size in zip(features, (32, 32, 32, 2, 2, 2))
+        for number in range(size)
+    ]
+
+    monkeypatch.setattr(np, "bincount", adding := Mock(wraps=np.bincount))
+    candidates = np.array([[0, 1, 2, 3, 7, 29]])
+    counts = histograms._class_counts(binning, bins, [(rows, weights)], candidates)
+    assert counts.tolist() == expected
+    assert adding.call_count == passes
