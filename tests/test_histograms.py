@@ -14,7 +14,8 @@ from riskframe.models.encoding import Vocabulary
 from riskframe.models.forest import ModelSpec, RiskModel, with_feature_vector
 from riskframe.months import MonthRange
 from riskframe.queries import models
-from tests.builders import keyed, table
+from riskframe.sources.shipping import ship_library
+from tests.builders import keyed, physical_plan, table
 from tests.comparison import roc_area
 
 SPEC = ModelSpec(("id",), "claimed", ("signal", "noise"), ("colour",), trees=12, max_depth=4)
@@ -125,3 +126,20 @@ def test_a_large_node_adds_up_its_rows_once_for_several_columns(row_count, passe
     counts = histograms._class_counts(binning, bins, [(rows, weights)], candidates)
     assert counts.tolist() == expected
     assert adding.call_count == passes
+
+
+def test_rows_are_binned_before_they_are_dealt_evenly_over_the_tasks(spark, examples):
+    ship_library(spark)
+    binning = histograms.Binning((np.arange(19) + 0.5,))
+
+    def dealt(rows):
+        blocks = histograms._blocks(rows.select(F.xxhash64("id"), "claimed", "signal"), binning, 5)
+        assert "Exchange hashpartitioning(address" in physical_plan(blocks)
+        unpacked = histograms._unpack(binning, blocks.toArrow().to_batches())
+        return [sorted(zip(hashes, labels, *bins)) for hashes, labels, bins in unpacked]
+
+    by_task = dealt(examples)
+    assert list(map(len, by_task)) == pytest.approx([600] * 5, rel=0.15)
+    expected = examples.selectExpr("xxhash64(id) & 4294967295", "claimed", "signal").collect()
+    assert sorted(row for rows in by_task for row in rows) == sorted(expected)
+    assert dealt(examples.repartition(2).sortWithinPartitions("noise")) == by_task
