@@ -82,7 +82,8 @@ class MonthlyTable:
         return self.month_column
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        # Zstandard packs ids and dates about a third tighter than the default.
+        return rows.write.format("parquet").option("compression", "zstd")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").option("basePath", self.path)
