@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.values import flag, row_sum, total
 from riskframe.operators.grouping import present
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import fits_broadcast, lookup
 from riskframe.operators.ordering import with_positions
 from riskframe.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def describe(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     means = ranked.groupBy("group").agg((F.sum(value * repeats) / F.sum(repeats)).alias("mean"))
     squares = F.sum(F.pow(value - F.col("mean"), 2) * repeats)
     return (
-        lookup(ranked, means, "group", "inner")
+        _with_group_figures(ranked, means, by)
         .groupBy("group")
         .agg(
             F.sum(repeats).alias("row_count"),
@@ -51,7 +51,7 @@ def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup(ranked, boxes, "group", "inner")
+        _with_group_figures(ranked, boxes, by)
         .groupBy("group", *QUARTILES)
         .agg(
             F.sum("repeats").alias("row_count"),
@@ -115,6 +115,17 @@ def _ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return ranked.withColumn("group", F.struct(*by))
 
 
+def _with_group_figures(ranked: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the one row of ``figures`` that each group has.
+
+    They are stored and counted first. Adaptive execution would choose a broadcast only after it had
+    shuffled the values by group, which leaves all those of a group to a single task.
+    """
+    figures = materialize(figures, "group-figures") if by else figures
+    are_few = not by or fits_broadcast(figures)
+    return lookup(ranked, F.broadcast(figures) if are_few else figures, "group", "inner")
+
+
 def _quantile(p: float) -> Column:
     """Aggregate over ranked values: linear interpolation at sorted position ``p * (n - 1)``."""
     target = (F.col("population") - 1) * p
