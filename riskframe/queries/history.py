@@ -146,7 +146,8 @@ def product_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     def claimed() -> DataFrame:
         labeled = labeled_claims(data.claims, data.policies).where("label1 = 1")
         labeled = materialize(labeled.select("la_num", "ym", "label1"), "claims")
-        holdings = covers_ever_held(data.coverages, history.early_claimants(labeled), RUN_DATE)
+        claimants = history.early_claimants(labeled)
+        holdings = covers_ever_held(data.coverages, claimants, RUN_DATE, others_too=True)
         return materialize(history.claims_by_basket(labeled, holdings), "basket-claims")
 
     scored = history.with_product_risk(*run_concurrently(spark, [asked_for, claimed]))

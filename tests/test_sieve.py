@@ -27,3 +27,17 @@ def test_the_coverage_log_is_sieved_before_it_is_shuffled(spark, configure):
     held = covers_ever_held(changes, table(spark, "lifcnum long", [(7,)]), date(2020, 1, 1))
     assert re.search(r"Exchange hash.*\n(.*Project.*\n)*.*BroadcastHashJoin", physical_plan(held))
     assert rows_of(held.select("change_id", "lifcnum")) == {(2, 8): 1}
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_a_wider_snapshot_shuffles_only_the_latest_states(spark, configure, monkeypatch, words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = [(n, n // 2, n, f"2019-0{1 + n % 2}-05") for n in range(200)]
+    cover = {"life": 1, "crtable": "A"}
+    changes = extract(spark, "coverages", "change_id policyid lifcnum datime", rows, **cover)
+    clients = table(spark, "lifcnum long", zip(range(41)))
+    held = covers_ever_held(changes, clients, date(2020, 1, 1), others_too=True)
+    assert "SortMergeJoin" not in physical_plan(held)
+    latest = {row.change_id for row in held.collect()}
+    assert set(range(1, 42, 2)) <= latest <= set(range(1, 200, 2))
