@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from riskframe.models import histograms
+from riskframe.models import forest, groves, histograms
+from riskframe.models.forest import ModelSpec, RiskModel
 
 
 def test_indicators_do_not_cut_a_task_into_small_blocks():
@@ -10,3 +11,12 @@ def test_indicators_do_not_cut_a_task_into_small_blocks():
     part = np.zeros(100_000, "u4"), np.zeros(100_000, "u1"), np.zeros((2, 100_000), "u1")
     blocks = histograms._gather(binning, [histograms._block([part])] * 5)
     assert [len(hashes) for hashes, *_ in histograms._unpack(binning, blocks)] == [500_000]
+
+
+def test_a_forest_is_grown_on_every_row_however_many(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(forest, "grow_trees", lambda rows, *_, tasks: sizes.append(rows.count()))
+    monkeypatch.setattr(groves.Forest, "of_trees", lambda *_: None)
+    rows = spark.range(6_000_000).selectExpr("id", "id % 7 AS signal", "int(id % 2) AS claimed")
+    RiskModel.fit(rows, ModelSpec(("id",), "claimed", ("signal",)))
+    assert sizes == [6_000_000]
