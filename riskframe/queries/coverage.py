@@ -133,8 +133,7 @@ GROUP BY ym
 def latest_snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store three monthly snapshots, then find the newest and read only that one."""
     changes, store = Extracts(spark, data_dir).coverages, _new_store(spark)
-    for run_date in parameters.SNAPSHOT_SERIES:
-        store.store_snapshot(changes, run_date)
+    store.store_snapshots(changes, parameters.SNAPSHOT_SERIES)
     return store.snapshots.read_latest().select("snapshot_ym", *coverage.COVER_KEY, "statcode")
 
 

@@ -76,8 +76,7 @@ def features_from_stored_outputs(spark: SparkSession, data_dir: str) -> DataFram
     lapse, agents, output = (scratch_path(spark, name) for name in ("lapse", "agents", "table"))
 
     def store_snapshots() -> None:
-        for run_date in STORED_RUN_DATES:
-            LapseStore(spark, lapse).store_snapshot(data.coverages, run_date)
+        LapseStore(spark, lapse).store_snapshots(data.coverages, STORED_RUN_DATES)
 
     run_concurrently(spark, [store_snapshots, lambda: jobs.store_agent_claims(data, agents)])
     return jobs.publish_model_table(data, lapse, agents, output, AGENT_LAG_MONTHS)
