@@ -2,10 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.models import groves
+from riskframe.models import groves, voting
 from riskframe.models.forest import ModelSpec, RiskModel
 from tests.builders import keyed, physical_plan
 
@@ -32,3 +33,20 @@ def test_a_stored_forest_scores_batches_as_mllib_scores_rows(spark, monkeypatch,
     assert physical_plan(scored).count("ArrowEvalPython") == 1
     assert keyed(scored, "id", "risk_pct", "prediction") == expected
     assert stored.score(rows.where("signal < 0")).collect() == []
+
+
+def test_shallow_trees_are_not_walked_row_by_row(spark, monkeypatch, tmp_path):
+    rows = spark.range(1003, numPartitions=1).selectExpr(
+        "id",
+        "pmod(hash(id), 20) / 1 AS signal",
+        "pmod(hash(id, 1), 7) / 1 AS noise",
+        "int(signal + pmod(hash(id, 3), 9) > 17) AS claimed",
+    )
+    fitted = RiskModel.fit(rows, replace(SPEC, categorical=()))
+    fitted.save(spark, str(tmp_path))
+    scored = fitted.score(rows.withColumn("signal", F.expr("signal + id % 2 / 2")))
+    expected = np.array(scored.select(*SPEC.numeric, "risk_pct").collect())
+
+    monkeypatch.delattr(voting.FlatTree, "predict")
+    grove = voting.read_trees(spark, f"{tmp_path}/forest/grove=0")
+    assert voting._mean([grove], expected[:, :2]).tolist() == expected[:, 2].tolist()
