@@ -19,3 +19,14 @@ def test_applications_are_shuffled_only_for_totals_too_large_to_broadcast(
     scored = with_occupation_risk(table(spark, grain, [row[:2] for row in expected]), claims)
     assert ("Exchange hashpartitioning" in physical_plan(scored)) == shuffled
     assert rows_of(scored) == dict.fromkeys(expected, 1)
+
+
+def test_totals_that_no_application_asks_for_cause_no_shuffle(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    grain = "cleaned_occpcode string, ym int"
+    events = [(code, ym, 2) for code in "AB" for ym in range(201901, 201907)]
+    claims = table(spark, f"{grain}, early_claims long", events)
+    scored = with_occupation_risk(table(spark, grain, [("A", 201904), ("C", 201904)] * 2), claims)
+    assert "Exchange hashpartitioning" not in physical_plan(scored)
+    assert rows_of(scored) == {("A", 201904, 6): 2, ("C", 201904, None): 2}
